@@ -7,12 +7,13 @@ which is done in doubles and is null when the claim sum is 0.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimlens.functions.columns import given, per_claim, ratio, sum_long, sum_money
 from claimlens.functions.ranking import desc, top_page, top_per_key
 from claimlens.operators.rankings import procedure_providers, provider_procedures
+from claimlens.sources.sql_inputs import with_inputs
 
 
 def parse_codes(codes: str) -> list[str]:
@@ -67,7 +68,8 @@ def procedure_benchmarks(spark: SparkSession, provider_procedure: DataFrame, dir
              .select("hcpcs_code", ratio("_paid", "_claims").alias("national_per_claim"),
                      ratio("_s_paid", "_s_claims").alias("state_per_claim")))
     if request is None:
-        from pyspark.sql import Window
+        # Every billed code, numbered in code order: one sort of the distinct
+        # codes (about 11,000 at full scale), not of provider rows.
         out = stats.withColumn("position", F.row_number().over(Window.orderBy("hcpcs_code")).cast("int"))
     else:
         out = request.join(stats, "hcpcs_code", "left")
@@ -147,3 +149,62 @@ def state_code_benchmarks(provider_procedure: DataFrame, directory: DataFrame) -
             .join(national_rates(provider_procedure), "hcpcs_code", "left")
             .select("state", "hcpcs_code", "providers", "total_claims", "total_paid", "state_per_claim",
                     "national_per_claim"))
+
+
+# Reference SQL (DuckDB) stating what each query returns with its default
+# arguments, used by the tests.
+_RATE = "CAST(sum({p}) AS DOUBLE) / NULLIF(CAST(sum({c}) AS DOUBLE), 0)"
+_NATIONAL = f"""
+national AS (SELECT hcpcs_code, {_RATE.format(p='total_paid', c='total_claims')} AS national_per_claim
+             FROM pp GROUP BY hcpcs_code)"""
+_STATE = f"""
+state_rate AS (SELECT d.state, pp.hcpcs_code, count(*) AS providers,
+                      CAST(sum(pp.total_claims) AS BIGINT) AS total_claims,
+                      CAST(sum(pp.total_paid) AS DECIMAL(18,2)) AS total_paid,
+                      {_RATE.format(p='pp.total_paid', c='pp.total_claims')} AS state_per_claim
+               FROM pp JOIN directory d ON d.npi = pp.npi WHERE d.state IS NOT NULL
+               GROUP BY d.state, pp.hcpcs_code)"""
+
+PROCEDURE_BENCHMARKS_SQL = with_inputs(["pp"], _NATIONAL, """
+SELECT CAST(row_number() OVER (ORDER BY hcpcs_code) AS INTEGER) AS position, hcpcs_code, national_per_claim,
+       CAST(NULL AS DOUBLE) AS state_per_claim
+FROM national""")
+AVG_REIMBURSEMENT_SQL = with_inputs(["pp", "directory", "busiest_code"], f"""
+rows AS (SELECT pp.npi, pp.total_claims, pp.total_paid, d.name, d.state FROM pp LEFT JOIN directory d ON d.npi = pp.npi
+         WHERE pp.total_claims > 0 AND pp.hcpcs_code = (SELECT hcpcs_code FROM busiest_code)),
+rate AS (SELECT {_RATE.format(p='total_paid', c='total_claims')} AS national_avg FROM rows)""", """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY CAST(total_paid AS DOUBLE) / CAST(total_claims AS DOUBLE) DESC, npi)
+              AS INTEGER) AS rank,
+         npi, coalesce(name, npi) AS name, state, total_claims, total_paid,
+         CAST(total_paid AS DOUBLE) / CAST(total_claims AS DOUBLE) AS avg_per_claim,
+         (SELECT national_avg FROM rate) AS national_avg, CAST(NULL AS DOUBLE) AS state_avg
+  FROM rows) t WHERE rank <= 50""")
+PROVIDER_VS_BENCHMARKS_SQL = with_inputs(["pp", "labels", "directory"], _NATIONAL + "," + _STATE, """
+SELECT t.npi, t.rank, t.hcpcs_code, t.description, t.total_claims, t.total_paid, t.per_claim,
+       n.national_per_claim, s.state_per_claim
+FROM (
+  SELECT pp.npi, CAST(row_number() OVER (PARTITION BY pp.npi ORDER BY pp.total_paid DESC NULLS LAST, pp.hcpcs_code)
+                      AS INTEGER) AS rank,
+         pp.hcpcs_code, coalesce(l.description, pp.hcpcs_code) AS description, pp.total_claims, pp.total_paid,
+         CAST(pp.total_paid AS DOUBLE) / NULLIF(CAST(pp.total_claims AS DOUBLE), 0) AS per_claim
+  FROM pp LEFT JOIN labels l ON l.hcpcs_code = pp.hcpcs_code) t
+LEFT JOIN national n ON n.hcpcs_code = t.hcpcs_code
+LEFT JOIN directory d ON d.npi = t.npi
+LEFT JOIN state_rate s ON s.state = d.state AND s.hcpcs_code = t.hcpcs_code
+WHERE t.rank <= 150""")
+PROCEDURE_VS_BENCHMARKS_SQL = with_inputs(["pp", "directory"], _NATIONAL, """
+SELECT t.hcpcs_code, t.rank, t.npi, t.name, t.state, t.total_claims, t.total_paid,
+       CASE WHEN t.total_claims > 0 THEN CAST(t.total_paid AS DOUBLE) / CAST(t.total_claims AS DOUBLE) END
+         AS own_per_claim,
+       n.national_per_claim, CAST(NULL AS DOUBLE) AS state_per_claim
+FROM (
+  SELECT pp.hcpcs_code, CAST(row_number() OVER (PARTITION BY pp.hcpcs_code ORDER BY pp.total_paid DESC NULLS LAST,
+                                                pp.npi) AS INTEGER) AS rank,
+         pp.npi, coalesce(d.name, pp.npi) AS name, d.state, pp.total_claims, pp.total_paid
+  FROM pp LEFT JOIN directory d ON d.npi = pp.npi) t
+LEFT JOIN national n ON n.hcpcs_code = t.hcpcs_code
+WHERE t.rank <= 150""")
+STATE_CODE_BENCHMARKS_SQL = with_inputs(["pp", "directory"], _NATIONAL + "," + _STATE, """
+SELECT s.state, s.hcpcs_code, s.providers, s.total_claims, s.total_paid, s.state_per_claim, n.national_per_claim
+FROM state_rate s LEFT JOIN national n ON n.hcpcs_code = s.hcpcs_code""")

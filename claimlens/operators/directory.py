@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.functions.columns import person_or_org_name, zip5
+from claimlens.sources.sql_inputs import with_inputs
 
 DIRECTORY_COLUMNS = ("npi", "name", "state", "city", "zip", "lat", "lng", "total_paid", "total_claims",
                      "total_beneficiaries", "unique_procedures", "first_month", "last_month")
@@ -115,3 +116,18 @@ def procedure_detail(procedure_summary: DataFrame, codes: DataFrame | None = Non
     return described.select(
         "hcpcs_code", F.coalesce(F.col("short_description"), F.lit("")).alias("description"),
         "unique_providers", "total_beneficiaries", "total_claims", "total_paid")
+
+
+# Reference SQL (DuckDB) stating what each query returns, used by the tests.
+READ_REGISTRY_SQL = with_inputs(["registry"], "", "SELECT * FROM registry")
+READ_ZIP_CENTROIDS_SQL = with_inputs(["centroids"], "", "SELECT * FROM centroids")
+PROVIDER_DIRECTORY_SQL = with_inputs(["directory"], "", "SELECT * FROM directory")
+GEOCODE_COVERAGE_SQL = with_inputs(["directory"], "", """
+SELECT count(*) AS directory_rows, count(lat) AS located_rows,
+       CAST(CASE WHEN count(*) > 0 THEN (count(lat) * 100) // count(*) END AS BIGINT) AS located_pct
+FROM directory""")
+CODE_CATALOG_SQL = with_inputs(["catalog"], "", "SELECT * FROM catalog")
+PROCEDURE_DETAIL_SQL = with_inputs(["psum"], "", """
+SELECT ps.hcpcs_code, coalesce(c.short_description, '') AS description, ps.unique_providers,
+       ps.total_beneficiaries, ps.total_claims, ps.total_paid
+FROM psum ps LEFT JOIN procedure_codes c ON c.hcpcs_code = ps.hcpcs_code""")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from claimlens.functions.columns import sum_money, yyyymmdd_date
 from claimlens.functions.frames import attach_total, merge_single_rows
 from claimlens.functions.ranking import desc, top_page
+from claimlens.sources.sql_inputs import with_inputs
 
 NO_REINSTATEMENT = "00000000"
 
@@ -191,3 +192,59 @@ def paid_during_exclusion(decoded: DataFrame, provider_monthly: DataFrame) -> Da
                  F.coalesce(sum_money(F.when(F.col("_in"), F.col("total_paid"))),
                             F.lit(0).cast("decimal(18,2)")).alias("paid_in_window"))
             .select("npi", "excltype", "exclusion_date", "reinstatement_date", "months_paid", "paid_in_window"))
+
+
+# Reference SQL (DuckDB) stating what each query returns, used by the tests.
+_REAL_DATE = ("CASE WHEN regexp_full_match({c}, '[0-9]{{8}}') "
+              "THEN CAST(try_strptime({c}, '%Y%m%d') AS DATE) END")
+
+READ_EXCLUSIONS_SQL = with_inputs(["excl"], "", "SELECT * FROM excl")
+EXCLUSION_MATCHES_SQL = with_inputs(["matches"], "", "SELECT * FROM matches")
+FLAG_EXCLUDED_SQL = with_inputs(["directory", "excl"], "", """
+SELECT d.npi, d.name, d.state, d.npi IN (SELECT npi FROM excl) AS is_excluded FROM directory d""")
+PROVIDER_DETAIL_SQL = with_inputs(["directory", "registry", "excl"], """
+chosen AS (
+  SELECT npi, excltype, excldate, reindate FROM (
+    SELECT *, row_number() OVER (PARTITION BY npi ORDER BY excldate DESC NULLS LAST, excltype ASC NULLS LAST,
+                                 reindate ASC NULLS LAST) AS pos
+    FROM excl) t WHERE pos = 1)""", """
+SELECT d.*, c.npi IS NOT NULL AS is_excluded, c.excltype AS exclusion_type, c.excldate AS exclusion_date,
+       CASE WHEN c.reindate <> '00000000' THEN c.reindate END AS reinstatement_date,
+       r.org_name, r.first_name, r.last_name, r.credentials, r.taxonomy_1, r.practice_address_1,
+       r.practice_state, r.practice_zip, r.mailing_zip, r.practice_phone, r.enumeration_date, r.sex
+FROM directory d LEFT JOIN chosen c ON c.npi = d.npi LEFT JOIN registry r ON r.npi = d.npi""")
+DECODE_EXCLUSIONS_SQL = with_inputs(["matches"], "", f"""
+SELECT m.npi, m.name, m.excltype,
+       CASE WHEN t.excltype IS NULL THEN m.excltype
+            WHEN t.citation IS NOT NULL THEN t.label || ' [' || t.citation || ']'
+            ELSE t.label END AS exclusion_label,
+       m.excldate, {_REAL_DATE.format(c='m.excldate')} AS exclusion_date,
+       m.reindate, {_REAL_DATE.format(c='m.reindate')} AS reinstatement_date
+FROM matches m LEFT JOIN exclusion_types t ON t.excltype = m.excltype""")
+EXCLUDED_PROVIDERS_SQL = with_inputs(["matches"], "", """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY total_paid DESC NULLS LAST, npi, excltype, excldate, reindate,
+                                 busname NULLS LAST, specialty NULLS LAST) AS INTEGER) AS rank,
+         npi, name, state, city, total_paid, total_claims, excltype AS exclusion_type, excldate AS exclusion_date,
+         nullif(reindate, '') AS reinstatement_date, nullif(busname, '') AS business_name,
+         nullif(specialty, '') AS specialty, (SELECT count(*) FROM matches) AS total
+  FROM matches) t WHERE rank <= 50""")
+EXCLUSION_TOTALS_SQL = with_inputs(["excl", "matches"], "", """
+SELECT (SELECT count(*) FROM excl) AS valid_entries, (SELECT count(*) FROM matches) AS matched_entries,
+       (SELECT count(DISTINCT npi) FROM matches) AS matched_providers,
+       (SELECT CAST(sum(total_paid) AS DECIMAL(18,2)) FROM matches) AS matched_total_paid,
+       (SELECT CAST(sum(total_paid) AS DECIMAL(18,2)) FROM (SELECT DISTINCT npi, total_paid FROM matches) u)
+         AS matched_provider_total_paid""")
+PAID_DURING_EXCLUSION_SQL = with_inputs(["matches", "pm"], f"""
+entries AS (
+  SELECT DISTINCT npi, excltype, {_REAL_DATE.format(c='excldate')} AS exclusion_date,
+         {_REAL_DATE.format(c='reindate')} AS reinstatement_date
+  FROM matches),
+windows AS (
+  SELECT *, strftime(exclusion_date, '%Y-%m') AS m_from, strftime(reinstatement_date, '%Y-%m') AS m_until
+  FROM entries WHERE exclusion_date IS NOT NULL)""", """
+SELECT w.npi, w.excltype, w.exclusion_date, w.reinstatement_date,
+       count(p.month) AS months_paid, CAST(coalesce(sum(p.total_paid), 0) AS DECIMAL(18,2)) AS paid_in_window
+FROM windows w LEFT JOIN pm p ON p.npi = w.npi AND p.month >= w.m_from
+                            AND (w.m_until IS NULL OR p.month < w.m_until)
+GROUP BY w.npi, w.excltype, w.exclusion_date, w.reinstatement_date""")

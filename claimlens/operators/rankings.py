@@ -23,6 +23,7 @@ from claimlens.functions.columns import (
 )
 from claimlens.functions.ranking import desc, top_page, top_per_key
 from claimlens.operators.exclusions import with_exclusion_flag
+from claimlens.sources.sql_inputs import with_inputs
 
 MAP_COLUMNS = ("rank", "npi", "name", "state", "city", "lat", "lng", "total_paid", "total_claims",
                "total_beneficiaries")
@@ -163,3 +164,73 @@ def map_points_for_procedure(provider_procedure: DataFrame, directory: DataFrame
         return top_page(joined, [desc("total_paid"), "npi"], limit).select(*MAP_COLUMNS)
     ranked = top_per_key(joined, ["hcpcs_code"], [desc("total_paid"), "npi"], limit)
     return ranked.select("hcpcs_code", *MAP_COLUMNS)
+
+
+# Reference SQL (DuckDB) stating what each query returns with its default
+# arguments, used by the tests.
+def _ranked(order: str, partition: str = "") -> str:
+    over = f"PARTITION BY {partition} ORDER BY {order}" if partition else f"ORDER BY {order}"
+    return f"CAST(row_number() OVER ({over}) AS INTEGER)"
+
+
+_PER_CLAIM = "CAST(total_paid AS DOUBLE) / NULLIF(CAST(total_claims AS DOUBLE), 0)"
+
+TOP_PROVIDERS_SQL = with_inputs(["directory", "excl"], "", f"""
+SELECT * FROM (
+  SELECT {_ranked('total_paid DESC NULLS LAST, npi')} AS rank, npi, name, state, city, total_beneficiaries,
+         total_claims, total_paid, {_PER_CLAIM} AS per_claim, npi IN (SELECT npi FROM excl) AS is_excluded
+  FROM directory) t WHERE rank <= 25""")
+TOP_PROVIDERS_BY_STATE_SQL = with_inputs(["directory"], "", f"""
+SELECT * FROM (
+  SELECT state, {_ranked('total_paid DESC NULLS LAST, npi', 'state')} AS rank, npi, name, city, total_paid,
+         total_claims, total_beneficiaries
+  FROM directory WHERE state IS NOT NULL) t WHERE rank <= 25""")
+TOP_PROCEDURES_SQL = with_inputs(["catalog", "psum"], "", f"""
+SELECT * FROM (
+  SELECT {_ranked('p.total_paid DESC NULLS LAST, p.hcpcs_code')} AS rank, p.hcpcs_code,
+         c.short_description AS description, p.unique_providers, p.total_claims, p.total_paid
+  FROM catalog c JOIN psum p ON p.hcpcs_code = c.hcpcs_code) t WHERE rank <= 25""")
+TOP_PROCEDURES_IN_STATE_SQL = with_inputs(["pp", "directory", "labels", "largest_state"], """
+agg AS (
+  SELECT pp.hcpcs_code, count(DISTINCT pp.npi) AS unique_providers, CAST(sum(pp.total_claims) AS BIGINT) AS total_claims,
+         CAST(sum(pp.total_paid) AS DECIMAL(18,2)) AS total_paid
+  FROM pp JOIN directory d ON d.npi = pp.npi
+  WHERE d.state = (SELECT state FROM largest_state) GROUP BY pp.hcpcs_code)""", f"""
+SELECT * FROM (
+  SELECT {_ranked('a.total_paid DESC NULLS LAST, a.hcpcs_code')} AS rank, a.hcpcs_code,
+         coalesce(l.description, a.hcpcs_code) AS description, a.unique_providers, a.total_claims, a.total_paid
+  FROM agg a LEFT JOIN labels l ON l.hcpcs_code = a.hcpcs_code) t WHERE rank <= 25""")
+PROVIDER_PROCEDURES_SQL = with_inputs(["pp", "labels"], "", f"""
+SELECT * FROM (
+  SELECT pp.npi, {_ranked('pp.total_paid DESC NULLS LAST, pp.hcpcs_code', 'pp.npi')} AS rank, pp.hcpcs_code,
+         coalesce(l.description, pp.hcpcs_code) AS description, pp.total_beneficiaries, pp.total_claims,
+         pp.total_paid, CAST(pp.total_paid AS DOUBLE) / NULLIF(CAST(pp.total_claims AS DOUBLE), 0) AS per_claim
+  FROM pp LEFT JOIN labels l ON l.hcpcs_code = pp.hcpcs_code) t WHERE rank <= 20""")
+PROCEDURE_PROVIDERS_SQL = with_inputs(["pp", "directory"], "", f"""
+SELECT * FROM (
+  SELECT pp.hcpcs_code, {_ranked('pp.total_paid DESC NULLS LAST, pp.npi', 'pp.hcpcs_code')} AS rank, pp.npi,
+         coalesce(d.name, pp.npi) AS name, d.state, d.city, pp.total_beneficiaries, pp.total_claims,
+         pp.total_paid, CAST(pp.total_paid AS DOUBLE) / NULLIF(CAST(pp.total_claims AS DOUBLE), 0) AS per_claim
+  FROM pp LEFT JOIN directory d ON d.npi = pp.npi) t WHERE rank <= 25""")
+MAP_POINTS_SQL = with_inputs(["directory"], "", f"""
+SELECT * FROM (
+  SELECT {_ranked('total_paid DESC NULLS LAST, npi')} AS rank, npi, name, state, city, lat, lng, total_paid,
+         total_claims, total_beneficiaries
+  FROM directory WHERE lat IS NOT NULL AND lng IS NOT NULL) t WHERE rank <= 5000""")
+MAP_POINTS_IN_PERIOD_SQL = with_inputs(["pm", "directory"], """
+period AS (
+  SELECT npi, CAST(sum(total_paid) AS DECIMAL(18,2)) AS total_paid, CAST(sum(total_claims) AS BIGINT) AS total_claims,
+         CAST(sum(total_beneficiaries) AS BIGINT) AS total_beneficiaries
+  FROM pm GROUP BY npi)""", f"""
+SELECT * FROM (
+  SELECT {_ranked('p.total_paid DESC NULLS LAST, p.npi')} AS rank, p.npi, d.name, d.state, d.city, d.lat, d.lng,
+         p.total_paid, p.total_claims, p.total_beneficiaries
+  FROM period p JOIN directory d ON d.npi = p.npi WHERE d.lat IS NOT NULL AND d.lng IS NOT NULL) t
+WHERE rank <= 5000""")
+MAP_POINTS_FOR_PROCEDURE_SQL = with_inputs(["pp", "directory", "busiest_code"], "", f"""
+SELECT * FROM (
+  SELECT {_ranked('pp.total_paid DESC NULLS LAST, pp.npi')} AS rank, pp.npi, d.name, d.state, d.city, d.lat, d.lng,
+         pp.total_paid, pp.total_claims, pp.total_beneficiaries
+  FROM pp JOIN directory d ON d.npi = pp.npi
+  WHERE pp.hcpcs_code = (SELECT hcpcs_code FROM busiest_code) AND d.lat IS NOT NULL AND d.lng IS NOT NULL) t
+WHERE rank <= 2000""")

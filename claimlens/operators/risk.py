@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from claimlens.functions.columns import ratio, round_hundredth, round_tenth, sum_long, sum_money, year_of_month
 from claimlens.functions.frames import attach_total
 from claimlens.functions.ranking import desc, top_page
+from claimlens.sources.sql_inputs import with_inputs
 
 SIGNAL_COLUMNS = ("procs_10x", "max_ratio", "outlier_spend", "max_yoy", "years_3x", "total_procs", "rare_procs")
 
@@ -224,3 +225,72 @@ def risk_signal_sensitivity(provider_procedure: DataFrame, directory: DataFrame,
             .agg(F.count_if(flagged).alias("flagged"),
                  F.count_if(flagged & default_flag).alias("still_flagged"),
                  F.count_if(default_flag).alias("default_flagged")))
+
+
+# Reference SQL (DuckDB) stating what each signal and the ranking return with
+# the default thresholds, used by the tests.
+_SIGNAL_CTES = """
+elig AS (SELECT pp.npi, d.state, pp.hcpcs_code, pp.total_claims, pp.total_paid
+         FROM pp JOIN directory d ON d.npi = pp.npi WHERE pp.total_claims >= 10 AND d.state IS NOT NULL),
+grp AS (SELECT state, hcpcs_code, count(*) AS peers,
+               CAST(sum(total_paid) AS DOUBLE) / NULLIF(CAST(sum(total_claims) AS DOUBLE), 0) AS rate
+        FROM elig GROUP BY state, hcpcs_code),
+rat AS (SELECT e.npi, e.total_paid,
+               (CAST(e.total_paid AS DOUBLE) / CAST(e.total_claims AS DOUBLE)) / g.rate AS ratio
+        FROM elig e JOIN grp g ON g.state = e.state AND g.hcpcs_code = e.hcpcs_code
+        WHERE g.peers >= 5 AND g.rate > 0),
+bo AS (SELECT npi, count(*) FILTER (WHERE ratio >= 10) AS procs_10x, max(ratio) AS max_ratio,
+              coalesce(CAST(sum(total_paid) FILTER (WHERE ratio >= 10) AS DOUBLE), 0.0) AS outlier_spend
+       FROM rat GROUP BY npi),
+yearly AS (SELECT npi, CAST(substr(month, 1, 4) AS INTEGER) AS year,
+                  CAST(sum(total_paid) AS DECIMAL(18,2)) AS paid
+           FROM lines GROUP BY npi, CAST(substr(month, 1, 4) AS INTEGER)),
+pairs AS (SELECT y.npi, CAST(y.paid AS DOUBLE) / NULLIF(CAST(p.paid AS DOUBLE), 0) AS growth
+          FROM yearly y JOIN yearly p ON p.npi = y.npi AND p.year = y.year - 1
+          WHERE p.paid > 10000 AND y.paid > 50000),
+yy AS (SELECT npi, max(growth) AS max_yoy, count(*) FILTER (WHERE growth >= 3) AS years_3x
+       FROM pairs GROUP BY npi),
+prov AS (SELECT npi, state FROM directory WHERE state IS NOT NULL),
+sizes AS (SELECT state, count(*) AS size FROM prov GROUP BY state),
+billed AS (SELECT pp.npi, p.state, pp.hcpcs_code FROM pp JOIN prov p ON p.npi = pp.npi WHERE pp.total_claims >= 5),
+cnt AS (SELECT b.state, b.hcpcs_code, CAST(count(*) AS DOUBLE) / CAST(s.size AS DOUBLE) < 0.02 AS rare
+        FROM billed b JOIN sizes s ON s.state = b.state GROUP BY b.state, b.hcpcs_code, s.size),
+mx AS (SELECT b.npi, count(*) AS total_procs, count(*) FILTER (WHERE c.rare) AS rare_procs
+       FROM billed b JOIN cnt c ON c.state = b.state AND c.hcpcs_code = b.hcpcs_code
+       GROUP BY b.npi HAVING count(*) >= 3),
+allnpi AS (SELECT npi FROM bo UNION SELECT npi FROM yy UNION SELECT npi FROM mx),
+merged AS (SELECT a.npi, coalesce(bo.procs_10x, 0) AS procs_10x, coalesce(bo.max_ratio, 0.0) AS max_ratio,
+                  coalesce(bo.outlier_spend, 0.0) AS outlier_spend, coalesce(yy.max_yoy, 0.0) AS max_yoy,
+                  coalesce(yy.years_3x, 0) AS years_3x, coalesce(mx.total_procs, 0) AS total_procs,
+                  coalesce(mx.rare_procs, 0) AS rare_procs
+           FROM allnpi a LEFT JOIN bo ON bo.npi = a.npi LEFT JOIN yy ON yy.npi = a.npi LEFT JOIN mx ON mx.npi = a.npi),
+scored AS (SELECT *, least(CAST(procs_10x AS DOUBLE) * 20.0, 100.0) AS billing_score,
+                  CASE WHEN max_yoy > 1 THEN least((max_yoy - 1.0) * 10.0, 100.0) ELSE 0.0 END AS growth_score,
+                  CASE WHEN total_procs > 0
+                       THEN least(CAST(rare_procs AS DOUBLE) / CAST(total_procs AS DOUBLE) * 200.0, 100.0)
+                       ELSE 0.0 END AS mix_score
+           FROM merged),
+flagged AS (SELECT *, billing_score * CAST(0.4 AS DOUBLE) + growth_score * CAST(0.3 AS DOUBLE)
+                      + mix_score * CAST(0.3 AS DOUBLE) AS composite
+            FROM scored),
+risk AS (SELECT npi, round_even(composite * 10.0, 0) / 10.0 AS composite_score,
+                round_even(billing_score * 10.0, 0) / 10.0 AS billing_score,
+                round_even(growth_score * 10.0, 0) / 10.0 AS growth_score,
+                round_even(mix_score * 10.0, 0) / 10.0 AS mix_score, procs_10x,
+                round_even(max_ratio * 10.0, 0) / 10.0 AS max_ratio,
+                round_even(outlier_spend * 100.0, 0) / 100.0 AS outlier_spend,
+                round_even(max_yoy * 10.0, 0) / 10.0 AS max_yoy, years_3x, total_procs, rare_procs
+         FROM flagged
+         WHERE (CAST(billing_score > 0 AS INTEGER) + CAST(growth_score > 0 AS INTEGER)
+                + CAST(mix_score > 0 AS INTEGER)) >= 2 AND composite >= 20)"""
+
+BILLING_OUTLIERS_SQL = with_inputs(["lines", "pp", "directory"], _SIGNAL_CTES, "SELECT * FROM bo")
+YOY_GROWTH_SQL = with_inputs(["lines", "pp", "directory"], _SIGNAL_CTES, "SELECT * FROM yy")
+RARE_PROCEDURE_MIX_SQL = with_inputs(["lines", "pp", "directory"], _SIGNAL_CTES, "SELECT * FROM mx")
+RISK_SCORES_SQL = with_inputs(["lines", "pp", "directory"], _SIGNAL_CTES, "SELECT * FROM risk")
+RISK_RANKING_SQL = with_inputs(["lines", "pp", "directory"], _SIGNAL_CTES, """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY r.composite_score DESC, r.npi) AS INTEGER) AS rank, r.npi,
+         coalesce(d.name, r.npi) AS name, d.state, d.city, d.total_paid, d.total_claims, r.composite_score,
+         r.billing_score, r.growth_score, r.mix_score, (SELECT count(*) FROM risk) AS total_flagged
+  FROM risk r LEFT JOIN directory d ON d.npi = r.npi) t WHERE rank <= 10""")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from claimlens.functions.columns import MEASURES, measure_sums, sum_long, sum_money
 from claimlens.functions.frames import merge_single_rows
+from claimlens.sources.sql_inputs import with_inputs
 
 M3 = list(MEASURES)
 
@@ -147,3 +148,39 @@ def spending_profile(lines: DataFrame) -> DataFrame:
         .alias("blank_servicing_share"),
         "negative_paid_rows", "zero_claim_rows",
     )
+
+
+# Reference SQL (DuckDB) stating what each rollup returns, used by the tests.
+M3_SQL = ("CAST(sum(total_beneficiaries) AS BIGINT) AS total_beneficiaries, "
+          "CAST(sum(total_claims) AS BIGINT) AS total_claims, "
+          "CAST(sum(total_paid) AS DECIMAL(18,2)) AS total_paid")
+
+READ_SPENDING_SQL = with_inputs(["lines"], "", "SELECT * FROM lines")
+NATIONAL_MONTHLY_SQL = with_inputs(["lines"], "", f"""
+SELECT month, count(DISTINCT npi) AS unique_providers, {M3_SQL} FROM lines GROUP BY month""")
+PROVIDER_SUMMARY_SQL = with_inputs(["summary"], "", "SELECT * FROM summary")
+PROVIDER_MONTHLY_SQL = with_inputs(["pm"], "", "SELECT * FROM pm")
+PROVIDER_PROCEDURE_SQL = with_inputs(["pp"], "", "SELECT * FROM pp")
+PROCEDURE_SUMMARY_SQL = with_inputs(["psum"], "", "SELECT * FROM psum")
+PROCEDURE_MONTHLY_SQL = with_inputs(["lines"], "", f"""
+SELECT hcpcs_code, month, {M3_SQL} FROM lines GROUP BY hcpcs_code, month""")
+PROVIDER_PROCEDURE_MONTHLY_SQL = with_inputs(["lines"], "", f"""
+SELECT npi, hcpcs_code, month, {M3_SQL} FROM lines GROUP BY npi, hcpcs_code, month""")
+STATE_MONTHLY_SQL = with_inputs(["lines", "registry"], "", f"""
+SELECT r.practice_state AS state, l.month, count(DISTINCT l.npi) AS unique_providers, {M3_SQL}
+FROM lines l JOIN registry r ON r.npi = l.npi GROUP BY r.practice_state, l.month""")
+OVERVIEW_SQL = with_inputs(["summary"], "", """
+SELECT CAST(sum(total_paid) AS DECIMAL(18,2)) AS total_paid, CAST(sum(total_claims) AS BIGINT) AS total_claims,
+       CAST(sum(total_beneficiaries) AS BIGINT) AS total_beneficiaries, count(*) AS total_providers,
+       min(first_month) AS earliest_month, max(last_month) AS latest_month
+FROM summary""")
+SPENDING_PROFILE_SQL = with_inputs(["lines"], "", f"""
+SELECT count(*) AS row_count, min(month) AS first_month, max(month) AS last_month,
+       count(DISTINCT month) AS month_count, count(DISTINCT npi) AS distinct_providers,
+       count(DISTINCT hcpcs_code) AS distinct_codes, {M3_SQL},
+       count(*) FILTER (WHERE servicing_npi IS NULL) AS blank_servicing_rows,
+       CAST(count(*) FILTER (WHERE servicing_npi IS NULL) AS DOUBLE) / NULLIF(CAST(count(*) AS DOUBLE), 0)
+         AS blank_servicing_share,
+       count(*) FILTER (WHERE total_paid < 0) AS negative_paid_rows,
+       count(*) FILTER (WHERE total_claims = 0) AS zero_claim_rows
+FROM lines""")

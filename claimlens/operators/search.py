@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from claimlens.functions.columns import like_contains
 from claimlens.functions.ranking import desc, top_page
+from claimlens.sources.sql_inputs import with_inputs
 
 
 def search_providers(directory: DataFrame, q: str, limit: int = 20, offset: int = 0) -> DataFrame:
@@ -61,3 +62,30 @@ def search_all(catalog: DataFrame, directory: DataFrame, q: str, procedures: int
                      F.lit("provider").alias("kind"), F.col("npi").alias("id"), F.col("name").alias("label"),
                      "total_paid"))
     return procs.unionByName(provs)
+
+
+# Reference SQL (DuckDB) for the searches with the example terms 'health'
+# (providers) and 'ra' (procedures), used by the tests.
+SEARCH_PROVIDERS_SQL = with_inputs(["directory"], "", """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY total_paid DESC NULLS LAST, npi) AS INTEGER) AS rank,
+         npi, name, state, city, total_paid, total_claims
+  FROM directory WHERE npi ILIKE '%health%' OR name ILIKE '%health%') t WHERE rank <= 20""")
+SEARCH_PROCEDURES_SQL = with_inputs(["catalog"], "", """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY total_paid DESC NULLS LAST, hcpcs_code) AS INTEGER) AS rank,
+         hcpcs_code, short_description AS description, unique_providers, total_paid
+  FROM catalog WHERE hcpcs_code ILIKE '%ra%' OR short_description ILIKE '%ra%') t WHERE rank <= 20""")
+SEARCH_ALL_SQL = with_inputs(["directory", "catalog"], """
+procs AS (SELECT * FROM (
+    SELECT CAST(row_number() OVER (ORDER BY total_paid DESC NULLS LAST, hcpcs_code) AS INTEGER) AS pos,
+           hcpcs_code AS id, short_description AS label, total_paid
+    FROM catalog WHERE hcpcs_code ILIKE '%health%' OR short_description ILIKE '%health%') t WHERE pos <= 5),
+provs AS (SELECT * FROM (
+    SELECT CAST(row_number() OVER (ORDER BY total_paid DESC NULLS LAST, npi) AS INTEGER) AS pos,
+           npi AS id, name AS label, total_paid
+    FROM directory WHERE npi ILIKE '%health%' OR name ILIKE '%health%') t WHERE pos <= 10)""", """
+SELECT pos AS position, 'procedure' AS kind, id, label, total_paid FROM procs
+UNION ALL
+SELECT CAST(pos + (SELECT count(*) FROM procs) AS INTEGER) AS position, 'provider' AS kind, id, label, total_paid
+FROM provs""")

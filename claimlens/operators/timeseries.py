@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from claimlens.functions.columns import MEASURES, ratio, sum_long, sum_money, year_of_month
 from claimlens.functions.ranking import desc, top_per_key
+from claimlens.sources.sql_inputs import with_inputs
 
 M3 = list(MEASURES)
 
@@ -88,3 +89,44 @@ def provider_cohorts(provider_summary: DataFrame, provider_monthly: DataFrame) -
     return (per.join(sizes, "cohort_month")
             .select("cohort_month", F.col("year").cast("int").alias("year"), "cohort_size", "active_providers",
                     "total_paid"))
+
+
+# Reference SQL (DuckDB) stating what each series returns, used by the tests.
+_M3 = ("CAST(sum(total_beneficiaries) AS BIGINT) AS total_beneficiaries, "
+       "CAST(sum(total_claims) AS BIGINT) AS total_claims, CAST(sum(total_paid) AS DECIMAL(18,2)) AS total_paid")
+
+NATIONAL_TIMESERIES_SQL = with_inputs(["lines"], "", f"""
+SELECT month, count(DISTINCT npi) AS unique_providers, {_M3} FROM lines GROUP BY month ORDER BY month""")
+STATE_TIMESERIES_SQL = with_inputs(["lines", "registry"], "", f"""
+SELECT r.practice_state AS state, l.month, count(DISTINCT l.npi) AS unique_providers, {_M3}
+FROM lines l JOIN registry r ON r.npi = l.npi GROUP BY r.practice_state, l.month
+ORDER BY state NULLS LAST, month""")
+PROVIDER_TIMESERIES_SQL = with_inputs(["pm"], "", "SELECT * FROM pm ORDER BY npi, month")
+PROCEDURE_TIMESERIES_SQL = with_inputs(["lines"], "", f"""
+SELECT hcpcs_code, month, {_M3} FROM lines GROUP BY hcpcs_code, month ORDER BY hcpcs_code, month""")
+PROVIDER_PROCEDURE_TIMESERIES_SQL = with_inputs(["lines", "pp", "labels"], f"""
+top AS (SELECT * FROM (
+          SELECT npi, hcpcs_code, CAST(row_number() OVER (PARTITION BY npi ORDER BY total_paid DESC NULLS LAST,
+                                                          hcpcs_code) AS INTEGER) AS code_rank
+          FROM pp) t WHERE code_rank <= 4),
+ppm AS (SELECT npi, hcpcs_code, month, CAST(sum(total_paid) AS DECIMAL(18,2)) AS total_paid
+        FROM lines GROUP BY npi, hcpcs_code, month)""", """
+SELECT m.npi, m.month, m.hcpcs_code, t.code_rank, coalesce(l.description, m.hcpcs_code) AS description, m.total_paid
+FROM ppm m JOIN top t ON t.npi = m.npi AND t.hcpcs_code = m.hcpcs_code
+LEFT JOIN labels l ON l.hcpcs_code = m.hcpcs_code""")
+YEARLY_PROVIDER_TOTALS_SQL = with_inputs(["lines"], """
+yearly AS (SELECT npi, CAST(substr(month, 1, 4) AS INTEGER) AS year, count(DISTINCT month) AS months,
+                  CAST(sum(total_claims) AS BIGINT) AS total_claims, CAST(sum(total_paid) AS DECIMAL(18,2)) AS total_paid
+           FROM lines GROUP BY npi, CAST(substr(month, 1, 4) AS INTEGER))""", """
+SELECT y.npi, y.year, y.months, y.total_claims, y.total_paid, p.total_paid AS prior_paid,
+       CAST(y.total_paid AS DOUBLE) / NULLIF(CAST(p.total_paid AS DOUBLE), 0) AS growth
+FROM yearly y LEFT JOIN yearly p ON p.npi = y.npi AND p.year = y.year - 1""")
+PROVIDER_COHORTS_SQL = with_inputs(["summary", "pm"], """
+active AS (SELECT npi, CAST(substr(month, 1, 4) AS INTEGER) AS year, sum(total_paid) AS paid
+           FROM pm GROUP BY npi, CAST(substr(month, 1, 4) AS INTEGER)),
+sizes AS (SELECT first_month AS cohort_month, count(*) AS cohort_size FROM summary GROUP BY first_month)""", """
+SELECT s.first_month AS cohort_month, a.year, z.cohort_size, count(*) AS active_providers,
+       CAST(sum(a.paid) AS DECIMAL(18,2)) AS total_paid
+FROM active a JOIN summary s ON s.npi = a.npi JOIN sizes z ON z.cohort_month = s.first_month
+WHERE a.year >= CAST(substr(s.first_month, 1, 4) AS INTEGER)
+GROUP BY s.first_month, a.year, z.cohort_size""")
