@@ -12,15 +12,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimlens.operators import analytics
 from claimlens.operators import benchmarks as bench_ops
 from claimlens.operators import directory as dir_ops
 from claimlens.operators import exclusions as excl_ops
+from claimlens.operators import models, network, quality
 from claimlens.operators import rankings
 from claimlens.operators import risk as risk_ops
 from claimlens.operators import rollups
 from claimlens.operators import search as search_ops
 from claimlens.operators import timeseries as ts_ops
+from claimlens.plans import marts as mart_plans
+from claimlens.session import scratch_path
 from claimlens.sources import readers
+from claimlens.streaming import rollups as streaming
 from claimlens.workspace import Workspace
 
 
@@ -354,3 +359,144 @@ def search_all(spark: SparkSession, data_dir: str, q: str = DEFAULT_PROVIDER_QUE
                marts: str | None = None) -> DataFrame:
     ws = _ws(spark, data_dir, marts)
     return _or_empty(search_ops.search_all(ws.catalog, ws.directory, q), spark, SEARCH_ALL_SCHEMA)
+
+
+# -- quality ---------------------------------------------------------------------------------
+
+def spending_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.spending_quality_report(quality.spending_as_given(_ws(spark, data_dir).raw("provider_spending")))
+
+
+def registry_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    ws = _ws(spark, data_dir)
+    return quality.registry_quality_report(ws.registry, ws.centroids)
+
+
+def exclusion_list_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    ws = _ws(spark, data_dir)
+    return quality.exclusion_list_quality(ws.raw("exclusion_list"), ws.exclusion_types)
+
+
+def rollup_reconciliation(spark: SparkSession, data_dir: str, marts: str | None = None) -> DataFrame:
+    ws = _ws(spark, data_dir, marts)
+    return quality.rollup_reconciliation({
+        "lines": ws.lines, "national_monthly": ws.national_monthly, "provider_summary": ws.provider_summary,
+        "provider_monthly": ws.provider_monthly, "provider_procedure": ws.provider_procedure,
+        "state_monthly": ws.state_monthly, "procedure_summary": ws.procedure_summary,
+        "procedure_monthly": ws.procedure_monthly, "provider_procedure_monthly": ws.provider_procedure_monthly,
+    })
+
+
+# -- analytics -------------------------------------------------------------------------------
+
+def procedure_concentration(spark: SparkSession, data_dir: str, marts: str | None = None) -> DataFrame:
+    return analytics.procedure_concentration(_ws(spark, data_dir, marts).provider_procedure)
+
+
+def procedure_rate_dispersion(spark: SparkSession, data_dir: str, marts: str | None = None) -> DataFrame:
+    return analytics.procedure_rate_dispersion(_ws(spark, data_dir, marts).provider_procedure)
+
+
+def approx_procedure_rate_quantiles(spark: SparkSession, data_dir: str, marts: str | None = None) -> DataFrame:
+    return analytics.approx_procedure_rate_quantiles(_ws(spark, data_dir, marts).provider_procedure)
+
+
+def approx_national_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_national_monthly(_ws(spark, data_dir).lines).select(
+        "month", "approx_providers", "total_beneficiaries", "total_claims", "total_paid")
+
+
+def approx_top_codes_by_state(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    ws = _ws(spark, data_dir)
+    return analytics.top_codes_by_state(ws.lines, ws.registry, k)
+
+
+def servicing_provider_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.servicing_provider_links(_ws(spark, data_dir).lines)
+
+
+def provider_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.provider_network_components(_ws(spark, data_dir).lines)
+
+
+def state_scorecard(spark: SparkSession, data_dir: str, marts: str | None = None) -> DataFrame:
+    ws = _ws(spark, data_dir, marts)
+    return analytics.state_scorecard(ws.directory, ws.exclusions, _risk_scores(ws))
+
+
+def provider_mix_clusters(spark: SparkSession, data_dir: str, k: int = 8, marts: str | None = None) -> DataFrame:
+    assigned, _ = models.provider_mix_clusters(_ws(spark, data_dir, marts).provider_procedure, k)
+    return assigned
+
+
+def provider_spend_forecast(spark: SparkSession, data_dir: str, horizon: int = 12,
+                            marts: str | None = None) -> DataFrame:
+    return models.provider_spend_forecast(_ws(spark, data_dir, marts).provider_monthly, horizon)
+
+
+def exclusion_risk_model(spark: SparkSession, data_dir: str, marts: str | None = None) -> DataFrame:
+    ws = _ws(spark, data_dir, marts)
+    source = ws.provider_monthly if marts else ws.lines
+    feats = models.exclusion_features(
+        ws.directory, ws.provider_monthly, risk_ops.billing_outliers(ws.provider_procedure, ws.directory),
+        risk_ops.yoy_growth(source), risk_ops.rare_procedure_mix(ws.provider_procedure, ws.directory))
+    scores, _ = models.exclusion_risk_model(feats, ws.exclusions)
+    return scores
+
+
+# -- builds ----------------------------------------------------------------------------------
+# Each build writes under ``out``; without one, a new folder under the
+# session's shared checkpoint folder is used.
+
+def build_marts(spark: SparkSession, data_dir: str, out: str | None = None,
+                with_exclusions: bool = True) -> DataFrame:
+    return mart_plans.build_marts(spark, data_dir, out or scratch_path(spark, "marts"), with_exclusions)
+
+
+def build_rollups(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    return mart_plans.build_rollups(spark, data_dir, out or scratch_path(spark, "rollups"))
+
+
+def build_provider_directory(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    return mart_plans.build_provider_directory(spark, data_dir, out or scratch_path(spark, "directory"))
+
+
+def build_code_catalog(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    return mart_plans.build_code_catalog(spark, data_dir, out or scratch_path(spark, "catalog"))
+
+
+def load_exclusion_list(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    return mart_plans.load_exclusion_list(spark, data_dir, out or scratch_path(spark, "exclusions"))
+
+
+def export_map_points(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    return mart_plans.export_map_points(spark, data_dir, out or scratch_path(spark, "map-export"))
+
+
+def validate_spending_file(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    return mart_plans.validate_spending_file(spark, data_dir, out or scratch_path(spark, "validated"))
+
+
+# -- streaming -------------------------------------------------------------------------------
+# The payment-line table is consumed as a stream until no input is left
+# (available-now trigger); state, outputs and the stream checkpoint live
+# under ``out`` (default: a new folder under the shared checkpoint folder).
+
+def _stream_paths(spark: SparkSession, data_dir: str, out: str | None, name: str) -> tuple[str, str, str]:
+    root = out or scratch_path(spark, name)
+    return readers.table_path(data_dir, "provider_spending"), root, f"{root}/_stream_checkpoint"
+
+
+def stream_national_monthly(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    source, root, ckpt = _stream_paths(spark, data_dir, out, "stream-national")
+    return streaming.stream_national_monthly(spark, source, root, ckpt)
+
+
+def stream_provider_summary(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    source, root, ckpt = _stream_paths(spark, data_dir, out, "stream-summary")
+    return streaming.stream_provider_summary(spark, source, root, ckpt)
+
+
+def stream_spending_quarantine(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    source, root, ckpt = _stream_paths(spark, data_dir, out, "stream-quarantine")
+    return streaming.stream_spending_quarantine(spark, source, root, ckpt)

@@ -229,7 +229,7 @@ def risk_signal_sensitivity(provider_procedure: DataFrame, directory: DataFrame,
 
 # Reference SQL (DuckDB) stating what each signal and the ranking return with
 # the default thresholds, used by the tests.
-_SIGNAL_CTES = """
+SIGNAL_CTES = """
 elig AS (SELECT pp.npi, d.state, pp.hcpcs_code, pp.total_claims, pp.total_paid
          FROM pp JOIN directory d ON d.npi = pp.npi WHERE pp.total_claims >= 10 AND d.state IS NOT NULL),
 grp AS (SELECT state, hcpcs_code, count(*) AS peers,
@@ -284,11 +284,11 @@ risk AS (SELECT npi, round_even(composite * 10.0, 0) / 10.0 AS composite_score,
          WHERE (CAST(billing_score > 0 AS INTEGER) + CAST(growth_score > 0 AS INTEGER)
                 + CAST(mix_score > 0 AS INTEGER)) >= 2 AND composite >= 20)"""
 
-BILLING_OUTLIERS_SQL = with_inputs(["lines", "pp", "directory"], _SIGNAL_CTES, "SELECT * FROM bo")
-YOY_GROWTH_SQL = with_inputs(["lines", "pp", "directory"], _SIGNAL_CTES, "SELECT * FROM yy")
-RARE_PROCEDURE_MIX_SQL = with_inputs(["lines", "pp", "directory"], _SIGNAL_CTES, "SELECT * FROM mx")
-RISK_SCORES_SQL = with_inputs(["lines", "pp", "directory"], _SIGNAL_CTES, "SELECT * FROM risk")
-RISK_RANKING_SQL = with_inputs(["lines", "pp", "directory"], _SIGNAL_CTES, """
+BILLING_OUTLIERS_SQL = with_inputs(["lines", "pp", "directory"], SIGNAL_CTES, "SELECT * FROM bo")
+YOY_GROWTH_SQL = with_inputs(["lines", "pp", "directory"], SIGNAL_CTES, "SELECT * FROM yy")
+RARE_PROCEDURE_MIX_SQL = with_inputs(["lines", "pp", "directory"], SIGNAL_CTES, "SELECT * FROM mx")
+RISK_SCORES_SQL = with_inputs(["lines", "pp", "directory"], SIGNAL_CTES, "SELECT * FROM risk")
+RISK_RANKING_SQL = with_inputs(["lines", "pp", "directory"], SIGNAL_CTES, """
 SELECT * FROM (
   SELECT CAST(row_number() OVER (ORDER BY r.composite_score DESC, r.npi) AS INTEGER) AS rank, r.npi,
          coalesce(d.name, r.npi) AS name, d.state, d.city, d.total_paid, d.total_claims, r.composite_score,

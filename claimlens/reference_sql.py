@@ -8,11 +8,25 @@ compare the rows.
 
 from __future__ import annotations
 
-from claimlens.operators import benchmarks, directory, exclusions, rankings, risk, rollups, search, timeseries
+from claimlens.operators import (
+    analytics,
+    benchmarks,
+    directory,
+    exclusions,
+    quality,
+    rankings,
+    risk,
+    rollups,
+    search,
+    timeseries,
+)
+from claimlens.plans import marts
+from claimlens.streaming import rollups as streaming
 
 
 def statements() -> dict[str, str]:
-    modules = (rollups, directory, exclusions, rankings, benchmarks, risk, timeseries, search)
+    modules = (rollups, directory, exclusions, rankings, benchmarks, risk, timeseries, search, quality, analytics,
+               marts, streaming)
     out: dict[str, str] = {}
     for module in modules:
         for attr, value in vars(module).items():

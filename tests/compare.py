@@ -25,9 +25,7 @@ def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 def _norm(v):
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6) if abs(v) < 1e12 else float(f"{v:.12g}")
+        return v
     if isinstance(v, decimal.Decimal):
         return decimal.Decimal(v).quantize(decimal.Decimal("0.01"))
     if isinstance(v, datetime.datetime):
@@ -37,8 +35,14 @@ def _norm(v):
     return v
 
 
+def _sort_text(x) -> str:
+    if isinstance(x, float):
+        return "nan" if math.isnan(x) else f"{x:.6g}"
+    return str(x)
+
+
 def _key(row):
-    return tuple((x is None, str(type(x).__name__), str(x)) for x in row)
+    return tuple((x is None, str(type(x).__name__), _sort_text(x)) for x in row)
 
 
 def normalise(rows) -> list[tuple]:
@@ -52,5 +56,17 @@ def assert_same(spark_df, folder: str, sql: str) -> int:
     a, b = normalise(got), normalise(expected)
     assert len(a) == len(b), f"row counts differ: spark {len(a)} vs reference {len(b)}"
     for x, y in zip(a, b):
-        assert x == y, f"first differing row:\n spark     {x}\n reference {y}"
+        assert _close(x, y), f"first differing row:\n spark     {x}\n reference {y}"
     return len(a)
+
+
+def _close(x: tuple, y: tuple) -> bool:
+    if len(x) != len(y):
+        return False
+    for u, v in zip(x, y):
+        if isinstance(u, float) and isinstance(v, float):
+            if not math.isclose(u, v, rel_tol=1e-9, abs_tol=1e-6):
+                return False
+        elif u != v:
+            return False
+    return True
