@@ -99,6 +99,24 @@ def like_contains(c: str | Column, q: str) -> Column:
     return col(c).ilike(pattern)
 
 
+def month_key(c: str | Column = "month") -> Column:
+    """'YYYY-MM' as the integer YYYYMM, which orders like the text.
+
+    Aggregating min/max over an integer keeps Spark on hash aggregation with
+    map-side partial results; min/max over text would force a sort of every
+    input row before the shuffle.
+    """
+    text = col(c)
+    return F.concat(F.substring(text, 1, 4), F.substring(text, 6, 2)).try_cast("int")
+
+
+def month_text(key: str | Column) -> Column:
+    """Inverse of ``month_key``: YYYYMM back to 'YYYY-MM'."""
+    k = col(key)
+    return F.concat(F.lpad(F.floor(k / 100).cast("string"), 4, "0"), F.lit("-"),
+                    F.lpad((k % 100).cast("string"), 2, "0"))
+
+
 def year_of_month(c: str | Column = "month") -> Column:
     """Calendar year of a 'YYYY-MM' text as int."""
     return F.substring(col(c), 1, 4).cast("int")

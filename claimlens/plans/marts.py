@@ -19,20 +19,26 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from claimlens.functions.columns import measure_sums, sum_money
+from claimlens.functions.columns import measure_sums, month_key, month_text, sum_money
 from claimlens.operators import directory as dir_ops
 from claimlens.operators import exclusions as excl_ops
 from claimlens.operators import quality
 from claimlens.operators import rollups
 from claimlens.sources import arrow_ipc, sinks
-from claimlens.sources.sinks import new_version, read_table, write_table
+from claimlens.sources.sinks import new_version, read_table
 from claimlens.sources.sql_inputs import with_inputs
 from claimlens.workspace import Workspace
 
-# Lookup keys each table is laid out by (files range-partitioned and sorted).
+# Tables bounded by a small key space (months, states, codes, ZIPs) are
+# written as one sorted file; the others are range-partitioned.
+SINGLE_FILE = {"national_monthly", "state_monthly", "procedure_summary", "procedure_monthly", "zip_centroids",
+               "code_catalog"}
+
+# Lookup keys each table is laid out by.
 LAYOUT = {
     "provider_procedure_monthly": ("npi", "hcpcs_code", "month"),
     "provider_monthly": ("npi", "month"),
@@ -65,24 +71,40 @@ class BuildError(RuntimeError):
 
 @dataclass
 class Build:
-    """One run writing into ``out``: every table gets this run's version id."""
+    """One run writing into ``out``: every table gets this run's version id.
+
+    Tables are written as they are built but committed together at the end,
+    so readers switch from the previous run's tables to this run's all at
+    once, and a run stopped part-way leaves nothing visible.
+    """
 
     spark: SparkSession
     out: str
     version: str = field(default_factory=new_version)
     written: list[tuple[str, int]] = field(default_factory=list)
+    committed: int = 0
 
     def write(self, name: str, make: Callable[[], DataFrame]) -> DataFrame:
         """Write one table and return it read back from storage (lineage cut)."""
         try:
-            path, rows = write_table(make(), self.out, name, LAYOUT.get(name), self.version)
+            path, rows = sinks.write_version(make(), self.out, name, self.version, LAYOUT.get(name),
+                                             name in SINGLE_FILE)
         except Exception as exc:
             raise BuildError(name, exc) from exc
         self.written.append((name, rows))
         return self.spark.read.parquet(path)
 
+    def record(self, name: str, rows: int) -> None:
+        self.written.append((name, rows))
+
+    def commit(self) -> None:
+        """Commit the tables written since the last commit."""
+        sinks.commit(self.spark, self.out, [(n, self.version, r) for n, r in self.written[self.committed:]])
+        self.committed = len(self.written)
+
     def counts(self, names=None) -> DataFrame:
         """(table_name, row_count) of this run's tables, read from the commit log."""
+        self.commit()
         commits = sinks.committed_versions(self.spark, self.out)
         rows = (commits.filter(F.col("version") == self.version)
                 .groupBy("table_name").agg(F.max("row_count").alias("row_count")))
@@ -117,8 +139,8 @@ def write_rollups(build: Build, ws: Workspace) -> dict[str, DataFrame]:
                                          lambda: rollups.procedure_summary_from_provider_procedure(pp))
 
     def summary() -> DataFrame:
-        span = pm.groupBy("npi").agg(F.min("month").alias("first_month"), F.max("month").alias("last_month"),
-                                     *measure_sums())
+        span = pm.groupBy("npi").agg(month_text(F.min(month_key("month"))).alias("first_month"),
+                                     month_text(F.max(month_key("month"))).alias("last_month"), *measure_sums())
         codes = pp.groupBy("npi").agg(F.count("hcpcs_code").alias("unique_procedures"))
         return span.join(codes, "npi").select("npi", "first_month", "last_month", "unique_procedures",
                                               "total_beneficiaries", "total_claims", "total_paid")
@@ -145,19 +167,21 @@ def map_export_rows(directory: DataFrame) -> DataFrame:
                     "total_beneficiaries"))
 
 
-def write_map_export(build: Build, directory: DataFrame) -> DataFrame:
-    """Write the located providers as Arrow IPC files and record the row count."""
+def write_map_export(build: Build, directory: DataFrame) -> tuple[str, StructType]:
+    """Write the located providers as Arrow IPC files; record the row count.
+
+    Returns the folder and the rows' schema."""
     rows = map_export_rows(directory)
     arrow_ipc.register(build.spark)
     path = f"{build.out.rstrip('/')}/map_export_arrow/v={build.version}"
+    seen = Observation("rows_map_export")
     try:
-        rows.write.format(arrow_ipc.FORMAT).mode("overwrite").save(path)
-        stored = build.write("map_export", lambda: rows)
-    except BuildError:
-        raise
+        rows.observe(seen, F.count(F.lit(1)).alias("rows")).write.format(arrow_ipc.FORMAT).mode(
+            "overwrite").save(path)
+        build.record("map_export", int(seen.get["rows"]))
     except Exception as exc:
         raise BuildError("map_export", exc) from exc
-    return stored
+    return path, rows.schema
 
 
 def write_exclusions(build: Build, ws: Workspace, directory: DataFrame) -> dict[str, DataFrame]:
@@ -196,6 +220,7 @@ def build_provider_directory(spark: SparkSession, data_dir: str, out: str) -> Da
     stored_summary = read_table(spark, out, "provider_summary")
     summary = stored_summary if stored_summary is not None else ws.provider_summary
     d = write_directory(build, ws, summary)
+    build.commit()
     coverage = dir_ops.geocode_coverage(d["provider_directory"])
     centroids = d["zip_centroids"].agg(F.count(F.lit(1)).alias("centroid_rows"))
     return centroids.withColumn("_one", F.lit(1)).join(coverage.withColumn("_one", F.lit(1)), "_one").select(
@@ -216,6 +241,7 @@ def load_exclusion_list(spark: SparkSession, data_dir: str, out: str) -> DataFra
     stored_dir = read_table(spark, out, "provider_directory")
     directory = stored_dir if stored_dir is not None else ws.directory
     t = write_exclusions(build, ws, directory)
+    build.commit()
     valid = t["exclusions"].agg(F.count(F.lit(1)).alias("valid_entries"))
     matched = t["exclusion_matches"].agg(F.count(F.lit(1)).alias("matched_entries"),
                                          sum_money("total_paid").alias("matched_total_paid"))
@@ -224,12 +250,14 @@ def load_exclusion_list(spark: SparkSession, data_dir: str, out: str) -> DataFra
 
 
 def export_map_points(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
-    """Write the map export (Arrow IPC) and return its rows as stored."""
+    """Write the map export (Arrow IPC files) and return the exported rows."""
     ws = Workspace(spark, data_dir, with_exclusions=False)
     build = Build(spark, out)
     stored_dir = read_table(spark, out, "provider_directory")
     directory = stored_dir if stored_dir is not None else ws.directory
-    return write_map_export(build, directory)
+    path, schema = write_map_export(build, directory)
+    build.commit()
+    return arrow_ipc.read(spark, path, schema)
 
 
 def validate_spending_file(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
@@ -252,11 +280,8 @@ def validate_spending_file(spark: SparkSession, data_dir: str, out: str) -> Data
     stored = spark.read.parquet(path)
     counts = stored.groupBy("status").agg(F.count(F.lit(1)).alias("row_count")).collect()
     by_status = {r["status"]: r["row_count"] for r in counts}
-    commit = spark.createDataFrame(
-        [("spending_clean", build.version, int(by_status.get("clean", 0))),
-         ("spending_quarantine", build.version, int(by_status.get("quarantine", 0)))],
-        "table_name string, version string, row_count bigint")
-    commit.coalesce(1).write.mode("append").parquet(f"{out.rstrip('/')}/{sinks.COMMITS}")
+    sinks.commit(spark, out, [("spending_clean", build.version, int(by_status.get("clean", 0))),
+                              ("spending_quarantine", build.version, int(by_status.get("quarantine", 0)))])
     return (stored.filter(F.col("status") == "quarantine")
             .select("npi", "servicing_npi", "hcpcs_code", "month", "total_beneficiaries", "total_claims",
                     "total_paid", "reason"))

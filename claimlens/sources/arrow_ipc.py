@@ -18,7 +18,13 @@ import sys
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceArrowWriter,
+    DataSourceReader,
+    InputPartition,
+    WriterCommitMessage,
+)
 
 FORMAT = "arrow_ipc"
 
@@ -82,11 +88,38 @@ class ArrowIpcWriter(DataSourceArrowWriter):
             fs.delete_dir(staging)
 
 
+class ArrowIpcReader(DataSourceReader):
+    """Reads the IPC files of a folder, one partition per file, batch by batch."""
+
+    def __init__(self, path: str):
+        self.path = path.rstrip("/")
+
+    def partitions(self):
+        from pyarrow import fs as pafs
+
+        fs, base = _fs_and_path(self.path)
+        infos = fs.get_file_info(pafs.FileSelector(base, recursive=False))
+        files = sorted(i.path for i in infos if i.is_file and i.path.endswith(".arrow"))
+        return [InputPartition(f) for f in files]
+
+    def read(self, partition):
+        import pyarrow as pa
+
+        fs, _ = _fs_and_path(self.path)
+        with fs.open_input_file(partition.value) as source:
+            reader = pa.ipc.open_file(source)
+            for i in range(reader.num_record_batches):
+                yield reader.get_batch(i)
+
+
 class ArrowIpcDataSource(DataSource):
     @classmethod
     def name(cls):
         return FORMAT
 
+    def reader(self, schema):
+        return ArrowIpcReader(self.options["path"])
+
     def writer(self, schema, overwrite):
         path = self.options.get("path")
         if not path:
@@ -103,3 +136,9 @@ def register(spark) -> None:
 
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(ArrowIpcDataSource)
+
+
+def read(spark, path: str, schema):
+    """Read an exported folder back as a DataFrame with the given schema (StructType or DDL)."""
+    register(spark)
+    return spark.read.format(FORMAT).schema(schema).load(path)

@@ -19,7 +19,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 COMMITS = "_commits"
@@ -34,24 +34,48 @@ def table_folder(root: str, name: str, version: str) -> str:
     return f"{root.rstrip('/')}/{name}/v={version}"
 
 
-def laid_out(df: DataFrame, keys: Sequence[str] | None) -> DataFrame:
-    """Range-partition and sort by the lookup keys, so Parquet min/max
-    statistics let a lookup by key skip most row groups and files."""
+COMMIT_SCHEMA = "table_name string, version string, row_count bigint"
+
+
+def laid_out(df: DataFrame, keys: Sequence[str] | None, single_file: bool = False) -> DataFrame:
+    """Lay a table out by its lookup keys, so Parquet min/max statistics let a
+    lookup by key skip most row groups and files.
+
+    Large tables are range-partitioned on the keys; tables whose size is
+    bounded by a small key space (months, states, codes) go to one sorted
+    file, which skips the range partitioner's sampling pass.
+    """
     if not keys:
-        return df
+        return df.repartition(1) if single_file else df
+    if single_file:
+        return df.repartition(1).sortWithinPartitions(*keys)
     return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
 
 
+def write_version(df: DataFrame, root: str, name: str, version: str, keys: Sequence[str] | None = None,
+                  single_file: bool = False) -> tuple[str, int]:
+    """Write ``df`` as version ``version`` of ``name`` without committing it; return (path, rows)."""
+    path = table_folder(root, name, version)
+    # The row count is observed while writing, so it costs no extra job.
+    seen = Observation(f"rows_{name}")
+    (laid_out(df, keys, single_file).observe(seen, F.count(F.lit(1)).alias("rows"))
+     .write.mode("overwrite").parquet(path))
+    return path, int(seen.get["rows"])
+
+
+def commit(spark: SparkSession, root: str, entries: Sequence[tuple[str, str, int]]) -> None:
+    """Make written versions visible: append (table_name, version, row_count) rows to the log."""
+    if entries:
+        (spark.createDataFrame(list(entries), COMMIT_SCHEMA).coalesce(1)
+         .write.mode("append").parquet(f"{root.rstrip('/')}/{COMMITS}"))
+
+
 def write_table(df: DataFrame, root: str, name: str, keys: Sequence[str] | None = None,
-                version: str | None = None) -> tuple[str, int]:
+                version: str | None = None, single_file: bool = False) -> tuple[str, int]:
     """Write ``df`` as a new version of ``name`` and commit it; return (path, row_count)."""
-    spark = df.sparkSession
     version = version or new_version()
-    path = table_folder(root, name, version)
-    laid_out(df, keys).write.mode("overwrite").parquet(path)
-    rows = spark.read.parquet(path).count()
-    commit = spark.createDataFrame([(name, version, rows)], "table_name string, version string, row_count bigint")
-    commit.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/{COMMITS}")
+    path, rows = write_version(df, root, name, version, keys, single_file)
+    commit(df.sparkSession, root, [(name, version, rows)])
     return path, rows
 
 

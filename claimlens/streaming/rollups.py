@@ -25,7 +25,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.functions.columns import MEASURES, measure_sums
+from claimlens.functions.columns import MEASURES, measure_sums, month_key, month_text
 from claimlens.operators import quality, rollups
 from claimlens.sources import readers, sinks
 from claimlens.sources.schemas import SPENDING_RAW
@@ -78,6 +78,14 @@ def merge_sums(previous: DataFrame | None, delta: DataFrame, keys: list[str], ex
     return both.groupBy(*keys).agg(*measure_sums(), *[fn(c).alias(c) for c, fn in extra])
 
 
+def _min_month(c: str):
+    return month_text(F.min(month_key(c)))
+
+
+def _max_month(c: str):
+    return month_text(F.max(month_key(c)))
+
+
 def national_monthly_handler(root: str) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -101,11 +109,10 @@ def provider_summary_handler(root: str) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         lines = readers.clean_spending(batch)
-        delta = lines.groupBy("npi", "hcpcs_code").agg(F.min("month").alias("first_month"),
-                                                       F.max("month").alias("last_month"), *measure_sums())
+        delta = rollups.provider_procedure_span(lines)
         previous = state_before(spark, root, "provider_procedure_span", batch_id)
         span = merge_sums(previous, delta, ["npi", "hcpcs_code"],
-                          extra=(("first_month", F.min), ("last_month", F.max)))
+                          extra=(("first_month", _min_month), ("last_month", _max_month)))
         span_path, _ = sinks.write_table(span, root, "provider_procedure_span", ("npi", "hcpcs_code"),
                                          batch_version(batch_id))
         stored_span = spark.read.parquet(span_path)
