@@ -18,7 +18,7 @@ from claimlens.workspace import Workspace
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=lambda row: tuple((v is None, str(v)) for v in row))
 
 
 def test_build_marts_writes_every_table_and_reruns_identically(spark, sf0001, scratch):
