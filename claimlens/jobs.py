@@ -11,7 +11,9 @@ re-aggregating the payment lines.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from claimlens.functions.columns import month_key, month_text
 from claimlens.operators import analytics
 from claimlens.operators import benchmarks as bench_ops
 from claimlens.operators import directory as dir_ops
@@ -275,6 +277,9 @@ def rare_procedure_mix(spark: SparkSession, data_dir: str, marts: str | None = N
     return risk_ops.rare_procedure_mix(ws.provider_procedure, ws.directory)
 
 
+RISK_STAGE = ("provider_procedure", "provider_directory")
+
+
 def _risk_scores(ws: Workspace) -> DataFrame:
     source = ws.provider_monthly if ws.marts else ws.lines
     return risk_ops.risk_scores(
@@ -283,12 +288,21 @@ def _risk_scores(ws: Workspace) -> DataFrame:
         risk_ops.rare_procedure_mix(ws.provider_procedure, ws.directory))
 
 
-def risk_scores(spark: SparkSession, data_dir: str, marts: str | None = None) -> DataFrame:
-    return _risk_scores(_ws(spark, data_dir, marts))
+def _risk_ws(spark: SparkSession, data_dir: str, marts: str | None, stage: bool) -> Workspace:
+    """With ``stage``, the rollup and directory the signals share are written
+    once and read back; worth it on large raw inputs, not on small ones.
+    With ``marts`` they are read from the stored marts either way."""
+    ws = _ws(spark, data_dir, marts)
+    return ws.staged(*RISK_STAGE) if stage else ws
 
 
-def risk_ranking(spark: SparkSession, data_dir: str, limit: int = 10, marts: str | None = None) -> DataFrame:
-    ws = _ws(spark, data_dir, marts)
+def risk_scores(spark: SparkSession, data_dir: str, marts: str | None = None, stage: bool = False) -> DataFrame:
+    return _risk_scores(_risk_ws(spark, data_dir, marts, stage))
+
+
+def risk_ranking(spark: SparkSession, data_dir: str, limit: int = 10, marts: str | None = None,
+                 stage: bool = False) -> DataFrame:
+    ws = _risk_ws(spark, data_dir, marts, stage)
     return risk_ops.risk_ranking(_risk_scores(ws), ws.directory, limit)
 
 
@@ -500,3 +514,25 @@ def stream_provider_summary(spark: SparkSession, data_dir: str, out: str | None
 def stream_spending_quarantine(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     source, root, ckpt = _stream_paths(spark, data_dir, out, "stream-quarantine")
     return streaming.stream_spending_quarantine(spark, source, root, ckpt)
+
+
+# -- model checks ----------------------------------------------------------------------------
+
+def forecast_backtest(spark: SparkSession, data_dir: str, cutoff_month: str | None = None, horizon: int = 12,
+                      marts: str | None = None) -> DataFrame:
+    """Held-out error of the spend forecast; by default the last twelve months are held out."""
+    pm = _ws(spark, data_dir, marts).provider_monthly
+    cutoff = cutoff_month or pm.select(month_text(F.max(month_key("month")) - 100)).scalar()
+    return models.forecast_backtest(pm, cutoff, horizon)
+
+
+def exclusion_model_report(spark: SparkSession, data_dir: str, marts: str | None = None) -> DataFrame:
+    """Hold-out area under the ROC curve and training class counts of the exclusion-risk model."""
+    ws = _ws(spark, data_dir, marts)
+    source = ws.provider_monthly if marts else ws.lines
+    feats = models.exclusion_features(
+        ws.directory, ws.provider_monthly, risk_ops.billing_outliers(ws.provider_procedure, ws.directory),
+        risk_ops.yoy_growth(source), risk_ops.rare_procedure_mix(ws.provider_procedure, ws.directory))
+    _, report = models.exclusion_risk_model(feats, ws.exclusions)
+    return spark.createDataFrame([(report["train_rows"], report["train_listed"], report["auc_holdout"])],
+                                 "train_rows bigint, train_listed bigint, auc_holdout double")

@@ -18,7 +18,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.functions.columns import ratio
+from claimlens.functions.columns import month_key, ratio
 from claimlens.operators.exclusions import with_exclusion_flag
 
 # Procedure families: the first character of a code (digits for the numeric
@@ -73,14 +73,19 @@ def _month_text(idx: F.Column) -> F.Column:
     return F.concat(year.cast("string"), F.lit("-"), F.lpad(month.cast("string"), 2, "0"))
 
 
-def trend_fit(provider_monthly: DataFrame, until_month: str | None = None) -> DataFrame:
+def trend_fit(provider_monthly: DataFrame, until_month=None, history_years: int = 3) -> DataFrame:
     """Per provider least-squares line of monthly paid on month index, from sums.
 
-    slope = (n*Sxy - Sx*Sy) / (n*Sxx - Sx^2); x is counted from the
-    provider's first month so the sums stay small. One aggregation per
-    provider; no per-provider Python.
+    Only the last ``history_years`` years before ``until_month`` (default:
+    the latest month) are fitted; on held-out years a three-year window beat
+    both the whole history and shorter windows. slope = (n*Sxy - Sx*Sy) /
+    (n*Sxx - Sx^2); x is counted from the provider's first fitted month so
+    the sums stay small. One aggregation per provider; no per-provider Python.
     """
     pm = provider_monthly if until_month is None else provider_monthly.filter(F.col("month") <= until_month)
+    end = until_month if until_month is not None else pm.select(F.max("month")).scalar()
+    start_key = month_key(F.lit(end) if isinstance(end, str) else end) - 100 * history_years
+    pm = pm.filter(month_key("month") > start_key)
     base = pm.select("npi", _month_index().alias("x_abs"), F.col("total_paid").cast("double").alias("y"))
     first = base.groupBy("npi").agg(F.min("x_abs").alias("x0"))
     rel = base.join(first, "npi").withColumn("x", (F.col("x_abs") - F.col("x0")).cast("double"))
@@ -96,7 +101,7 @@ def trend_fit(provider_monthly: DataFrame, until_month: str | None = None) -> Da
             .withColumn("method", F.when((F.col("n") >= 3) & (denom != 0), F.lit("trend")).otherwise(F.lit("mean"))))
 
 
-def provider_spend_forecast(provider_monthly: DataFrame, horizon: int = 12, until_month: str | None = None) -> DataFrame:
+def provider_spend_forecast(provider_monthly: DataFrame, horizon: int = 12, until_month=None) -> DataFrame:
     """Forecast each provider's monthly paid for the ``horizon`` months after its last month.
 
     A linear trend for providers with at least three months, else their mean;

@@ -18,7 +18,8 @@ from claimlens.operators import directory as dir_ops
 from claimlens.operators import exclusions as excl_ops
 from claimlens.operators import rollups
 from claimlens.sources import readers
-from claimlens.sources.sinks import read_table
+from claimlens.session import scratch_path
+from claimlens.sources.sinks import commit, new_version, read_table, write_version
 
 
 class Workspace:
@@ -132,6 +133,29 @@ class Workspace:
         return self._stored("exclusion_matches",
                             lambda: excl_ops.exclusion_matches(self.exclusions, self.directory))
 
+    # -- staging --------------------------------------------------------
+    def staged(self, *names: str) -> Workspace:
+        """A workspace whose named frames are written once and read back.
+
+        Jobs that use the same derived frame several times (the risk signals
+        read the provider/code rollup and the directory three or four times)
+        would otherwise re-plan it from the payment lines at every use. The
+        frames are written, in dependency order, as tables under a new folder
+        of the shared checkpoint folder, which also cuts their lineage.
+        Frames already stored as marts are not written again.
+        """
+        if self.marts is not None:
+            return self
+        folder = scratch_path(self.spark, "stage")
+        version = new_version()
+        out = Workspace(self.spark, self.folder, self.fmt, self.with_exclusions)
+        for name in names:
+            attr = _STAGEABLE[name]
+            path, rows = write_version(getattr(out, attr), folder, name, version)
+            commit(self.spark, folder, [(name, version, rows)])
+            out.__dict__[attr] = self.spark.read.parquet(path)
+        return out
+
     # -- default keys -------------------------------------------------------
     def busiest_code(self) -> Column:
         """The code billed by the most providers (ties: smallest code), as a scalar subquery."""
@@ -142,3 +166,13 @@ class Workspace:
         """The practice state with the most directory providers (ties: smallest state)."""
         return (self.directory.filter(F.col("state").isNotNull()).groupBy("state").agg(F.count("npi").alias("n"))
                 .orderBy(F.col("n").desc(), F.col("state")).limit(1).select("state").scalar())
+
+
+# Stageable frames: table name -> workspace attribute.
+_STAGEABLE = {
+    "provider_procedure": "provider_procedure",
+    "provider_monthly": "provider_monthly",
+    "provider_summary": "provider_summary",
+    "provider_directory": "directory",
+    "code_catalog": "catalog",
+}

@@ -149,3 +149,7 @@ def test_stream_quarantine_equals_batch_validation(spark, sf0001, scratch, landi
     assert _rows(got) == _rows(batch)
     passed = streaming.passed_lines(spark, root)
     assert passed.count() + got.count() == readers.read_raw(spark, sf0001, "provider_spending").count()
+
+
+def test_staged_risk_ranking_equals_planned_one(spark, sf0001):
+    assert _rows(jobs.risk_ranking(spark, sf0001, stage=True)) == _rows(jobs.risk_ranking(spark, sf0001))
