@@ -17,9 +17,10 @@ after a stop replaces each table as a whole with identical content.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -94,6 +95,34 @@ class Build:
         self.written.append((name, rows))
         return self.spark.read.parquet(path)
 
+    def write_all(self, makers: dict[str, Callable[[], DataFrame]], threads: int = 4) -> dict[str, DataFrame]:
+        """Write independent tables concurrently; stop every one at the first failure.
+
+        At small scale each table is a short job, and running a few at once
+        keeps the executors busy; at large scale each job already fills the
+        cluster and the scheduler shares it between them.
+        """
+        if len(makers) == 1:
+            name, make = next(iter(makers.items()))
+            return {name: self.write(name, make)}
+        sc = self.spark.sparkContext
+        group = f"build-{self.version}"
+
+        def run(name: str, make: Callable[[], DataFrame]) -> DataFrame:
+            sc.setJobGroup(group, f"build table {name}", interruptOnCancel=True)
+            return self.write(name, make)
+
+        out: dict[str, DataFrame] = {}
+        with ThreadPoolExecutor(max_workers=min(threads, len(makers))) as pool:
+            futures = {pool.submit(run, n, m): n for n, m in makers.items()}
+            try:
+                for fut in as_completed(futures):
+                    out[futures[fut]] = fut.result()
+            except BaseException:
+                sc.cancelJobGroup(group)
+                raise
+        return out
+
     def record(self, name: str, rows: int) -> None:
         self.written.append((name, rows))
 
@@ -120,23 +149,22 @@ def check_unique(df: DataFrame, key: str, what: str) -> None:
         raise ValueError(f"{what}: {key} {dup[0][key]!r} occurs {dup[0]['_n']} times")
 
 
-def write_rollups(build: Build, ws: Workspace) -> dict[str, DataFrame]:
-    """The eight rollups, from one aggregation of the payment lines."""
-    t: dict[str, DataFrame] = {}
-    t["provider_procedure_monthly"] = build.write("provider_procedure_monthly",
-                                                  lambda: rollups.provider_procedure_monthly(ws.lines))
+def write_rollups(build: Build, ws: Workspace,
+                  alongside: dict[str, Callable[[], DataFrame]] | None = None) -> dict[str, DataFrame]:
+    """The eight rollups, from one aggregation of the payment lines.
+
+    Written in three rounds of independent tables; ``alongside`` adds tables
+    that do not depend on the lines to the first round.
+    """
+    t = build.write_all({"provider_procedure_monthly": lambda: rollups.provider_procedure_monthly(ws.lines),
+                         **(alongside or {})})
     ppm = t["provider_procedure_monthly"]
-    t["provider_monthly"] = build.write("provider_monthly",
-                                        lambda: ppm.groupBy("npi", "month").agg(*measure_sums()))
-    t["provider_procedure"] = build.write("provider_procedure",
-                                          lambda: ppm.groupBy("npi", "hcpcs_code").agg(*measure_sums()))
-    t["procedure_monthly"] = build.write("procedure_monthly",
-                                         lambda: ppm.groupBy("hcpcs_code", "month").agg(*measure_sums()))
+    t.update(build.write_all({
+        "provider_monthly": lambda: ppm.groupBy("npi", "month").agg(*measure_sums()),
+        "provider_procedure": lambda: ppm.groupBy("npi", "hcpcs_code").agg(*measure_sums()),
+        "procedure_monthly": lambda: ppm.groupBy("hcpcs_code", "month").agg(*measure_sums()),
+    }))
     pm, pp = t["provider_monthly"], t["provider_procedure"]
-    t["national_monthly"] = build.write("national_monthly", lambda: rollups.national_from_provider_monthly(pm))
-    t["state_monthly"] = build.write("state_monthly", lambda: rollups.state_from_provider_monthly(pm, ws.registry))
-    t["procedure_summary"] = build.write("procedure_summary",
-                                         lambda: rollups.procedure_summary_from_provider_procedure(pp))
 
     def summary() -> DataFrame:
         span = pm.groupBy("npi").agg(month_text(F.min(month_key("month"))).alias("first_month"),
@@ -145,7 +173,12 @@ def write_rollups(build: Build, ws: Workspace) -> dict[str, DataFrame]:
         return span.join(codes, "npi").select("npi", "first_month", "last_month", "unique_procedures",
                                               "total_beneficiaries", "total_claims", "total_paid")
 
-    t["provider_summary"] = build.write("provider_summary", summary)
+    t.update(build.write_all({
+        "national_monthly": lambda: rollups.national_from_provider_monthly(pm),
+        "state_monthly": lambda: rollups.state_from_provider_monthly(pm, ws.registry),
+        "procedure_summary": lambda: rollups.procedure_summary_from_provider_procedure(pp),
+        "provider_summary": summary,
+    }))
     return t
 
 
@@ -170,15 +203,14 @@ def map_export_rows(directory: DataFrame) -> DataFrame:
 def write_map_export(build: Build, directory: DataFrame) -> tuple[str, StructType]:
     """Write the located providers as Arrow IPC files; record the row count.
 
-    Returns the folder and the rows' schema."""
+    ``directory`` is the stored directory, so counting its located rows is a
+    cheap scan. Returns the folder and the rows' schema."""
     rows = map_export_rows(directory)
     arrow_ipc.register(build.spark)
     path = f"{build.out.rstrip('/')}/map_export_arrow/v={build.version}"
-    seen = Observation("rows_map_export")
     try:
-        rows.observe(seen, F.count(F.lit(1)).alias("rows")).write.format(arrow_ipc.FORMAT).mode(
-            "overwrite").save(path)
-        build.record("map_export", int(seen.get["rows"]))
+        rows.write.format(arrow_ipc.FORMAT).mode("overwrite").save(path)
+        build.record("map_export", rows.count())
     except Exception as exc:
         raise BuildError("map_export", exc) from exc
     return path, rows.schema
@@ -197,12 +229,26 @@ def build_marts(spark: SparkSession, data_dir: str, out: str, with_exclusions: b
     check_unique(ws.registry, "npi", "provider registry")
     check_unique(ws.centroids, "zip", "ZIP centroids")
     build = Build(spark, out)
-    t = write_rollups(build, ws)
-    d = write_directory(build, ws, t["provider_summary"])
-    write_catalog(build, ws, t["procedure_summary"])
-    write_map_export(build, d["provider_directory"])
+    first: dict[str, Callable[[], DataFrame]] = {"zip_centroids": lambda: ws.centroids}
+    if ws.exclusions is not None:
+        first["exclusions"] = lambda: ws.exclusions
+    t = write_rollups(build, ws, first)
+    t.update(build.write_all({
+        "provider_directory": lambda: dir_ops.provider_directory(t["provider_summary"], ws.registry,
+                                                                 t["zip_centroids"]),
+        "code_catalog": lambda: dir_ops.code_catalog(t["procedure_summary"], ws.codes),
+    }))
+    d = t["provider_directory"]
     if ws.exclusions is not None:
-        write_exclusions(build, ws, d["provider_directory"])
+        # The export's Python data source is looked up from the calling
+        # thread's session, so it stays on this thread; the matches run beside it.
+        with ThreadPoolExecutor(max_workers=1) as pool:
+            matches = pool.submit(build.write, "exclusion_matches",
+                                  lambda: excl_ops.exclusion_matches(t["exclusions"], d))
+            write_map_export(build, d)
+            matches.result()
+    else:
+        write_map_export(build, d)
     return build.counts()
 
 

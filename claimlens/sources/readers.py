@@ -26,26 +26,32 @@ REGISTRY_FIELDS = ("org_name", "first_name", "last_name", "credentials", "taxono
 
 
 def table_path(folder: str, name: str, fmt: str = "parquet") -> str:
-    suffix = {"parquet": ".parquet", "csv": ".csv"}.get(fmt, "")
+    suffix = {"parquet": ".parquet", "csv": ".csv", "tsv": ".txt"}.get(fmt, "")
     return f"{folder.rstrip('/')}/{name}{suffix}"
 
 
 def read_raw(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one raw input with its fixed schema.
 
-    Parquet is the default. CSV files are read with a header, doubled quotes
-    as escapes and trailing header blanks ignored; every exclusion field
-    stays text.
+    Parquet is the default. Delimited text (``csv``, or ``tsv`` for the
+    tab-separated gazetteer) has a header line and columns in the order of
+    the schema; header names are not trusted (a padded header cell would
+    otherwise become part of a column name). Doubled quotes are escapes.
+    Text fields keep their blanks, which the cleaning steps handle; numeric
+    fields of the gazetteer may be padded.
     """
     schema = RAW_SCHEMAS[name]
     path = table_path(folder, name, fmt)
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
-    if fmt == "csv":
+    if fmt in ("csv", "tsv"):
+        numeric = name == "zip_gazetteer"
         return (spark.read.schema(schema)
-                .option("header", True).option("escape", '"')
-                .option("ignoreTrailingWhiteSpace", False)
-                .option("enforceSchema", True)
+                .option("header", True).option("enforceSchema", True)
+                .option("sep", "\t" if fmt == "tsv" else ",")
+                .option("quote", '"').option("escape", '"')
+                .option("ignoreLeadingWhiteSpace", numeric).option("ignoreTrailingWhiteSpace", numeric)
+                .option("mode", "FAILFAST")
                 .csv(path))
     raise ValueError(f"unsupported format: {fmt}")
 

@@ -19,7 +19,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COMMITS = "_commits"
@@ -56,11 +56,9 @@ def write_version(df: DataFrame, root: str, name: str, version: str, keys: Seque
                   single_file: bool = False) -> tuple[str, int]:
     """Write ``df`` as version ``version`` of ``name`` without committing it; return (path, rows)."""
     path = table_folder(root, name, version)
-    # The row count is observed while writing, so it costs no extra job.
-    seen = Observation(f"rows_{name}")
-    (laid_out(df, keys, single_file).observe(seen, F.count(F.lit(1)).alias("rows"))
-     .write.mode("overwrite").parquet(path))
-    return path, int(seen.get["rows"])
+    laid_out(df, keys, single_file).write.mode("overwrite").parquet(path)
+    # Counting a written Parquet table reads only its footers.
+    return path, df.sparkSession.read.parquet(path).count()
 
 
 def commit(spark: SparkSession, root: str, entries: Sequence[tuple[str, str, int]]) -> None:
