@@ -64,6 +64,17 @@ def pivot_provider_codes(long_rows: DataFrame, npi: str) -> DataFrame:
     return one.groupBy("month").pivot("hcpcs_code", codes).agg(F.first("total_paid")).orderBy("month")
 
 
+def provider_code_series_map(long_rows: DataFrame) -> DataFrame:
+    """Wide form for every provider at once: one row per (npi, month) with a
+    map from each top code to its paid that month.
+
+    Each map holds at most ``limit`` entries (the provider's top codes), so
+    the per-group list stays bounded whatever the data size.
+    """
+    return (long_rows.groupBy("npi", "month")
+            .agg(F.map_from_entries(F.collect_list(F.struct("hcpcs_code", "total_paid"))).alias("paid_by_code")))
+
+
 def yearly_provider_totals(lines: DataFrame) -> DataFrame:
     """Per provider and calendar year: totals and change against exactly the year before."""
     yearly = (lines.groupBy("npi", year_of_month("month").alias("year"))

@@ -73,9 +73,17 @@ def clean_spending(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_registry(raw: DataFrame) -> DataFrame:
-    """Registry columns in use, with the numeric identifier made text."""
-    return raw.select(F.col("npi").cast("string").alias("npi"), *[F.col(c) for c in REGISTRY_FIELDS])
+def clean_registry(raw: DataFrame, columns: dict[str, str] | None = None) -> DataFrame:
+    """Registry columns in use, with the numeric identifier made text.
+
+    ``columns`` maps the names used here to a registry file's own names, for
+    registries laid out differently (for example ``{"practice_zip": "zip"}``).
+    """
+    source = dict(columns or {})
+    npi = F.col(source.get("npi", "npi"))
+    text_npi = F.when(npi.cast("string").rlike(r"^[0-9]+$"), npi.cast("decimal(20,0)").cast("string")) \
+        .otherwise(npi.cast("string")) if columns else npi.cast("string")
+    return raw.select(text_npi.alias("npi"), *[F.col(source.get(c, c)).alias(c) for c in REGISTRY_FIELDS])
 
 
 def clean_zip_centroids(raw: DataFrame) -> DataFrame:

@@ -257,3 +257,18 @@ def test_scores_combine_with_weights(spark):
 def test_scores_need_two_signals_and_twenty_points(spark):
     assert _signals(spark, 1, 4.0, 0, 0) == []
     assert _signals(spark, 5, None, 0, 0) == []
+
+
+def test_series_map_form_has_one_entry_per_top_code(spark):
+    lines = b.lines(spark, [("1", "A", "2020-01", 1, 50), ("1", "A", "2020-02", 1, 50), ("1", "B", "2020-01", 1, 60)])
+    pp, ppm = rollups.provider_procedure(lines), rollups.provider_procedure_monthly(lines)
+    labels = spark.createDataFrame([], "hcpcs_code string, description string")
+    long_rows = timeseries.provider_procedure_timeseries(pp, ppm, labels, limit=2)
+    wide = {r["month"]: r["paid_by_code"] for r in timeseries.provider_code_series_map(long_rows).collect()}
+    assert wide == {"2020-01": {"A": Decimal("50.00"), "B": Decimal("60.00")}, "2020-02": {"A": Decimal("50.00")}}
+
+
+def test_registry_with_its_own_column_names(spark):
+    raw = b.registry_raw(spark, [{"npi": 7, "practice_zip": "00601"}]).withColumnRenamed("practice_zip", "zip5")
+    row = readers.clean_registry(raw, {"practice_zip": "zip5"}).first()
+    assert row["npi"] == "7" and row["practice_zip"] == "00601"
