@@ -43,6 +43,29 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
+def scale_conf(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 << 20,
+               shuffle_fraction: float = 0.25) -> dict[str, str]:
+    """Shuffle and scan settings sized to the input and the cluster.
+
+    Scan splits aim at about ``target_partition_bytes``. The largest shuffle
+    (the line-level rollup, after map-side combining and column pruning) is
+    taken as ``shuffle_fraction`` of the input, and shuffle partitions aim at
+    the same size, so a task's share fits in executor memory with room to
+    spill; at least two tasks per core keep every core busy. Adaptive
+    execution then coalesces small partitions and splits skewed ones (a
+    partition five times the median and above the target is split).
+    """
+    shuffle_bytes = int(input_bytes * shuffle_fraction)
+    partitions = max(2 * total_cores, -(-shuffle_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_bytes),
+    }
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimlens import jobs
-from claimlens.operators import analytics, models, network, rankings, risk, rollups
+from claimlens.operators import analytics, models, network, rankings, rollups
 from claimlens.workspace import Workspace
 from tests import builders as b
 
