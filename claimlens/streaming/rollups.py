@@ -1,21 +1,27 @@
 """Streaming jobs that keep rollups current as payment lines arrive.
 
-Lines are read with ``readStream`` and a fixed schema, in file order. Each
-micro-batch is merged into stored state in ``foreachBatch``:
-
-* the batch is folded to partial sums first (map-side), so the merge joins
-  one row per key touched, not every line;
-* every stored table is written as a new version named by the batch id, and
-  state is always read as the newest version *before* the current batch.
-  A batch re-run after a failure therefore starts from the same state and
-  rewrites the same version, so a restart from the stream checkpoint neither
-  loses nor double-counts lines;
-* late lines need no watermark: a line for any earlier month simply updates
-  that month's stored totals.
-
-Distinct counts stay exact because the state keeps the distinct keys
-themselves ((npi, month) pairs for the national series, (npi, code) pairs for
-the provider summary), not counters.
+Lines are read with ``readStream`` and a fixed schema, in file order.
+
+The national series and the provider summary are streaming aggregations in
+update mode, so Spark's state store keeps the running totals and the
+stream checkpoint makes each line count exactly once, across restarts:
+
+* additive measures are summed per key as lines arrive;
+* exact distinct counts come from streaming deduplication: the first line
+  of each (month, npi) or (npi, code) pair contributes a 1, later ones 0,
+  and the state store remembers the pairs already seen;
+* there is no watermark, so a line for any earlier month, however late,
+  still updates that month. The state is bounded by the number of distinct
+  pairs, not by the number of lines.
+
+Each micro-batch's changed rows (full totals for the months or providers it
+touched) are upserted into a stored output table in ``foreachBatch``. The
+table is written as a new version named by the batch id from the newest
+version *before* that batch, so a batch re-run after a failure rewrites the
+same version and changes nothing twice.
+
+The quarantine stream validates each micro-batch and writes good and bad
+lines into a folder of its own, overwritten if the batch is re-run.
 """
 
 from __future__ import annotations
@@ -25,7 +31,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.functions.columns import MEASURES, measure_sums, month_key, month_text
+from claimlens.functions.columns import MEASURES, measure_sums, month_key, month_text, sum_long
 from claimlens.operators import quality, rollups
 from claimlens.sources import readers, sinks
 from claimlens.sources.schemas import SPENDING_RAW
@@ -63,67 +69,50 @@ def read_lines_stream(spark: SparkSession, path: str, files_per_batch: int = 1)
 
 
 def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
-         available_now: bool = True):
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+         available_now: bool = True, mode: str = "append"):
+    writer = (stream.writeStream.outputMode(mode).foreachBatch(handler)
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def merge_sums(previous: DataFrame | None, delta: DataFrame, keys: list[str], extra=()) -> DataFrame:
-    """Add a batch's partial sums to stored sums on ``keys`` (union, then one aggregation)."""
-    if previous is None:
-        return delta
-    both = previous.select(*keys, *M3, *[c for c, _ in extra]).unionByName(
-        delta.select(*keys, *M3, *[c for c, _ in extra]))
-    return both.groupBy(*keys).agg(*measure_sums(), *[fn(c).alias(c) for c, fn in extra])
+def _zeros() -> list:
+    return [F.lit(0).cast("bigint").alias("total_beneficiaries"), F.lit(0).cast("bigint").alias("total_claims"),
+            F.lit(0).cast("decimal(18,2)").alias("total_paid")]
 
 
-def _min_month(c: str):
-    return month_text(F.min(month_key(c)))
+def national_monthly_updates(lines: DataFrame) -> DataFrame:
+    """Streaming aggregation per month: distinct billing providers and measure totals."""
+    measures = lines.select("month", F.lit(0).alias("_first"), *M3)
+    firsts = lines.dropDuplicates(["month", "npi"]).select("month", F.lit(1).alias("_first"), *_zeros())
+    return (measures.unionByName(firsts).groupBy("month")
+            .agg(sum_long("_first").alias("unique_providers"), *measure_sums()))
 
 
-def _max_month(c: str):
-    return month_text(F.max(month_key(c)))
+def provider_summary_updates(lines: DataFrame) -> DataFrame:
+    """Streaming aggregation per billing NPI: first/last month, distinct codes, measure totals."""
+    measures = lines.select("npi", month_key("month").alias("_month"), F.lit(0).alias("_first"), *M3)
+    firsts = lines.dropDuplicates(["npi", "hcpcs_code"]).select(
+        "npi", F.lit(None).cast("int").alias("_month"), F.lit(1).alias("_first"), *_zeros())
+    return (measures.unionByName(firsts).groupBy("npi")
+            .agg(month_text(F.min("_month")).alias("first_month"), month_text(F.max("_month")).alias("last_month"),
+                 sum_long("_first").alias("unique_procedures"), *measure_sums()))
 
 
-def national_monthly_handler(root: str) -> Callable[[DataFrame, int], None]:
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        lines = readers.clean_spending(batch)
-        delta = lines.groupBy("npi", "month").agg(*measure_sums())
-        previous = state_before(spark, root, "provider_monthly", batch_id)
-        pm_path, _ = sinks.write_table(merge_sums(previous, delta, ["npi", "month"]), root, "provider_monthly",
-                                       ("month", "npi"), batch_version(batch_id))
-        pm = spark.read.parquet(pm_path)
-        touched = delta.select("month").distinct()
-        fresh = rollups.national_from_provider_monthly(pm.join(touched, "month", "left_semi"))
-        old = state_before(spark, root, "national_monthly", batch_id)
-        kept = old.join(touched, "month", "left_anti") if old is not None else None
-        national = fresh if kept is None else kept.unionByName(fresh)
-        sinks.write_table(national, root, "national_monthly", ("month",), batch_version(batch_id))
+def upsert_handler(root: str, name: str, keys: list[str], columns: list[str]) -> Callable[[DataFrame, int], None]:
+    """Merge a batch's changed rows into the stored table ``name`` by ``keys``."""
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        spark = changed.sparkSession
+        fresh = changed.select(*columns)
+        old = state_before(spark, root, name, batch_id)
+        merged = fresh if old is None else old.join(fresh.select(*keys), keys, "left_anti").unionByName(fresh)
+        sinks.write_table(merged, root, name, tuple(keys), batch_version(batch_id))
 
     return handle
 
 
-def provider_summary_handler(root: str) -> Callable[[DataFrame, int], None]:
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        lines = readers.clean_spending(batch)
-        delta = rollups.provider_procedure_span(lines)
-        previous = state_before(spark, root, "provider_procedure_span", batch_id)
-        span = merge_sums(previous, delta, ["npi", "hcpcs_code"],
-                          extra=(("first_month", _min_month), ("last_month", _max_month)))
-        span_path, _ = sinks.write_table(span, root, "provider_procedure_span", ("npi", "hcpcs_code"),
-                                         batch_version(batch_id))
-        stored_span = spark.read.parquet(span_path)
-        touched = delta.select("npi").distinct()
-        fresh = rollups.summary_from_procedure_span(stored_span.join(touched, "npi", "left_semi")).select(
-            "npi", "first_month", "last_month", "unique_procedures", *M3)
-        old = state_before(spark, root, "provider_summary", batch_id)
-        summary = fresh if old is None else old.join(touched, "npi", "left_anti").unionByName(fresh)
-        sinks.write_table(summary, root, "provider_summary", ("npi",), batch_version(batch_id))
-
-    return handle
+NATIONAL_COLUMNS = ["month", "unique_providers", *M3]
+SUMMARY_COLUMNS = ["npi", "first_month", "last_month", "unique_procedures", *M3]
 
 
 def quarantine_handler(root: str) -> Callable[[DataFrame, int], None]:
@@ -140,17 +129,21 @@ def quarantine_handler(root: str) -> Callable[[DataFrame, int], None]:
 def stream_national_monthly(spark: SparkSession, source: str, root: str, checkpoint: str,
                             files_per_batch: int = 1) -> DataFrame:
     """Consume every available line file and return the maintained national series."""
-    q = _run(read_lines_stream(spark, source, files_per_batch), national_monthly_handler(root), checkpoint)
+    lines = readers.clean_spending(read_lines_stream(spark, source, files_per_batch))
+    q = _run(national_monthly_updates(lines), upsert_handler(root, "national_monthly", ["month"], NATIONAL_COLUMNS),
+             checkpoint, mode="update")
     q.awaitTermination()
-    return sinks.read_table(spark, root, "national_monthly").select("month", "unique_providers", *M3)
+    return sinks.read_table(spark, root, "national_monthly").select(*NATIONAL_COLUMNS)
 
 
 def stream_provider_summary(spark: SparkSession, source: str, root: str, checkpoint: str,
                             files_per_batch: int = 1) -> DataFrame:
-    q = _run(read_lines_stream(spark, source, files_per_batch), provider_summary_handler(root), checkpoint)
+    """Consume every available line file and return the maintained provider summary."""
+    lines = readers.clean_spending(read_lines_stream(spark, source, files_per_batch))
+    q = _run(provider_summary_updates(lines), upsert_handler(root, "provider_summary", ["npi"], SUMMARY_COLUMNS),
+             checkpoint, mode="update")
     q.awaitTermination()
-    return sinks.read_table(spark, root, "provider_summary").select(
-        "npi", "first_month", "last_month", "unique_procedures", *M3)
+    return sinks.read_table(spark, root, "provider_summary").select(*SUMMARY_COLUMNS)
 
 
 def stream_spending_quarantine(spark: SparkSession, source: str, root: str, checkpoint: str,

@@ -15,6 +15,7 @@ from claimlens.plans import marts
 from claimlens.sources import readers, sinks
 from claimlens.streaming import rollups as streaming
 from claimlens.workspace import Workspace
+from tests import builders as b
 
 
 def _rows(df):
@@ -61,7 +62,6 @@ def test_a_stopped_build_leaves_no_visible_half_table(spark, sf0001, scratch):
 
 
 def test_duplicate_registry_npis_stop_the_build(spark, scratch):
-    from tests import builders as b
     reg = b.registry(spark, [{"npi": 1}, {"npi": 1}])
     with pytest.raises(ValueError):
         marts.check_unique(reg, "npi", "provider registry")
@@ -129,16 +129,33 @@ def test_stream_provider_summary_equals_batch(spark, sf0001, scratch, landing):
     assert _rows(got) == _rows(Workspace(spark, sf0001).provider_summary)
 
 
-def test_rerunning_a_batch_does_not_double_count(spark, sf0001, scratch, landing):
+def test_rerunning_a_batch_does_not_double_count(spark, scratch):
     root = os.path.join(scratch, "stream")
-    handle = streaming.national_monthly_handler(root)
-    batch = spark.read.parquet(sorted(glob.glob(os.path.join(landing, "lines-*.parquet")))[0])
-    handle(batch, 0)
-    handle(batch, 0)
-    once = sinks.read_table(spark, root, "national_monthly")
-    assert once.count() > 0
-    direct = streaming.rollups.national_monthly(readers.clean_spending(batch))
-    assert _rows(once.select(*direct.columns)) == _rows(direct)
+    handle = streaming.upsert_handler(root, "national_monthly", ["month"], streaming.NATIONAL_COLUMNS)
+    first = spark.createDataFrame([("2020-01", 2, 3, 4, b.money(5)), ("2020-02", 1, 1, 1, b.money(1))],
+                                  "month string, unique_providers bigint, total_beneficiaries bigint, "
+                                  "total_claims bigint, total_paid decimal(18,2)")
+    update = spark.createDataFrame([("2020-02", 3, 3, 3, b.money(7))], first.schema)
+    handle(first, 0)
+    handle(update, 1)
+    handle(update, 1)
+    got = _rows(sinks.read_table(spark, root, "national_monthly"))
+    assert got == [("2020-01", 2, 3, 4, b.money(5)), ("2020-02", 3, 3, 3, b.money(7))]
+
+
+def test_stream_restart_after_more_files_arrive(spark, sf0001, scratch, landing):
+    root, ckpt = os.path.join(scratch, "stream"), os.path.join(scratch, "stream-ckpt")
+    staged = os.path.join(scratch, "staged-summary")
+    os.makedirs(staged)
+    files = sorted(glob.glob(os.path.join(landing, "lines-*.parquet")))
+    os.link(files[0], os.path.join(staged, os.path.basename(files[0])))
+    streaming.stream_provider_summary(spark, staged, root, ckpt)
+    for f in files[1:]:
+        os.link(f, os.path.join(staged, os.path.basename(f)))
+    got = streaming.stream_provider_summary(spark, staged, root, ckpt)
+    assert _rows(got) == _rows(Workspace(spark, sf0001).provider_summary)
+    again = streaming.stream_provider_summary(spark, staged, root, ckpt)
+    assert _rows(again) == _rows(got)
 
 
 def test_stream_quarantine_equals_batch_validation(spark, sf0001, scratch, landing):
