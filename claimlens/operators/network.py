@@ -30,31 +30,43 @@ def provider_graph(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
              .distinct())
     pairs = (linked.filter(F.col("npi") != F.col("servicing_npi"))
              .select(F.col("npi").alias("src"), F.col("servicing_npi").alias("dst")).distinct())
-    edges = pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+    # A pair linked both ways appears twice; a repeated edge does not change a minimum.
+    edges = pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     return nodes, edges
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """(node, component) with component the smallest node reachable from it."""
+    """(node, component) with component the smallest node reachable from it.
+
+    Nodes are first numbered with longs in text order (a global sort, then
+    ``monotonically_increasing_id``, which grows with the partition index and
+    the row position), and the numbering is checkpointed so it never changes
+    on recomputation. Propagation then takes minima over longs, which Spark
+    aggregates by hashing instead of sorting every message.
+    """
     spark = nodes.sparkSession
     checkpoint_root(spark)
-    edges = edges.checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
+    ids = nodes.orderBy("node").select("node", F.monotonically_increasing_id().alias("id")).checkpoint()
+    src = ids.select(F.col("node").alias("src"), F.col("id").alias("s"))
+    dst = ids.select(F.col("node").alias("dst"), F.col("id").alias("d"))
+    links = edges.join(src, "src").join(dst, "dst").select("s", "d").checkpoint()
+    labels = ids.select("id", F.col("id").alias("label"))
     for _ in range(max_rounds):
-        msgs = edges.join(labels, edges["src"] == labels["node"]).select(F.col("dst").alias("node"), "label")
-        cand = labels.unionByName(msgs).groupBy("node").agg(F.min("label").alias("label"))
-        hop = cand.select(F.col("node").alias("_via"), F.col("label").alias("_next"))
+        msgs = links.join(labels, links["s"] == labels["id"]).select(F.col("d").alias("id"), "label")
+        cand = labels.unionByName(msgs).groupBy("id").agg(F.min("label").alias("label"))
+        hop = cand.select(F.col("id").alias("_via"), F.col("label").alias("_next"))
         jumped = (cand.join(hop, cand["label"] == hop["_via"], "left")
-                  .select("node", F.least(F.col("label"), F.coalesce(F.col("_next"), F.col("label"))).alias("label"))
+                  .select("id", F.least(F.col("label"), F.coalesce(F.col("_next"), F.col("label"))).alias("label"))
+                  .join(labels.select("id", F.col("label").alias("_old")), "id")
                   .checkpoint())
-        changed = (jumped.join(labels.select("node", F.col("label").alias("_old")), "node")
-                   .filter(F.col("label") != F.col("_old")).limit(1).count())
-        labels = jumped
+        changed = jumped.filter(F.col("label") != F.col("_old")).limit(1).count()
+        labels = jumped.select("id", "label")
         if changed == 0:
             break
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select("node", F.col("label").alias("component"))
+    names = ids.select(F.col("id").alias("label"), F.col("node").alias("component"))
+    return labels.join(ids, "id").join(names, "label").select("node", "component")
 
 
 def provider_network_components(lines: DataFrame) -> DataFrame:
