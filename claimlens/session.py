@@ -69,11 +69,15 @@ def scale_conf(input_bytes: int, total_cores: int, target_partition_bytes: int =
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session has none (local runs and tests), a fresh folder under the
-    system temporary directory is created and set on the session.
+    When a local-mode session has none (local runs and tests), a fresh folder
+    under the system temporary directory is created and set on the session.
+    A cluster session must name a shared folder: a machine-local one would
+    be lost with its executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
         root = tempfile.mkdtemp(prefix="claimlens-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
