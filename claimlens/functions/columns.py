@@ -104,10 +104,13 @@ def month_key(c: str | Column = "month") -> Column:
 
     Aggregating min/max over an integer keeps Spark on hash aggregation with
     map-side partial results; min/max over text would force a sort of every
-    input row before the shuffle.
+    input row before the shuffle. Text not of the form YYYY-MM gives null
+    (payment months are promised in that form; the validation job reports
+    any that are not).
     """
     text = col(c)
-    return F.concat(F.substring(text, 1, 4), F.substring(text, 6, 2)).try_cast("int")
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}$"),
+                  F.concat(F.substring(text, 1, 4), F.substring(text, 6, 2)).try_cast("int"))
 
 
 def month_text(key: str | Column) -> Column:

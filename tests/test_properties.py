@@ -205,3 +205,23 @@ def test_no_python_evaluation_in_query_plans(spark, sf001):
         plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         assert "EvalPython" not in plan and "PythonUDF" not in plan, name
 
+
+
+def test_odd_rows_keep_rollup_totals_and_bounds(spark, odd):
+    rows = {r["table_name"]: r for r in jobs.rollup_reconciliation(spark, odd).collect()}
+    assert all(r["matches_lines"] for n, r in rows.items() if n != "state_monthly")
+    w = Workspace(spark, odd)
+    exact = {r["month"]: r["unique_providers"] for r in w.national_monthly.collect()}
+    for r in jobs.approx_national_monthly(spark, odd).collect():
+        e = exact[r["month"]]
+        assert r["approx_providers"] == e if e < 100 else abs(r["approx_providers"] - e) <= 0.05 * e
+
+
+def test_odd_rows_network_matches_union_find(spark, odd):
+    w = Workspace(spark, odd)
+    got = {r["npi"]: (r["component"], r["component_size"])
+           for r in network.provider_network_components(w.lines).collect()}
+    pairs = w.lines.select("npi", "servicing_npi").distinct().collect()
+    nodes = {r["npi"] for r in pairs} | {r["servicing_npi"] for r in pairs if r["servicing_npi"]}
+    assert got == _components_by_union_find(
+        [(r["npi"], r["servicing_npi"]) for r in pairs if r["servicing_npi"]], nodes)
