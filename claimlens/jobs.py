@@ -429,6 +429,10 @@ def servicing_provider_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.servicing_provider_links(_ws(spark, data_dir).lines)
 
 
+def servicing_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.servicing_share(_ws(spark, data_dir).lines)
+
+
 def provider_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.provider_network_components(_ws(spark, data_dir).lines)
 

@@ -134,6 +134,31 @@ def servicing_provider_links(lines: DataFrame) -> DataFrame:
                     "total_claims", "total_paid"))
 
 
+def servicing_share(lines: DataFrame) -> DataFrame:
+    """Per billing provider: how much of its paid was rendered by others, and by whom most.
+
+    Lines are folded to (billing, servicing) pairs map-side; the largest
+    servicing provider per billing NPI is then picked with a top-1 window
+    over those pairs (at most one row per servicing provider, never the
+    lines). Lines without a servicing NPI count as rendered by the billing
+    provider itself.
+    """
+    serv = F.coalesce(F.col("servicing_npi"), F.col("npi"))
+    pairs = (lines.select("npi", serv.alias("servicing_npi"), "total_paid")
+             .groupBy("npi", "servicing_npi").agg(sum_money("total_paid").alias("paid")))
+    totals = pairs.groupBy("npi").agg(
+        sum_money("paid").alias("total_paid"),
+        F.count(F.lit(1)).alias("servicing_providers"),
+        sum_money(F.when(F.col("servicing_npi") != F.col("npi"), F.col("paid"))).alias("paid_by_others"))
+    top = top_per_key(pairs, ["npi"], [desc("paid"), "servicing_npi"], 1).select(
+        "npi", F.col("servicing_npi").alias("top_servicing_npi"), F.col("paid").alias("top_paid"))
+    return (totals.join(top, "npi")
+            .select("npi", "servicing_providers", "total_paid",
+                    F.coalesce(F.col("paid_by_others"), F.lit(0).cast("decimal(18,2)")).alias("paid_by_others"),
+                    ratio(F.coalesce(F.col("paid_by_others"), F.lit(0)), "total_paid").alias("share_by_others"),
+                    "top_servicing_npi", ratio("top_paid", "total_paid").alias("top_servicing_share")))
+
+
 def state_scorecard(directory: DataFrame, exclusions: DataFrame | None, risk_scores: DataFrame) -> DataFrame:
     """Per practice state (null state its own row): providers, paid, rate, located, listed, flagged."""
     d = with_exclusion_flag(directory.select("npi", "state", "total_paid", "total_claims", "lat"), exclusions)
@@ -173,3 +198,17 @@ SELECT d.state, count(*) AS providers, CAST(sum(d.total_paid) AS DECIMAL(18,2))
        count(d.lat) AS located, count(*) FILTER (WHERE d.npi IN (SELECT npi FROM excl)) AS excluded,
        count(*) FILTER (WHERE d.npi IN (SELECT npi FROM risk)) AS flagged
 FROM directory d GROUP BY d.state""")
+SERVICING_SHARE_SQL = with_inputs(["lines"], """
+pairs AS (SELECT npi, coalesce(servicing_npi, npi) AS servicing_npi, CAST(sum(total_paid) AS DECIMAL(18,2)) AS paid
+          FROM lines GROUP BY npi, coalesce(servicing_npi, npi)),
+totals AS (SELECT npi, CAST(sum(paid) AS DECIMAL(18,2)) AS total_paid, count(*) AS servicing_providers,
+                  CAST(coalesce(sum(paid) FILTER (WHERE servicing_npi <> npi), 0) AS DECIMAL(18,2)) AS paid_by_others
+           FROM pairs GROUP BY npi),
+top AS (SELECT * FROM (
+          SELECT npi, servicing_npi AS top_servicing_npi, paid AS top_paid,
+                 row_number() OVER (PARTITION BY npi ORDER BY paid DESC NULLS LAST, servicing_npi) AS pos
+          FROM pairs) t WHERE pos = 1)""", """
+SELECT t.npi, t.servicing_providers, t.total_paid, t.paid_by_others,
+       CAST(t.paid_by_others AS DOUBLE) / NULLIF(CAST(t.total_paid AS DOUBLE), 0) AS share_by_others,
+       p.top_servicing_npi, CAST(p.top_paid AS DOUBLE) / NULLIF(CAST(t.total_paid AS DOUBLE), 0) AS top_servicing_share
+FROM totals t JOIN top p ON p.npi = t.npi""")
