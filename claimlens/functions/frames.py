@@ -21,11 +21,9 @@ def merge_single_rows(*frames: DataFrame) -> DataFrame:
 
 
 def attach_total(df: DataFrame, total: DataFrame, name: str) -> DataFrame:
-    """Add a one-row, one-column count to every row of a bounded frame.
+    """Add a one-row, one-column aggregate to every row of ``df``.
 
-    Used after a limit: the count side is a single row, joined on a constant
-    key so the plan stays an equi-join.
+    The aggregate is a scalar subquery: it runs once and its value is used as
+    a constant, with no join.
     """
-    left = df.withColumn("_one", F.lit(1))
-    right = total.withColumn("_one", F.lit(1)).select("_one", F.col(total.columns[0]).alias(name))
-    return left.join(F.broadcast(right), "_one", "left").drop("_one")
+    return df.withColumn(name, total.select(total.columns[0]).scalar())

@@ -83,8 +83,13 @@ def trend_fit(provider_monthly: DataFrame, until_month=None, history_years: int
     the sums stay small. One aggregation per provider; no per-provider Python.
     """
     pm = provider_monthly if until_month is None else provider_monthly.filter(F.col("month") <= until_month)
-    end = until_month if until_month is not None else pm.select(F.max("month")).scalar()
-    start_key = month_key(F.lit(end) if isinstance(end, str) else end) - 100 * history_years
+    if until_month is None:
+        end_key = pm.select(F.max(month_key("month"))).scalar()
+    elif isinstance(until_month, str):
+        end_key = month_key(F.lit(until_month))
+    else:
+        end_key = month_key(until_month)
+    start_key = end_key - 100 * history_years
     pm = pm.filter(month_key("month") > start_key)
     base = pm.select("npi", _month_index().alias("x_abs"), F.col("total_paid").cast("double").alias("y"))
     first = base.groupBy("npi").agg(F.min("x_abs").alias("x0"))

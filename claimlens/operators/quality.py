@@ -140,12 +140,10 @@ def rollup_reconciliation(frames: dict[str, DataFrame]) -> DataFrame:
     must include ``lines``.
     """
     totals = reduce(lambda a, b: a.unionByName(b), [measure_totals(df, n) for n, df in frames.items()])
-    ref = F.broadcast(totals.filter(F.col("table_name") == "lines").select(
-        *[F.col(c).alias(f"_l_{c}") for c in MEASURES]))
-    # One row of line totals beside each table's row, joined on a constant key.
-    joined = totals.withColumn("_one", F.lit(1)).join(ref.withColumn("_one", F.lit(1)), "_one")
-    agree = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_l_{c}")) for c in MEASURES])
-    return joined.select("table_name", *MEASURES, agree.alias("matches_lines"))
+    # The line totals are scalar subqueries, compared with each table's row.
+    lines = measure_totals(frames["lines"], "lines")
+    agree = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(lines.select(c).scalar()) for c in MEASURES])
+    return totals.select("table_name", *MEASURES, agree.alias("matches_lines"))
 
 
 # Reference SQL (DuckDB) stating what each report returns, used by the tests.

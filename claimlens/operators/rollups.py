@@ -116,8 +116,8 @@ def overview(summary: DataFrame) -> DataFrame:
         sum_long("total_claims").alias("total_claims"),
         sum_long("total_beneficiaries").alias("total_beneficiaries"),
         F.count("npi").alias("total_providers"),
-        F.min("first_month").alias("earliest_month"),
-        F.max("last_month").alias("latest_month"),
+        month_text(F.min(month_key("first_month"))).alias("earliest_month"),
+        month_text(F.max(month_key("last_month"))).alias("latest_month"),
     )
 
 

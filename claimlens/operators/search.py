@@ -55,9 +55,8 @@ def search_all(catalog: DataFrame, directory: DataFrame, q: str, procedures: int
         provs = search_providers(directory, q, providers)
     else:
         provs = directory.limit(0).select(F.lit(0).alias("rank"), "npi", "name", "total_paid")
-    n_procs = procs.agg(F.count(F.lit(1)).alias("_n"))
-    provs = (provs.withColumn("_one", F.lit(1))
-             .join(F.broadcast(n_procs.withColumn("_one", F.lit(1))), "_one")
+    n_procs = procs.select(F.count(F.lit(1))).scalar()
+    provs = (provs.withColumn("_n", n_procs)
              .select((F.col("rank") + F.col("_n")).cast("int").alias("position"),
                      F.lit("provider").alias("kind"), F.col("npi").alias("id"), F.col("name").alias("label"),
                      "total_paid"))
