@@ -199,11 +199,29 @@ def test_every_job_returns_rows_at_small_scale(spark, sf0001):
         assert getattr(jobs, name)(spark, sf0001).limit(1).count() == 1, name
 
 
-def test_no_python_evaluation_in_query_plans(spark, sf001):
-    for name in ("risk_ranking", "top_providers", "provider_detail", "procedure_rate_dispersion",
-                 "spending_quality_report"):
-        plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-        assert "EvalPython" not in plan and "PythonUDF" not in plan, name
+PLANNED_JOBS = (
+    "national_monthly", "provider_summary", "provider_monthly", "provider_procedure", "state_monthly",
+    "procedure_summary", "procedure_monthly", "provider_procedure_monthly", "overview", "spending_profile",
+    "provider_directory", "geocode_coverage", "code_catalog", "procedure_detail", "exclusion_matches",
+    "flag_excluded", "provider_detail", "decode_exclusions", "excluded_providers", "exclusion_totals",
+    "paid_during_exclusion", "top_providers", "top_providers_by_state", "top_procedures", "top_procedures_in_state",
+    "provider_procedures", "procedure_providers", "map_points", "map_points_in_period", "map_points_for_procedure",
+    "procedure_benchmarks", "avg_reimbursement", "provider_vs_benchmarks", "procedure_vs_benchmarks",
+    "state_code_benchmarks", "billing_outliers", "yoy_growth", "rare_procedure_mix", "risk_scores", "risk_ranking",
+    "risk_signal_sensitivity", "national_timeseries", "state_timeseries", "provider_timeseries",
+    "procedure_timeseries", "provider_procedure_timeseries", "yearly_provider_totals", "provider_cohorts",
+    "search_providers", "search_procedures", "search_all", "spending_quality_report", "registry_quality_report",
+    "exclusion_list_quality", "rollup_reconciliation", "procedure_concentration", "procedure_rate_dispersion",
+    "approx_procedure_rate_quantiles", "approx_national_monthly", "approx_top_codes_by_state",
+    "servicing_provider_links", "servicing_share", "state_scorecard", "provider_spend_forecast",
+)
+
+
+@pytest.mark.parametrize("name", PLANNED_JOBS)
+def test_plans_have_no_python_rows_or_pair_products(spark, sf0001, name):
+    plan = getattr(jobs, name)(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    for operator in ("EvalPython", "PythonUDF", "CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert operator not in plan, f"{name} plans {operator}"
 
 
 
