@@ -42,100 +42,122 @@ def _or_empty(df: DataFrame | None, spark: SparkSession, schema: str) -> DataFra
 # -- sources -------------------------------------------------------------------
 
 def read_spending(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment lines with snake-case names, every row kept; an empty servicing NPI becomes null."""
     return _ws(spark, data_dir).lines
 
 
 def read_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registry columns in use, the numeric NPI written as text."""
     return _ws(spark, data_dir).registry
 
 
 def read_zip_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-digit ZIP centroids (leading zeros restored) from the gazetteer."""
     return readers.clean_zip_centroids(_ws(spark, data_dir).raw("zip_gazetteer"))
 
 
 def read_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exclusion entries with nine fields trimmed, kept when the NPI is usable."""
     return _ws(spark, data_dir).exclusions
 
 
 # -- rollups -------------------------------------------------------------------
 
 def national_monthly(spark: SparkSession, data_dir: str, marts: str | None = None) -> DataFrame:
+    """Per month: distinct billing providers and summed beneficiaries, claims and paid."""
     return _ws(spark, data_dir, marts).national_monthly
 
 
 def provider_summary(spark: SparkSession, data_dir: str, marts: str | None = None) -> DataFrame:
+    """Per billing NPI: first and last month, distinct codes and measure totals."""
     return _ws(spark, data_dir, marts).provider_summary
 
 
 def provider_monthly(spark: SparkSession, data_dir: str, marts: str | None = None) -> DataFrame:
+    """Per billing NPI and month: measure totals."""
     return _ws(spark, data_dir, marts).provider_monthly
 
 
 def provider_procedure(spark: SparkSession, data_dir: str, marts: str | None = None) -> DataFrame:
+    """Per billing NPI and code: measure totals over all months."""
     return _ws(spark, data_dir, marts).provider_procedure
 
 
 def state_monthly(spark: SparkSession, data_dir: str, marts: str | None = None) -> DataFrame:
+    """Per practice state and month: distinct registered billing providers and totals."""
     return _ws(spark, data_dir, marts).state_monthly
 
 
 def procedure_summary(spark: SparkSession, data_dir: str, marts: str | None = None) -> DataFrame:
+    """Per code: distinct billing providers and measure totals."""
     return _ws(spark, data_dir, marts).procedure_summary
 
 
 def procedure_monthly(spark: SparkSession, data_dir: str, marts: str | None = None) -> DataFrame:
+    """Per code and month: measure totals."""
     return _ws(spark, data_dir, marts).procedure_monthly
 
 
 def provider_procedure_monthly(spark: SparkSession, data_dir: str, marts: str | None = None) -> DataFrame:
+    """Per billing NPI, code and month: totals summed over servicing providers."""
     return _ws(spark, data_dir, marts).provider_procedure_monthly
 
 
 def overview(spark: SparkSession, data_dir: str, marts: str | None = None) -> DataFrame:
+    """One headline row: totals, provider count and the covered months."""
     return rollups.overview(_ws(spark, data_dir, marts).provider_summary)
 
 
 def spending_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One data-quality profile row of the whole payment file."""
     return rollups.spending_profile(_ws(spark, data_dir).lines)
 
 
 # -- directory, catalog, exclusions -----------------------------------------------
 
 def provider_directory(spark: SparkSession, data_dir: str, marts: str | None = None) -> DataFrame:
+    """Registered billing providers with name, place, ZIP centroid and all-time totals."""
     return _ws(spark, data_dir, marts).directory
 
 
 def geocode_coverage(spark: SparkSession, data_dir: str, marts: str | None = None) -> DataFrame:
+    """Directory rows, located rows and the located share as a whole percentage."""
     return dir_ops.geocode_coverage(_ws(spark, data_dir, marts).directory)
 
 
 def code_catalog(spark: SparkSession, data_dir: str, marts: str | None = None) -> DataFrame:
+    """Every billed code with descriptions, provider count and total paid."""
     return _ws(spark, data_dir, marts).catalog
 
 
 def procedure_detail(spark: SparkSession, data_dir: str, code: str | None = None,
                      marts: str | None = None) -> DataFrame:
+    """Per billed code (or one code): description and measure totals."""
     ws = _ws(spark, data_dir, marts)
     return dir_ops.procedure_detail(ws.procedure_summary, ws.codes, code)
 
 
 def exclusion_matches(spark: SparkSession, data_dir: str, marts: str | None = None) -> DataFrame:
+    """Each cleaned exclusion entry joined to the paid, registered provider with its NPI."""
     return _ws(spark, data_dir, marts).matches
 
 
 def flag_excluded(spark: SparkSession, data_dir: str, excluded_only: bool = False,
                   marts: str | None = None) -> DataFrame:
+    """Directory providers flagged as listed or not; optionally only listed ones."""
     ws = _ws(spark, data_dir, marts)
     return excl_ops.flag_excluded(ws.directory, ws.exclusions, excluded_only)
 
 
 def provider_detail(spark: SparkSession, data_dir: str, npi: str | None = None,
                     marts: str | None = None) -> DataFrame:
+    """Per directory provider (or one NPI): directory row, flag, chosen entry, registry fields."""
     ws = _ws(spark, data_dir, marts)
     return excl_ops.provider_detail(ws.directory, ws.registry, ws.exclusions, npi)
 
 
 def decode_exclusions(spark: SparkSession, data_dir: str, marts: str | None = None) -> DataFrame:
+    """Matched entries with readable type labels and real dates beside the raw text."""
     ws = _ws(spark, data_dir, marts)
     return excl_ops.decode_exclusions(ws.matches, ws.exclusion_types)
 
@@ -148,16 +170,19 @@ EXCLUDED_PROVIDERS_SCHEMA = ("rank int, npi string, name string, state string, c
 
 def excluded_providers(spark: SparkSession, data_dir: str, limit: int = 50, offset: int = 0,
                        marts: str | None = None, with_exclusions: bool = True) -> DataFrame:
+    """Matched entries ranked by the provider's total paid, with the count of all matches."""
     ws = _ws(spark, data_dir, marts, with_exclusions)
     return _or_empty(excl_ops.excluded_providers(ws.matches, limit, offset), spark, EXCLUDED_PROVIDERS_SCHEMA)
 
 
 def exclusion_totals(spark: SparkSession, data_dir: str, marts: str | None = None) -> DataFrame:
+    """Valid and matched entries, matched providers, and paid per entry and per provider."""
     ws = _ws(spark, data_dir, marts)
     return excl_ops.exclusion_totals(ws.exclusions, ws.matches)
 
 
 def paid_during_exclusion(spark: SparkSession, data_dir: str, marts: str | None = None) -> DataFrame:
+    """Per matched entry: months and amount paid between exclusion and reinstatement."""
     ws = _ws(spark, data_dir, marts)
     decoded = excl_ops.decode_exclusions(ws.matches, ws.exclusion_types)
     return excl_ops.paid_during_exclusion(decoded, ws.provider_monthly)
@@ -167,24 +192,29 @@ def paid_during_exclusion(spark: SparkSession, data_dir: str, marts: str | None
 
 def top_providers(spark: SparkSession, data_dir: str, state: str | None = None, limit: int = 25, offset: int = 0,
                   sort_by: str = "total_paid", excluded_only: bool = False, marts: str | None = None) -> DataFrame:
+    """Directory providers ranked by paid, claims, beneficiaries or paid per claim."""
     ws = _ws(spark, data_dir, marts)
     return rankings.top_providers(ws.directory, ws.exclusions, state, limit, offset, sort_by, excluded_only)
 
 
 def top_providers_by_state(spark: SparkSession, data_dir: str, limit: int = 25,
                            marts: str | None = None) -> DataFrame:
+    """For every practice state, its providers ranked by total paid."""
     return rankings.top_providers_by_state(_ws(spark, data_dir, marts).directory, limit)
 
 
 def top_procedures(spark: SparkSession, data_dir: str, limit: int = 25, offset: int = 0,
                    sort_by: str = "total_paid", marts: str | None = None) -> DataFrame:
+    """Billed codes ranked by total paid, provider count or claims."""
     ws = _ws(spark, data_dir, marts)
     return rankings.top_procedures(ws.catalog, ws.procedure_summary, limit, offset, sort_by)
 
 
 def top_procedures_in_state(spark: SparkSession, data_dir: str, state: str | None = None, limit: int = 25,
                             offset: int = 0, sort_by: str = "total_paid", marts: str | None = None) -> DataFrame:
-    """Without a state, the state with the most directory providers is ranked."""
+    """Codes ranked within one practice state, re-aggregated over its directory providers.
+
+    Without a state, the state with the most directory providers is ranked."""
     ws = _ws(spark, data_dir, marts)
     state = state if state else ws.largest_state()
     return rankings.top_procedures_in_state(ws.provider_procedure, ws.directory, ws.code_labels, state, limit,
@@ -193,18 +223,21 @@ def top_procedures_in_state(spark: SparkSession, data_dir: str, state: str | Non
 
 def provider_procedures(spark: SparkSession, data_dir: str, npi: str | None = None, limit: int = 20,
                         offset: int = 0, sort_by: str = "total_paid", marts: str | None = None) -> DataFrame:
+    """Each provider's (or one provider's) codes ranked by paid, claims or paid per claim."""
     ws = _ws(spark, data_dir, marts)
     return rankings.provider_procedures(ws.provider_procedure, ws.code_labels, npi, limit, offset, sort_by)
 
 
 def procedure_providers(spark: SparkSession, data_dir: str, code: str | None = None, limit: int = 25,
                         offset: int = 0, sort_by: str = "total_paid", marts: str | None = None) -> DataFrame:
+    """Each code's (or one code's) providers ranked, unregistered ones named by NPI."""
     ws = _ws(spark, data_dir, marts)
     return rankings.procedure_providers(ws.provider_procedure, ws.directory, code, limit, offset, sort_by)
 
 
 def map_points(spark: SparkSession, data_dir: str, state: str | None = None, limit: int = 5000,
                excluded_only: bool = False, marts: str | None = None) -> DataFrame:
+    """Located providers with the largest all-time paid, optionally by state or listed only."""
     ws = _ws(spark, data_dir, marts)
     return rankings.map_points(ws.directory, ws.exclusions, state, limit, excluded_only)
 
@@ -212,6 +245,7 @@ def map_points(spark: SparkSession, data_dir: str, state: str | None = None, lim
 def map_points_in_period(spark: SparkSession, data_dir: str, month_from: str | None = None,
                          month_to: str | None = None, state: str | None = None, limit: int = 5000,
                          excluded_only: bool = False, marts: str | None = None) -> DataFrame:
+    """Located providers ranked by what they were paid within an inclusive month range."""
     ws = _ws(spark, data_dir, marts)
     return rankings.map_points_in_period(ws.provider_monthly, ws.directory, ws.exclusions, month_from, month_to,
                                          state, limit, excluded_only)
@@ -219,7 +253,9 @@ def map_points_in_period(spark: SparkSession, data_dir: str, month_from: str | N
 
 def map_points_for_procedure(spark: SparkSession, data_dir: str, code: str | None = None,
                              state: str | None = None, limit: int = 2000, marts: str | None = None) -> DataFrame:
-    """Without a code, the code billed by the most providers is mapped."""
+    """Located providers of one code, ranked by and showing that code's totals.
+
+    Without a code, the code billed by the most providers is mapped."""
     ws = _ws(spark, data_dir, marts)
     code = code if code is not None else ws.busiest_code()
     return rankings.map_points_for_procedure(ws.provider_procedure, ws.directory, code, state, limit)
@@ -229,13 +265,16 @@ def map_points_for_procedure(spark: SparkSession, data_dir: str, code: str | Non
 
 def procedure_benchmarks(spark: SparkSession, data_dir: str, codes: str | None = None, state: str | None = None,
                          marts: str | None = None) -> DataFrame:
+    """National and state paid-per-claim rates for requested codes, in request order."""
     ws = _ws(spark, data_dir, marts)
     return bench_ops.procedure_benchmarks(spark, ws.provider_procedure, ws.directory, codes, state)
 
 
 def avg_reimbursement(spark: SparkSession, data_dir: str, code: str | None = None, state: str | None = None,
                       limit: int = 50, marts: str | None = None) -> DataFrame:
-    """Without a code, the code billed by the most providers is answered."""
+    """A code's providers with the highest paid per claim, beside the national and state rates.
+
+    Without a code, the code billed by the most providers is answered."""
     ws = _ws(spark, data_dir, marts)
     code = code if code is not None else ws.busiest_code()
     return bench_ops.avg_reimbursement(ws.provider_procedure, ws.directory, code, state, limit)
@@ -243,6 +282,7 @@ def avg_reimbursement(spark: SparkSession, data_dir: str, code: str | None = Non
 
 def provider_vs_benchmarks(spark: SparkSession, data_dir: str, npi: str | None = None, limit: int = 150,
                            sort_by: str = "total_paid", marts: str | None = None) -> DataFrame:
+    """Each provider's codes with its own rate, the national rate and its state's rate."""
     ws = _ws(spark, data_dir, marts)
     return bench_ops.provider_vs_benchmarks(ws.provider_procedure, ws.directory, ws.code_labels, npi, limit,
                                             sort_by)
@@ -250,11 +290,13 @@ def provider_vs_benchmarks(spark: SparkSession, data_dir: str, npi: str | None =
 
 def procedure_vs_benchmarks(spark: SparkSession, data_dir: str, code: str | None = None, state: str | None = None,
                             limit: int = 150, sort_by: str = "total_paid", marts: str | None = None) -> DataFrame:
+    """Each code's providers with their own rate beside national and chosen-state rates."""
     ws = _ws(spark, data_dir, marts)
     return bench_ops.procedure_vs_benchmarks(ws.provider_procedure, ws.directory, code, state, limit, sort_by)
 
 
 def state_code_benchmarks(spark: SparkSession, data_dir: str, marts: str | None = None) -> DataFrame:
+    """Paid-per-claim rate of every (state, code) pair beside the code's national rate."""
     ws = _ws(spark, data_dir, marts)
     return bench_ops.state_code_benchmarks(ws.provider_procedure, ws.directory)
 
@@ -262,17 +304,20 @@ def state_code_benchmarks(spark: SparkSession, data_dir: str, marts: str | None
 # -- risk -----------------------------------------------------------------------------
 
 def billing_outliers(spark: SparkSession, data_dir: str, marts: str | None = None) -> DataFrame:
+    """Per provider: codes billed at ten times or more the rate of same-state peers."""
     ws = _ws(spark, data_dir, marts)
     return risk_ops.billing_outliers(ws.provider_procedure, ws.directory)
 
 
 def yoy_growth(spark: SparkSession, data_dir: str, marts: str | None = None) -> DataFrame:
+    """Per provider: largest growth between adjacent years and the years that tripled."""
     ws = _ws(spark, data_dir, marts)
     source = ws.provider_monthly if marts else ws.lines
     return risk_ops.yoy_growth(source)
 
 
 def rare_procedure_mix(spark: SparkSession, data_dir: str, marts: str | None = None) -> DataFrame:
+    """Per provider: codes billed and those few providers in its state bill."""
     ws = _ws(spark, data_dir, marts)
     return risk_ops.rare_procedure_mix(ws.provider_procedure, ws.directory)
 
@@ -297,16 +342,19 @@ def _risk_ws(spark: SparkSession, data_dir: str, marts: str | None, stage: bool)
 
 
 def risk_scores(spark: SparkSession, data_dir: str, marts: str | None = None, stage: bool = False) -> DataFrame:
+    """Providers flagged by at least two risk signals, with their scores."""
     return _risk_scores(_risk_ws(spark, data_dir, marts, stage))
 
 
 def risk_ranking(spark: SparkSession, data_dir: str, limit: int = 10, marts: str | None = None,
                  stage: bool = False) -> DataFrame:
+    """The highest-scoring flagged providers with name, place and totals."""
     ws = _risk_ws(spark, data_dir, marts, stage)
     return risk_ops.risk_ranking(_risk_scores(ws), ws.directory, limit)
 
 
 def risk_signal_sensitivity(spark: SparkSession, data_dir: str, marts: str | None = None) -> DataFrame:
+    """Flagged-provider counts over a grid of thresholds and weights."""
     ws = _ws(spark, data_dir, marts)
     source = ws.provider_monthly if marts else ws.lines
     return risk_ops.risk_signal_sensitivity(ws.provider_procedure, ws.directory, source)
@@ -315,36 +363,43 @@ def risk_signal_sensitivity(spark: SparkSession, data_dir: str, marts: str | Non
 # -- time series -------------------------------------------------------------------------
 
 def national_timeseries(spark: SparkSession, data_dir: str, marts: str | None = None) -> DataFrame:
+    """National monthly series in month order."""
     return ts_ops.national_timeseries(_ws(spark, data_dir, marts).national_monthly)
 
 
 def state_timeseries(spark: SparkSession, data_dir: str, state: str | None = None,
                      marts: str | None = None) -> DataFrame:
+    """Monthly series of one practice state, or of all states."""
     return ts_ops.state_timeseries(_ws(spark, data_dir, marts).state_monthly, state)
 
 
 def provider_timeseries(spark: SparkSession, data_dir: str, npi: str | None = None,
                         marts: str | None = None) -> DataFrame:
+    """Monthly totals of one provider, or of every provider, in month order."""
     return ts_ops.provider_timeseries(_ws(spark, data_dir, marts).provider_monthly, npi)
 
 
 def procedure_timeseries(spark: SparkSession, data_dir: str, code: str | None = None,
                          marts: str | None = None) -> DataFrame:
+    """Monthly totals of one code, or of every code, in month order."""
     return ts_ops.procedure_timeseries(_ws(spark, data_dir, marts).procedure_monthly, code)
 
 
 def provider_procedure_timeseries(spark: SparkSession, data_dir: str, npi: str | None = None, limit: int = 4,
                                   marts: str | None = None) -> DataFrame:
+    """Monthly paid of each provider's top codes, one row per provider, month, code."""
     ws = _ws(spark, data_dir, marts)
     return ts_ops.provider_procedure_timeseries(ws.provider_procedure, ws.provider_procedure_monthly,
                                                 ws.code_labels, npi, limit)
 
 
 def yearly_provider_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per provider and calendar year: totals and change against the year before."""
     return ts_ops.yearly_provider_totals(_ws(spark, data_dir).lines)
 
 
 def provider_cohorts(spark: SparkSession, data_dir: str, marts: str | None = None) -> DataFrame:
+    """Per first billing month: cohort size and members still billing in later years."""
     ws = _ws(spark, data_dir, marts)
     return ts_ops.provider_cohorts(ws.provider_summary, ws.provider_monthly)
 
@@ -361,16 +416,19 @@ SEARCH_ALL_SCHEMA = "position int, kind string, id string, label string, total_p
 
 def search_providers(spark: SparkSession, data_dir: str, q: str = DEFAULT_PROVIDER_QUERY, limit: int = 20,
                      offset: int = 0, marts: str | None = None) -> DataFrame:
+    """Directory providers matching a search, largest paid first."""
     return search_ops.search_providers(_ws(spark, data_dir, marts).directory, q, limit, offset)
 
 
 def search_procedures(spark: SparkSession, data_dir: str, q: str = DEFAULT_PROCEDURE_QUERY, limit: int = 20,
                       marts: str | None = None) -> DataFrame:
+    """Billed codes whose code or short description contains the query."""
     return search_ops.search_procedures(_ws(spark, data_dir, marts).catalog, q, limit)
 
 
 def search_all(spark: SparkSession, data_dir: str, q: str = DEFAULT_PROVIDER_QUERY,
                marts: str | None = None) -> DataFrame:
+    """Up to five procedures, then up to ten providers, for a search box."""
     ws = _ws(spark, data_dir, marts)
     return _or_empty(search_ops.search_all(ws.catalog, ws.directory, q), spark, SEARCH_ALL_SCHEMA)
 
@@ -378,20 +436,24 @@ def search_all(spark: SparkSession, data_dir: str, q: str = DEFAULT_PROVIDER_QUE
 # -- quality ---------------------------------------------------------------------------------
 
 def spending_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month: counts of repeated, shared-key, blank-servicing, negative and zero-claim lines."""
     return quality.spending_quality_report(quality.spending_as_given(_ws(spark, data_dir).raw("provider_spending")))
 
 
 def registry_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registry rows with identifier, name, state or ZIP problems."""
     ws = _ws(spark, data_dir)
     return quality.registry_quality_report(ws.registry, ws.centroids)
 
 
 def exclusion_list_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw exclusion entries counted by why they cannot be used or may mislead."""
     ws = _ws(spark, data_dir)
     return quality.exclusion_list_quality(ws.raw("exclusion_list"), ws.exclusion_types)
 
 
 def rollup_reconciliation(spark: SparkSession, data_dir: str, marts: str | None = None) -> DataFrame:
+    """Measure totals of the lines and of every rollup, and whether they agree."""
     ws = _ws(spark, data_dir, marts)
     return quality.rollup_reconciliation({
         "lines": ws.lines, "national_monthly": ws.national_monthly, "provider_summary": ws.provider_summary,
@@ -404,55 +466,67 @@ def rollup_reconciliation(spark: SparkSession, data_dir: str, marts: str | None
 # -- analytics -------------------------------------------------------------------------------
 
 def procedure_concentration(spark: SparkSession, data_dir: str, marts: str | None = None) -> DataFrame:
+    """Per code: provider count, total, top provider share and HHI of payments."""
     return analytics.procedure_concentration(_ws(spark, data_dir, marts).provider_procedure)
 
 
 def procedure_rate_dispersion(spark: SparkSession, data_dir: str, marts: str | None = None) -> DataFrame:
+    """Per code: exact quartiles of providers' paid-per-claim rates."""
     return analytics.procedure_rate_dispersion(_ws(spark, data_dir, marts).provider_procedure)
 
 
 def approx_procedure_rate_quantiles(spark: SparkSession, data_dir: str, marts: str | None = None) -> DataFrame:
+    """Per code: quartiles of providers' rates from a bounded sketch."""
     return analytics.approx_procedure_rate_quantiles(_ws(spark, data_dir, marts).provider_procedure)
 
 
 def approx_national_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """National monthly rollup with sketched distinct provider counts."""
     return analytics.approx_national_monthly(_ws(spark, data_dir).lines).select(
         "month", "approx_providers", "total_beneficiaries", "total_claims", "total_paid")
 
 
 def approx_top_codes_by_state(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """Per state: the codes billed on the most lines, up to k."""
     ws = _ws(spark, data_dir)
     return analytics.top_codes_by_state(ws.lines, ws.registry, k)
 
 
 def servicing_provider_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per billing and servicing pair: lines, months, codes, claims and paid."""
     return analytics.servicing_provider_links(_ws(spark, data_dir).lines)
 
 
 def servicing_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per billing provider: paid rendered by others and its largest servicing provider's share."""
     return analytics.servicing_share(_ws(spark, data_dir).lines)
 
 
 def provider_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Networks of providers linked by billing for one another."""
     return network.provider_network_components(_ws(spark, data_dir).lines)
 
 
 def state_scorecard(spark: SparkSession, data_dir: str, marts: str | None = None) -> DataFrame:
+    """Per practice state: providers, paid, rate, located, listed and flagged providers."""
     ws = _ws(spark, data_dir, marts)
     return analytics.state_scorecard(ws.directory, ws.exclusions, _risk_scores(ws))
 
 
 def provider_mix_clusters(spark: SparkSession, data_dir: str, k: int = 8, marts: str | None = None) -> DataFrame:
+    """Billing providers clustered by their share of paid across procedure families."""
     assigned, _ = models.provider_mix_clusters(_ws(spark, data_dir, marts).provider_procedure, k)
     return assigned
 
 
 def provider_spend_forecast(spark: SparkSession, data_dir: str, horizon: int = 12,
                             marts: str | None = None) -> DataFrame:
+    """Each provider's monthly paid forecast for the next months."""
     return models.provider_spend_forecast(_ws(spark, data_dir, marts).provider_monthly, horizon)
 
 
 def exclusion_risk_model(spark: SparkSession, data_dir: str, marts: str | None = None) -> DataFrame:
+    """Per directory provider: modelled likelihood of being on the exclusion list."""
     ws = _ws(spark, data_dir, marts)
     source = ws.provider_monthly if marts else ws.lines
     feats = models.exclusion_features(
@@ -468,30 +542,37 @@ def exclusion_risk_model(spark: SparkSession, data_dir: str, marts: str | None =
 
 def build_marts(spark: SparkSession, data_dir: str, out: str | None = None,
                 with_exclusions: bool = True) -> DataFrame:
+    """Write every mart in one run; returns (table_name, row_count)."""
     return mart_plans.build_marts(spark, data_dir, out or scratch_path(spark, "marts"), with_exclusions)
 
 
 def build_rollups(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write the eight rollups from one aggregation of the lines; returns row counts."""
     return mart_plans.build_rollups(spark, data_dir, out or scratch_path(spark, "rollups"))
 
 
 def build_provider_directory(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write ZIP centroids and the directory; returns counts and located share."""
     return mart_plans.build_provider_directory(spark, data_dir, out or scratch_path(spark, "directory"))
 
 
 def build_code_catalog(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write the code catalog; returns its row count."""
     return mart_plans.build_code_catalog(spark, data_dir, out or scratch_path(spark, "catalog"))
 
 
 def load_exclusion_list(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Store the cleaned list and its matches; returns entry counts and matched paid."""
     return mart_plans.load_exclusion_list(spark, data_dir, out or scratch_path(spark, "exclusions"))
 
 
 def export_map_points(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write located providers as Arrow IPC files; returns the exported rows."""
     return mart_plans.export_map_points(spark, data_dir, out or scratch_path(spark, "map-export"))
 
 
 def validate_spending_file(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Store good and bad lines in one pass; returns bad lines with their reason."""
     return mart_plans.validate_spending_file(spark, data_dir, out or scratch_path(spark, "validated"))
 
 
@@ -506,16 +587,19 @@ def _stream_paths(spark: SparkSession, data_dir: str, out: str | None, name: str
 
 
 def stream_national_monthly(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Keep the national monthly series current from streamed lines."""
     source, root, ckpt = _stream_paths(spark, data_dir, out, "stream-national")
     return streaming.stream_national_monthly(spark, source, root, ckpt)
 
 
 def stream_provider_summary(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Keep per-provider totals current from streamed lines."""
     source, root, ckpt = _stream_paths(spark, data_dir, out, "stream-summary")
     return streaming.stream_provider_summary(spark, source, root, ckpt)
 
 
 def stream_spending_quarantine(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Validate streamed lines; returns the quarantined ones."""
     source, root, ckpt = _stream_paths(spark, data_dir, out, "stream-quarantine")
     return streaming.stream_spending_quarantine(spark, source, root, ckpt)
 
