@@ -121,8 +121,8 @@ def month_text(key: str | Column) -> Column:
 
 
 def year_of_month(c: str | Column = "month") -> Column:
-    """Calendar year of a 'YYYY-MM' text as int."""
-    return F.substring(col(c), 1, 4).cast("int")
+    """Calendar year of a 'YYYY-MM' text as int (null when not a number)."""
+    return F.substring(col(c), 1, 4).try_cast("int")
 
 
 SORT_KEYS_PROVIDER = ("total_paid", "total_claims", "total_beneficiaries", "per_claim")

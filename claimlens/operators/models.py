@@ -64,7 +64,9 @@ def provider_mix_clusters(provider_procedure: DataFrame, k: int = 8, seed: int =
 
 
 def _month_index(c: str = "month") -> F.Column:
-    return F.substring(F.col(c), 1, 4).cast("int") * 12 + F.substring(F.col(c), 6, 2).cast("int") - 1
+    """Months since year 0 of a 'YYYY-MM' text (null when malformed)."""
+    key = month_key(c)
+    return F.floor(key / 100).cast("int") * 12 + (key % 100) - 1
 
 
 def _month_text(idx: F.Column) -> F.Column:
