@@ -295,6 +295,13 @@ def procedure_vs_benchmarks(spark: SparkSession, data_dir: str, code: str | None
     return bench_ops.procedure_vs_benchmarks(ws.provider_procedure, ws.directory, code, state, limit, sort_by)
 
 
+def provider_peer_percentile(spark: SparkSession, data_dir: str, min_claims: int = 1,
+                             marts: str | None = None) -> DataFrame:
+    """Each provider's paid-per-claim percentile among same-state, same-code peers."""
+    ws = _ws(spark, data_dir, marts)
+    return bench_ops.provider_peer_percentile(ws.provider_procedure, ws.directory, min_claims)
+
+
 def state_code_benchmarks(spark: SparkSession, data_dir: str, marts: str | None = None) -> DataFrame:
     """Paid-per-claim rate of every (state, code) pair beside the code's national rate."""
     ws = _ws(spark, data_dir, marts)

@@ -143,6 +143,32 @@ def procedure_vs_benchmarks(provider_procedure: DataFrame, directory: DataFrame,
                       own.alias("own_per_claim"), "national_per_claim", "state_per_claim")
 
 
+def provider_peer_percentile(provider_procedure: DataFrame, directory: DataFrame, min_claims: int = 1) -> DataFrame:
+    """Each provider's paid-per-claim among same-state, same-code peers.
+
+    Rows: provider/code totals with at least ``min_claims`` claims of
+    directory providers with a state. Per row: its rate, the peer count and
+    group rate (a ratio of sums) of its (state, code) group, its rate over
+    the group rate, and its percentile, the percent rank of its rate in the
+    group (0 lowest, 1 highest, 0 alone). Group sums come from a ``groupBy``
+    joined back; the percentile sorts each group within one task, which
+    holds at most the state's providers billing that code.
+    """
+    rows = (provider_procedure.filter(F.col("total_claims") >= min_claims)
+            .select("npi", "hcpcs_code", "total_claims", "total_paid")
+            .join(directory.filter(F.col("state").isNotNull()).select("npi", "state"), "npi")
+            .withColumn("rate", per_claim()))
+    groups = (rows.groupBy("state", "hcpcs_code")
+              .agg(F.count("npi").alias("peers"), sum_money("total_paid").alias("_gp"),
+                   sum_long("total_claims").alias("_gc"))
+              .select("state", "hcpcs_code", "peers", ratio("_gp", "_gc").alias("group_rate")))
+    w = Window.partitionBy("state", "hcpcs_code").orderBy("rate")
+    return (rows.join(groups, ["state", "hcpcs_code"])
+            .select("npi", "state", "hcpcs_code", "total_claims", "total_paid", "rate", "peers", "group_rate",
+                    F.try_divide(F.col("rate"), F.col("group_rate")).alias("ratio_to_group"),
+                    F.percent_rank().over(w).alias("percentile")))
+
+
 def state_code_benchmarks(provider_procedure: DataFrame, directory: DataFrame) -> DataFrame:
     """Every (state, code) rate beside the national rate for the code."""
     return (state_rates(provider_procedure, directory)
@@ -208,3 +234,13 @@ WHERE t.rank <= 150""")
 STATE_CODE_BENCHMARKS_SQL = with_inputs(["pp", "directory"], _NATIONAL + "," + _STATE, """
 SELECT s.state, s.hcpcs_code, s.providers, s.total_claims, s.total_paid, s.state_per_claim, n.national_per_claim
 FROM state_rate s LEFT JOIN national n ON n.hcpcs_code = s.hcpcs_code""")
+PROVIDER_PEER_PERCENTILE_SQL = with_inputs(["pp", "directory"], f"""
+rows AS (SELECT pp.npi, d.state, pp.hcpcs_code, pp.total_claims, pp.total_paid,
+                CAST(pp.total_paid AS DOUBLE) / CAST(pp.total_claims AS DOUBLE) AS rate
+         FROM pp JOIN directory d ON d.npi = pp.npi WHERE pp.total_claims >= 1 AND d.state IS NOT NULL),
+grp AS (SELECT state, hcpcs_code, count(*) AS peers, {_RATE.format(p='total_paid', c='total_claims')} AS group_rate
+        FROM rows GROUP BY state, hcpcs_code)""", """
+SELECT r.npi, r.state, r.hcpcs_code, r.total_claims, r.total_paid, r.rate, g.peers, g.group_rate,
+       r.rate / NULLIF(g.group_rate, 0) AS ratio_to_group,
+       percent_rank() OVER (PARTITION BY r.state, r.hcpcs_code ORDER BY r.rate) AS percentile
+FROM rows r JOIN grp g ON g.state = r.state AND g.hcpcs_code = r.hcpcs_code""")
