@@ -405,6 +405,11 @@ def yearly_provider_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return ts_ops.yearly_provider_totals(_ws(spark, data_dir).lines)
 
 
+def code_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per code and month: providers billing the code for the first time, and the running total."""
+    return ts_ops.code_adoption(_ws(spark, data_dir).lines)
+
+
 def provider_cohorts(spark: SparkSession, data_dir: str, marts: str | None = None) -> DataFrame:
     """Per first billing month: cohort size and members still billing in later years."""
     ws = _ws(spark, data_dir, marts)

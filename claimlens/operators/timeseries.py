@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimlens.functions.columns import MEASURES, ratio, sum_long, sum_money, year_of_month
+from claimlens.functions.columns import MEASURES, month_key, month_text, ratio, sum_long, sum_money, year_of_month
 from claimlens.functions.ranking import desc, top_per_key
 from claimlens.sources.sql_inputs import with_inputs
 
@@ -87,6 +87,21 @@ def yearly_provider_totals(lines: DataFrame) -> DataFrame:
                     ratio("total_paid", "prior_paid").alias("growth")))
 
 
+def code_adoption(lines: DataFrame) -> DataFrame:
+    """Per code and month: providers billing the code for the first time, and the running total.
+
+    Each (provider, code) pair's first month comes from one map-side-combined
+    aggregation; the running total is a window per code over its months
+    (at most one row per month).
+    """
+    first = (lines.groupBy("npi", "hcpcs_code")
+             .agg(month_text(F.min(month_key("month"))).alias("month")))
+    new = first.groupBy("hcpcs_code", "month").agg(F.count("npi").alias("new_providers"))
+    w = Window.partitionBy("hcpcs_code").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return new.select("hcpcs_code", "month", "new_providers",
+                      F.sum("new_providers").over(w).cast("bigint").alias("providers_to_date"))
+
+
 def provider_cohorts(provider_summary: DataFrame, provider_monthly: DataFrame) -> DataFrame:
     """Per first billing month and later calendar year: cohort size, active members, their paid."""
     cohort = provider_summary.select("npi", F.col("first_month").alias("cohort_month"))
@@ -141,3 +156,10 @@ SELECT s.first_month AS cohort_month, a.year, z.cohort_size, count(*) AS active_
 FROM active a JOIN summary s ON s.npi = a.npi JOIN sizes z ON z.cohort_month = s.first_month
 WHERE a.year >= CAST(substr(s.first_month, 1, 4) AS INTEGER)
 GROUP BY s.first_month, a.year, z.cohort_size""")
+CODE_ADOPTION_SQL = with_inputs(["lines"], """
+first AS (SELECT npi, hcpcs_code, min(month) AS month FROM lines GROUP BY npi, hcpcs_code),
+new AS (SELECT hcpcs_code, month, count(*) AS new_providers FROM first GROUP BY hcpcs_code, month)""", """
+SELECT hcpcs_code, month, new_providers,
+       CAST(sum(new_providers) OVER (PARTITION BY hcpcs_code ORDER BY month
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS providers_to_date
+FROM new""")

@@ -214,7 +214,7 @@ PLANNED_JOBS = (
     "exclusion_list_quality", "rollup_reconciliation", "procedure_concentration", "procedure_rate_dispersion",
     "approx_procedure_rate_quantiles", "approx_national_monthly", "approx_top_codes_by_state",
     "servicing_provider_links", "servicing_share", "state_scorecard", "provider_spend_forecast",
-    "provider_peer_percentile",
+    "provider_peer_percentile", "code_adoption",
 )
 
 
