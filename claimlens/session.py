@@ -8,11 +8,10 @@ shares, and only sets one when the session has none.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Session settings that matter for these jobs at any scale: adaptive execution
 # re-plans joins from runtime sizes (a join side becomes a broadcast only when
@@ -69,19 +68,19 @@ def scale_conf(input_bytes: int, total_cores: int, target_partition_bytes: int =
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When a local-mode session has none (local runs and tests), a fresh folder
-    under the system temporary directory is created and set on the session.
-    A cluster session must name a shared folder: a machine-local one would
-    be lost with its executor.
+    Where the session has none, the folder already set on the Spark context is
+    used; in local mode a fresh folder under the system temporary directory is
+    made and set there. A cluster session must name a shared folder: a
+    machine-local one would be lost with its executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
         root = tempfile.mkdtemp(prefix="claimlens-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -90,14 +89,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file://")
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once under the shared checkpoint folder and read back.
 
-
-def local_part(path: str) -> str:
-    return path[len("file://"):] if path.startswith("file://") else path
-
-
-def ensure_dir(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(local_part(path), exist_ok=True)
+    Cuts the lineage: the rows are computed once, later steps read them from
+    shared storage, and a lost executor costs only its own tasks.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
