@@ -58,9 +58,9 @@ class MergeTable:
         self.first = np.array([vocab[s] for s in symbols], np.int64)
         self.last = np.array([vocab[s + suffix] for s in symbols], np.int64)
 
-    def encode(self, words: list[bytes]) -> list[np.ndarray]:
-        """Token ids (int32) of each non-empty word."""
-        out: list[np.ndarray] = []
+    def encode(self, words: list[bytes]) -> list[bytes]:
+        """Token ids of each non-empty word, as little-endian 32-bit integers."""
+        out: list[bytes] = []
         start = size = 0
         for i, word in enumerate(words):
             if size and size + len(word) > SYMBOLS_PER_CALL:
@@ -75,7 +75,7 @@ class MergeTable:
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         return np.where(self.keys[at] == keys, self.ranks[at], len(self.made))
 
-    def _encode(self, words: list[bytes]) -> list[np.ndarray]:
+    def _encode(self, words: list[bytes]) -> list[bytes]:
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         ends = np.cumsum(lengths)
         data = np.frombuffer(b"".join(words), np.uint8)
@@ -116,5 +116,6 @@ class MergeTable:
             rank[before] = self._ranks(symbols[before], symbols[before + 1])
         symbols, word = np.concatenate(done_symbols), np.concatenate(done_word)
         order = np.argsort(word, kind="stable")
-        counts = np.bincount(word, minlength=len(words))
-        return np.split(symbols[order].astype("<i4"), np.cumsum(counts)[:-1])
+        ids = symbols[order].astype("<i4").tobytes()
+        ends = (4 * np.cumsum(np.bincount(word, minlength=len(words)))).tolist()
+        return [ids[a:b] for a, b in zip([0, *ends], ends)]

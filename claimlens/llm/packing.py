@@ -43,7 +43,7 @@ def _encoder(tokenizer_json: str) -> ChunkValues:
     tokenizer = Tokenizer.from_str(tokenizer_json)
     merges = MergeTable(tokenizer_json)
     special = {t.content: np.array([i], "<i4").tobytes() for i, t in tokenizer.get_added_tokens_decoder().items()}
-    return ChunkValues(tokenizer, PRE_TOKENS, lambda words: [ids.tobytes() for ids in merges.encode([w.encode() for w in words])],
+    return ChunkValues(tokenizer, PRE_TOKENS, lambda words: merges.encode([w.encode() for w in words]),
                        b"".join, special, spaces=True)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.llm import token_counts as counts
-from claimlens.llm import chat, packing, simhash, sketches, word_codec
+from claimlens.llm import chat, line_rules, packing, simhash, sketches, word_codec
 
 
 def tokenizer_file(name: str) -> str:
@@ -83,3 +83,9 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.lower(F.hex("other")).alias("edited_fingerprint"),
                          sketches.containment("own", "other").alias("near_edited"),
                          sketches.containment("own", "next").alias("near_next"))
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: text measures, whether they fail the basic rules, and whether the document is kept."""
+    judged = line_rules.judge(documents(spark, data_dir).select("doc_id", "text", "source"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")

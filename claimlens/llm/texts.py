@@ -27,6 +27,12 @@ MAX_CACHED_CHARS = 64
 # Up to here the character classes of all Unicode versions agree.
 OTHER_SCRIPTS = re.compile("[^\0-ԯ]")
 
+# Signs that are a pre-token of their own right after a letter, at the end of a chunk.
+MARKS = frozenset(".,;:!?")
+
+# Begins the key of a special string; no text can hold an unpaired surrogate.
+SPECIAL = "\ud800"
+
 SPACE_BETWEEN_WORDS = re.compile(r"(?<!\s) (?=\S)")
 
 
@@ -62,40 +68,66 @@ class ChunkValues:
     def __init__(self, tokenizer: Tokenizer, pattern: str, word_values: Callable[[list[str]], list],
                  total: Callable, special: dict[str, object], spaces: bool):
         self.tokenizer, self.word_values, self.total, self.spaces = tokenizer, word_values, total, spaces
+        self.normalizer = tokenizer.normalizer
         self.find = regex.compile(pattern).findall
         self.special = special
         self.special_split = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
         self.words: dict[str, object] = {}
         self.chunks: dict[object, object] = {}
 
+    def _normal(self, text: str) -> str:
+        if self.normalizer is None:
+            return text
+        return text.lower() if text.isascii() else self.normalizer.normalize_str(text)
+
     def _pieces(self, text: str) -> list[str]:
-        normalizer = self.tokenizer.normalizer
-        if normalizer is not None:
-            text = text.lower() if text.isascii() else normalizer.normalize_str(text)
+        text = self._normal(text)
         if OTHER_SCRIPTS.search(text):
             return [text[a:b] for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
         return self.find(text)
 
+    def _pieces_with_special(self, text: str) -> list[str]:
+        if self.special_split is None or "<" not in text:
+            return self._pieces(text)
+        parts = self.special_split.split(text)
+        return [p for i, part in enumerate(parts) for p in ([SPECIAL + part] if i % 2 else self._pieces(part))]
+
     def _learn(self, chunks: list) -> dict:
-        """Values of unknown chunks."""
-        pieces, unknown = [], {}
+        """Values of unknown chunks.
+
+        Plain words, alone or with one mark behind them, make up most chunks and
+        need no pattern matching.
+        """
+        lead = " " if self.spaces else ""
+        alone, marked, others = {}, {}, {}
         for chunk in chunks:
-            text = chunk[0] if isinstance(chunk, tuple) else " " + chunk if self.spaces else chunk
-            if self.special_split and "<" in text:
-                parts = self.special_split.split(text)
-                own = [p for i, part in enumerate(parts) for p in ([(part,)] if i % 2 else self._pieces(part))]
+            if type(chunk) is tuple:
+                others[chunk] = self._pieces_with_special(chunk[0])
+            elif chunk.isalpha() and (chunk.isascii() or not OTHER_SCRIPTS.search(chunk)):
+                alone[chunk] = lead + self._normal(chunk)
+            elif chunk[-1:] in MARKS and chunk[:-1].isalpha() and (chunk.isascii() or not OTHER_SCRIPTS.search(chunk)):
+                marked[chunk] = lead + self._normal(chunk[:-1])
             else:
-                own = self._pieces(text)
-            pieces.append(own)
-            unknown.update(dict.fromkeys(own))
-        values = {w: self.special[w[0]] if isinstance(w, tuple) else self.words.get(w) for w in unknown}
-        missing = [w for w, v in values.items() if v is None]
-        fresh = dict(zip(missing, self.word_values(missing))) if missing else {}
-        values.update(fresh)
+                others[chunk] = self._pieces_with_special(lead + chunk)
         if len(self.words) > MAX_WORDS:
             self.words = {}
-        self.words.update((w, v) for w, v in fresh.items() if len(w) <= MAX_CACHED_CHARS)
-        return {chunk: self.total(map(values.__getitem__, own)) for chunk, own in zip(chunks, pieces)}
+        words = self.words
+        missing = list(set(alone.values()).union(marked.values(), MARKS, *others.values()).difference(words))
+        words.update(zip(missing, self._word_values(missing)))
+        found = {chunk: words[word] for chunk, word in alone.items()}
+        found.update((chunk, self.total((words[word], words[chunk[-1]]))) for chunk, word in marked.items())
+        found.update((chunk, self.total(map(words.__getitem__, pieces))) for chunk, pieces in others.items())
+        for word in missing:
+            if len(word) > MAX_CACHED_CHARS:
+                del words[word]
+        return found
+
+    def _word_values(self, words: list[str]) -> list:
+        plain = [w for w in words if not w.startswith(SPECIAL)]
+        if len(plain) == len(words):
+            return self.word_values(words)
+        values = dict(zip(plain, self.word_values(plain)))
+        return [self.special[w[len(SPECIAL):]] if w.startswith(SPECIAL) else values[w] for w in words]
 
     def __call__(self, texts: list[str]) -> Iterator[Iterator]:
         """For each text, the values of its chunks in order."""

@@ -46,8 +46,8 @@ def _counter(tokenizer_json: str, whole: frozenset[str]) -> ChunkValues:
 
     def lengths(words: list[str]) -> list[int]:
         rest = [w for w in words if w not in whole]
-        merged = dict(zip(rest, map(len, merges.encode([w.encode() for w in rest]))))
-        return [merged.get(w, 1) for w in words]
+        merged = dict(zip(rest, merges.encode([w.encode() for w in rest])))
+        return [len(merged[w]) // 4 if w in merged else 1 for w in words]
 
     special = {t.content: 1 for t in tokenizer.get_added_tokens_decoder().values()}
     return ChunkValues(tokenizer, PRE_TOKENS, lengths, sum, special, spaces=True)
