@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.llm import token_counts as counts
-from claimlens.llm import chat, line_rules, packing, simhash, sketches, word_codec
+from claimlens.llm import chat, languages, line_rules, packing, simhash, sketches, word_codec
 
 
 def tokenizer_file(name: str) -> str:
@@ -89,3 +89,19 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: text measures, whether they fail the basic rules, and whether the document is kept."""
     judged = line_rules.judge(documents(spark, data_dir).select("doc_id", "text", "source"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """Every fifth document, by the checksum of its id, is kept out of all training."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 0, F.lit(False))
+
+
+def language_model(docs: DataFrame) -> languages.Model:
+    return languages.learn(docs.filter(~held_out()))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the language its words are in, learned from the documents that are not held out."""
+    docs = documents(spark, data_dir)
+    found = languages.with_language(docs.select("doc_id", "text"), language_model(docs))
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))

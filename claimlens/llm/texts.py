@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -151,3 +152,43 @@ class ChunkValues:
         for chunk in fresh:
             if len(chunk if isinstance(chunk, str) else chunk[0]) > MAX_CACHED_CHARS:
                 del self.chunks[chunk]
+
+
+# ASCII white space, as a lookup by byte.
+IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+
+
+def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """UTF-8 bytes of all texts with one space before and after each, and each text's offset (plus the end)."""
+    data = np.frombuffer((" " + "  ".join(texts.to_pylist()) + " ").encode() if len(texts) else b"", np.uint8)
+    sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64) + 2
+    return data, np.concatenate([[0], np.cumsum(sizes)])
+
+
+def word_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the words in bytes that begin and end with white space."""
+    space = IS_SPACE[data]
+    edges = np.flatnonzero(space[1:] != space[:-1]) + 1
+    return edges[::2], edges[1::2]
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of words: polynomials of their bytes, then mixed."""
+    powers, inverses = _powers(1 << int(len(data)).bit_length())
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data + np.uint64(1)) * powers[: len(data)], dtype=np.uint64)])
+    return mixed((sums[ends] - sums[starts]) * inverses[starts])
+
+
+def mixed(values: np.ndarray) -> np.ndarray:
+    """Spread the bits of 64-bit values."""
+    values = (values ^ values >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ values >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return values ^ values >> np.uint64(31)
+
+
+@lru_cache(maxsize=2)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number and of its inverse modulo 2**64."""
+    base = 0x9E3779B97F4A7C15
+    return tuple(np.cumprod(np.concatenate([[1], np.full(size, x % (1 << 64), np.uint64)]).astype(np.uint64), dtype=np.uint64)
+                 for x in (base, pow(base, -1, 1 << 64)))
