@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.llm import token_counts as counts
-from claimlens.llm import chat, languages, line_rules, packing, simhash, sketches, word_codec
+from claimlens.llm import chat, languages, line_rules, packing, quality, simhash, sketches, word_codec
 
 
 def tokenizer_file(name: str) -> str:
@@ -105,3 +105,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = documents(spark, data_dir)
     found = languages.with_language(docs.select("doc_id", "text"), language_model(docs))
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the probability of good quality, learned from labelled documents that are not held out."""
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "quality").filter(~held_out())
+    model = quality.learn(docs.join(labels, "doc_id"))
+    scored = quality.with_quality(docs, model, out="score")
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
