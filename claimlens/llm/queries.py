@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.llm import token_counts as counts
-from claimlens.llm import chat, languages, line_rules, packing, quality, simhash, sketches, word_codec
+from claimlens.llm import chat, languages, line_rules, packing, passages, quality, simhash, sketches, word_codec
 
 
 def tokenizer_file(name: str) -> str:
@@ -114,3 +114,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality.learn(docs.join(labels, "doc_id"))
     scored = quality.with_quality(docs, model, out="score")
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its words, how many lie in passages of earlier documents, and a checksum of the others."""
+    cut = passages.with_passages_removed(documents(spark, data_dir).select("doc_id", "text"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))

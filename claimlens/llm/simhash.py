@@ -203,7 +203,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, key: str = "doc_id",
                        text: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose key names their group of near copies; rows with a null key stay."""
+    """One row of each group of near copies: the one with the smallest key.
+
+    Of rows with an equal key one stays. Rows with a null key stay, one of each text.
+    """
     groups = near_duplicate_groups(docs, shingle_words, max_distance, key, text)
     others = groups.filter(F.col(key) != F.col("component_id")).select(key).distinct()
-    return docs.join(others, key, "left_anti").dropDuplicates([key])
+    unnamed = F.when(F.col(key).isNull(), F.xxhash64(text))
+    return docs.join(others, key, "left_anti").withColumn("_unnamed", unnamed).dropDuplicates([key, "_unnamed"]).select(docs.columns)

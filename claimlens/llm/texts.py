@@ -154,6 +154,9 @@ class ChunkValues:
                 del self.chunks[chunk]
 
 
+# Base of the hash polynomials: odd, so that it has an inverse modulo 2**64.
+POWER_BASE = 0x9E3779B97F4A7C15
+
 # ASCII white space, as a lookup by byte.
 IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
@@ -172,13 +175,18 @@ def word_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of words: polynomials of their bytes, then mixed."""
-    powers, inverses = _powers(1 << int(len(data)).bit_length())
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data + np.uint64(1)) * powers[: len(data)], dtype=np.uint64)])
+def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the sequences ``values[start:end]``: polynomials of their values, then mixed."""
+    powers, inverses = _powers(1 << int(len(values)).bit_length())
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * powers[: len(values)], dtype=np.uint64)])
     return mixed((sums[ends] - sums[starts]) * inverses[starts])
 
 
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the words that lie at ``starts`` to ``ends`` in ``data``."""
+    return range_hashes(data + np.uint64(1), starts, ends)
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values."""
     values = (values ^ values >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
@@ -189,6 +197,9 @@ def mixed(values: np.ndarray) -> np.ndarray:
 @lru_cache(maxsize=2)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd number and of its inverse modulo 2**64."""
-    base = 0x9E3779B97F4A7C15
-    return tuple(np.cumprod(np.concatenate([[1], np.full(size, x % (1 << 64), np.uint64)]).astype(np.uint64), dtype=np.uint64)
-                 for x in (base, pow(base, -1, 1 << 64)))
+    tables = []
+    for base in (POWER_BASE, pow(POWER_BASE, -1, 1 << 64)):
+        factors = np.full(size + 1, base, np.uint64)
+        factors[0] = 1
+        tables.append(np.cumprod(factors, dtype=np.uint64))
+    return tables[0], tables[1]
