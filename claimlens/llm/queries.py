@@ -77,12 +77,10 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_chars": size.cast("long"),
         "edited": F.concat(F.substring("text", F.lit(1), size - cut), F.substring("next_text", F.lit(1), cut))})
     prints = edited.select("doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-                           sketches.sketch("text").alias("own"), sketches.sketch("edited").alias("other"),
-                           sketches.sketch("next_text").alias("next"))
-    return prints.select("doc_id", "n_chars", "edited_sha256", F.lower(F.hex("own")).alias("fingerprint"),
-                         F.lower(F.hex("other")).alias("edited_fingerprint"),
-                         sketches.containment("own", "other").alias("near_edited"),
-                         sketches.containment("own", "next").alias("near_next"))
+                           sketches.compared("text", {"edited": F.col("edited"), "next": F.col("next_text")}).alias("found"))
+    return prints.select("doc_id", "n_chars", "edited_sha256", F.lower(F.hex("found.own")).alias("fingerprint"),
+                         F.lower(F.hex("found.edited")).alias("edited_fingerprint"),
+                         F.col("found.share_edited").alias("near_edited"), F.col("found.share_next").alias("near_next"))
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,30 +15,39 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DoubleType
+from pyspark.sql.types import BinaryType, DoubleType, StructField, StructType
 from xxhash import xxh32_intdigest
 
-from claimlens.llm.texts import text_slices
+from claimlens.llm.texts import mixed, text_slices
 
 SPAN = 12
-# One hash in 16 is kept, and of a kept hash the 32 bits below its four zero bits.
+# One hash in 16 is kept.
 KEPT_BITS = 4
 BUCKETS_PER_PARTITION = 4
+SLICE_BYTES = 1 << 18
 
 
 def span_hashes(data: np.ndarray) -> np.ndarray:
-    """64-bit hashes of every run of 12 bytes."""
-    one = data.astype(np.uint64)
-    two = one[:-1] | one[1:] << np.uint64(8)
-    four = two[:-2] | two[2:] << np.uint64(16)
-    eight = four[:-4] | four[4:] << np.uint64(32)
-    mixed = eight[:-4] * np.uint64(0x9E3779B97F4A7C15)
-    mixed ^= mixed >> np.uint64(32)
-    mixed += four[8:]
-    mixed *= np.uint64(0xD6E8FEB86659FD93)
-    mixed ^= mixed >> np.uint64(29)
-    mixed *= np.uint64(0xBF58476D1CE4E5B9)
-    return mixed ^ mixed >> np.uint64(32)
+    """32-bit hashes of every run of 12 bytes."""
+    four = data[:-3].astype(np.uint32)
+    for k in range(1, 4):
+        four |= data[k : len(data) - 3 + k].astype(np.uint32) << np.uint32(8 * k)
+    hashes = four[:-8] * np.uint32(0x9E3779B1)
+    hashes ^= hashes >> np.uint32(15)
+    hashes += four[4:-4]
+    hashes *= np.uint32(0x85EBCA77)
+    hashes ^= hashes >> np.uint32(13)
+    hashes += four[8:]
+    hashes *= np.uint32(0xC2B2AE3D)
+    return hashes ^ hashes >> np.uint32(16)
+
+
+def stored_hashes(data: np.ndarray, kept: np.ndarray) -> np.ndarray:
+    """Independent 32-bit hashes of the runs that start at ``kept``, which tell kept runs apart."""
+    value = np.zeros(len(kept), np.uint64)
+    for k in range(SPAN):
+        value = (value ^ data[kept + k]) * np.uint64(0x100000001B3) + np.uint64(1)
+    return mixed(value) >> np.uint64(32)
 
 
 def sketches_of(texts: pa.Array) -> list[bytes]:
@@ -48,45 +57,66 @@ def sketches_of(texts: pa.Array) -> list[bytes]:
     first, last = int(offsets[0]), int(offsets[-1])
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[first:last]
     starts, ends = offsets[:-1] - first, offsets[1:] - first
-    hashes = span_hashes(data) if len(data) >= SPAN else np.zeros(0, np.uint64)
-    kept = np.flatnonzero(hashes >> np.uint64(64 - KEPT_BITS) == 0)
+    hashes = span_hashes(data) if len(data) >= SPAN else np.zeros(0, np.uint32)
+    kept = np.flatnonzero(hashes < 1 << 32 - KEPT_BITS)
     text = np.searchsorted(ends, kept, side="right")
     inside = kept + SPAN <= ends[text]
     kept, text = kept[inside], text[inside]
-    values = np.unique(text.astype(np.uint64) << np.uint64(32) | hashes[kept] >> np.uint64(32 - KEPT_BITS) & np.uint64(0xFFFFFFFF))
+    values = np.unique(text.astype(np.uint64) << np.uint64(32) | stored_hashes(data, kept))
     cuts = np.searchsorted(values >> np.uint64(32), np.arange(len(texts) + 1))
     packed = values.astype(">u4").tobytes()
     out = [packed[4 * a : 4 * b] for a, b in zip(cuts, cuts[1:])]
     for i in np.flatnonzero(cuts[1:] == cuts[:-1]):  # nothing below the fraction: keep the smallest hash
         a, b = int(starts[i]), int(ends[i])
-        own = hashes[a : b - SPAN + 1].min() >> np.uint64(32) if b - a >= SPAN else xxh32_intdigest(data[a:b].tobytes())
+        own = (stored_hashes(data, np.array([a + hashes[a : b - SPAN + 1].argmin()]))[0] if b - a >= SPAN
+               else xxh32_intdigest(data[a:b].tobytes()))
         out[i] = int(own).to_bytes(4, "big")
     return out
 
 
+def share_of(own: bytes, other: bytes) -> float:
+    """Share (0 to 1) of the first text's content that the second holds, from their sketches."""
+    if own == other:
+        return 1.0
+    mine, others = np.frombuffer(own, ">u4").astype(np.uint32), np.frombuffer(other, ">u4").astype(np.uint32)
+    if not len(mine) or not len(others):
+        return 0.0
+    at = np.minimum(np.searchsorted(others, mine), len(others) - 1)
+    return float((others[at] == mine).mean())
+
+
 @F.arrow_udf(BinaryType())
 def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Sketch of each whole text; null counts as empty. Equal texts have equal sketches, and none is empty."""
     for batch in batches:
-        yield pa.array([s for part in text_slices(batch) for s in sketches_of(part)], pa.binary())
+        yield pa.array([s for part in text_slices(batch, SLICE_BYTES) for s in sketches_of(part)], pa.binary())
 
 
 @F.arrow_udf(DoubleType())
-def containment(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+def containment(own: pa.Array, other: pa.Array) -> pa.Array:
     """Share (0 to 1) of the first text's content that the second holds, from their sketches."""
-    for batch in batches:
-        shares = []
-        for a, b in zip(*(column.fill_null(b"").to_pylist() for column in batch)):
-            own = np.frombuffer(a, ">u4")
-            other = np.frombuffer(b, ">u4")
-            if a == b:
-                shares.append(1.0)
-            elif not len(own) or not len(other):
-                shares.append(0.0)
-            else:
-                at = np.minimum(np.searchsorted(other, own), len(other) - 1)
-                shares.append(float((other[at] == own).mean()))
-        yield pa.array(shares, pa.float64())
+    return pa.array([share_of(a or b"", b or b"") for a, b in zip(own.to_pylist(), other.to_pylist())], pa.float64())
+
+
+def compared(text: str | Column, others: dict[str, Column]) -> Column:
+    """A struct: ``own``, the text's sketch, and for each other text ``name`` its sketch and ``share_name``.
+
+    Does in one pass over the texts what ``sketch`` and ``containment`` do one by one.
+    """
+    fields = [StructField("own", BinaryType())]
+    for name in others:
+        fields += [StructField(name, BinaryType()), StructField(f"share_{name}", DoubleType())]
+
+    @F.arrow_udf(StructType(fields))
+    def compare(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            own, *rest = [[s for part in text_slices(column, SLICE_BYTES) for s in sketches_of(part)] for column in batch]
+            arrays = [pa.array(own, pa.binary())]
+            for sketches in rest:
+                arrays += [pa.array(sketches, pa.binary()), pa.array(list(map(share_of, own, sketches)), pa.float64())]
+            yield pa.StructArray.from_arrays(arrays, [field.name for field in fields])
+
+    return compare(text, *others.values())
 
 
 def merged(a: str | Column, b: str | Column) -> Column:

@@ -18,11 +18,11 @@ import regex
 from tokenizers import Tokenizer
 
 # Text handled at once inside a task; bounds the lists of chunks and working arrays.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 
 # The caches start afresh beyond these sizes, which bounds a worker's memory.
-MAX_CHUNKS = 400_000
-MAX_WORDS = 600_000
+MAX_CHUNKS = 120_000
+MAX_WORDS = 250_000
 MAX_CACHED_CHARS = 64
 
 # Up to here the character classes of all Unicode versions agree.
@@ -194,7 +194,7 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ values >> np.uint64(31)
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd number and of its inverse modulo 2**64."""
     tables = []
