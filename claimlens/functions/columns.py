@@ -13,8 +13,8 @@ from claimlens.sources.schemas import MONEY
 
 MEASURES = ("total_beneficiaries", "total_claims", "total_paid")
 
-# Leading and trailing white space (space, tab, line breaks, form feed).
-_EDGE_SPACE = r"^\s+|\s+$"
+# Leading and trailing white space of any script, the no-break space included.
+_EDGE_SPACE = r"(?U)\A\s+|\s+\z"
 
 
 def col(c: str | Column) -> Column:
@@ -78,7 +78,7 @@ def person_or_org_name(org: str | Column = "org_name", last: str | Column = "las
 def yyyymmdd_date(c: str | Column) -> Column:
     """Exactly eight digits forming a real calendar date, else null."""
     text = col(c)
-    return F.when(text.rlike(r"^[0-9]{8}$"), F.try_to_date(text, "yyyyMMdd"))
+    return F.when(text.rlike(r"\A[0-9]{8}\z"), F.try_to_date(text, "yyyyMMdd"))
 
 
 def round_tenth(c: str | Column) -> Column:
@@ -109,7 +109,7 @@ def month_key(c: str | Column = "month") -> Column:
     any that are not).
     """
     text = col(c)
-    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}$"),
+    return F.when(text.rlike(r"\A[0-9]{4}-[0-9]{2}\z"),
                   F.concat(F.substring(text, 1, 4), F.substring(text, 6, 2)).try_cast("int"))
 
 
@@ -120,6 +120,22 @@ def month_text(key: str | Column) -> Column:
                     F.lpad((k % 100).cast("string"), 2, "0"))
 
 
+def month_order(c: str | Column = "month") -> Column:
+    """A month text of up to eight bytes as a long that orders like the text.
+
+    Unlike ``month_key`` it takes any form (``202001`` as well as ``2020-01``),
+    so no line is left out of a first or last month, and minima and maxima still
+    aggregate by hashing. Of longer texts the first eight bytes count.
+    """
+    digits = F.substring(F.rpad(F.hex(col(c)), 16, "0"), 1, 16)
+    return F.conv(digits, 16, -10).cast("bigint")
+
+
+def month_of_order(order: str | Column) -> Column:
+    """Inverse of ``month_order``."""
+    return F.rtrim(F.decode(F.unhex(F.lpad(F.hex(col(order)), 16, "0")), "UTF-8"), F.lit("\0"))
+
+
 def year_of_month(c: str | Column = "month") -> Column:
     """Calendar year of a 'YYYY-MM' text as int (null when not a number)."""
     return F.substring(col(c), 1, 4).try_cast("int")

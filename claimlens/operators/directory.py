@@ -1,10 +1,8 @@
 """Provider directory, procedure catalog and their lookups.
 
 The directory is the provider summary joined to the registry, named and
-located from ZIP centroids. The centroid table is keyed by a unique five-digit
-ZIP, so it can never exceed 100,000 rows (a few MB) and is broadcast; the
-registry and the summary grow with the data and are left to adaptive
-execution, which broadcasts a side only after measuring it.
+located from ZIP centroids. All joins are left to adaptive execution, which
+broadcasts a side only after measuring it.
 """
 
 from __future__ import annotations
@@ -20,12 +18,11 @@ DIRECTORY_COLUMNS = ("npi", "name", "state", "city", "zip", "lat", "lng", "total
 
 
 def _centroid(centroids: DataFrame, prefix: str) -> DataFrame:
-    # Five-digit ZIPs are unique keys, so this side is bounded by 100,000 rows.
-    return F.broadcast(centroids.select(
+    return centroids.select(
         F.col("zip").alias(f"{prefix}_zip"),
         F.col("latitude").alias(f"{prefix}_lat"),
         F.col("longitude").alias(f"{prefix}_lng"),
-    ))
+    )
 
 
 def provider_directory(summary: DataFrame, registry: DataFrame, centroids: DataFrame) -> DataFrame:

@@ -63,7 +63,7 @@ def provider_mix_clusters(provider_procedure: DataFrame, k: int = 8, seed: int =
     return out, model
 
 
-def _month_index(c: str = "month") -> F.Column:
+def _month_index(c: str | F.Column = "month") -> F.Column:
     """Months since year 0 of a 'YYYY-MM' text (null when malformed)."""
     key = month_key(c)
     return F.floor(key / 100).cast("int") * 12 + (key % 100) - 1
@@ -75,76 +75,71 @@ def _month_text(idx: F.Column) -> F.Column:
     return F.concat(year.cast("string"), F.lit("-"), F.lpad(month.cast("string"), 2, "0"))
 
 
-def trend_fit(provider_monthly: DataFrame, until_month=None, history_years: int = 3) -> DataFrame:
-    """Per provider least-squares line of monthly paid on month index, from sums.
+# The weight of a month halves with each year of age. The chance that a silent
+# provider bills again halves with every three months of silence.
+HALF_WEIGHT_MONTHS = 12
+HALF_RETURN_MONTHS = 3
 
-    Only the last ``history_years`` years before ``until_month`` (default:
-    the latest month) are fitted; on held-out years a three-year window beat
-    both the whole history and shorter windows. slope = (n*Sxy - Sx*Sy) /
-    (n*Sxx - Sx^2); x is counted from the provider's first fitted month so
-    the sums stay small. One aggregation per provider; no per-provider Python.
+
+def trend_fit(provider_monthly: DataFrame, until_month: str | None = None) -> DataFrame:
+    """Per provider a weighted least-squares line of monthly paid, from sums over its whole history.
+
+    ``x`` counts months from the last month of the data (or ``until_month``), so
+    all providers are forecast for the same months. One aggregation, no Python.
+    Providers with fewer than three months get their weighted mean.
     """
     pm = provider_monthly if until_month is None else provider_monthly.filter(F.col("month") <= until_month)
-    if until_month is None:
-        end_key = pm.select(F.max(month_key("month"))).scalar()
-    elif isinstance(until_month, str):
-        end_key = month_key(F.lit(until_month))
-    else:
-        end_key = month_key(until_month)
-    start_key = end_key - 100 * history_years
-    pm = pm.filter(month_key("month") > start_key)
-    base = pm.select("npi", _month_index().alias("x_abs"), F.col("total_paid").cast("double").alias("y"))
-    first = base.groupBy("npi").agg(F.min("x_abs").alias("x0"))
-    rel = base.join(first, "npi").withColumn("x", (F.col("x_abs") - F.col("x0")).cast("double"))
-    s = rel.groupBy("npi", "x0").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
-        F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("x") * F.col("y")).alias("sxy"),
-        F.max("x_abs").alias("last_x"))
-    denom = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when((F.col("n") >= 3) & (denom != 0),
-                   (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(0.0)
-    return (s.withColumn("slope", slope)
-            .withColumn("intercept", (F.col("sy") - F.col("slope") * F.col("sx")) / F.col("n"))
-            .withColumn("method", F.when((F.col("n") >= 3) & (denom != 0), F.lit("trend")).otherwise(F.lit("mean"))))
-
-
-def provider_spend_forecast(provider_monthly: DataFrame, horizon: int = 12, until_month=None) -> DataFrame:
-    """Forecast each provider's monthly paid for the ``horizon`` months after its last month.
-
-    A linear trend for providers with at least three months, else their mean;
-    forecasts are floored at 0. Columns: npi, month, step, forecast_paid,
-    method, history_months.
+    end = pm.select(F.max(_month_index())).scalar() if until_month is None else _month_index(F.lit(until_month))
+    base = (pm.select("npi", _month_index().alias("x_abs"), end.alias("end"), F.col("total_paid").cast("double").alias("y"))
+            .withColumn("x", (F.col("x_abs") - F.col("end")).cast("double"))
+            .withColumn("w", F.pow(F.lit(2.0), F.col("x") / HALF_WEIGHT_MONTHS)))
+    x, y, w = F.col("x"), F.col("y"), F.col("w")
+    s = base.groupBy("npi", "end").agg(
+        F.count("x").alias("n"), F.max("x").alias("last_x"), F.sum(w).alias("sw"), F.sum(w * x).alias("sx"),
+        F.sum(w * y).alias("sy"), F.sum(w * x * x).alias("sxx"), F.sum(w * x * y).alias("sxy"))
+    trend = F.col("n") >= 3
+    slope = F.when(trend, F.try_divide(F.col("sw") * F.col("sxy") - F.col("sx") * F.col("sy"),
+                                       F.col("sw") * F.col("sxx") - F.col("sx") * F.col("sx")))
+    return (s.withColumn("slope", F.coalesce(slope, F.lit(0.0)))
+            .withColumn("intercept", F.coalesce(F.try_divide(F.col("sy") - F.col("slope") * F.col("sx"), F.col("sw")), F.lit(0.0)))
+            .withColumn("method", F.when(trend, F.lit("trend")).otherwise(F.lit("mean"))))
+
+
+def provider_spend_forecast(provider_monthly: DataFrame, horizon: int = 12, until_month: str | None = None) -> DataFrame:
+    """Forecast every billing provider's monthly paid for the ``horizon`` months after the data ends.
+
+    The provider's trend, lowered by how long it has been silent and floored at
+    0. Columns: npi, month, step, forecast_paid, method, history_months.
     """
-    fit = trend_fit(provider_monthly, until_month)
-    steps = fit.select("npi", "x0", "last_x", "slope", "intercept", "method", "n",
-                       F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
-    x_abs = F.col("last_x") + F.col("step")
-    yhat = F.col("intercept") + F.col("slope") * (x_abs - F.col("x0")).cast("double")
-    return steps.select("npi", _month_text(x_abs).alias("month"), F.col("step").cast("int").alias("step"),
-                        F.greatest(yhat, F.lit(0.0)).alias("forecast_paid"), "method",
-                        F.col("n").alias("history_months"))
+    steps = trend_fit(provider_monthly, until_month).withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+    returns = F.pow(F.lit(2.0), F.coalesce("last_x", F.lit(0.0)) / HALF_RETURN_MONTHS)
+    paid = (F.col("intercept") + F.col("slope") * F.least(F.col("step"), F.col("last_x") + F.col("step"))) * returns
+    return steps.select("npi", _month_text(F.col("end") + F.col("step")).alias("month"), F.col("step").cast("int").alias("step"),
+                        F.greatest(paid, F.lit(0.0)).alias("forecast_paid"), "method", F.col("n").alias("history_months"))
 
 
 def forecast_backtest(provider_monthly: DataFrame, cutoff_month: str, horizon: int = 12) -> DataFrame:
-    """Held-out accuracy: fit on months up to ``cutoff_month``, compare with the next months.
+    """Held-out accuracy: fit on months up to ``cutoff_month``, compare with every provider-month of the next ``horizon``.
 
-    One row: providers, held-out months, mean absolute error of the forecast
-    and of a flat last-year-mean baseline.
+    One row: providers, held-out months, those of providers that first billed
+    after the cut-off (forecast as 0), and the mean absolute error of the
+    forecast and of a flat last-year mean.
     """
     fc = provider_spend_forecast(provider_monthly, horizon, cutoff_month).select("npi", "month", "forecast_paid")
-    actual = provider_monthly.filter(F.col("month") > cutoff_month).select(
+    ahead = _month_index() - _month_index(F.lit(cutoff_month))
+    actual = provider_monthly.filter((ahead > 0) & (ahead <= horizon)).select(
         "npi", "month", F.col("total_paid").cast("double").alias("actual"))
     hist = provider_monthly.filter(F.col("month") <= cutoff_month)
-    lo = _month_index().alias("_i")
-    recent = (hist.select("npi", lo, F.col("total_paid").cast("double").alias("y"))
+    recent = (hist.select("npi", _month_index().alias("_i"), F.col("total_paid").cast("double").alias("y"))
               .join(hist.groupBy("npi").agg(F.max(_month_index()).alias("_last")), "npi")
               .filter(F.col("_i") > F.col("_last") - 12)
               .groupBy("npi").agg(F.avg("y").alias("baseline")))
-    joined = actual.join(fc, ["npi", "month"]).join(recent, "npi")
+    joined = actual.join(fc, ["npi", "month"], "left").join(recent, "npi", "left")
     return joined.agg(
         F.countDistinct("npi").alias("providers"), F.count(F.lit(1)).alias("held_out_months"),
-        F.avg(F.abs(F.col("forecast_paid") - F.col("actual"))).alias("forecast_mae"),
-        F.avg(F.abs(F.col("baseline") - F.col("actual"))).alias("baseline_mae"))
+        F.count_if(F.col("forecast_paid").isNull()).alias("new_provider_months"),
+        F.avg(F.abs(F.coalesce("forecast_paid", F.lit(0.0)) - F.col("actual"))).alias("forecast_mae"),
+        F.avg(F.abs(F.coalesce("baseline", F.lit(0.0)) - F.col("actual"))).alias("baseline_mae"))
 
 
 FEATURES = ("log_paid", "log_claims", "log_per_claim", "unique_procedures", "active_months", "procs_10x",

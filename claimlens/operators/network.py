@@ -1,13 +1,8 @@
 """Provider networks: connected components of the billing/servicing graph.
 
 Nodes are billing NPIs and non-empty servicing NPIs; every line links its
-billing and servicing NPIs. Components are found by minimum-label
-propagation with pointer jumping, each round a join and a ``groupBy`` over
-the edge list. Labels only decrease and always name a node of the same
-component, so the fixed point labels every node with its component's
-smallest NPI. Each round's labels are checkpointed to the shared checkpoint
-folder, which keeps the lineage short and lets a lost executor recompute
-only the current round.
+billing and servicing NPIs. ``components.connected_components`` finds the
+networks, however large or long they are.
 """
 
 from __future__ import annotations
@@ -15,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.session import checkpoint_root
+from claimlens.operators.components import connected_components
+from claimlens.session import stored
 
 
 def _valid_servicing() -> F.Column:
@@ -35,43 +31,26 @@ def provider_graph(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return nodes, edges
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def network_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component) with component the smallest node reachable from it.
 
     Nodes are first numbered with longs in text order (a global sort, then
     ``monotonically_increasing_id``, which grows with the partition index and
-    the row position), and the numbering is checkpointed so it never changes
-    on recomputation. Propagation then takes minima over longs, which Spark
-    aggregates by hashing instead of sorting every message.
+    the row position), and the numbering is stored so it never changes on
+    recomputation. Components are then found over longs, whose minima Spark
+    aggregates by hashing instead of sorting every link.
     """
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
-    ids = nodes.orderBy("node").select("node", F.monotonically_increasing_id().alias("id")).checkpoint()
-    src = ids.select(F.col("node").alias("src"), F.col("id").alias("s"))
-    dst = ids.select(F.col("node").alias("dst"), F.col("id").alias("d"))
-    links = edges.join(src, "src").join(dst, "dst").select("s", "d").checkpoint()
-    labels = ids.select("id", F.col("id").alias("label"))
-    for _ in range(max_rounds):
-        msgs = links.join(labels, links["s"] == labels["id"]).select(F.col("d").alias("id"), "label")
-        cand = labels.unionByName(msgs).groupBy("id").agg(F.min("label").alias("label"))
-        hop = cand.select(F.col("id").alias("_via"), F.col("label").alias("_next"))
-        jumped = (cand.join(hop, cand["label"] == hop["_via"], "left")
-                  .select("id", F.least(F.col("label"), F.coalesce(F.col("_next"), F.col("label"))).alias("label"))
-                  .join(labels.select("id", F.col("label").alias("_old")), "id")
-                  .checkpoint())
-        changed = jumped.filter(F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped.select("id", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    names = ids.select(F.col("id").alias("label"), F.col("node").alias("component"))
-    return labels.join(ids, "id").join(names, "label").select("node", "component")
+    ids = stored(nodes.orderBy("node").select("node", F.monotonically_increasing_id().alias("id")), "network-nodes")
+    links = (edges.join(ids.select(F.col("node").alias("src"), F.col("id").alias("a")), "src")
+             .join(ids.select(F.col("node").alias("dst"), F.col("id").alias("b")), "dst").select("a", "b"))
+    found = connected_components(links).select(F.col("node").alias("id"), F.col("component").alias("label"))
+    labels = ids.join(found, "id", "left").select("node", F.coalesce("label", "id").alias("label"))
+    return labels.join(ids.select(F.col("id").alias("label"), F.col("node").alias("component")), "label").select("node", "component")
 
 
 def provider_network_components(lines: DataFrame) -> DataFrame:
     """Per NPI: its network (named by the smallest NPI in it) and the network's size."""
     nodes, edges = provider_graph(lines)
-    comps = connected_components(nodes, edges)
+    comps = network_labels(nodes, edges)
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return comps.join(sizes, "component").select(F.col("node").alias("npi"), "component", "component_size")

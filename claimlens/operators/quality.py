@@ -37,9 +37,9 @@ def validation_reason() -> F.Column:
     npi, code, month = F.col("npi"), F.col("hcpcs_code"), F.col("month")
     claims, benes = F.col("total_claims"), F.col("total_beneficiaries")
     return (F.when(npi.isNull() | code.isNull() | month.isNull(), F.lit("null_key"))
-            .when(~npi.rlike(r"^[0-9]{10}$"), F.lit("bad_npi"))
-            .when(~month.rlike(r"^[0-9]{4}-(0[1-9]|1[0-2])$"), F.lit("bad_month"))
-            .when((code == "") | code.rlike(r"^\s|\s$"), F.lit("bad_code"))
+            .when(~npi.rlike(r"\A[0-9]{10}\z"), F.lit("bad_npi"))
+            .when(~month.rlike(r"\A[0-9]{4}-(0[1-9]|1[0-2])\z"), F.lit("bad_month"))
+            .when((code == "") | code.rlike(r"(?U)\A\s|\s\z"), F.lit("bad_code"))
             .when(claims.isNull() | benes.isNull() | (claims < 0) | (benes < 0), F.lit("bad_count")))
 
 
@@ -87,7 +87,7 @@ def registry_quality_report(registry: DataFrame, centroids: DataFrame) -> DataFr
     """One row per (npi, problem) for registry rows with identifier, name, state or ZIP problems."""
     reg = registry.withColumn("_dups", F.count(F.lit(1)).over(Window.partitionBy("npi")))
     # Five-digit ZIPs are unique keys, so the centroid side is at most 100,000 rows.
-    zips = F.broadcast(centroids.select(F.col("zip").alias("_z")).distinct())
+    zips = centroids.select(F.col("zip").alias("_z")).distinct()
     p = zips.select(F.col("_z").alias("_pz"), F.lit(True).alias("_p_hit"))
     m = zips.select(F.col("_z").alias("_mz"), F.lit(True).alias("_m_hit"))
     reg = (reg.withColumn("_pz5", zip5("practice_zip")).withColumn("_mz5", zip5("mailing_zip"))
@@ -99,7 +99,7 @@ def registry_quality_report(registry: DataFrame, centroids: DataFrame) -> DataFr
         ("no_state", F.col("practice_state").isNull()),
         ("no_zip", F.col("practice_zip").isNull() & F.col("mailing_zip").isNull()),
         ("unlocated", F.col("_p_hit").isNull() & F.col("_m_hit").isNull()),
-        ("bad_zip", F.col("practice_zip").isNotNull() & ~F.col("practice_zip").rlike(r"^([0-9]{5}|[0-9]{9})$")),
+        ("bad_zip", F.col("practice_zip").isNotNull() & ~F.col("practice_zip").rlike(r"\A([0-9]{5}|[0-9]{9})\z")),
     ]
     problems = F.array(*[F.when(cond, F.lit(name)) for name, cond in checks])
     return (reg.select("npi", F.explode(F.filter(problems, lambda x: x.isNotNull())).alias("problem"))

@@ -94,7 +94,7 @@ def rare_procedure_mix(provider_procedure: DataFrame, directory: DataFrame, min_
     """Per provider with at least ``min_codes`` billed codes: codes billed and rare ones."""
     providers = _stated(directory)
     # One row per state: two-letter codes bound this side to a few hundred rows.
-    sizes = F.broadcast(providers.groupBy("state").agg(F.count("npi").alias("_size")))
+    sizes = providers.groupBy("state").agg(F.count("npi").alias("_size"))
     billed = (provider_procedure.filter(F.col("total_claims") >= min_claims)
               .select("npi", "hcpcs_code").join(providers, "npi"))
     counts = (billed.groupBy("state", "hcpcs_code").agg(F.count("npi").alias("_n"))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.functions.columns import MEASURES, measure_sums, month_key, month_text, sum_long, sum_money
+from claimlens.functions.columns import MEASURES, measure_sums, month_of_order, month_order, sum_long, sum_money
 from claimlens.functions.frames import merge_single_rows
 from claimlens.sources.sql_inputs import with_inputs
 
@@ -57,8 +57,8 @@ def national_monthly(lines: DataFrame) -> DataFrame:
 def summary_from_procedure_span(span: DataFrame) -> DataFrame:
     """Provider summary from a (npi, code) frame that carries first/last month."""
     return span.groupBy("npi").agg(
-        month_text(F.min(month_key("first_month"))).alias("first_month"),
-        month_text(F.max(month_key("last_month"))).alias("last_month"),
+        month_of_order(F.min(month_order("first_month"))).alias("first_month"),
+        month_of_order(F.max(month_order("last_month"))).alias("last_month"),
         F.count("hcpcs_code").alias("unique_procedures"),
         *measure_sums(),
     )
@@ -67,8 +67,8 @@ def summary_from_procedure_span(span: DataFrame) -> DataFrame:
 def provider_procedure_span(lines: DataFrame) -> DataFrame:
     """(npi, code) totals with the first and last month billed."""
     return lines.groupBy("npi", "hcpcs_code").agg(
-        month_text(F.min(month_key("month"))).alias("first_month"),
-        month_text(F.max(month_key("month"))).alias("last_month"),
+        month_of_order(F.min(month_order("month"))).alias("first_month"),
+        month_of_order(F.max(month_order("month"))).alias("last_month"),
         *measure_sums(),
     )
 
@@ -116,8 +116,8 @@ def overview(summary: DataFrame) -> DataFrame:
         sum_long("total_claims").alias("total_claims"),
         sum_long("total_beneficiaries").alias("total_beneficiaries"),
         F.count("npi").alias("total_providers"),
-        month_text(F.min(month_key("first_month"))).alias("earliest_month"),
-        month_text(F.max(month_key("last_month"))).alias("latest_month"),
+        month_of_order(F.min(month_order("first_month"))).alias("earliest_month"),
+        month_of_order(F.max(month_order("last_month"))).alias("latest_month"),
     )
 
 
@@ -130,8 +130,8 @@ def spending_profile(lines: DataFrame) -> DataFrame:
     blank = F.col("servicing_npi").isNull()
     base = lines.agg(
         F.count(F.lit(1)).alias("row_count"),
-        month_text(F.min(month_key("month"))).alias("first_month"),
-        month_text(F.max(month_key("month"))).alias("last_month"),
+        month_of_order(F.min(month_order("month"))).alias("first_month"),
+        month_of_order(F.max(month_order("month"))).alias("last_month"),
         *measure_sums(),
         F.count_if(blank).alias("blank_servicing_rows"),
         F.count_if(F.col("total_paid") < 0).alias("negative_paid_rows"),

@@ -98,13 +98,15 @@ class ArrowIpcReader(DataSourceReader):
         from pyarrow import fs as pafs
 
         fs, base = _fs_and_path(self.path)
-        infos = fs.get_file_info(pafs.FileSelector(base, recursive=False))
+        infos = fs.get_file_info(pafs.FileSelector(base, recursive=False, allow_not_found=True))
         files = sorted(i.path for i in infos if i.is_file and i.path.endswith(".arrow"))
-        return [InputPartition(f) for f in files]
+        return [InputPartition(f) for f in files] or [InputPartition(None)]
 
     def read(self, partition):
         import pyarrow as pa
 
+        if partition.value is None:  # an export without rows
+            return
         fs, _ = _fs_and_path(self.path)
         with fs.open_input_file(partition.value) as source:
             reader = pa.ipc.open_file(source)
@@ -125,6 +127,10 @@ class ArrowIpcDataSource(DataSource):
         if not path:
             raise ValueError("arrow_ipc needs a path")
         fs, base = _fs_and_path(path)
+        from pyarrow import fs as pafs
+
+        if overwrite and fs.get_file_info(pafs.FileSelector(base, allow_not_found=True)):
+            raise ValueError(f"{path} holds files, which an export never deletes; write to a new folder")
         fs.create_dir(base, recursive=True)
         return ArrowIpcWriter(path, schema, uuid.uuid4().hex[:12])
 

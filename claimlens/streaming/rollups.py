@@ -31,7 +31,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.functions.columns import MEASURES, measure_sums, month_key, month_text, sum_long
+from claimlens.functions.columns import MEASURES, measure_sums, month_of_order, month_order, sum_long
 from claimlens.operators import quality, rollups
 from claimlens.sources import readers, sinks
 from claimlens.sources.schemas import SPENDING_RAW
@@ -91,11 +91,11 @@ def national_monthly_updates(lines: DataFrame) -> DataFrame:
 
 def provider_summary_updates(lines: DataFrame) -> DataFrame:
     """Streaming aggregation per billing NPI: first/last month, distinct codes, measure totals."""
-    measures = lines.select("npi", month_key("month").alias("_month"), F.lit(0).alias("_first"), *M3)
+    measures = lines.select("npi", month_order("month").alias("_month"), F.lit(0).alias("_first"), *M3)
     firsts = lines.dropDuplicates(["npi", "hcpcs_code"]).select(
         "npi", F.lit(None).cast("int").alias("_month"), F.lit(1).alias("_first"), *_zeros())
     return (measures.unionByName(firsts).groupBy("npi")
-            .agg(month_text(F.min("_month")).alias("first_month"), month_text(F.max("_month")).alias("last_month"),
+            .agg(month_of_order(F.min("_month")).alias("first_month"), month_of_order(F.max("_month")).alias("last_month"),
                  sum_long("_first").alias("unique_procedures"), *measure_sums()))
 
 

@@ -23,10 +23,6 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(master="local[*]", shuffle_partitions=8, app_name="claimlens-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        ckpt = tempfile.mkdtemp(prefix="claimlens-test-ckpt-")
-        session.conf.set("spark.checkpoint.dir", ckpt)
-        session.sparkContext.setCheckpointDir(ckpt)
     yield session
 
 
