@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from claimlens.llm import languages, line_rules, packing, passages, queries, simhash
 from claimlens.session import stored
 
-# Texts whose words follow no known language at least this well are rejected.
-MIN_LANGUAGE_SCORE = 0.5
+# Texts whose words follow no known language at least this well are rejected. Texts that
+# mix three languages in equal parts still pass.
+MIN_LANGUAGE_SCORE = 0.3
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
