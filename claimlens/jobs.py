@@ -25,7 +25,7 @@ from claimlens.operators import rollups
 from claimlens.operators import search as search_ops
 from claimlens.operators import timeseries as ts_ops
 from claimlens.plans import marts as mart_plans
-from claimlens.session import scratch_path
+from claimlens.session import scratch_path, stored
 from claimlens.sources import readers
 from claimlens.streaming import rollups as streaming
 from claimlens.workspace import Workspace
@@ -215,7 +215,7 @@ def top_procedures_in_state(spark: SparkSession, data_dir: str, state: str | Non
     """Codes ranked within one practice state, re-aggregated over its directory providers.
 
     Without a state, the state with the most directory providers is ranked."""
-    ws = _ws(spark, data_dir, marts)
+    ws = _ws(spark, data_dir, marts).condensed()
     state = state if state else ws.largest_state()
     return rankings.top_procedures_in_state(ws.provider_procedure, ws.directory, ws.code_labels, state, limit,
                                             offset, sort_by)
@@ -256,7 +256,7 @@ def map_points_for_procedure(spark: SparkSession, data_dir: str, code: str | Non
     """Located providers of one code, ranked by and showing that code's totals.
 
     Without a code, the code billed by the most providers is mapped."""
-    ws = _ws(spark, data_dir, marts)
+    ws = _ws(spark, data_dir, marts).condensed()
     code = code if code is not None else ws.busiest_code()
     return rankings.map_points_for_procedure(ws.provider_procedure, ws.directory, code, state, limit)
 
@@ -275,7 +275,7 @@ def avg_reimbursement(spark: SparkSession, data_dir: str, code: str | None = Non
     """A code's providers with the highest paid per claim, beside the national and state rates.
 
     Without a code, the code billed by the most providers is answered."""
-    ws = _ws(spark, data_dir, marts)
+    ws = _ws(spark, data_dir, marts).condensed()
     code = code if code is not None else ws.busiest_code()
     return bench_ops.avg_reimbursement(ws.provider_procedure, ws.directory, code, state, limit)
 
@@ -283,7 +283,7 @@ def avg_reimbursement(spark: SparkSession, data_dir: str, code: str | None = Non
 def provider_vs_benchmarks(spark: SparkSession, data_dir: str, npi: str | None = None, limit: int = 150,
                            sort_by: str = "total_paid", marts: str | None = None) -> DataFrame:
     """Each provider's codes with its own rate, the national rate and its state's rate."""
-    ws = _ws(spark, data_dir, marts)
+    ws = _ws(spark, data_dir, marts).condensed()
     return bench_ops.provider_vs_benchmarks(ws.provider_procedure, ws.directory, ws.code_labels, npi, limit,
                                             sort_by)
 
@@ -291,20 +291,20 @@ def provider_vs_benchmarks(spark: SparkSession, data_dir: str, npi: str | None =
 def procedure_vs_benchmarks(spark: SparkSession, data_dir: str, code: str | None = None, state: str | None = None,
                             limit: int = 150, sort_by: str = "total_paid", marts: str | None = None) -> DataFrame:
     """Each code's providers with their own rate beside national and chosen-state rates."""
-    ws = _ws(spark, data_dir, marts)
+    ws = _ws(spark, data_dir, marts).condensed()
     return bench_ops.procedure_vs_benchmarks(ws.provider_procedure, ws.directory, code, state, limit, sort_by)
 
 
 def provider_peer_percentile(spark: SparkSession, data_dir: str, min_claims: int = 1,
                              marts: str | None = None) -> DataFrame:
     """Each provider's paid-per-claim percentile among same-state, same-code peers."""
-    ws = _ws(spark, data_dir, marts)
+    ws = _ws(spark, data_dir, marts).condensed()
     return bench_ops.provider_peer_percentile(ws.provider_procedure, ws.directory, min_claims)
 
 
 def state_code_benchmarks(spark: SparkSession, data_dir: str, marts: str | None = None) -> DataFrame:
     """Paid-per-claim rate of every (state, code) pair beside the code's national rate."""
-    ws = _ws(spark, data_dir, marts)
+    ws = _ws(spark, data_dir, marts).condensed()
     return bench_ops.state_code_benchmarks(ws.provider_procedure, ws.directory)
 
 
@@ -312,59 +312,46 @@ def state_code_benchmarks(spark: SparkSession, data_dir: str, marts: str | None
 
 def billing_outliers(spark: SparkSession, data_dir: str, marts: str | None = None) -> DataFrame:
     """Per provider: codes billed at ten times or more the rate of same-state peers."""
-    ws = _ws(spark, data_dir, marts)
-    return risk_ops.billing_outliers(ws.provider_procedure, ws.directory)
+    ws = _ws(spark, data_dir, marts).condensed()
+    return risk_ops.billing_outliers(ws.provider_procedure, ws.provider_states)
 
 
 def yoy_growth(spark: SparkSession, data_dir: str, marts: str | None = None) -> DataFrame:
     """Per provider: largest growth between adjacent years and the years that tripled."""
-    ws = _ws(spark, data_dir, marts)
-    source = ws.provider_monthly if marts else ws.lines
-    return risk_ops.yoy_growth(source)
+    return risk_ops.yoy_growth(_ws(spark, data_dir, marts).yearly_paid)
 
 
 def rare_procedure_mix(spark: SparkSession, data_dir: str, marts: str | None = None) -> DataFrame:
     """Per provider: codes billed and those few providers in its state bill."""
-    ws = _ws(spark, data_dir, marts)
-    return risk_ops.rare_procedure_mix(ws.provider_procedure, ws.directory)
-
-
-RISK_STAGE = ("provider_procedure", "provider_directory")
-
-
-def _risk_scores(ws: Workspace) -> DataFrame:
-    source = ws.provider_monthly if ws.marts else ws.lines
-    return risk_ops.risk_scores(
-        risk_ops.billing_outliers(ws.provider_procedure, ws.directory),
-        risk_ops.yoy_growth(source),
-        risk_ops.rare_procedure_mix(ws.provider_procedure, ws.directory))
+    ws = _ws(spark, data_dir, marts).condensed()
+    return risk_ops.rare_procedure_mix(ws.provider_procedure, ws.provider_states)
 
 
-def _risk_ws(spark: SparkSession, data_dir: str, marts: str | None, stage: bool) -> Workspace:
-    """With ``stage``, the rollup and directory the signals share are written
-    once and read back; worth it on large raw inputs, not on small ones.
-    With ``marts`` they are read from the stored marts either way."""
-    ws = _ws(spark, data_dir, marts)
-    return ws.staged(*RISK_STAGE) if stage else ws
+def _risk_signals(ws: Workspace) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return (risk_ops.billing_outliers(ws.provider_procedure, ws.provider_states),
+            risk_ops.yoy_growth(ws.yearly_paid),
+            risk_ops.rare_procedure_mix(ws.provider_procedure, ws.provider_states))
 
 
-def risk_scores(spark: SparkSession, data_dir: str, marts: str | None = None, stage: bool = False) -> DataFrame:
+def risk_scores(spark: SparkSession, data_dir: str, marts: str | None = None) -> DataFrame:
     """Providers flagged by at least two risk signals, with their scores."""
-    return _risk_scores(_risk_ws(spark, data_dir, marts, stage))
+    return risk_ops.risk_scores(*_risk_signals(_ws(spark, data_dir, marts).condensed()))
+
 
+def risk_ranking(spark: SparkSession, data_dir: str, limit: int = 10, marts: str | None = None) -> DataFrame:
+    """The highest-scoring flagged providers with name, place and totals.
 
-def risk_ranking(spark: SparkSession, data_dir: str, limit: int = 10, marts: str | None = None,
-                 stage: bool = False) -> DataFrame:
-    """The highest-scoring flagged providers with name, place and totals."""
-    ws = _risk_ws(spark, data_dir, marts, stage)
-    return risk_ops.risk_ranking(_risk_scores(ws), ws.directory, limit)
+    The scores are written once, then counted and ranked.
+    """
+    ws = _ws(spark, data_dir, marts).condensed()
+    scores = stored(risk_ops.risk_scores(*_risk_signals(ws)), "risk-scores")
+    return risk_ops.risk_ranking(scores, ws.directory, limit)
 
 
 def risk_signal_sensitivity(spark: SparkSession, data_dir: str, marts: str | None = None) -> DataFrame:
     """Flagged-provider counts over a grid of thresholds and weights."""
-    ws = _ws(spark, data_dir, marts)
-    source = ws.provider_monthly if marts else ws.lines
-    return risk_ops.risk_signal_sensitivity(ws.provider_procedure, ws.directory, source)
+    ws = _ws(spark, data_dir, marts).condensed()
+    return risk_ops.risk_signal_sensitivity(ws.provider_procedure, ws.provider_states, ws.yearly_paid)
 
 
 # -- time series -------------------------------------------------------------------------
@@ -400,6 +387,17 @@ def provider_procedure_timeseries(spark: SparkSession, data_dir: str, npi: str |
                                                 ws.code_labels, npi, limit)
 
 
+def provider_procedure_series_wide(spark: SparkSession, data_dir: str, npi: str | None = None,
+                                   marts: str | None = None) -> DataFrame:
+    """Chart table: per provider and month, the paid of its four largest codes side by side."""
+    return ts_ops.provider_procedure_series_wide(provider_procedure_timeseries(spark, data_dir, npi, 4, marts))
+
+
+def spending_growth_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per code and year: change in paid by providers entering and leaving, claim volume and price."""
+    return ts_ops.spending_growth_drivers(_ws(spark, data_dir).condensed().provider_procedure_yearly)
+
+
 def yearly_provider_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per provider and calendar year: totals and change against the year before."""
     return ts_ops.yearly_provider_totals(_ws(spark, data_dir).lines)
@@ -521,13 +519,14 @@ def provider_network_components(spark: SparkSession, data_dir: str) -> DataFrame
 
 def state_scorecard(spark: SparkSession, data_dir: str, marts: str | None = None) -> DataFrame:
     """Per practice state: providers, paid, rate, located, listed and flagged providers."""
-    ws = _ws(spark, data_dir, marts)
-    return analytics.state_scorecard(ws.directory, ws.exclusions, _risk_scores(ws))
+    ws = _ws(spark, data_dir, marts).condensed()
+    return analytics.state_scorecard(ws.directory, ws.exclusions, risk_ops.risk_scores(*_risk_signals(ws)))
 
 
 def provider_mix_clusters(spark: SparkSession, data_dir: str, k: int = 8, marts: str | None = None) -> DataFrame:
-    """Billing providers clustered by their share of paid across procedure families."""
-    assigned, _ = models.provider_mix_clusters(_ws(spark, data_dir, marts).provider_procedure, k)
+    """Billing providers clustered by their share of paid across procedure codes."""
+    shares = stored(models.code_shares(_ws(spark, data_dir, marts).provider_procedure), "code-shares")
+    assigned, _ = models.provider_mix_clusters(shares, k)
     return assigned
 
 
@@ -537,15 +536,22 @@ def provider_spend_forecast(spark: SparkSession, data_dir: str, horizon: int = 1
     return models.provider_spend_forecast(_ws(spark, data_dir, marts).provider_monthly, horizon)
 
 
-def exclusion_risk_model(spark: SparkSession, data_dir: str, marts: str | None = None) -> DataFrame:
-    """Per directory provider: modelled likelihood of being on the exclusion list."""
+def _exclusion_features(spark: SparkSession, data_dir: str, marts: str | None) -> DataFrame:
+    """Labelled billing features, written once: fitting and scoring read them many times."""
     ws = _ws(spark, data_dir, marts)
-    source = ws.provider_monthly if marts else ws.lines
-    feats = models.exclusion_features(
-        ws.directory, ws.provider_monthly, risk_ops.billing_outliers(ws.provider_procedure, ws.directory),
-        risk_ops.yoy_growth(source), risk_ops.rare_procedure_mix(ws.provider_procedure, ws.directory))
-    scores, _ = models.exclusion_risk_model(feats, ws.exclusions)
-    return scores
+    months = ws.provider_monthly
+    ws = ws.condensed()
+    features = models.exclusion_features(ws.directory, months, *_risk_signals(ws))
+    return stored(models.labelled_features(features, ws.exclusions), "exclusion-features")
+
+
+def exclusion_risk_model(spark: SparkSession, data_dir: str, marts: str | None = None) -> DataFrame:
+    """Per directory provider: how much its billing resembles that of listed providers, from 0 to 1.
+
+    The score ranks providers and is not a probability; ``exclusion_model_report``
+    says whether the ranking has any skill on these tables.
+    """
+    return models.exclusion_risk_model(_exclusion_features(spark, data_dir, marts))
 
 
 # -- builds ----------------------------------------------------------------------------------
@@ -627,12 +633,5 @@ def forecast_backtest(spark: SparkSession, data_dir: str, cutoff_month: str | No
 
 
 def exclusion_model_report(spark: SparkSession, data_dir: str, marts: str | None = None) -> DataFrame:
-    """Hold-out area under the ROC curve and training class counts of the exclusion-risk model."""
-    ws = _ws(spark, data_dir, marts)
-    source = ws.provider_monthly if marts else ws.lines
-    feats = models.exclusion_features(
-        ws.directory, ws.provider_monthly, risk_ops.billing_outliers(ws.provider_procedure, ws.directory),
-        risk_ops.yoy_growth(source), risk_ops.rare_procedure_mix(ws.provider_procedure, ws.directory))
-    _, report = models.exclusion_risk_model(feats, ws.exclusions)
-    return spark.createDataFrame([(report["train_rows"], report["train_listed"], report["auc_holdout"])],
-                                 "train_rows bigint, train_listed bigint, auc_holdout double")
+    """Class counts, hold-out area under the ROC curve and skill of the exclusion-risk model."""
+    return models.exclusion_model_report(models.exclusion_risk_model(_exclusion_features(spark, data_dir, marts)))

@@ -8,59 +8,55 @@ the fitted models' small parameter vectors.
 
 from __future__ import annotations
 
-import string
-
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlens.functions.columns import month_key, ratio
+from claimlens.functions.frames import merge_single_rows
 from claimlens.operators.exclusions import with_exclusion_flag
 
-# Procedure families: the first character of a code (digits for the numeric
-# code ranges, letters for the lettered families); anything else is "other".
-FAMILIES = tuple(string.digits + string.ascii_uppercase) + ("other",)
-
-
-def _family() -> F.Column:
-    first = F.upper(F.substring("hcpcs_code", 1, 1))
-    return F.when(first.isin(*FAMILIES[:-1]), first).otherwise(F.lit("other"))
-
+@F.udf(VectorUDT())
+def _sparse(size, positions, values):
+    return Vectors.sparse(size, positions, values)
 
-def family_shares(provider_procedure: DataFrame) -> DataFrame:
-    """Per provider: share of its positive paid in each procedure family (37 columns)."""
-    pos = F.greatest(F.col("total_paid"), F.lit(0).cast("decimal(18,2)"))
-    per = provider_procedure.select("npi", _family().alias("family"), pos.alias("paid"))
-    wide = per.groupBy("npi").pivot("family", list(FAMILIES)).agg(F.sum("paid")).fillna(0)
-    total = sum([F.col(f"`{f}`") for f in FAMILIES[1:]], F.col(f"`{FAMILIES[0]}`"))
-    shares = [F.coalesce(ratio(F.col(f"`{f}`"), total), F.lit(0.0)).alias(f"share_{f}") for f in FAMILIES]
-    return wide.select("npi", *shares)
 
+def code_shares(provider_procedure: DataFrame) -> DataFrame:
+    """Per billing provider: its share of paid in every procedure code, as a sparse vector.
 
-def provider_mix_clusters(provider_procedure: DataFrame, k: int = 8, seed: int = 42,
-                          max_iter: int = 30) -> tuple[DataFrame, object]:
-    """Cluster billing providers by their family shares of paid (k-means).
+    A share is the code's paid over the provider's summed absolute paid, so a
+    code with more taken back than paid counts against the others. Codes are
+    numbered in code order; a provider's vector has one entry per code it bills.
+    Columns: npi, features, dominant_code (ties: smallest code), dominant_share.
+    """
+    codes = provider_procedure.select("hcpcs_code").distinct()
+    numbers = codes.withColumn("_at", F.row_number().over(Window.orderBy("hcpcs_code")) - 1)
+    paid = F.col("total_paid").cast("double")
+    per = (provider_procedure.select("npi", "hcpcs_code", paid.alias("_paid")).join(numbers, "hcpcs_code")
+           .groupBy("npi").agg(F.sum(F.abs("_paid")).alias("_total"), F.sort_array(F.collect_list(F.struct("_at", "_paid", "hcpcs_code"))).alias("_codes")))
+    share = F.transform("_codes", lambda c: F.coalesce(F.try_divide(c["_paid"], F.col("_total")), F.lit(0.0)))
+    best = F.array_max(F.col("_shares"))
+    return per.withColumn("_shares", share).select(
+        "npi", _sparse(codes.agg(F.count(F.lit(1)).cast("int")).scalar(), F.col("_codes._at"), F.col("_shares")).alias("features"),
+        F.get(F.col("_codes.hcpcs_code"), F.array_position("_shares", best).cast("int") - 1).alias("dominant_code"),
+        best.alias("dominant_share"))
+
+
+def provider_mix_clusters(shares: DataFrame, k: int = 8, seed: int = 42, max_iter: int = 30) -> tuple[DataFrame, object]:
+    """Cluster billing providers by their shares of paid over all procedure codes (k-means).
 
     Returns (assignments, fitted model). Assignments: npi, cluster,
-    cluster_size, dominant_family, dominant_share.
+    cluster_size, dominant_code, dominant_share.
     """
-    shares = family_shares(provider_procedure)
-    cols = [f"share_{f}" for f in FAMILIES]
-    feats = shares.select("npi", array_to_vector(F.array(*cols)).alias("features"), *cols)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster").fit(feats)
-    assigned = model.transform(feats)
-    best = F.greatest(*[F.col(c) for c in cols])
-    dominant = F.coalesce(*[F.when(F.col(c) == best, F.lit(c[len("share_"):])) for c in cols])
-    sized = assigned.select("npi", F.col("cluster").cast("int").alias("cluster"), dominant.alias("dominant_family"),
-                            best.alias("dominant_share"))
-    sizes = sized.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
-    out = sized.join(F.broadcast(sizes), "cluster").select("npi", "cluster", "cluster_size", "dominant_family",
-                                                            "dominant_share")
-    return out, model
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster").fit(shares)
+    assigned = model.transform(shares).drop("features")
+    sizes = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return assigned.join(sizes, "cluster").select("npi", "cluster", "cluster_size", "dominant_code", "dominant_share"), model
 
 
 def _month_index(c: str | F.Column = "month") -> F.Column:
@@ -170,38 +166,52 @@ def exclusion_features(directory: DataFrame, provider_monthly: DataFrame, outlie
     )
 
 
-def exclusion_risk_model(features: DataFrame, exclusions: DataFrame | None, holdout_share: int = 5,
-                         seed: int = 42) -> tuple[DataFrame, dict]:
-    """Learn which providers are listed from billing features; score every provider.
+def labelled_features(features: DataFrame, exclusions: DataFrame | None, holdout_share: int = 5) -> DataFrame:
+    """``features`` with ``is_excluded`` and ``in_holdout``: one provider in ``holdout_share``, by the hash of its NPI."""
+    return with_exclusion_flag(features, exclusions).withColumn(
+        "in_holdout", F.pmod(F.xxhash64("npi"), F.lit(holdout_share)) == 0)
+
 
-    The hold-out set is every provider whose NPI hash falls in one of
-    ``holdout_share`` buckets (deterministic, about 20%). Listed providers are
-    rare, so the classes are weighted to balance. Returns (scores, report)
-    where scores has npi, is_excluded, in_holdout, score and the report holds
-    the hold-out area under the ROC curve and class counts.
+def exclusion_risk_model(labelled: DataFrame) -> DataFrame:
+    """Learn from billing features which providers are listed; score every provider.
+
+    Providers in the hold-out are never learned from. Listed providers are rare,
+    so the classes are weighted to balance. Columns: npi, is_excluded,
+    in_holdout, score. Where the training part has one class only, every score
+    is that class.
+    """
+    n, listed = labelled.filter(~F.col("in_holdout")).agg(F.count(F.lit(1)), F.count_if("is_excluded")).first()
+    if listed in (0, n):
+        return labelled.select("npi", "is_excluded", "in_holdout", F.lit(float(listed > 0)).alias("score"))
+    rows = labelled.withColumns({
+        "label": F.col("is_excluded").cast("double"),
+        "weight": F.when(F.col("is_excluded"), F.lit((n - listed) / listed)).otherwise(F.lit(1.0))})
+    steps = Pipeline(stages=[
+        VectorAssembler(inputCols=list(FEATURES), outputCol="raw_features"),
+        StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
+        LogisticRegression(weightCol="weight", maxIter=50, regParam=0.01)])
+    scored = steps.fit(rows.filter(~F.col("in_holdout"))).transform(rows)
+    return scored.select("npi", "is_excluded", "in_holdout", vector_to_array("probability")[1].alias("score"))
+
+
+def exclusion_model_report(scores: DataFrame) -> DataFrame:
+    """One row: class counts, hold-out area under the ROC curve, its standard error, and ``has_skill``.
+
+    The area is the share of (listed, unlisted) hold-out pairs in which the
+    listed provider scores higher, equal scores counting half; it is taken from
+    counts per distinct score. The model has skill if the area lies more than
+    two standard errors of a random ranking above one half.
     """
-    labelled = with_exclusion_flag(features, exclusions).withColumn("label", F.col("is_excluded").cast("double"))
-    labelled = labelled.withColumn("in_holdout", F.pmod(F.xxhash64("npi"), F.lit(holdout_share)) == 0)
-    counts = labelled.filter(~F.col("in_holdout")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("label").alias("pos")).first()
-    n, pos = int(counts["n"] or 0), float(counts["pos"] or 0.0)
-    w_pos = (n - pos) / pos if pos > 0 else 1.0
-    labelled = labelled.withColumn("weight", F.when(F.col("label") > 0, F.lit(w_pos)).otherwise(F.lit(1.0)))
-    assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="raw_features").transform(labelled)
-    train = assembled.filter(~F.col("in_holdout"))
-    scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True).fit(train)
-    scaled = scaler.transform(assembled)
-    report = {"train_rows": n, "train_listed": int(pos), "auc_holdout": None}
-    if pos == 0 or pos == n:
-        scores = scaled.select("npi", "is_excluded", "in_holdout", F.lit(float(pos > 0)).alias("score"))
-        return scores, report
-    model = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", maxIter=50,
-                               regParam=0.01).fit(scaled.filter(~F.col("in_holdout")))
-    predicted = model.transform(scaled)
-    scores = predicted.select("npi", "is_excluded", "in_holdout",
-                              vector_to_array("probability")[1].alias("score"))
-    held = predicted.filter(F.col("in_holdout"))
-    if held.filter(F.col("label") > 0).limit(1).count() and held.filter(F.col("label") == 0).limit(1).count():
-        report["auc_holdout"] = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
-                                                              metricName="areaUnderROC").evaluate(held)
-    return scores, report
+    held = scores.filter("in_holdout").groupBy("score").agg(
+        F.count_if("is_excluded").alias("listed"), F.count_if(~F.col("is_excluded")).alias("unlisted"))
+    below = F.coalesce(F.sum("unlisted").over(Window.orderBy("score").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    wins = held.withColumn("wins", F.col("listed") * (below + F.col("unlisted") / 2)).agg(
+        F.sum("wins").alias("wins"), F.coalesce(F.sum("listed"), F.lit(0)).alias("holdout_listed"),
+        F.coalesce(F.sum("unlisted"), F.lit(0)).alias("holdout_unlisted"))
+    train = scores.filter("not in_holdout").agg(F.count(F.lit(1)).alias("train_rows"), F.count_if("is_excluded").alias("train_listed"))
+    pairs = F.col("holdout_listed").cast("double") * F.col("holdout_unlisted")
+    spread = F.sqrt(F.try_divide(F.col("holdout_listed") + F.col("holdout_unlisted") + 1, 12 * pairs))
+    return merge_single_rows(train, wins).select(
+        "train_rows", "train_listed", "holdout_listed", "holdout_unlisted", F.try_divide("wins", pairs).alias("auc_holdout"),
+        spread.alias("auc_error"),
+        F.coalesce(F.try_divide("wins", pairs) > 0.5 + 2 * spread, F.lit(False)).alias("has_skill"))

@@ -21,10 +21,10 @@ that state's providers in one window partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimlens.functions.columns import ratio, round_hundredth, round_tenth, sum_long, sum_money, year_of_month
+from claimlens.functions.columns import ratio, round_hundredth, round_tenth, sum_long, sum_money
 from claimlens.functions.frames import attach_total
 from claimlens.functions.ranking import desc, top_page
 from claimlens.sources.sql_inputs import with_inputs
@@ -65,22 +65,16 @@ def billing_outliers(provider_procedure: DataFrame, directory: DataFrame, min_cl
     )
 
 
-def yearly_paid(lines_or_monthly: DataFrame) -> DataFrame:
-    """Per npi and calendar year: summed paid (from lines or the monthly rollup)."""
-    return (lines_or_monthly.groupBy("npi", year_of_month("month").alias("year"))
-            .agg(sum_money("total_paid").alias("paid")))
-
-
-def yoy_growth(lines_or_monthly: DataFrame, min_prior: float = 10000, min_current: float = 50000,
+def yoy_growth(yearly: DataFrame, min_prior: float = 10000, min_current: float = 50000,
                growth_threshold: float = 3.0) -> DataFrame:
     """Per provider: largest growth between adjacent years and the pairs that reach the threshold.
 
-    Year Y is paired with exactly Y-1 by an equi-join on (npi, year - 1), so
-    missing years are never bridged; the thresholds apply to the paired values.
+    ``yearly`` has one row per provider and calendar year. A range window finds
+    the paid of exactly the year before, so missing years are never bridged;
+    the thresholds apply to the paired values.
     """
-    yearly = yearly_paid(lines_or_monthly)
-    prior = yearly.select("npi", (F.col("year") + 1).alias("year"), F.col("paid").alias("prior"))
-    pairs = (yearly.join(prior, ["npi", "year"])
+    year_before = Window.partitionBy("npi").orderBy("year").rangeBetween(-1, -1)
+    pairs = (yearly.filter(F.col("year").isNotNull()).withColumn("prior", F.max("paid").over(year_before))
              .filter((F.col("prior") > min_prior) & (F.col("paid") > min_current))
              .withColumn("growth", ratio("paid", "prior")))
     return pairs.groupBy("npi").agg(
@@ -181,7 +175,7 @@ COMPOSITE_CUTOFFS = (20.0, 10.0, 30.0)
 WEIGHT_SETS = ((0.4, 0.3, 0.3), (1 / 3, 1 / 3, 1 / 3), (0.5, 0.25, 0.25), (0.2, 0.4, 0.4))
 
 
-def risk_signal_sensitivity(provider_procedure: DataFrame, directory: DataFrame, lines_or_monthly: DataFrame,
+def risk_signal_sensitivity(provider_procedure: DataFrame, directory: DataFrame, yearly: DataFrame,
                             ratio_thresholds=RATIO_THRESHOLDS, cutoffs=COMPOSITE_CUTOFFS,
                             weight_sets=WEIGHT_SETS, min_signals: int = 2) -> DataFrame:
     """How many providers are flagged at each grid point, and how many of the
@@ -195,7 +189,7 @@ def risk_signal_sensitivity(provider_procedure: DataFrame, directory: DataFrame,
     rows = outlier_ratios(provider_procedure, directory)
     outl = rows.groupBy("npi").agg(
         *[F.count_if(F.col("ratio") >= t).alias(f"_n{i}") for i, t in enumerate(ratio_thresholds)])
-    growth = yoy_growth(lines_or_monthly).select("npi", "max_yoy")
+    growth = yoy_growth(yearly).select("npi", "max_yoy")
     mix = rare_procedure_mix(provider_procedure, directory).select("npi", "total_procs", "rare_procs")
     stacked = (outl.unionByName(growth, allowMissingColumns=True)
                .unionByName(mix, allowMissingColumns=True))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.functions.columns import MEASURES, measure_sums, month_of_order, month_order, sum_long, sum_money
+from claimlens.functions.columns import MEASURES, measure_sums, month_of_order, month_order, sum_long, sum_money, year_of_month
 from claimlens.functions.frames import merge_single_rows
 from claimlens.sources.sql_inputs import with_inputs
 
@@ -31,6 +31,11 @@ def provider_monthly(lines: DataFrame) -> DataFrame:
     return lines.groupBy("npi", "month").agg(*measure_sums())
 
 
+def yearly_paid(lines: DataFrame) -> DataFrame:
+    """Per billing NPI and calendar year: summed paid, from lines or the monthly rollup."""
+    return lines.groupBy("npi", year_of_month("month").alias("year")).agg(sum_money("total_paid").alias("paid"))
+
+
 def provider_procedure(lines: DataFrame) -> DataFrame:
     """Per billing NPI and code: measure totals over all months."""
     return lines.groupBy("npi", "hcpcs_code").agg(*measure_sums())
@@ -73,6 +78,24 @@ def provider_procedure_span(lines: DataFrame) -> DataFrame:
     )
 
 
+def provider_procedure_yearly(lines: DataFrame) -> DataFrame:
+    """(npi, code, calendar year) totals with the first and last month billed in the year."""
+    return lines.groupBy("npi", "hcpcs_code", year_of_month("month").alias("year")).agg(
+        month_of_order(F.min(month_order("month"))).alias("first_month"),
+        month_of_order(F.max(month_order("month"))).alias("last_month"),
+        *measure_sums(),
+    )
+
+
+def span_from_yearly(yearly: DataFrame) -> DataFrame:
+    """(npi, code) totals with the first and last month billed, from the yearly rollup."""
+    return yearly.groupBy("npi", "hcpcs_code").agg(
+        month_of_order(F.min(month_order("first_month"))).alias("first_month"),
+        month_of_order(F.max(month_order("last_month"))).alias("last_month"),
+        *measure_sums(),
+    )
+
+
 def provider_summary(lines: DataFrame) -> DataFrame:
     """Per billing NPI: first and last month, distinct codes and measure totals."""
     return summary_from_procedure_span(provider_procedure_span(lines)).select(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlens.functions.columns import MEASURES, month_key, month_text, ratio, sum_long, sum_money, year_of_month
@@ -52,27 +52,52 @@ def provider_procedure_timeseries(provider_procedure: DataFrame, provider_proced
     return out.select("npi", "month", "hcpcs_code", "code_rank", "description", "total_paid")
 
 
-def pivot_provider_codes(long_rows: DataFrame, npi: str) -> DataFrame:
-    """Wide form for one provider: one row per month, one column per top code.
+def provider_procedure_series_wide(long_rows: DataFrame, limit: int = 4) -> DataFrame:
+    """Chart table of the long series: one row per provider and month, three columns per top code.
 
-    The codes become columns, so this is only offered for a single provider
-    whose code list (at most ``limit`` codes) is known to be small.
+    ``code_n`` and ``description_n`` name the provider's code ranked n on all its
+    rows; ``paid_n`` is null in months without a line for it.
     """
-    one = long_rows.filter(F.col("npi") == npi)
-    codes = [r["hcpcs_code"] for r in one.select("hcpcs_code", "code_rank").distinct().orderBy("code_rank")
-             .collect()]
-    return one.groupBy("month").pivot("hcpcs_code", codes).agg(F.first("total_paid")).orderBy("month")
+    def ranked(name: str, prefix: str) -> list[Column]:
+        return [F.max(F.when(F.col("code_rank") == n, F.col(name))).alias(f"{prefix}_{n}") for n in range(1, limit + 1)]
 
+    names = long_rows.groupBy("npi").agg(*ranked("hcpcs_code", "code"), *ranked("description", "description"))
+    paid = long_rows.groupBy("npi", "month").agg(*ranked("total_paid", "paid"))
+    return paid.join(names, "npi").select(
+        "npi", "month", *[f"{prefix}_{n}" for n in range(1, limit + 1) for prefix in ("code", "description", "paid")])
 
-def provider_code_series_map(long_rows: DataFrame) -> DataFrame:
-    """Wide form for every provider at once: one row per (npi, month) with a
-    map from each top code to its paid that month.
 
-    Each map holds at most ``limit`` entries (the provider's top codes), so
-    the per-group list stays bounded whatever the data size.
+def spending_growth_drivers(yearly: DataFrame) -> DataFrame:
+    """Each code's change in paid from the year before, split into four parts that add up to it.
+
+    The parts are paid to providers new to the code, paid lost with providers
+    that left it, and for the others the effect of claim volume (at last year's
+    price per claim) and of price. ``yearly`` has one row per provider, code and
+    year. Every row counts in its own year and, as the prior value, in the next,
+    so providers meet their prior year in one aggregation instead of a self join.
     """
-    return (long_rows.groupBy("npi", "month")
-            .agg(F.map_from_entries(F.collect_list(F.struct("hcpcs_code", "total_paid"))).alias("paid_by_code")))
+    rows = yearly.filter(F.col("year").isNotNull()).select("npi", "hcpcs_code", "year", "total_claims", "total_paid")
+    years = rows.select("year").distinct()
+    compared = years.join(years.select((F.col("year") + 1).alias("year")), "year")
+    now = F.col("_ahead") == 0
+    both = (rows.withColumn("_ahead", F.explode(F.array(F.lit(0), F.lit(1))))
+            .groupBy("npi", "hcpcs_code", (F.col("year") + F.col("_ahead")).alias("year"))
+            .agg(F.max(F.when(now, F.col("total_paid"))).alias("paid"), F.max(F.when(now, F.col("total_claims"))).alias("claims"),
+                 F.max(F.when(~now, F.col("total_paid"))).alias("prior_paid"),
+                 F.max(F.when(~now, F.col("total_claims"))).alias("prior_claims"),
+                 F.count_if(now).alias("_now"), F.count_if(~now).alias("_before"))
+            .join(compared, "year"))
+    zero = F.lit(0).cast("decimal(18,2)")
+    paid, prior = F.coalesce("paid", zero), F.coalesce("prior_paid", zero)
+    stayed = (F.col("_now") > 0) & (F.col("_before") > 0)
+    volume = F.try_divide((F.col("claims") - F.col("prior_claims")) * prior.cast("double"), F.col("prior_claims"))
+    parts = both.groupBy("year", "hcpcs_code").agg(
+        sum_money(prior).alias("prior_paid"), sum_money(paid).alias("total_paid"),
+        sum_money(F.when(F.col("_before") == 0, paid).otherwise(zero)).alias("entered_paid"),
+        sum_money(F.when(F.col("_now") == 0, -prior).otherwise(zero)).alias("left_paid"),
+        F.coalesce(F.sum(F.when(stayed, volume)), F.lit(0.0)).alias("volume_effect"),
+        sum_money(F.when(stayed, paid - prior).otherwise(zero)).cast("double").alias("_change"))
+    return parts.withColumn("price_effect", F.col("_change") - F.col("volume_effect")).drop("_change")
 
 
 def yearly_provider_totals(lines: DataFrame) -> DataFrame:
@@ -140,6 +165,32 @@ ppm AS (SELECT npi, hcpcs_code, month, CAST(sum(total_paid) AS DECIMAL(18,2)) AS
 SELECT m.npi, m.month, m.hcpcs_code, t.code_rank, coalesce(l.description, m.hcpcs_code) AS description, m.total_paid
 FROM ppm m JOIN top t ON t.npi = m.npi AND t.hcpcs_code = m.hcpcs_code
 LEFT JOIN labels l ON l.hcpcs_code = m.hcpcs_code""")
+PROVIDER_PROCEDURE_SERIES_WIDE_SQL = with_inputs(["lines", "pp", "labels"], """
+top AS (SELECT * FROM (
+          SELECT p.npi, p.hcpcs_code, coalesce(l.description, p.hcpcs_code) AS description,
+                 row_number() OVER (PARTITION BY p.npi ORDER BY p.total_paid DESC NULLS LAST, p.hcpcs_code) AS n
+          FROM pp p LEFT JOIN labels l ON l.hcpcs_code = p.hcpcs_code) t WHERE n <= 4),
+ppm AS (SELECT npi, hcpcs_code, month, CAST(sum(total_paid) AS DECIMAL(18,2)) AS total_paid
+        FROM lines GROUP BY npi, hcpcs_code, month),
+months AS (SELECT DISTINCT m.npi, m.month FROM ppm m JOIN top t ON t.npi = m.npi AND t.hcpcs_code = m.hcpcs_code)""", f"""
+SELECT m.npi, m.month, {", ".join(f"t{n}.hcpcs_code AS code_{n}, t{n}.description AS description_{n}, p{n}.total_paid AS paid_{n}" for n in range(1, 5))}
+FROM months m {" ".join(f"LEFT JOIN top t{n} ON t{n}.npi = m.npi AND t{n}.n = {n} LEFT JOIN ppm p{n} ON p{n}.npi = m.npi AND p{n}.month = m.month AND p{n}.hcpcs_code = t{n}.hcpcs_code" for n in range(1, 5))}""")
+SPENDING_GROWTH_DRIVERS_SQL = with_inputs(["lines"], """
+y AS (SELECT npi, hcpcs_code, CAST(substr(month, 1, 4) AS INTEGER) AS year, sum(total_claims) AS claims, sum(total_paid) AS paid
+      FROM lines GROUP BY ALL),
+pairs AS (SELECT coalesce(c.year, p.year + 1) AS year, coalesce(c.hcpcs_code, p.hcpcs_code) AS hcpcs_code, c.npi AS now,
+                 p.npi AS before, c.claims, p.claims AS prior_claims, coalesce(c.paid, 0) AS paid, coalesce(p.paid, 0) AS prior
+          FROM y c FULL JOIN y p ON p.npi = c.npi AND p.hcpcs_code = c.hcpcs_code AND p.year = c.year - 1),
+parts AS (SELECT year, hcpcs_code, sum(prior) AS prior_paid, sum(paid) AS total_paid,
+                 coalesce(sum(paid) FILTER (WHERE before IS NULL), 0) AS entered_paid,
+                 coalesce(-sum(prior) FILTER (WHERE now IS NULL), 0) AS left_paid,
+                 coalesce(sum(CASE WHEN prior_claims <> 0 THEN (claims - prior_claims) * CAST(prior AS DOUBLE) / prior_claims END)
+                          FILTER (WHERE now IS NOT NULL AND before IS NOT NULL), 0) AS volume_effect,
+                 coalesce(sum(paid - prior) FILTER (WHERE now IS NOT NULL AND before IS NOT NULL), 0) AS change
+          FROM pairs WHERE year IN (SELECT year FROM y) AND year - 1 IN (SELECT year FROM y) GROUP BY year, hcpcs_code)""", """
+SELECT year, hcpcs_code, CAST(prior_paid AS DECIMAL(18,2)) AS prior_paid, CAST(total_paid AS DECIMAL(18,2)) AS total_paid,
+       CAST(entered_paid AS DECIMAL(18,2)) AS entered_paid, CAST(left_paid AS DECIMAL(18,2)) AS left_paid, volume_effect,
+       CAST(change AS DOUBLE) - volume_effect AS price_effect FROM parts""")
 YEARLY_PROVIDER_TOTALS_SQL = with_inputs(["lines"], """
 yearly AS (SELECT npi, CAST(substr(month, 1, 4) AS INTEGER) AS year, count(DISTINCT month) AS months,
                   CAST(sum(total_claims) AS BIGINT) AS total_claims, CAST(sum(total_paid) AS DECIMAL(18,2)) AS total_paid

@@ -14,12 +14,13 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimlens.functions.columns import sum_money
 from claimlens.operators import directory as dir_ops
 from claimlens.operators import exclusions as excl_ops
 from claimlens.operators import rollups
 from claimlens.sources import readers
-from claimlens.session import scratch_path
-from claimlens.sources.sinks import commit, new_version, read_table, write_version
+from claimlens.session import stored
+from claimlens.sources.sinks import read_table
 
 
 class Workspace:
@@ -46,8 +47,8 @@ class Workspace:
         return read_table(self.spark, self.marts, name)
 
     def _stored(self, name: str, build) -> DataFrame:
-        stored = self._mart(name)
-        return stored if stored is not None else build()
+        mart = self._mart(name)
+        return mart if mart is not None else build()
 
     # -- cleaned inputs -------------------------------------------------
     @cached_property
@@ -133,27 +134,46 @@ class Workspace:
         return self._stored("exclusion_matches",
                             lambda: excl_ops.exclusion_matches(self.exclusions, self.directory))
 
-    # -- staging --------------------------------------------------------
-    def staged(self, *names: str) -> Workspace:
-        """A workspace whose named frames are written once and read back.
+    @cached_property
+    def provider_states(self) -> DataFrame:
+        """npi and practice state of every directory provider.
 
-        Jobs that use the same derived frame several times (the risk signals
-        read the provider/code rollup and the directory three or four times)
-        would otherwise re-plan it from the payment lines at every use. The
-        frames are written, in dependency order, as tables under a new folder
-        of the shared checkpoint folder, which also cuts their lineage.
-        Frames already stored as marts are not written again.
+        A billing provider is in the directory exactly when it is registered, so
+        the state needs neither the names nor the places of the directory.
+        """
+        if self.marts is not None:
+            return self.directory.select("npi", "state")
+        billing = self.provider_procedure.select("npi").distinct()
+        return billing.join(self.registry.select("npi", F.col("practice_state").alias("state")), "npi")
+
+    @cached_property
+    def yearly_paid(self) -> DataFrame:
+        """Paid per provider and calendar year."""
+        return rollups.yearly_paid(self.provider_monthly if self.marts is not None else self.lines)
+
+    @cached_property
+    def provider_procedure_yearly(self) -> DataFrame:
+        return rollups.provider_procedure_yearly(self.lines)
+
+    # -- one scan -------------------------------------------------------
+    def condensed(self) -> Workspace:
+        """A workspace that reads the payment lines once, whatever is derived from them.
+
+        The lines are rolled up to provider, code and year and written to the
+        shared checkpoint folder; the provider and code rollups, the directory
+        and the yearly totals then come from that much smaller table. Stored
+        marts already serve that purpose, so a workspace on marts is returned as
+        it is.
         """
         if self.marts is not None:
             return self
-        folder = scratch_path(self.spark, "stage")
-        version = new_version()
+        yearly = stored(self.provider_procedure_yearly, "provider-procedure-yearly")
         out = Workspace(self.spark, self.folder, self.fmt, self.with_exclusions)
-        for name in names:
-            attr = _STAGEABLE[name]
-            path, rows = write_version(getattr(out, attr), folder, name, version)
-            commit(self.spark, folder, [(name, version, rows)])
-            out.__dict__[attr] = self.spark.read.parquet(path)
+        out.provider_procedure_yearly = yearly
+        span = rollups.span_from_yearly(yearly)
+        out.provider_procedure = span.drop("first_month", "last_month")
+        out.provider_summary = rollups.summary_from_procedure_span(span)
+        out.yearly_paid = yearly.groupBy("npi", "year").agg(sum_money("total_paid").alias("paid"))
         return out
 
     # -- default keys -------------------------------------------------------
@@ -166,13 +186,3 @@ class Workspace:
         """The practice state with the most directory providers (ties: smallest state)."""
         return (self.directory.filter(F.col("state").isNotNull()).groupBy("state").agg(F.count("npi").alias("n"))
                 .orderBy(F.col("n").desc(), F.col("state")).limit(1).select("state").scalar())
-
-
-# Stageable frames: table name -> workspace attribute.
-_STAGEABLE = {
-    "provider_procedure": "provider_procedure",
-    "provider_monthly": "provider_monthly",
-    "provider_summary": "provider_summary",
-    "provider_directory": "directory",
-    "code_catalog": "catalog",
-}

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import glob
 import os
+import re
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from claimlens import jobs
+from claimlens import jobs, session, workspace
 from claimlens.operators import quality
 from claimlens.plans import marts
 from claimlens.sources import readers, sinks
@@ -168,5 +169,18 @@ def test_stream_quarantine_equals_batch_validation(spark, sf0001, scratch, landi
     assert passed.count() + got.count() == readers.read_raw(spark, sf0001, "provider_spending").count()
 
 
-def test_staged_risk_ranking_equals_planned_one(spark, sf0001):
-    assert _rows(jobs.risk_ranking(spark, sf0001, stage=True)) == _rows(jobs.risk_ranking(spark, sf0001))
+@pytest.mark.parametrize("name", [
+    "risk_ranking", "risk_scores", "state_scorecard", "risk_signal_sensitivity", "billing_outliers", "rare_procedure_mix",
+    "yoy_growth", "provider_vs_benchmarks", "avg_reimbursement", "state_code_benchmarks", "spending_growth_drivers"])
+def test_payment_lines_are_scanned_once(spark, sf0001, monkeypatch, name):
+    written = []
+
+    def recorded(df, label):
+        written.append(df)
+        return session.stored(df, label)
+
+    monkeypatch.setattr(workspace, "stored", recorded)
+    monkeypatch.setattr(jobs, "stored", recorded)
+    result = getattr(jobs, name)(spark, sf0001)
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in [*written, result]]
+    assert sum(len(re.findall(r"FileScan parquet.*provider_spending\.parquet", plan)) for plan in plans) == 1

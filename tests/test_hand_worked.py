@@ -218,14 +218,14 @@ def test_billing_outlier_needs_claims_and_peers(spark, claims, peers):
 def test_growth_pairs_only_adjacent_years(spark):
     lines = b.lines(spark, [("1", "A", "2018-03", 1, 20000), ("1", "A", "2019-03", 1, 80000),
                             ("1", "A", "2021-03", 1, 900000)])
-    row = risk.yoy_growth(lines).first()
+    row = risk.yoy_growth(rollups.yearly_paid(lines)).first()
     assert row["max_yoy"] == pytest.approx(4.0) and row["years_3x"] == 1
 
 
 @pytest.mark.parametrize("prior, current", [(10000, 80000), (20000, 50000)])
 def test_growth_thresholds_are_strict(spark, prior, current):
     lines = b.lines(spark, [("1", "A", "2018-03", 1, prior), ("1", "A", "2019-03", 1, current)])
-    assert risk.yoy_growth(lines).count() == 0
+    assert risk.yoy_growth(rollups.yearly_paid(lines)).count() == 0
 
 
 @pytest.mark.parametrize("size, rare", [(51, 1), (50, 0)])
@@ -259,13 +259,25 @@ def test_scores_need_two_signals_and_twenty_points(spark):
     assert _signals(spark, 5, None, 0, 0) == []
 
 
-def test_series_map_form_has_one_entry_per_top_code(spark):
+def test_wide_series_names_every_top_code_on_all_rows(spark):
     lines = b.lines(spark, [("1", "A", "2020-01", 1, 50), ("1", "A", "2020-02", 1, 50), ("1", "B", "2020-01", 1, 60)])
     pp, ppm = rollups.provider_procedure(lines), rollups.provider_procedure_monthly(lines)
-    labels = spark.createDataFrame([], "hcpcs_code string, description string")
+    labels = spark.createDataFrame([("A", "first code")], "hcpcs_code string, description string")
     long_rows = timeseries.provider_procedure_timeseries(pp, ppm, labels, limit=2)
-    wide = {r["month"]: r["paid_by_code"] for r in timeseries.provider_code_series_map(long_rows).collect()}
-    assert wide == {"2020-01": {"A": Decimal("50.00"), "B": Decimal("60.00")}, "2020-02": {"A": Decimal("50.00")}}
+    wide = [tuple(r) for r in timeseries.provider_procedure_series_wide(long_rows, limit=2).orderBy("month").collect()]
+    assert wide == [("1", "2020-01", "A", "first code", Decimal("50.00"), "B", "B", Decimal("60.00")),
+                    ("1", "2020-02", "A", "first code", Decimal("50.00"), "B", "B", None)]
+
+
+def test_growth_drivers_split_the_change_in_paid(spark):
+    lines = b.lines(spark, [
+        ("stays", "A", "2020-01", 10, 100), ("stays", "A", "2021-01", 15, 180),  # 5 more claims at 10, then 2 more on each of 15
+        ("leaves", "A", "2020-05", 1, 30), ("enters", "A", "2021-05", 1, 7), ("enters", "B", "2023-05", 1, 7)])
+    rows = timeseries.spending_growth_drivers(rollups.provider_procedure_yearly(lines)).collect()
+    assert len(rows) == 1  # 2023 has no year before it
+    assert rows[0].asDict() == {
+        "year": 2021, "hcpcs_code": "A", "prior_paid": 130, "total_paid": 187, "entered_paid": 7, "left_paid": -30,
+        "volume_effect": 50.0, "price_effect": 30.0}
 
 
 def test_registry_with_its_own_column_names(spark):

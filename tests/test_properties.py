@@ -120,20 +120,27 @@ def test_network_components_on_tables(spark, sf0001):
 
 
 def test_clusters_assign_each_provider_to_its_nearest_center(spark, ws):
-    assigned, model = models.provider_mix_clusters(ws.provider_procedure, k=5)
-    shares = models.family_shares(ws.provider_procedure)
-    cols = [f"share_{f}" for f in models.FAMILIES]
+    shares = models.code_shares(ws.provider_procedure).cache()
+    assigned, model = models.provider_mix_clusters(shares, k=5)
     centers = model.clusterCenters()
-    rows = assigned.join(shares, "npi").collect()
+    rows = assigned.join(shares.select("npi", "features"), "npi").collect()
     assert len(rows) == ws.provider_summary.count()
+    codes = ws.procedure_summary.count()
     for r in rows:
-        v = [r[c] for c in cols]
-        total = sum(v)
-        assert total == pytest.approx(1.0) or total == 0.0
-        dist = [sum((x - y) ** 2 for x, y in zip(v, c)) for c in centers]
+        assert r["features"].size == codes
+        dist = [r["features"].squared_distance(c) for c in centers]
         assert dist[r["cluster"]] == pytest.approx(min(dist), abs=1e-9)
 
 
+def test_code_shares_keep_every_code_and_sign(spark):
+    pp = rollups.provider_procedure(b.lines(spark, [
+        ("1", "A1", "2020-01", 1, 60), ("1", "A2", "2020-01", 1, 20), ("1", "B1", "2020-01", 1, -20), ("2", "A2", "2020-01", 1, 0)]))
+    got = {r["npi"]: r for r in models.code_shares(pp).collect()}
+    assert got["1"]["features"].toArray() == pytest.approx([0.6, 0.2, -0.2])
+    assert (got["1"]["dominant_code"], got["1"]["dominant_share"]) == ("A1", pytest.approx(0.6))
+    assert got["2"]["features"].toArray() == pytest.approx([0, 0, 0]) and got["2"]["dominant_code"] == "A2"
+
+
 def test_forecast_recovers_a_linear_series(spark):
     lines = b.lines(spark, [("1", "A", f"2020-{m:02d}", 1, 100 + 10 * m) for m in range(1, 13)])
     pm = rollups.provider_monthly(lines)
@@ -161,8 +168,17 @@ def test_exclusion_model_learns_a_planted_signal(spark):
         "npi", *[F.lit(0.0).alias(c) for c in models.FEATURES if c not in ("log_per_claim", "max_ratio")],
         (F.col("flag") * 5 + F.col("noise") * 0.01).alias("log_per_claim"), F.col("noise").alias("max_ratio"))
     listed = spark.createDataFrame([(r[0],) for r in rows if r[2] == 1.0], "npi string")
-    scores, report = models.exclusion_risk_model(feats, listed)
-    assert report["auc_holdout"] is not None and report["auc_holdout"] > 0.95
+    report = models.exclusion_model_report(models.exclusion_risk_model(models.labelled_features(feats, listed))).first()
+    assert report["auc_holdout"] > 0.95 and report["has_skill"]
+
+
+def test_exclusion_report_counts_pairs_and_admits_no_skill(spark):
+    rows = [("1", True, True, 0.9), ("2", False, True, 0.9), ("3", False, True, 0.1), ("4", True, True, 0.1), ("5", True, False, 1.0)]
+    report = models.exclusion_model_report(spark.createDataFrame(
+        rows, "npi string, is_excluded boolean, in_holdout boolean, score double")).first()
+    # Pairs: 0.9 against 0.9 and 0.1, 0.1 against 0.9 and 0.1
+    assert report["auc_holdout"] == (0.5 + 1 + 0 + 0.5) / 4 and not report["has_skill"]
+    assert (report["train_rows"], report["train_listed"], report["holdout_listed"]) == (1, 1, 2)
 
 
 def test_sensitivity_default_point_matches_risk_scores(spark, sf001, ws):
@@ -209,7 +225,7 @@ PLANNED_JOBS = (
     "procedure_benchmarks", "avg_reimbursement", "provider_vs_benchmarks", "procedure_vs_benchmarks",
     "state_code_benchmarks", "billing_outliers", "yoy_growth", "rare_procedure_mix", "risk_scores", "risk_ranking",
     "risk_signal_sensitivity", "national_timeseries", "state_timeseries", "provider_timeseries",
-    "procedure_timeseries", "provider_procedure_timeseries", "yearly_provider_totals", "provider_cohorts",
+    "procedure_timeseries", "provider_procedure_timeseries", "provider_procedure_series_wide", "spending_growth_drivers", "yearly_provider_totals", "provider_cohorts",
     "search_providers", "search_procedures", "search_all", "spending_quality_report", "registry_quality_report",
     "exclusion_list_quality", "rollup_reconciliation", "procedure_concentration", "procedure_rate_dispersion",
     "approx_procedure_rate_quantiles", "approx_national_monthly", "approx_top_codes_by_state",
