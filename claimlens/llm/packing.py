@@ -16,19 +16,20 @@ other, so packing takes no shuffle, and a lost task is simply run again.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from claimlens.llm.bpe import MergeTable
-from claimlens.llm.texts import ChunkValues, text_slices
+from claimlens.llm.bpe import byte_symbols
+from claimlens.llm.texts import text_slices
 from claimlens.llm.token_counts import PRE_TOKENS
 
 # Tails packed together, which bounds a task's memory at about 4 kB a tail.
@@ -39,12 +40,20 @@ ROWS_PER_BATCH = 4096
 
 
 @lru_cache(maxsize=2)
-def _encoder(tokenizer_json: str) -> ChunkValues:
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    merges = MergeTable(tokenizer_json)
-    special = {t.content: np.array([i], "<i4").tobytes() for i, t in tokenizer.get_added_tokens_decoder().items()}
-    return ChunkValues(tokenizer, PRE_TOKENS, lambda words: merges.encode([w.encode() for w in words]),
-                       b"".join, special, spaces=True)
+def encoding(tokenizer_json: str) -> tiktoken.Encoding:
+    """The byte-level vocabulary of a tokenizers file, ready to encode whole texts without a cache of words.
+
+    Ids serve as merge ranks, so they must follow the order of the merge rules.
+    """
+    described = json.loads(tokenizer_json)
+    model = described["model"]
+    special = {t["content"]: t["id"] for t in described["added_tokens"]}
+    made = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+    if described["normalizer"] or made != sorted(made):
+        raise ValueError("needs a vocabulary without a normalizer whose ids follow the order of its merge rules")
+    byte_of = {symbol: byte for byte, symbol in enumerate(byte_symbols())}
+    ranks = {bytes(byte_of[c] for c in entry): i for entry, i in model["vocab"].items() if entry not in special}
+    return tiktoken.Encoding("packing", pat_str=PRE_TOKENS, mergeable_ranks=ranks, special_tokens=special)
 
 
 @lru_cache(maxsize=2)
@@ -147,7 +156,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, window: int = 1024,
     step = 4 * window
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer_json)
+        encoder = encoding(tokenizer_json)
         sequence = TaskContext.get().partitionId() << 40
         rows, tails, schema = [], [], None
 
@@ -175,8 +184,8 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, window: int = 1024,
             for part in text_slices(batch["text"]):
                 keys = batch["key"].slice(done, len(part)).to_pylist()
                 done += len(part)
-                for doc, values in zip(keys, encoder(part.to_pylist())):
-                    ids = b"".join(values) + end
+                for doc, content in zip(keys, part.to_pylist()):
+                    ids = encoder.encode_to_numpy(content, allowed_special="all").astype("<i4").tobytes() + end
                     total = len(ids) // 4
                     whole = len(ids) - len(ids) % step
                     for start in range(0, whole, step):

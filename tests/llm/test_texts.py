@@ -5,6 +5,7 @@ import os
 import re
 import zlib
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -48,6 +49,17 @@ def test_word_codec_equals_the_library(odd_docs):
         assert row["decoded"] == library.decode(ids, skip_special_tokens=False)
 
 
+def test_packing_encodes_like_the_tokenizer_library():
+    path = tokenizer_path("byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
+    encoding = packing.encoding(Path(path).read_text(encoding="utf-8"))
+    # Made-up texts: special strings, mixed white space, scripts, and every vocabulary entry on its own
+    texts = ["", " <|endoftext|>x", "a \u3000\t b\n\n ", "it's 12\u00b2 \u4e2d\u6587 \U0001f600\u200d!", "z" * 5000,
+             *(library.decode([i], skip_special_tokens=False) for i in range(library.get_vocab_size()))]
+    for text, expected in zip(texts, library.encode_batch_fast(texts, add_special_tokens=False)):
+        assert encoding.encode(text, allowed_special="all") == expected.ids
+
+
 def test_packing_places_every_token_once(odd_docs):
     path = tokenizer_path("byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
