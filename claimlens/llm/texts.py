@@ -22,7 +22,7 @@ SLICE_BYTES = 1 << 19
 
 # The caches start afresh beyond these sizes, which bounds a worker's memory.
 MAX_CHUNKS = 120_000
-MAX_WORDS = 250_000
+MAX_WORDS = 100_000
 MAX_CACHED_CHARS = 64
 
 # Up to here the character classes of all Unicode versions agree.
