@@ -18,7 +18,7 @@ from claimlens.operators import analytics
 from claimlens.operators import benchmarks as bench_ops
 from claimlens.operators import directory as dir_ops
 from claimlens.operators import exclusions as excl_ops
-from claimlens.operators import models, network, quality
+from claimlens.operators import maps, models, name_matches, network, quality
 from claimlens.operators import rankings
 from claimlens.operators import risk as risk_ops
 from claimlens.operators import rollups
@@ -28,6 +28,7 @@ from claimlens.plans import marts as mart_plans
 from claimlens.session import scratch_path, stored
 from claimlens.sources import readers
 from claimlens.streaming import rollups as streaming
+from claimlens.streaming import screening
 from claimlens.workspace import Workspace
 
 
@@ -523,6 +524,19 @@ def state_scorecard(spark: SparkSession, data_dir: str, marts: str | None = None
     return analytics.state_scorecard(ws.directory, ws.exclusions, risk_ops.risk_scores(*_risk_signals(ws)))
 
 
+def procedure_access(spark: SparkSession, data_dir: str, radius_km: float = 50.0) -> DataFrame:
+    """Per code and year: how much of the country lies near a provider billing it."""
+    ws = _ws(spark, data_dir).condensed()
+    return maps.procedure_access(ws.provider_procedure_yearly, ws.directory, ws.centroids, radius_km)
+
+
+def exclusion_name_matches(spark: SparkSession, data_dir: str, max_distance: int = 2,
+                           marts: str | None = None) -> DataFrame:
+    """Exclusion entries without an NPI and the paid providers of their state with a similar name."""
+    ws = _ws(spark, data_dir, marts)
+    return name_matches.exclusion_name_matches(ws.raw("exclusion_list"), ws.directory, max_distance)
+
+
 def provider_mix_clusters(spark: SparkSession, data_dir: str, k: int = 8, marts: str | None = None) -> DataFrame:
     """Billing providers clustered by their share of paid across procedure codes."""
     shares = stored(models.code_shares(_ws(spark, data_dir, marts).provider_procedure), "code-shares")
@@ -558,10 +572,18 @@ def exclusion_risk_model(spark: SparkSession, data_dir: str, marts: str | None =
 # Each build writes under ``out``; without one, a new folder under the
 # session's shared checkpoint folder is used.
 
-def build_marts(spark: SparkSession, data_dir: str, out: str | None = None,
-                with_exclusions: bool = True) -> DataFrame:
-    """Write every mart in one run; returns (table_name, row_count)."""
-    return mart_plans.build_marts(spark, data_dir, out or scratch_path(spark, "marts"), with_exclusions)
+def build_marts(spark: SparkSession, data_dir: str, out: str | None = None, with_exclusions: bool = True,
+                formats: str | dict[str, str] = "parquet") -> DataFrame:
+    """Write every mart in one run; returns (table_name, row_count).
+
+    ``formats=readers.PUBLISHED_FORMATS`` reads the text files as published.
+    """
+    return mart_plans.build_marts(spark, data_dir, out or scratch_path(spark, "marts"), with_exclusions, formats)
+
+
+def build_map_tiles(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write all located providers summed up in map cells per zoom level; returns the cells."""
+    return mart_plans.build_map_tiles(spark, data_dir, out or scratch_path(spark, "map-tiles"))
 
 
 def build_rollups(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -622,6 +644,12 @@ def stream_spending_quarantine(spark: SparkSession, data_dir: str, out: str | No
     return streaming.stream_spending_quarantine(spark, source, root, ckpt)
 
 
+def stream_exclusion_screen(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Hold streamed lines billed or served by a provider barred in that month; returns the held ones."""
+    source, root, ckpt = _stream_paths(spark, data_dir, out, "stream-screen")
+    return screening.stream_exclusion_screen(spark, source, _ws(spark, data_dir).exclusions, root, ckpt)
+
+
 # -- model checks ----------------------------------------------------------------------------
 
 def forecast_backtest(spark: SparkSession, data_dir: str, cutoff_month: str | None = None, horizon: int = 12,

@@ -140,6 +140,38 @@ def decode_exclusions(matches: DataFrame, types: DataFrame) -> DataFrame:
     )
 
 
+def barred_periods(exclusions: DataFrame) -> DataFrame:
+    """(npi, periods): the months in which each listed NPI is barred.
+
+    A period runs from the exclusion month to before ``until``, the
+    reinstatement month, or without end when that is null. Entries without a real
+    exclusion date are left out. Of entries with the same first month only the
+    longest counts, so an NPI has at most one period per calendar month however
+    often it is listed.
+    """
+    dated = exclusions.select(
+        "npi", F.date_format(yyyymmdd_date("excldate"), "yyyy-MM").alias("since"),
+        F.date_format(yyyymmdd_date("reindate"), "yyyy-MM").alias("until")).filter(F.col("since").isNotNull())
+    longest = dated.groupBy("npi", "since").agg(F.max("until").alias("until"),
+                                                F.max(F.col("until").isNull()).alias("_open"))
+    period = F.struct("since", F.when(~F.col("_open"), F.col("until")).alias("until"))
+    return longest.groupBy("npi").agg(F.collect_list(period).alias("periods"))
+
+
+def with_barred_flags(lines: DataFrame, periods: DataFrame) -> DataFrame:
+    """Payment lines with ``billing_excluded`` and ``servicing_excluded`` for the line's own month."""
+    def barred(column: str):
+        inside = F.exists(column, lambda p: (p["since"] <= F.col("month"))
+                          & (p["until"].isNull() | (p["until"] > F.col("month"))))
+        return F.coalesce(inside, F.lit(False))
+
+    billing = periods.select("npi", F.col("periods").alias("_billing"))
+    servicing = periods.select(F.col("npi").alias("servicing_npi"), F.col("periods").alias("_servicing"))
+    return (lines.join(billing, "npi", "left").join(servicing, "servicing_npi", "left")
+            .select(*lines.columns, barred("_billing").alias("billing_excluded"),
+                    barred("_servicing").alias("servicing_excluded")))
+
+
 def excluded_providers(matches: DataFrame | None, limit: int = 50, offset: int = 0) -> DataFrame | None:
     """Matches ranked by the provider's total paid, with the count of all matches."""
     if matches is None:

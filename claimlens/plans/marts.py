@@ -19,18 +19,19 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from claimlens.functions.columns import measure_sums, month_of_order, month_order, sum_money
 from claimlens.operators import directory as dir_ops
 from claimlens.operators import exclusions as excl_ops
-from claimlens.operators import quality
+from claimlens.operators import maps, quality
 from claimlens.operators import rollups
+from claimlens.session import stored
 from claimlens.sources import arrow_ipc, sinks
-from claimlens.sources.sinks import new_version, read_table
+from claimlens.sources.sinks import new_version
 from claimlens.sources.sql_inputs import with_inputs
 from claimlens.workspace import Workspace
 
@@ -54,6 +55,7 @@ LAYOUT = {
     "code_catalog": ("hcpcs_code",),
     "exclusions": ("npi",),
     "exclusion_matches": ("npi",),
+    "map_tiles": ("level", "x", "y"),
 }
 
 ROLLUPS = ("national_monthly", "provider_summary", "provider_monthly", "provider_procedure", "state_monthly",
@@ -82,7 +84,7 @@ class Build:
     spark: SparkSession
     out: str
     version: str = field(default_factory=new_version)
-    written: list[tuple[str, int]] = field(default_factory=list)
+    written: list[tuple[str, int | None]] = field(default_factory=list)
     committed: int = 0
 
     def write(self, name: str, make: Callable[[], DataFrame]) -> DataFrame:
@@ -126,6 +128,10 @@ class Build:
     def record(self, name: str, rows: int) -> None:
         self.written.append((name, rows))
 
+    def withdraw(self, *names: str) -> None:
+        """Readers no longer find these tables once this run is committed."""
+        self.written += [(name, None) for name in names]
+
     def commit(self) -> None:
         """Commit the tables written since the last commit."""
         sinks.commit(self.spark, self.out, [(n, self.version, r) for n, r in self.written[self.committed:]])
@@ -135,7 +141,7 @@ class Build:
         """(table_name, row_count) of this run's tables, read from the commit log."""
         self.commit()
         commits = sinks.committed_versions(self.spark, self.out)
-        rows = (commits.filter(F.col("version") == self.version)
+        rows = (commits.filter((F.col("version") == self.version) & F.col("row_count").isNotNull())
                 .groupBy("table_name").agg(F.max("row_count").alias("row_count")))
         if names is not None:
             rows = rows.filter(F.col("table_name").isin(list(names)))
@@ -158,12 +164,17 @@ def write_rollups(build: Build, ws: Workspace,
     """
     t = build.write_all({"provider_procedure_monthly": lambda: rollups.provider_procedure_monthly(ws.lines),
                          **(alongside or {})})
-    ppm = t["provider_procedure_monthly"]
-    t.update(build.write_all({
+    t.update(write_derived_rollups(build, ws, t["provider_procedure_monthly"]))
+    return t
+
+
+def write_derived_rollups(build: Build, ws: Workspace, ppm: DataFrame) -> dict[str, DataFrame]:
+    """The seven rollups that follow from the stored (npi, code, month) rollup."""
+    t = build.write_all({
         "provider_monthly": lambda: ppm.groupBy("npi", "month").agg(*measure_sums()),
         "provider_procedure": lambda: ppm.groupBy("npi", "hcpcs_code").agg(*measure_sums()),
         "procedure_monthly": lambda: ppm.groupBy("hcpcs_code", "month").agg(*measure_sums()),
-    }))
+    })
     pm, pp = t["provider_monthly"], t["provider_procedure"]
 
     def summary() -> DataFrame:
@@ -193,6 +204,10 @@ def write_catalog(build: Build, ws: Workspace, procedure_summary: DataFrame) ->
     return build.write("code_catalog", lambda: dir_ops.code_catalog(procedure_summary, ws.codes))
 
 
+MAP_EXPORT_SCHEMA = ("npi string, name string, state string, city string, lat double, lng double, "
+                     "total_paid decimal(18,2), total_claims bigint, total_beneficiaries bigint")
+
+
 def map_export_rows(directory: DataFrame) -> DataFrame:
     """Located directory providers with their totals, for map display."""
     return (directory.filter(F.col("lat").isNotNull() & F.col("lng").isNotNull())
@@ -200,20 +215,34 @@ def map_export_rows(directory: DataFrame) -> DataFrame:
                     "total_beneficiaries"))
 
 
-def write_map_export(build: Build, directory: DataFrame) -> tuple[str, StructType]:
+def write_map_export(build: Build, directory: DataFrame) -> None:
     """Write the located providers as Arrow IPC files; record the row count.
 
     ``directory`` is the stored directory, so counting its located rows is a
-    cheap scan. Returns the folder and the rows' schema."""
+    cheap scan. The export becomes the current one when the run is committed."""
     rows = map_export_rows(directory)
     arrow_ipc.register(build.spark)
-    path = f"{build.out.rstrip('/')}/map_export_arrow/v={build.version}"
+    path = sinks.table_folder(build.out, "map_export", build.version)
     try:
         rows.write.format(arrow_ipc.FORMAT).mode("overwrite").save(path)
         build.record("map_export", rows.count())
     except Exception as exc:
         raise BuildError("map_export", exc) from exc
-    return path, rows.schema
+
+
+def read_map_export(spark: SparkSession, out: str) -> DataFrame:
+    """The current map export under ``out``, whichever run wrote it."""
+    version = sinks.current_versions(spark, out).get("map_export")
+    if version is None:
+        raise FileNotFoundError(f"no map export has been committed under {out}")
+    return arrow_ipc.read(spark, sinks.table_folder(out, "map_export", version), MAP_EXPORT_SCHEMA)
+
+
+def publish_map_export(spark: SparkSession, out: str, directory: DataFrame) -> None:
+    """Replace the current map export under ``out`` by the located providers of ``directory``."""
+    build = Build(spark, out)
+    write_map_export(build, directory)
+    build.commit()
 
 
 def write_exclusions(build: Build, ws: Workspace, directory: DataFrame) -> dict[str, DataFrame]:
@@ -223,35 +252,92 @@ def write_exclusions(build: Build, ws: Workspace, directory: DataFrame) -> dict[
     return t
 
 
-def build_marts(spark: SparkSession, data_dir: str, out: str, with_exclusions: bool = True) -> DataFrame:
-    """Read every input, check keys, write every mart; return (table_name, row_count)."""
-    ws = Workspace(spark, data_dir, with_exclusions=with_exclusions)
-    check_unique(ws.registry, "npi", "provider registry")
-    check_unique(ws.centroids, "zip", "ZIP centroids")
-    build = Build(spark, out)
-    first: dict[str, Callable[[], DataFrame]] = {"zip_centroids": lambda: ws.centroids}
-    if ws.exclusions is not None:
-        first["exclusions"] = lambda: ws.exclusions
-    t = write_rollups(build, ws, first)
+def write_from_rollups(build: Build, ws: Workspace, t: dict[str, DataFrame]) -> None:
+    """The tables that follow from the stored rollups, centroids and exclusion list in ``t``."""
     t.update(build.write_all({
         "provider_directory": lambda: dir_ops.provider_directory(t["provider_summary"], ws.registry,
                                                                  t["zip_centroids"]),
         "code_catalog": lambda: dir_ops.code_catalog(t["procedure_summary"], ws.codes),
     }))
     d = t["provider_directory"]
-    if ws.exclusions is not None:
-        # The export's Python data source is looked up from the calling
-        # thread's session, so it stays on this thread; the matches run beside it.
-        with ThreadPoolExecutor(max_workers=1) as pool:
-            matches = pool.submit(build.write, "exclusion_matches",
-                                  lambda: excl_ops.exclusion_matches(t["exclusions"], d))
-            write_map_export(build, d)
-            matches.result()
-    else:
+    if "exclusions" not in t:
+        build.withdraw("exclusions", "exclusion_matches")
         write_map_export(build, d)
+        return
+    # The export's Python data source is looked up from the calling
+    # thread's session, so it stays on this thread; the matches run beside it.
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        matches = pool.submit(build.write, "exclusion_matches",
+                              lambda: excl_ops.exclusion_matches(t["exclusions"], d))
+        write_map_export(build, d)
+        matches.result()
+
+
+def build_marts(spark: SparkSession, data_dir: str, out: str, with_exclusions: bool = True,
+                formats: str | dict[str, str] = "parquet") -> DataFrame:
+    """Read every input, check keys, write every mart; return (table_name, row_count).
+
+    Without an exclusion list, exclusion tables of an earlier run are withdrawn.
+    """
+    return write_marts(Build(spark, out), Workspace(spark, data_dir, formats, with_exclusions))
+
+
+def write_marts(build: Build, ws: Workspace) -> DataFrame:
+    """Check the keys of a workspace's inputs, then write and commit every mart."""
+    check_unique(ws.registry, "npi", "provider registry")
+    check_unique(ws.centroids, "zip", "ZIP centroids")
+    first: dict[str, Callable[[], DataFrame]] = {"zip_centroids": lambda: ws.centroids}
+    if ws.exclusions is not None:
+        first["exclusions"] = lambda: ws.exclusions
+    write_from_rollups(build, ws, write_rollups(build, ws, first))
     return build.counts()
 
 
+def refresh_marts(spark: SparkSession, data_dir: str, out: str, delivery: DataFrame) -> DataFrame:
+    """Bring the marts under ``out`` up to date with delivered payment lines.
+
+    ``delivery`` holds cleaned lines; they replace all earlier lines of the
+    months they cover. Older lines are not read: the stored (npi, code, month)
+    rollup keeps its other months, gets the delivered ones, and every other
+    table follows from it. The registry and the code table come from
+    ``data_dir``, centroids and the exclusion list from the marts. All tables
+    are committed at once, and applying a delivery again changes nothing.
+    Returns (table_name, row_count).
+    """
+    current = sinks.current_versions(spark, out)
+    if "provider_procedure_monthly" not in current:
+        raise FileNotFoundError(f"no marts to refresh under {out}")
+    kept = {name: spark.read.parquet(sinks.table_folder(out, name, current[name]))
+            for name in ("provider_procedure_monthly", "zip_centroids", "exclusions") if name in current}
+    ws = Workspace(spark, data_dir, with_exclusions=False)
+    build = Build(spark, out)
+
+    def replaced() -> DataFrame:
+        fresh = rollups.provider_procedure_monthly(delivery)
+        other_months = kept["provider_procedure_monthly"].join(delivery.select("month").distinct(), "month", "left_anti")
+        return other_months.select(fresh.columns).unionByName(fresh)
+
+    first = {"provider_procedure_monthly": replaced, "zip_centroids": lambda: kept["zip_centroids"]}
+    if "exclusions" in kept:
+        first["exclusions"] = lambda: kept["exclusions"]
+    t = build.write_all(first)
+    t.update(write_derived_rollups(build, ws, t["provider_procedure_monthly"]))
+    write_from_rollups(build, ws, t)
+    return build.counts()
+
+
+def mart_totals(spark: SparkSession, out: str) -> DataFrame:
+    """Per current table of ``out``: its rows and their total paid (null where it holds no payments)."""
+    totals = []
+    for name, version in sorted(sinks.current_versions(spark, out).items()):
+        path = sinks.table_folder(out, name, version)
+        table = arrow_ipc.read(spark, path, MAP_EXPORT_SCHEMA) if name == "map_export" else spark.read.parquet(path)
+        paid = sum_money("total_paid") if "total_paid" in table.columns else F.lit(None).cast("decimal(18,2)")
+        totals.append(table.agg(F.count(F.lit(1)).alias("row_count"), paid.alias("total_paid"))
+                      .select(F.lit(name).alias("table_name"), "row_count", "total_paid"))
+    return reduce(DataFrame.unionByName, totals)
+
+
 def build_rollups(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     ws = Workspace(spark, data_dir, with_exclusions=False)
     build = Build(spark, out)
@@ -263,9 +349,7 @@ def build_provider_directory(spark: SparkSession, data_dir: str, out: str) -> Da
     """Write centroids and directory; return centroid, directory and located counts."""
     ws = Workspace(spark, data_dir, with_exclusions=False)
     build = Build(spark, out)
-    stored_summary = read_table(spark, out, "provider_summary")
-    summary = stored_summary if stored_summary is not None else ws.provider_summary
-    d = write_directory(build, ws, summary)
+    d = write_directory(build, ws, ws.provider_summary)
     build.commit()
     coverage = dir_ops.geocode_coverage(d["provider_directory"])
     centroids = d["zip_centroids"].agg(F.count(F.lit(1)).alias("centroid_rows"))
@@ -284,9 +368,7 @@ def load_exclusion_list(spark: SparkSession, data_dir: str, out: str) -> DataFra
     """Store the cleaned list and its matches; return valid and matched entries and matched paid."""
     ws = Workspace(spark, data_dir)
     build = Build(spark, out)
-    stored_dir = read_table(spark, out, "provider_directory")
-    directory = stored_dir if stored_dir is not None else ws.directory
-    t = write_exclusions(build, ws, directory)
+    t = write_exclusions(build, ws, ws.directory)
     build.commit()
     valid = t["exclusions"].agg(F.count(F.lit(1)).alias("valid_entries"))
     matched = t["exclusion_matches"].agg(F.count(F.lit(1)).alias("matched_entries"),
@@ -298,12 +380,17 @@ def load_exclusion_list(spark: SparkSession, data_dir: str, out: str) -> DataFra
 def export_map_points(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     """Write the map export (Arrow IPC files) and return the exported rows."""
     ws = Workspace(spark, data_dir, with_exclusions=False)
+    publish_map_export(spark, out, stored(ws.directory, "directory"))
+    return read_map_export(spark, out)
+
+
+def build_map_tiles(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """Write the map cells of every zoom level as one table and return it."""
+    ws = Workspace(spark, data_dir)
     build = Build(spark, out)
-    stored_dir = read_table(spark, out, "provider_directory")
-    directory = stored_dir if stored_dir is not None else ws.directory
-    path, schema = write_map_export(build, directory)
+    tiles = build.write("map_tiles", lambda: maps.map_tiles(ws.directory, ws.exclusions))
     build.commit()
-    return arrow_ipc.read(spark, path, schema)
+    return tiles
 
 
 def validate_spending_file(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
@@ -323,12 +410,12 @@ def validate_spending_file(spark: SparkSession, data_dir: str, out: str) -> Data
     build = Build(spark, out)
     path = f"{out.rstrip('/')}/validated_lines/v={build.version}"
     validated.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(path)
-    stored = spark.read.parquet(path)
-    counts = stored.groupBy("status").agg(F.count(F.lit(1)).alias("row_count")).collect()
+    checked = spark.read.parquet(path)
+    counts = checked.groupBy("status").agg(F.count(F.lit(1)).alias("row_count")).collect()
     by_status = {r["status"]: r["row_count"] for r in counts}
     sinks.commit(spark, out, [("spending_clean", build.version, int(by_status.get("clean", 0))),
                               ("spending_quarantine", build.version, int(by_status.get("quarantine", 0)))])
-    return (stored.filter(F.col("status") == "quarantine")
+    return (checked.filter(F.col("status") == "quarantine")
             .select("npi", "servicing_npi", "hcpcs_code", "month", "total_beneficiaries", "total_claims",
                     "total_paid", "reason"))
 

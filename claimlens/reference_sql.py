@@ -13,6 +13,8 @@ from claimlens.operators import (
     benchmarks,
     directory,
     exclusions,
+    maps,
+    name_matches,
     quality,
     rankings,
     risk,
@@ -22,11 +24,12 @@ from claimlens.operators import (
 )
 from claimlens.plans import marts
 from claimlens.streaming import rollups as streaming
+from claimlens.streaming import screening
 
 
 def statements() -> dict[str, str]:
     modules = (rollups, directory, exclusions, rankings, benchmarks, risk, timeseries, search, quality, analytics,
-               marts, streaming)
+               maps, name_matches, marts, streaming, screening)
     out: dict[str, str] = {}
     for module in modules:
         for attr, value in vars(module).items():

@@ -25,8 +25,13 @@ REGISTRY_FIELDS = ("org_name", "first_name", "last_name", "credentials", "taxono
                    "enumeration_date", "sex")
 
 
+# Formats of the files as published: a tab-separated gazetteer, the rest comma-separated.
+PUBLISHED_FORMATS = {"provider_spending": "csv", "provider_registry": "csv", "zip_gazetteer": "tsv",
+                     "procedure_codes": "csv", "exclusion_list": "csv"}
+
+
 def table_path(folder: str, name: str, fmt: str = "parquet") -> str:
-    suffix = {"parquet": ".parquet", "csv": ".csv", "tsv": ".txt"}.get(fmt, "")
+    suffix = {"parquet": ".parquet", "csv": ".csv", "csv_lines": ".csv", "tsv": ".txt"}.get(fmt, "")
     return f"{folder.rstrip('/')}/{name}{suffix}"
 
 
@@ -36,22 +41,25 @@ def read_raw(spark: SparkSession, folder: str, name: str, fmt: str = "parquet")
     Parquet is the default. Delimited text (``csv``, or ``tsv`` for the
     tab-separated gazetteer) has a header line and columns in the order of
     the schema; header names are not trusted (a padded header cell would
-    otherwise become part of a column name). Doubled quotes are escapes.
-    Text fields keep their blanks, which the cleaning steps handle; numeric
-    fields of the gazetteer may be padded.
+    otherwise become part of a column name). Doubled quotes are escapes, and
+    quoted fields may hold line breaks, so one task reads a whole file. Use
+    ``csv_lines`` for one very large file without line breaks in its fields:
+    it is split between tasks. An empty field is null. Text fields keep their
+    blanks, which the cleaning steps handle; numeric fields of the gazetteer
+    may be padded.
     """
     schema = RAW_SCHEMAS[name]
     path = table_path(folder, name, fmt)
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
-    if fmt in ("csv", "tsv"):
+    if fmt in ("csv", "csv_lines", "tsv"):
         numeric = name == "zip_gazetteer"
         return (spark.read.schema(schema)
                 .option("header", True).option("enforceSchema", True)
                 .option("sep", "\t" if fmt == "tsv" else ",")
                 .option("quote", '"').option("escape", '"')
                 .option("ignoreLeadingWhiteSpace", numeric).option("ignoreTrailingWhiteSpace", numeric)
-                .option("mode", "FAILFAST")
+                .option("multiLine", fmt == "csv").option("lineSep", "\n").option("mode", "FAILFAST")
                 .csv(path))
     raise ValueError(f"unsupported format: {fmt}")
 

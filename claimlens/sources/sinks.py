@@ -5,7 +5,9 @@ Only after Spark has committed that folder is a row (name, version,
 row_count) appended to ``<root>/_commits``. Readers take the newest committed
 version, so they never see a half-written table, and a job stopped at any
 point leaves at most an uncommitted folder that no reader picks up. A rerun
-writes a new version; the logical table is replaced as a whole.
+writes a new version; the logical table is replaced as a whole. Tables
+committed together appear together: ``current_versions`` reads the log once.
+A row without a count withdraws a table that a newer run no longer has.
 
 This works the same on a local disk, HDFS or an object store because it needs
 neither renames nor deletes. Superseded versions are left in place for a
@@ -61,8 +63,10 @@ def write_version(df: DataFrame, root: str, name: str, version: str, keys: Seque
     return path, df.sparkSession.read.parquet(path).count()
 
 
-def commit(spark: SparkSession, root: str, entries: Sequence[tuple[str, str, int]]) -> None:
-    """Make written versions visible: append (table_name, version, row_count) rows to the log."""
+def commit(spark: SparkSession, root: str, entries: Sequence[tuple[str, str, int | None]]) -> None:
+    """Make written versions visible: append (table_name, version, row_count) rows to the log.
+
+    The rows go into one file, so they become visible at the same moment."""
     if entries:
         (spark.createDataFrame(list(entries), COMMIT_SCHEMA).coalesce(1)
          .write.mode("append").parquet(f"{root.rstrip('/')}/{COMMITS}"))
@@ -84,17 +88,18 @@ def committed_versions(spark: SparkSession, root: str) -> DataFrame | None:
         return None
 
 
-def latest_version(spark: SparkSession, root: str, name: str) -> str | None:
+def current_versions(spark: SparkSession, root: str) -> dict[str, str]:
+    """The newest committed version of every table that has not been withdrawn."""
     commits = committed_versions(spark, root)
     if commits is None:
-        return None
-    row = commits.filter(F.col("table_name") == name).agg(F.max("version").alias("v")).first()
-    return None if row is None else row["v"]
+        return {}
+    newest = commits.groupBy("table_name").agg(F.max(F.struct("version", "row_count")).alias("last"))
+    return {r["table_name"]: r["last"]["version"] for r in newest.collect() if r["last"]["row_count"] is not None}
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     """The newest committed version of ``name`` under ``root``, or None."""
-    version = latest_version(spark, root, name)
+    version = current_versions(spark, root).get(name)
     if version is None:
         return None
     return spark.read.parquet(table_folder(root, name, version))

@@ -16,9 +16,8 @@ stream checkpoint makes each line count exactly once, across restarts:
 
 Each micro-batch's changed rows (full totals for the months or providers it
 touched) are upserted into a stored output table in ``foreachBatch``. The
-table is written as a new version named by the batch id from the newest
-version *before* that batch, so a batch re-run after a failure rewrites the
-same version and changes nothing twice.
+table is written as a new version made from the newest version of an
+*earlier* batch, so a batch re-run after a failure changes nothing twice.
 
 The quarantine stream validates each micro-batch and writes good and bad
 lines into a folder of its own, overwritten if the batch is re-run.
@@ -40,15 +39,17 @@ M3 = list(MEASURES)
 
 
 def batch_version(batch_id: int) -> str:
-    return f"b{batch_id:012d}"
+    """A version that sorts by creation time among those of batch builds, and names its micro-batch."""
+    return f"{sinks.new_version()}-b{batch_id:012d}"
 
 
 def state_before(spark: SparkSession, root: str, name: str, batch_id: int) -> DataFrame | None:
-    """The newest committed version of ``name`` written by an earlier batch."""
+    """The newest committed version of ``name`` written by an earlier micro-batch."""
     commits = sinks.committed_versions(spark, root)
     if commits is None:
         return None
-    row = (commits.filter((F.col("table_name") == name) & (F.col("version") < batch_version(batch_id)))
+    batch = F.regexp_extract("version", r"-b([0-9]{12})\z", 1).try_cast("bigint")
+    row = (commits.filter((F.col("table_name") == name) & (batch < batch_id))
            .agg(F.max("version").alias("v")).first())
     if row is None or row["v"] is None:
         return None
@@ -68,8 +69,9 @@ def read_lines_stream(spark: SparkSession, path: str, files_per_batch: int = 1)
     return reader.parquet(path)
 
 
-def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
+def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
          available_now: bool = True, mode: str = "append"):
+    """Start a query that hands every micro-batch to ``handler``."""
     writer = (stream.writeStream.outputMode(mode).foreachBatch(handler)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -130,8 +132,8 @@ def stream_national_monthly(spark: SparkSession, source: str, root: str, checkpo
                             files_per_batch: int = 1) -> DataFrame:
     """Consume every available line file and return the maintained national series."""
     lines = readers.clean_spending(read_lines_stream(spark, source, files_per_batch))
-    q = _run(national_monthly_updates(lines), upsert_handler(root, "national_monthly", ["month"], NATIONAL_COLUMNS),
-             checkpoint, mode="update")
+    q = run_batches(national_monthly_updates(lines), upsert_handler(root, "national_monthly", ["month"], NATIONAL_COLUMNS),
+                    checkpoint, mode="update")
     q.awaitTermination()
     return sinks.read_table(spark, root, "national_monthly").select(*NATIONAL_COLUMNS)
 
@@ -140,15 +142,15 @@ def stream_provider_summary(spark: SparkSession, source: str, root: str, checkpo
                             files_per_batch: int = 1) -> DataFrame:
     """Consume every available line file and return the maintained provider summary."""
     lines = readers.clean_spending(read_lines_stream(spark, source, files_per_batch))
-    q = _run(provider_summary_updates(lines), upsert_handler(root, "provider_summary", ["npi"], SUMMARY_COLUMNS),
-             checkpoint, mode="update")
+    q = run_batches(provider_summary_updates(lines), upsert_handler(root, "provider_summary", ["npi"], SUMMARY_COLUMNS),
+                    checkpoint, mode="update")
     q.awaitTermination()
     return sinks.read_table(spark, root, "provider_summary").select(*SUMMARY_COLUMNS)
 
 
 def stream_spending_quarantine(spark: SparkSession, source: str, root: str, checkpoint: str,
                                files_per_batch: int = 1) -> DataFrame:
-    q = _run(read_lines_stream(spark, source, files_per_batch), quarantine_handler(root), checkpoint)
+    q = run_batches(read_lines_stream(spark, source, files_per_batch), quarantine_handler(root), checkpoint)
     q.awaitTermination()
     return quarantined_lines(spark, root)
 

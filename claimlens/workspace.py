@@ -20,14 +20,18 @@ from claimlens.operators import exclusions as excl_ops
 from claimlens.operators import rollups
 from claimlens.sources import readers
 from claimlens.session import stored
-from claimlens.sources.sinks import read_table
+from claimlens.sources.sinks import current_versions, table_folder
 
 
 class Workspace:
-    """Cleaned inputs and derived frames for one folder of raw tables."""
+    """Cleaned inputs and derived frames for one folder of raw tables.
 
-    def __init__(self, spark: SparkSession, folder: str, fmt: str = "parquet", with_exclusions: bool = True,
-                 marts: str | None = None):
+    ``fmt`` is the format of every input, or a format per table name (tables
+    left out are Parquet).
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, fmt: str | dict[str, str] = "parquet",
+                 with_exclusions: bool = True, marts: str | None = None):
         self.spark = spark
         self.folder = folder
         self.fmt = fmt
@@ -39,12 +43,17 @@ class Workspace:
         return cls(spark, folder, marts=marts, **kw)
 
     def raw(self, name: str) -> DataFrame:
-        return readers.read_raw(self.spark, self.folder, name, self.fmt)
+        fmt = self.fmt if isinstance(self.fmt, str) else self.fmt.get(name, "parquet")
+        return readers.read_raw(self.spark, self.folder, name, fmt)
+
+    @cached_property
+    def _mart_versions(self) -> dict[str, str]:
+        """Looked up once, so all marts of a workspace come from the same commits."""
+        return current_versions(self.spark, self.marts) if self.marts is not None else {}
 
     def _mart(self, name: str) -> DataFrame | None:
-        if self.marts is None:
-            return None
-        return read_table(self.spark, self.marts, name)
+        version = self._mart_versions.get(name)
+        return None if version is None else self.spark.read.parquet(table_folder(self.marts, name, version))
 
     def _stored(self, name: str, build) -> DataFrame:
         mart = self._mart(name)

@@ -71,8 +71,8 @@ def test_duplicate_registry_npis_stop_the_build(spark, scratch):
 def test_arrow_export_round_trip(spark, sf0001, scratch):
     out = os.path.join(scratch, "export")
     stored = jobs.export_map_points(spark, sf0001, out)
-    files = glob.glob(os.path.join(out, "map_export_arrow", "v=*", "*.arrow"))
-    assert files and not glob.glob(os.path.join(out, "map_export_arrow", "v=*", "_staging-*"))
+    files = glob.glob(os.path.join(out, "map_export", "v=*", "*.arrow"))
+    assert files and not glob.glob(os.path.join(out, "map_export", "v=*", "_staging-*"))
     table = pa.concat_tables([pa.ipc.open_file(f).read_all() for f in files])
     expected = marts.map_export_rows(Workspace(spark, sf0001).directory)
     assert table.num_rows == expected.count() == stored.count()
