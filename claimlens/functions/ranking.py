@@ -48,3 +48,24 @@ def top_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column
     w = Window.partitionBy(*keys).orderBy(*_order(order))
     ranked = df.withColumn(rank_col, F.row_number().over(w).cast("int"))
     return ranked.filter((F.col(rank_col) > offset) & (F.col(rank_col) <= offset + limit))
+
+
+def counted_values(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """(keys, value, count, before, total): how often each number occurs in its group,
+    how many of the group's rows have a smaller one, and how many rows the group has.
+
+    No task sorts a whole group. Equal numbers are counted before the shuffle,
+    the distinct ones fall into narrow ranges (about 1.6% wide), and only the
+    numbers of one range are put in order; the rows of the ranges below are added up.
+    """
+    keys = list(keys)
+    band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * 64)
+    values = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("count")).withColumn("_band", band)
+    below = Window.partitionBy(*keys).orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
+    bands = (values.groupBy(*keys, "_band").agg(F.sum("count").alias("_rows"))
+             .withColumn("_below", F.coalesce(F.sum("_rows").over(below), F.lit(0)))
+             .withColumn("total", F.sum("_rows").over(Window.partitionBy(*keys))).drop("_rows"))
+    smaller = Window.partitionBy(*keys, "_band").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    return (values.join(bands, [*keys, "_band"])
+            .withColumn("before", F.col("_below") + F.coalesce(F.sum("count").over(smaller), F.lit(0)))
+            .select(*keys, value, "count", "before", "total"))

@@ -6,11 +6,11 @@ state, billing/servicing links, provider networks and a state scorecard.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.functions.columns import per_claim, ratio, sum_long, sum_money
-from claimlens.functions.ranking import desc, top_per_key
+from claimlens.functions.ranking import counted_values, desc, top_per_key
 from claimlens.operators.exclusions import with_exclusion_flag
 from claimlens.operators.risk import SIGNAL_CTES
 from claimlens.sources.sql_inputs import with_inputs
@@ -47,35 +47,24 @@ def provider_rates(provider_procedure: DataFrame) -> DataFrame:
 def procedure_rate_dispersion(provider_procedure: DataFrame) -> DataFrame:
     """Exact quartiles (linear interpolation at 1 + p(n - 1)) of providers' rates per code.
 
-    Each code's rates are numbered by a sort within the code (spillable, never
-    held in memory as a list); only the rows at the two positions around
-    each quartile are kept and interpolated.
+    A rate with b smaller ones that occurs c times takes the positions b + 1 to
+    b + c, which finds the two rates around each quartile without sorting a
+    code's rates in one task.
     """
-    rates = provider_rates(provider_procedure)
-    w = Window.partitionBy("hcpcs_code").orderBy("rate")
-    numbered = (rates.withColumn("_pos", F.row_number().over(w))
-                .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("hcpcs_code"))))
-    picks = []
-    for i, p in enumerate(QUARTILES):
-        at = F.lit(1.0) + F.lit(p) * (F.col("_n") - 1)
-        numbered = (numbered.withColumn(f"_at{i}", at)
-                    .withColumn(f"_lo{i}", F.floor(F.col(f"_at{i}")))
-                    .withColumn(f"_hi{i}", F.ceil(F.col(f"_at{i}"))))
-        picks += [F.col("_pos") == F.col(f"_lo{i}"), F.col("_pos") == F.col(f"_hi{i}")]
-    keep = picks[0]
-    for c in picks[1:]:
-        keep = keep | c
-    keep = keep | (F.col("_pos") == 1) | (F.col("_pos") == F.col("_n"))
-    agg_cols = [F.first("_n").alias("providers"), F.min("rate").alias("min_rate"), F.max("rate").alias("max_rate")]
-    for i in range(len(QUARTILES)):
-        agg_cols += [F.max(F.when(F.col("_pos") == F.col(f"_lo{i}"), F.col("rate"))).alias(f"_vlo{i}"),
-                     F.max(F.when(F.col("_pos") == F.col(f"_hi{i}"), F.col("rate"))).alias(f"_vhi{i}"),
-                     F.first(F.col(f"_at{i}") - F.col(f"_lo{i}")).alias(f"_f{i}")]
-    agg = numbered.filter(keep).groupBy("hcpcs_code").agg(*agg_cols)
-    q = [(F.lit(1.0) - F.col(f"_f{i}")) * F.col(f"_vlo{i}") + F.col(f"_f{i}") * F.col(f"_vhi{i}")
-         for i in range(3)]
-    return agg.select("hcpcs_code", F.col("providers").cast("bigint").alias("providers"), "min_rate",
-                      q[0].alias("p25"), q[1].alias("median"), q[2].alias("p75"), "max_rate")
+    rates = counted_values(provider_rates(provider_procedure), ["hcpcs_code"], "rate")
+
+    def at(position):
+        here = (F.col("before") < position) & (position <= F.col("before") + F.col("count"))
+        return F.max(F.when(here, F.col("rate")))
+
+    quartiles = []
+    for p, name in zip(QUARTILES, ("p25", "median", "p75"), strict=True):
+        position = 1 + F.lit(p) * (F.col("total") - 1)
+        share = F.max(position - F.floor(position))
+        quartiles.append(((1 - share) * at(F.floor(position)) + share * at(F.ceil(position))).alias(name))
+    return (rates.groupBy("hcpcs_code")
+            .agg(F.max("total").cast("bigint").alias("providers"), F.min("rate").alias("min_rate"), *quartiles,
+                 F.max("rate").alias("max_rate")))
 
 
 def approx_procedure_rate_quantiles(provider_procedure: DataFrame, accuracy: int = 1000) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimlens.functions.columns import given, per_claim, ratio, sum_long, sum_money
-from claimlens.functions.ranking import desc, top_page, top_per_key
+from claimlens.functions.ranking import counted_values, desc, top_page, top_per_key
 from claimlens.operators.rankings import procedure_providers, provider_procedures
 from claimlens.sources.sql_inputs import with_inputs
 
@@ -150,9 +150,7 @@ def provider_peer_percentile(provider_procedure: DataFrame, directory: DataFrame
     directory providers with a state. Per row: its rate, the peer count and
     group rate (a ratio of sums) of its (state, code) group, its rate over
     the group rate, and its percentile, the percent rank of its rate in the
-    group (0 lowest, 1 highest, 0 alone). Group sums come from a ``groupBy``
-    joined back; the percentile sorts each group within one task, which
-    holds at most the state's providers billing that code.
+    group (0 lowest, 1 highest, 0 alone). No task sorts a whole group.
     """
     rows = (provider_procedure.filter(F.col("total_claims") >= min_claims)
             .select("npi", "hcpcs_code", "total_claims", "total_paid")
@@ -162,11 +160,11 @@ def provider_peer_percentile(provider_procedure: DataFrame, directory: DataFrame
               .agg(F.count("npi").alias("peers"), sum_money("total_paid").alias("_gp"),
                    sum_long("total_claims").alias("_gc"))
               .select("state", "hcpcs_code", "peers", ratio("_gp", "_gc").alias("group_rate")))
-    w = Window.partitionBy("state", "hcpcs_code").orderBy("rate")
-    return (rows.join(groups, ["state", "hcpcs_code"])
+    places = counted_values(rows, ["state", "hcpcs_code"], "rate").select(
+        "state", "hcpcs_code", "rate", F.coalesce(ratio("before", F.col("total") - 1), F.lit(0.0)).alias("percentile"))
+    return (rows.join(places, ["state", "hcpcs_code", "rate"]).join(groups, ["state", "hcpcs_code"])
             .select("npi", "state", "hcpcs_code", "total_claims", "total_paid", "rate", "peers", "group_rate",
-                    F.try_divide(F.col("rate"), F.col("group_rate")).alias("ratio_to_group"),
-                    F.percent_rank().over(w).alias("percentile")))
+                    F.try_divide(F.col("rate"), F.col("group_rate")).alias("ratio_to_group"), "percentile"))
 
 
 def state_code_benchmarks(provider_procedure: DataFrame, directory: DataFrame) -> DataFrame:
