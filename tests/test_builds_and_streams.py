@@ -171,7 +171,8 @@ def test_stream_quarantine_equals_batch_validation(spark, sf0001, scratch, landi
 
 @pytest.mark.parametrize("name", [
     "risk_ranking", "risk_scores", "state_scorecard", "risk_signal_sensitivity", "billing_outliers", "rare_procedure_mix",
-    "yoy_growth", "provider_vs_benchmarks", "avg_reimbursement", "state_code_benchmarks", "spending_growth_drivers"])
+    "yoy_growth", "provider_vs_benchmarks", "avg_reimbursement", "state_code_benchmarks", "spending_growth_drivers",
+    "provider_peer_percentile", "exclusion_name_matches", "procedure_access"])
 def test_payment_lines_are_scanned_once(spark, sf0001, monkeypatch, name):
     written = []
 
