@@ -5,9 +5,10 @@ hashed, and each host counts the distinct documents that hold a line. Lines
 above the limit are boilerplate: they are removed, and documents that lose most
 of their text with them are rejected.
 
-Copies of one document must not turn its lines into boilerplate, so documents
-are told apart by the smallest and largest of their line hashes: full copies,
-and nearly all near copies, count as one.
+Copies of one document must not turn its lines into boilerplate. Lines in many
+rows of a host are therefore only candidates, and documents are told apart by
+their other text, their own. Documents with next to no own text are copies, or
+near copies, of one another and count as one.
 """
 
 from __future__ import annotations
@@ -70,6 +71,37 @@ def _line_hash(line: Column) -> Column:
     return F.xxhash64(F.lower(F.btrim(line)))
 
 
+def _chars(lines: str) -> Column:
+    return F.aggregate(lines, F.lit(0).cast("long"), lambda n, line: n + line["chars"])
+
+
+def _mark(line: Column) -> Column:
+    """A number that is smallest for one line of a text, picked by hash with a chance in proportion to its length."""
+    even = (line["hash"].bitwiseAND(F.lit((1 << 53) - 1)) + 1) / F.lit(float(1 << 53))
+    return -F.log(even) / line["chars"]
+
+
+def _boilerplate(rows: DataFrame) -> DataFrame:
+    """Per row with boilerplate lines: their hashes and how many characters of the text they make up."""
+    limits = rows.groupBy("host").agg((F.count(F.lit(1)) * MAX_LINE_PERCENT / 100).alias("limit"))
+
+    def above_limit(holders: DataFrame, name: str) -> DataFrame:
+        counted = holders.groupBy("host", "hash").agg(F.count(F.lit(1)).alias("documents")).filter(F.col("documents") > MIN_LINE_DOCUMENTS)
+        return stored(counted.join(limits, "host").filter("documents > limit").select("host", "hash"), name)
+
+    hashes = F.transform("lines", lambda line: line["hash"])
+    candidates = above_limit(rows.select("host", F.explode(F.array_distinct(hashes)).alias("hash")), "common-lines")
+    common = (rows.select("row", "host", F.inline("lines")).join(candidates, ["host", "hash"])
+              .groupBy("row", "host").agg(F.collect_list(F.struct("hash", "chars")).alias("common")))
+    own = F.array_min(F.array_except(F.transform("lines", _mark), F.transform("common", _mark)))
+    is_copy = 100 * _chars("common") > MAX_REMOVED_PERCENT * _chars("lines")
+    holding = stored(common.join(rows.select("row", "lines"), "row")
+                     .select("row", "host", "common", F.when(is_copy, -1.0).otherwise(own).alias("document")), "common-lines-of-texts")
+    boilerplate = above_limit(holding.select("host", "document", F.explode("common.hash").alias("hash")).distinct(), "boilerplate-lines")
+    return (holding.select("row", "host", F.inline("common")).join(boilerplate, ["host", "hash"])
+            .groupBy("row").agg(F.sum("chars").alias("removed"), F.collect_set("hash").alias("boilerplate")))
+
+
 def with_text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with counts of words, symbols, repeated lines and repeated words, and ``base_failed``.
 
@@ -102,18 +134,8 @@ def judge(docs: DataFrame, text: str = "text", host: str = "source", keep_text:
     measured = with_text_measures(docs.withColumn("host", F.coalesce(F.col(host), F.lit(""))), text)
     rows = stored((measured if keep_text else measured.drop(text))
                   .withColumn("row", F.monotonically_increasing_id()), "measured-texts")
-    hashes = F.transform("lines", lambda line: line["hash"])
-    document = F.xxhash64(F.array_min(hashes), F.array_max(hashes))
-    hosts = rows.groupBy("host").agg((F.count(F.lit(1)) * MAX_LINE_PERCENT / 100).alias("limit"))
-    holders = (rows.select("host", document.alias("document"), F.explode(F.array_distinct(hashes)).alias("hash"))
-               .distinct().groupBy("host", "hash").agg(F.count(F.lit(1)).alias("documents"))
-               .filter(F.col("documents") > MIN_LINE_DOCUMENTS))
-    frequent = stored(holders.join(hosts, "host").filter("documents > limit").select("host", "hash"), "boilerplate-lines")
-    removed = (rows.select("row", "host", F.inline("lines")).join(frequent, ["host", "hash"])
-               .groupBy("row").agg(F.sum("chars").alias("removed"), F.collect_set("hash").alias("boilerplate")))
-    total = F.aggregate("lines", F.lit(0).cast("long"), lambda n, line: n + line["chars"])
-    depleted = 100 * F.coalesce("removed", F.lit(0)) > MAX_REMOVED_PERCENT * total
-    return (rows.join(removed, "row", "left").withColumn("kept", ~F.col("base_failed") & ~depleted)
+    depleted = 100 * F.coalesce("removed", F.lit(0)) > MAX_REMOVED_PERCENT * _chars("lines")
+    return (rows.join(_boilerplate(rows), "row", "left").withColumn("kept", ~F.col("base_failed") & ~depleted)
             .drop("row", "host", "removed", "lines"))
 
 

@@ -127,6 +127,19 @@ def test_line_rules_measures_and_boilerplate(spark):
     assert cleaned == {i: words[i] for i in range(100)}
 
 
+def test_near_copies_leave_lines_and_frames_of_pages_go(spark):
+    # Made-up hosts of 1,000 rows: a text of ten lines with one line edited in each copy, and pages with one frame.
+    lines = [" ".join(f"w{i}x{j}" for j in range(8)) for i in range(10)]
+    copies = ["\n".join([*lines[: i % 10], f"{lines[i % 10]} edit{i}", *lines[i % 10 + 1 :]]) for i in range(1000)]
+    frame = "\n".join(f"Menu entry {i}" for i in range(30))
+    pages = [" ".join(f"p{i}x{j}" for j in range(80)) for i in range(300)]
+    others = [" ".join(f"o{i}x{j}" for j in range(60)) for i in range(700)]
+    rows = [(t, "copies") for t in copies] + [(f"{frame}\n{p}", "pages") for p in pages] + [(t, "pages") for t in others]
+    cleaned = line_rules.clean(spark.createDataFrame(rows, "text string, source string")).collect()
+    assert sorted(r["text"] for r in cleaned if r["source"] == "copies") == sorted(copies)
+    assert sorted(r["text"] for r in cleaned if r["source"] == "pages") == sorted(pages + others)
+
+
 def test_passages_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     vocabulary = [f"t{i}" for i in range(500)]
