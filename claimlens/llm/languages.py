@@ -16,10 +16,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.llm.texts import flat_bytes, text_slices, word_hashes, word_spans
+from claimlens.llm.texts import distinct_sample, flat_bytes, text_slices, word_hashes, word_spans
 
 UNKNOWN = "und"
 GRAMS = (2, 3, 4)
@@ -188,11 +188,9 @@ def text_languages(model: Model, texts: pa.Array) -> tuple[np.ndarray, np.ndarra
 
 def learn(labelled: DataFrame, text: str = "text", language: str = "lang",
           documents_per_language: int = DOCUMENTS_PER_LANGUAGE) -> Model:
-    """Fit a model to a bounded sample: at most ``documents_per_language`` texts of each language, by hash order."""
+    """Fit a model to a bounded sample: at most ``documents_per_language`` different texts of each language, by hash order."""
     rows = labelled.select(F.col(language).alias("language"), F.col(text).alias("text")).dropna().filter("trim(text) != ''")
-    order = Window.partitionBy("language").orderBy(F.xxhash64("text"))
-    sample = rows.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= documents_per_language)
-    return train([(r["language"], r["text"]) for r in sample.select("language", "text").collect()])
+    return train([(r["language"], r["text"]) for r in distinct_sample(rows, "language", documents_per_language).collect()])
 
 
 def with_language(docs: DataFrame, model: Model, text: str = "text", out: str = "lang_pred", score: str = "lang_score") -> DataFrame:

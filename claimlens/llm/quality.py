@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.llm.texts import flat_bytes, text_slices, word_hashes, word_spans
+from claimlens.llm.texts import distinct_sample, flat_bytes, text_slices, word_hashes, word_spans
 
 FILTERS = 12
 WIDTH = 4
@@ -152,11 +152,10 @@ def train(examples: list[tuple[int, str]], good_share: float, seed: int = 11) ->
 
 
 def learn(labelled: DataFrame, text: str = "text", label: str = "quality", documents_per_label: int = DOCUMENTS_PER_LABEL) -> Model:
-    """Fit a model to a bounded sample: at most ``documents_per_label`` texts of each label, by hash order."""
+    """Fit a model to a bounded sample: at most ``documents_per_label`` different texts of each label, by hash order."""
     rows = labelled.select(F.col(label).cast("int").alias("label"), F.coalesce(F.col(text), F.lit("")).alias("text")).filter("label in (0, 1)")
     good = rows.agg(F.avg("label")).first()[0] or 0.0
-    sample = [row for value in (0, 1) for row in
-              rows.filter(F.col("label") == value).orderBy(F.xxhash64("text"), "text").limit(documents_per_label).collect()]
+    sample = distinct_sample(rows, "label", documents_per_label).collect()
     return train([(row["label"], row["text"]) for row in sample], min(max(good, 0.01), 0.99))
 
 

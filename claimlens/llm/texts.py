@@ -15,6 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 # Text handled at once inside a task; bounds the lists of chunks and working arrays.
@@ -51,6 +53,19 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Ar
         start, before = end, int(sizes[end - 1])
 
 
+def distinct_sample(rows: DataFrame, group: str, size: int) -> DataFrame:
+    """At most ``size`` different texts of each group, by hash order, from the columns ``group`` and ``text``.
+
+    Copies of a text take one place. Only hashes are compared across all rows;
+    texts are read again for the chosen ones.
+    """
+    hashed = rows.select(group, "text", F.xxhash64("text").alias("hash"))
+    order = Window.partitionBy(group).orderBy("hash")
+    chosen = hashed.select(group, "hash").distinct().withColumn("place", F.row_number().over(order)).filter(F.col("place") <= size)
+    texts = hashed.join(F.broadcast(chosen.select(group, "hash")), [group, "hash"])
+    return texts.groupBy(group, "hash").agg(F.min("text").alias("text")).drop("hash")
+
+
 def is_irregular(chunk) -> bool:
     """Whether a chunk after a space may belong to a longer run of white space."""
     return isinstance(chunk, str) and (not chunk or chunk[0].isspace())

@@ -213,6 +213,15 @@ def test_languages_of_held_out_documents(spark, sf001):
     assert {(r["lang_pred"], r["lang_score"]) for r in empty} == {("und", 0.0)}
 
 
+@pytest.mark.parametrize("module, labels", [(languages, ("a", "b")), (quality, (0, 1))])
+def test_copies_take_one_place_in_training(spark, monkeypatch, module, labels):
+    texts = [(label, f"text {i} of {label}") for label in labels for i in range(20)]
+    rows = spark.createDataFrame(texts + [text for text in texts for _ in range(50)], ["label", "text"])
+    monkeypatch.setattr(module, "train", lambda examples, *_: sorted(examples))
+    assert module.learn(rows, "text", "label", 20) == sorted(texts)
+    assert len(set(module.learn(rows, "text", "label", 8))) == 16
+
+
 def test_quality_of_held_out_documents(spark, sf001):
     labelled = (spark.read.parquet(f"{sf001}/documents.parquet").join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id")
                 .select("doc_id", "text", "quality").collect())
