@@ -25,8 +25,9 @@ REGISTRY_FIELDS = ("org_name", "first_name", "last_name", "credentials", "taxono
                    "enumeration_date", "sex")
 
 
-# Formats of the files as published: a tab-separated gazetteer, the rest comma-separated.
-PUBLISHED_FORMATS = {"provider_spending": "csv", "provider_registry": "csv", "zip_gazetteer": "tsv",
+# Formats of the files as published: a tab-separated gazetteer, the rest comma-separated. The payment
+# lines are one very large file without line breaks in its fields, which tasks can share.
+PUBLISHED_FORMATS = {"provider_spending": "csv_lines", "provider_registry": "csv", "zip_gazetteer": "tsv",
                      "procedure_codes": "csv", "exclusion_list": "csv"}
 
 

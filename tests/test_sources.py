@@ -22,6 +22,14 @@ def test_spending_csv_keeps_every_row(spark, scratch):
     assert str(lines[1]["total_paid"]) == "-12.50"
 
 
+def test_tasks_share_the_published_payment_file(spark, scratch):
+    # Made-up payment lines.
+    with open(os.path.join(scratch, "provider_spending.csv"), "w") as f:
+        f.write("a,b,c,d,e,f,g\n" + "1000000001,,99213,2020-01,3,5,100.25\n" * 200_000)
+    lines = readers.read_raw(spark, scratch, "provider_spending", readers.PUBLISHED_FORMATS["provider_spending"])
+    assert lines.rdd.getNumPartitions() > 1 and lines.count() == 200_000
+
+
 def test_gazetteer_tsv_with_padded_header(spark, scratch):
     # Made-up ZIP areas; the last header cell carries trailing blanks as in the published file.
     text = ("GEOID\tALAND\tAWATER\tALAND_SQMI\tAWATER_SQMI\tINTPTLAT\tINTPTLONG      \n"
