@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from claimlens.functions.columns import month_key, ratio
 from claimlens.functions.frames import merge_single_rows
+from claimlens.functions.ranking import counted_values
 from claimlens.operators.exclusions import with_exclusion_flag
 
 @F.udf(VectorUDT())
@@ -199,14 +200,16 @@ def exclusion_model_report(scores: DataFrame) -> DataFrame:
 
     The area is the share of (listed, unlisted) hold-out pairs in which the
     listed provider scores higher, equal scores counting half; it is taken from
-    counts per distinct score. The model has skill if the area lies more than
+    the places of the listed providers among all, less the pairs of two listed ones. The model has skill if the area lies more than
     two standard errors of a random ranking above one half.
     """
-    held = scores.filter("in_holdout").groupBy("score").agg(
+    # Scaled by a power of two, which keeps order and ties, scores fall into many ranges instead of a few dozen.
+    scaled = scores.filter("in_holdout").withColumn("score", F.col("score") * (1 << 20))
+    places = counted_values(scaled, [], "score").select("score", (F.col("before") + F.col("count") / 2).alias("place"))
+    held = scaled.groupBy("score").agg(
         F.count_if("is_excluded").alias("listed"), F.count_if(~F.col("is_excluded")).alias("unlisted"))
-    below = F.coalesce(F.sum("unlisted").over(Window.orderBy("score").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    wins = held.withColumn("wins", F.col("listed") * (below + F.col("unlisted") / 2)).agg(
-        F.sum("wins").alias("wins"), F.coalesce(F.sum("listed"), F.lit(0)).alias("holdout_listed"),
+    wins = held.join(places, "score").agg(
+        (F.sum(F.col("listed") * F.col("place")) - F.pow(F.sum("listed"), F.lit(2)) / 2).alias("wins"), F.coalesce(F.sum("listed"), F.lit(0)).alias("holdout_listed"),
         F.coalesce(F.sum("unlisted"), F.lit(0)).alias("holdout_unlisted"))
     train = scores.filter("not in_holdout").agg(F.count(F.lit(1)).alias("train_rows"), F.count_if("is_excluded").alias("train_listed"))
     pairs = F.col("holdout_listed").cast("double") * F.col("holdout_unlisted")

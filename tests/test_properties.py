@@ -181,6 +181,16 @@ def test_exclusion_report_counts_pairs_and_admits_no_skill(spark):
     assert (report["train_rows"], report["train_listed"], report["holdout_listed"]) == (1, 1, 2)
 
 
+def test_exclusion_report_orders_scores_within_ranges_only(spark):
+    rows = [(str(i), i % 3 == 0, True, (i * 37 % 101) / 101) for i in range(300)]
+    report = models.exclusion_model_report(spark.createDataFrame(
+        rows, "npi string, is_excluded boolean, in_holdout boolean, score double"))
+    pairs = [(a[3], b[3]) for a in rows for b in rows if a[1] and not b[1]]
+    assert abs(report.first()["auc_holdout"] - sum((a > b) + (a == b) / 2 for a, b in pairs) / len(pairs)) < 1e-12
+    plan = report._jdf.queryExecution().optimizedPlan().toString()
+    assert "windowspecdefinition(score" not in plan
+
+
 def test_sensitivity_default_point_matches_risk_scores(spark, sf001, ws):
     grid = jobs.risk_signal_sensitivity(spark, sf001)
     default = grid.filter((F.col("ratio_threshold") == 10.0) & (F.col("min_composite") == 20.0)
