@@ -19,15 +19,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.llm.texts import distinct_sample, flat_bytes, text_slices, word_hashes, word_spans
+from claimlens.llm.texts import distinct_sample, flat_bytes, sample_key, summed, word_hashes, word_spans
 
 UNKNOWN = "und"
 GRAMS = (2, 3, 4)
 BUCKETS = 1 << 15
 
-# Training uses at most this many documents per language and words per document.
-DOCUMENTS_PER_LANGUAGE = 200
-WORDS_PER_DOCUMENT = 160
+# Training uses the whole texts of at most this many documents per language, and in all.
+DOCUMENTS_PER_LANGUAGE = 100
+TRAINING_DOCUMENTS = 600
 CHAIN_WORDS = 40
 PASSAGE_WORDS = (5, 40)
 STEPS = 60
@@ -105,16 +105,27 @@ def forward_backward(scores: np.ndarray, transitions: np.ndarray, valid: np.ndar
 
 
 def _spliced(texts: list[list[str]], rng: np.random.Generator) -> tuple[str, np.ndarray]:
-    """Chains of CHAIN_WORDS words, made of passages in random languages, and the language of each word."""
-    total = sum(min(len(words), WORDS_PER_DOCUMENT * DOCUMENTS_PER_LANGUAGE) for words in texts)
+    """Chains of CHAIN_WORDS words and the language of each word.
+
+    The words of every language are cut into short passages, which then follow
+    one another in random order. Languages with fewer words are repeated until
+    all have about the same weight.
+    """
+    most = max(map(len, texts))
+    passages = []
+    for language, words in enumerate(texts):
+        for _ in range(max(1, round(most / len(words)))):
+            start = 0
+            while start < len(words):
+                end = start + int(rng.integers(*PASSAGE_WORDS))
+                passages.append((language, words[start:end]))
+                start = end
     words, labels = [], []
-    while len(words) < total:
-        language = int(rng.integers(len(texts)))
-        start = int(rng.integers(len(texts[language])))
-        passage = texts[language][start : start + int(rng.integers(*PASSAGE_WORDS))]
+    for i in rng.permutation(len(passages)):
+        language, passage = passages[i]
         words += passage
         labels += [language] * len(passage)
-    size = max(len(words) // CHAIN_WORDS, 1) * CHAIN_WORDS
+    size = -(-len(words) // CHAIN_WORDS) * CHAIN_WORDS
     words, labels = (words * CHAIN_WORDS)[:size], (labels * CHAIN_WORDS)[:size]
     return " ".join(words), np.array(labels)
 
@@ -124,9 +135,7 @@ def train(examples: list[tuple[str, str]], seed: int = 7) -> Model:
     by_language: dict[str, list[str]] = {}
     rng = np.random.default_rng(seed)
     for language, text in sorted(examples):
-        words = text.split()
-        start = int(rng.integers(max(1, len(words) - WORDS_PER_DOCUMENT)))
-        by_language.setdefault(language, []).extend(words[start : start + WORDS_PER_DOCUMENT])
+        by_language.setdefault(language, []).extend(text.split())
     languages = [language for language, words in sorted(by_language.items()) if words]
     count = len(languages)
     model = Model(languages, np.zeros((len(GRAMS), BUCKETS, count), np.float32), np.zeros((BUCKETS, count), np.float32),
@@ -162,13 +171,13 @@ def train(examples: list[tuple[str, str]], seed: int = 7) -> Model:
     return model
 
 
-def text_languages(model: Model, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(best language, its mean word probability) of each text; texts without a word get language 0 and 0."""
+def language_sums(model: Model, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(text, language) sums of the word probabilities, and the number of words of each text."""
     data, offsets = flat_bytes(texts)
     starts, ends = word_spans(data)
     count = len(model.languages)
     if not len(starts):
-        return np.zeros(len(texts), np.int64), np.zeros(len(texts))
+        return np.zeros((len(texts), count)), np.zeros(len(texts), np.int64)
     scores = word_scores(model, data, starts, ends)
     first = np.searchsorted(starts, offsets)
     sizes = np.diff(first)
@@ -182,15 +191,27 @@ def text_languages(model: Model, texts: pa.Array) -> tuple[np.ndarray, np.ndarra
     words, _ = forward_backward(chosen, model.transitions, valid)
     own = valid & (at >= begin[:, None]) & (at < begin[:, None] + STRETCH_WORDS)
     by_stretch = np.where(own[:, :, None], words, 0).sum(axis=1)
-    means = np.stack([np.bincount(text, by_stretch[:, k], len(texts)) for k in range(count)], 1) / np.maximum(sizes, 1)[:, None]
+    return np.stack([np.bincount(text, by_stretch[:, k], len(texts)) for k in range(count)], 1), sizes
+
+
+def text_languages(model: Model, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(best language, its mean word probability) of each text; texts without a word get language 0 and 0."""
+    if not len(texts):
+        return np.zeros(0, np.int64), np.zeros(0)
+    sums, sizes = summed(texts, lambda part: language_sums(model, part))
+    means = sums / np.maximum(sizes, 1)[:, None]
     return means.argmax(axis=1), np.minimum(means.max(axis=1), 1)
 
 
 def learn(labelled: DataFrame, text: str = "text", language: str = "lang",
           documents_per_language: int = DOCUMENTS_PER_LANGUAGE) -> Model:
-    """Fit a model to a bounded sample: at most ``documents_per_language`` different texts of each language, by hash order."""
-    rows = labelled.select(F.col(language).alias("language"), F.col(text).alias("text")).dropna().filter("trim(text) != ''")
-    return train([(r["language"], r["text"]) for r in distinct_sample(rows, "language", documents_per_language).collect()])
+    """Fit a model to a bounded sample: at most ``documents_per_language`` different texts of each language.
+
+    With very many languages each gets fewer, ``TRAINING_DOCUMENTS`` in all. Texts are learned as a whole.
+    """
+    rows = (labelled.select(F.col(language).alias("language"), F.col(text).alias("text")).dropna().filter("trim(text) != ''")
+            .withColumn("key", sample_key()))
+    return train(distinct_sample(rows, "language", documents_per_language, TRAINING_DOCUMENTS))
 
 
 def with_language(docs: DataFrame, model: Model, text: str = "text", out: str = "lang_pred", score: str = "lang_score") -> DataFrame:
@@ -205,11 +226,12 @@ def with_language(docs: DataFrame, model: Model, text: str = "text", out: str =
     @F.arrow_udf("struct<language: string, score: double>")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            found = [text_languages(model, part) for part in text_slices(batch)]
-            best = [model.languages[i] for languages, _ in found for i in languages]
-            scores = [s for _, values in found for s in values.tolist()]
+            languages, scores = text_languages(model, batch)
+            best = [model.languages[i] for i in languages]
             yield pa.StructArray.from_arrays([pa.array(best, pa.string()), pa.array(scores, pa.float64())], ["language", "score"])
 
+    # A deterministic function would run once for every filter and column that uses its result.
+    predict = predict.asNondeterministic()
     has_letter = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
     return (docs.withColumn("_found", predict(F.col(text)))
             .withColumns({out: F.when(has_letter, F.col("_found.language")).otherwise(UNKNOWN),

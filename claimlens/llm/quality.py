@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.llm.texts import distinct_sample, flat_bytes, text_slices, word_hashes, word_spans
+from claimlens.llm.texts import distinct_sample, flat_bytes, sample_key, summed, word_hashes, word_spans
 
 FILTERS = 12
 WIDTH = 4
@@ -28,9 +28,8 @@ SYMBOLS = 512
 CHUNK = 512
 STRIDE = 256
 
-# Training uses at most this many documents of each label, and this many chunks of each.
-DOCUMENTS_PER_LABEL = 600
-TRAINING_CHUNKS = 4
+# Training uses the whole texts of at most this many documents of each label.
+DOCUMENTS_PER_LABEL = 400
 STEPS = 120
 RATE = 0.05
 
@@ -76,8 +75,8 @@ def chunk_starts(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return text, start, np.minimum(start + CHUNK, offsets[text + 1])
 
 
-def text_scores(model: Model, texts: pa.Array) -> np.ndarray:
-    """Probability of good quality for each text."""
+def response_sums(model: Model, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(text, filter) sums of the chunks' strongest responses, and the number of chunks of each text."""
     data, offsets = flat_bytes(texts)
     symbols = np.append(symbols_of(data), [32] * (WIDTH - 1))
     outputs = responses(model, symbols)
@@ -88,8 +87,16 @@ def text_scores(model: Model, texts: pa.Array) -> np.ndarray:
     first = pooled[np.searchsorted(halves, start)]
     second = pooled[np.searchsorted(halves, np.minimum(start + STRIDE, end - 1))]
     chunks = np.maximum(np.maximum(first, second) + model.bias, 0)
-    means = np.stack([np.bincount(text, chunks[:, f], len(texts)) for f in range(chunks.shape[1])], 1)
-    means /= np.bincount(text, minlength=len(texts))[:, None]
+    return (np.stack([np.bincount(text, chunks[:, f], len(texts)) for f in range(chunks.shape[1])], 1),
+            np.bincount(text, minlength=len(texts)))
+
+
+def text_scores(model: Model, texts: pa.Array) -> np.ndarray:
+    """Probability of good quality for each text."""
+    if not len(texts):
+        return np.zeros(0)
+    sums, counts = summed(texts, lambda part: response_sums(model, part))
+    means = sums / counts[:, None]
     return 1 / (1 + np.exp(-np.clip(means @ model.weights + model.offset, -30, 30)))
 
 
@@ -108,11 +115,6 @@ def train(examples: list[tuple[int, str]], good_share: float, seed: int = 11) ->
     data, offsets = flat_bytes(pa.array([text for _, text in examples]))
     symbols = symbols_of(data)
     text, start, end = chunk_starts(offsets)
-    order = rng.permutation(len(text))
-    order = order[np.argsort(text[order], kind="stable")]
-    firsts = np.searchsorted(text[order], np.arange(len(truth)))
-    kept = order[np.arange(len(order)) - firsts[text[order]] < TRAINING_CHUNKS]
-    text, start, end = text[kept], start[kept], end[kept]
     at = np.minimum(start[:, None] + np.arange(CHUNK + WIDTH - 1), end[:, None] - 1)
     windows = symbols[at]
     share = 1 / np.bincount(text, minlength=len(truth))[text]
@@ -151,12 +153,18 @@ def train(examples: list[tuple[int, str]], good_share: float, seed: int = 11) ->
     return model
 
 
-def learn(labelled: DataFrame, text: str = "text", label: str = "quality", documents_per_label: int = DOCUMENTS_PER_LABEL) -> Model:
-    """Fit a model to a bounded sample: at most ``documents_per_label`` different texts of each label, by hash order."""
-    rows = labelled.select(F.col(label).cast("int").alias("label"), F.coalesce(F.col(text), F.lit("")).alias("text")).filter("label in (0, 1)")
+def learn(labelled: DataFrame, text: str = "text", label: str = "quality", documents_per_label: int = DOCUMENTS_PER_LABEL,
+          key: str | None = None) -> Model:
+    """Fit a model to a bounded sample: at most ``documents_per_label`` different texts of each label, learned as a whole.
+
+    Where ``labelled`` comes from a join, compute ``texts.sample_key`` before
+    it and name the column as ``key``: the join then carries no unused texts.
+    """
+    rows = labelled.select(F.col(label).cast("int").alias("label"), F.col(text).alias("text"),
+                           (F.col(key) if key else sample_key(text)).alias("key")).filter("label in (0, 1)")
     good = rows.agg(F.avg("label")).first()[0] or 0.0
-    sample = distinct_sample(rows, "label", documents_per_label).collect()
-    return train([(row["label"], row["text"]) for row in sample], min(max(good, 0.01), 0.99))
+    sample = distinct_sample(rows, "label", documents_per_label, 2 * documents_per_label)
+    return train([(label, text or "") for label, text in sample], min(max(good, 0.01), 0.99))
 
 
 def with_quality(docs: DataFrame, model: Model, text: str = "text", out: str = "quality_score") -> DataFrame:
@@ -165,6 +173,6 @@ def with_quality(docs: DataFrame, model: Model, text: str = "text", out: str = "
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array(np.concatenate([np.zeros(0), *[text_scores(model, part) for part in text_slices(batch)]]))
+            yield pa.array(text_scores(model, batch))
 
     return docs.withColumn(out, score(F.col(text)))

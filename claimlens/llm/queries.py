@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from claimlens.llm import token_counts as counts
 from claimlens.llm import chat, languages, line_rules, packing, passages, quality, simhash, sketches, word_codec
+from claimlens.llm.texts import sample_key
 
 
 def tokenizer_file(name: str) -> str:
@@ -109,7 +110,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the probability of good quality, learned from labelled documents that are not held out."""
     docs = documents(spark, data_dir).select("doc_id", "text")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "quality").filter(~held_out())
-    model = quality.learn(docs.join(labels, "doc_id"))
+    model = quality.learn(docs.withColumn("key", sample_key()).join(labels, "doc_id"), key="key")
     scored = quality.with_quality(docs, model, out="score")
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 

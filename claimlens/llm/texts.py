@@ -15,10 +15,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from claimlens.session import stored
+
 # Text handled at once inside a task; bounds the lists of chunks and working arrays.
 SLICE_BYTES = 1 << 19
 
@@ -53,17 +55,64 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Ar
         start, before = end, int(sizes[end - 1])
 
 
-def distinct_sample(rows: DataFrame, group: str, size: int) -> DataFrame:
-    """At most ``size`` different texts of each group, by hash order, from the columns ``group`` and ``text``.
+def in_stretches(text: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """A text as consecutive parts of at most ``max_bytes`` bytes or so, cut at white space where there is any."""
+    size, start = max_bytes // 4, 0
+    while start < len(text):
+        end = start + size
+        if end < len(text) and (space := text.rfind(" ", start + size // 2, end)) > 0:
+            end = space
+        yield pa.array([text[start:end]])
+        start = end
+
+
+def summed(texts: pa.Array, measure: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """``measure``'s (sums, counts) of every text, long texts added up over their stretches.
+
+    The working memory does not grow with the length of a text.
+    """
+    found = []
+    for part in text_slices(texts):
+        if len(part) == 1 and pc.binary_length(part)[0].as_py() > 2 * SLICE_BYTES:
+            pieces = [measure(stretch) for stretch in in_stretches(part[0].as_py())]
+            found.append((sum(sums for sums, _ in pieces), sum(counts for _, counts in pieces)))
+        else:
+            found.append(measure(part))
+    return np.concatenate([sums for sums, _ in found]), np.concatenate([counts for _, counts in found])
+
+
+# Texts longer than this many bytes are taken for training only where shorter ones do not suffice.
+LONG_BYTES = 8192
+LONG = 1 << 62
+
+
+def sample_key(text: str = "text") -> Column:
+    """A hash of a text that puts long texts behind all others. Compute it before joins, which then carry no texts."""
+    hashed = F.xxhash64(text).bitwiseAND(F.lit(LONG - 1))
+    return F.when(F.octet_length(text) > LONG_BYTES, hashed + F.lit(LONG)).otherwise(hashed)
 
-    Copies of a text take one place. Only hashes are compared across all rows;
-    texts are read again for the chosen ones.
+
+def distinct_sample(rows: DataFrame, group: str, size: int, most: int) -> list[tuple]:
+    """(group, text) of at most ``size`` different texts of each group and ``most`` in all.
+
+    ``rows`` has the columns ``group``, ``text`` and ``key``, the text's
+    ``sample_key``, which decides the choice. Copies of a text take one place.
+    The keys are counted in ranges that double in width, and only those of the
+    lowest ranges are put in order, so no task orders a whole group. Texts are
+    read for the chosen keys alone.
     """
-    hashed = rows.select(group, "text", F.xxhash64("text").alias("hash"))
-    order = Window.partitionBy(group).orderBy("hash")
-    chosen = hashed.select(group, "hash").distinct().withColumn("place", F.row_number().over(order)).filter(F.col("place") <= size)
-    texts = hashed.join(F.broadcast(chosen.select(group, "hash")), [group, "hash"])
-    return texts.groupBy(group, "hash").agg(F.min("text").alias("text")).drop("hash")
+    keys = stored(rows.select(group, "key").distinct(), "text-keys")
+    short = F.col("key") < LONG
+    width = F.length(F.bin(F.when(short, F.col("key")).otherwise(F.col("key") - F.lit(LONG)))) + F.when(short, 0).otherwise(64)
+    keys = keys.withColumn("range", width)
+    below = Window.partitionBy(group).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = keys.groupBy(group, "range").agg(F.count(F.lit(1)).alias("n")).withColumn("before", F.coalesce(F.sum("n").over(below), F.lit(0)))
+    lowest = keys.join(ranges.filter(F.col("before") < size).select(group, "range"), [group, "range"])
+    place = F.row_number().over(Window.partitionBy(group).orderBy("key"))
+    chosen = lowest.withColumn("place", place).filter(F.col("place") <= size).orderBy("place", group).limit(most)
+    wanted = {(r[group], r["key"]) for r in chosen.collect()}
+    texts = rows.filter(F.col("key").isin([key for _, key in wanted])).groupBy(group, "key").agg(F.min("text").alias("text"))
+    return [(r[group], r["text"]) for r in texts.collect() if (r[group], r["key"]) in wanted]
 
 
 def is_irregular(chunk) -> bool:
@@ -96,6 +145,10 @@ class ChunkValues:
             return text
         return text.lower() if text.isascii() else self.normalizer.normalize_str(text)
 
+    def _is_word(self, chunk: str) -> bool:
+        """Whether a chunk is one run of letters, also after normalising: some letters become a letter and a mark."""
+        return chunk.isalpha() and (chunk.isascii() or not OTHER_SCRIPTS.search(chunk) and self._normal(chunk).isalpha())
+
     def _pieces(self, text: str) -> list[str]:
         text = self._normal(text)
         if OTHER_SCRIPTS.search(text):
@@ -119,9 +172,9 @@ class ChunkValues:
         for chunk in chunks:
             if type(chunk) is tuple:
                 others[chunk] = self._pieces_with_special(chunk[0])
-            elif chunk.isalpha() and (chunk.isascii() or not OTHER_SCRIPTS.search(chunk)):
+            elif self._is_word(chunk):
                 alone[chunk] = lead + self._normal(chunk)
-            elif chunk[-1:] in MARKS and chunk[:-1].isalpha() and (chunk.isascii() or not OTHER_SCRIPTS.search(chunk)):
+            elif chunk[-1:] in MARKS and self._is_word(chunk[:-1]):
                 marked[chunk] = lead + self._normal(chunk[:-1])
             else:
                 others[chunk] = self._pieces_with_special(lead + chunk)

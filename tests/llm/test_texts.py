@@ -8,6 +8,7 @@ from collections import defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
@@ -17,7 +18,7 @@ from claimlens.llm import chat, languages, line_rules, packing, passages, qualit
 # Made up for the tests: control strings, runs of white space, other scripts, long words.
 ODD = [None, "", "  ", "a  b", " a", "a \n b", "a  \n b", "\n\n a", "x<|endoftext|> y <|endoftext|>", "<|startoftext|>A b",
        "é É x", "՘ ഀԱԲ 中文  字", "a　b", "'s it's  'S don't", "ΌΔΟΣ ΑΣ.", "ab" * 5000, "a" * 3001, "a\tb\x1cc \x85d",
-       "1234 5 678", "😀😀 é", "İstanbul", "same words again", "same words again"]
+       "1234 5 678", "😀😀 é", "İstanbul", "bir İstanbul, İZMİR x", "same words again", "same words again"]
 
 
 def tokenizer_path(name):
@@ -222,6 +223,21 @@ def test_copies_take_one_place_in_training(spark, monkeypatch, module, labels):
     assert len(set(module.learn(rows, "text", "label", 8))) == 16
 
 
+def test_long_texts_are_measured_in_stretches():
+    # Made-up texts of several stretches; only words at the cuts see less of their surroundings.
+    rng = np.random.default_rng(2)
+    words = {"a": [f"ka{i}" for i in range(300)], "b": [f"{i}ob" for i in range(300)]}
+    model = languages.train([(lang, " ".join(rng.choice(own, 200))) for lang, own in words.items() for _ in range(8)])
+    text = " ".join([*rng.choice(words["a"], 200_000), *rng.choice(words["b"], 150_000)])
+    (best,), (score,) = languages.text_languages(model, pa.array([text]))
+    sums, count = languages.language_sums(model, pa.array([text]))
+    assert model.languages[best] == "a" and abs(score - sums.max() / count[0]) < 1e-3
+    network = quality.train([(i % 2, " ".join(rng.choice(words["ab"[i % 2]], 200))) for i in range(40)], 0.5)
+    sums, count = quality.response_sums(network, pa.array([text]))
+    whole = 1 / (1 + np.exp(-((sums / count) @ network.weights + network.offset)))
+    assert abs(quality.text_scores(network, pa.array([text]))[0] - whole[0]) < 1e-3
+
+
 def test_quality_of_held_out_documents(spark, sf001):
     labelled = (spark.read.parquet(f"{sf001}/documents.parquet").join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id")
                 .select("doc_id", "text", "quality").collect())
