@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.llm import token_counts as counts
-from claimlens.llm import chat, languages, line_rules, packing, passages, quality, simhash, sketches, word_codec
+from claimlens.llm import alignment, archives, chat, languages, line_rules, packing, passages, quality, simhash, sketches, vector_codes, word_codec
 from claimlens.llm.texts import sample_key
+from claimlens.session import stored
 
 
 def tokenizer_file(name: str) -> str:
@@ -119,3 +120,34 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its words, how many lie in passages of earlier documents, and a checksum of the others."""
     cut = passages.with_passages_removed(documents(spark, data_dir).select("doc_id", "text"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def archived_pages(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Per page of the ARC files under ``source``, read back from the WARC files written to ``target``: size, digest and type.
+
+    The pages' HTTP headers carry their number as ``X-Page-Id``.
+    """
+    archives.convert(spark, source, target, key=archives.http_field("X-Page-Id").cast("long"))
+    kind = F.col("fields")["warc-type"]
+    response = kind == "response"
+    return archives.read_warc(spark, target).filter(kind.isin("response", "revisit")).select(
+        archives.http_field("X-Page-Id").cast("long").alias("page_id"),
+        F.when(response, F.length("payload")).otherwise(F.col("fields")["x-payload-length"]).cast("long").alias("payload_bytes"),
+        F.when(response, F.col("payload_digest")).otherwise(F.replace(F.col("fields")["warc-payload-digest"], F.lit("sha1:"), F.lit("")))
+        .alias("payload_digest"),
+        kind.alias("record_type"), F.col("fields")["x-refers-to-key"].cast("long").alias("refers_to"))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per usable vector: its code, its error, the error of its label, and a checksum of the codebooks."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    coded, codebooks = vector_codes.with_codes(vectors)
+    coded = stored(coded.select("vec_id", "label", "code", "error"), "vector-codes")
+    return vector_codes.with_group_sums(coded, "label", "error", "label_error").select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.codebooks_digest(codebooks)).alias("codebooks_sha256"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how its tokens under a byte-level and a piece vocabulary fit together."""
+    found = alignment.align_tokenizers(documents(spark, data_dir), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256")
