@@ -13,13 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.functions.columns import month_key, month_text
-from claimlens.operators import analytics
+from claimlens.functions.columns import month_key, month_text, sum_money
+from claimlens.operators import analytics, code_sets, dense_groups
 from claimlens.operators import benchmarks as bench_ops
 from claimlens.operators import directory as dir_ops
 from claimlens.operators import exclusions as excl_ops
-from claimlens.operators import maps, models, name_matches, network, quality
-from claimlens.operators import rankings
+from claimlens.operators import levels, maps, models, name_matches, network, periods, quality
+from claimlens.operators import rankings, reappearing, views
 from claimlens.operators import risk as risk_ops
 from claimlens.operators import rollups
 from claimlens.operators import search as search_ops
@@ -27,6 +27,7 @@ from claimlens.operators import timeseries as ts_ops
 from claimlens.plans import marts as mart_plans
 from claimlens.session import scratch_path, stored
 from claimlens.sources import readers
+from claimlens.streaming import alerts
 from claimlens.streaming import rollups as streaming
 from claimlens.streaming import screening
 from claimlens.workspace import Workspace
@@ -189,6 +190,13 @@ def paid_during_exclusion(spark: SparkSession, data_dir: str, marts: str | None
     return excl_ops.paid_during_exclusion(decoded, ws.provider_monthly)
 
 
+def reappearing_providers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paid providers who share a name, address or phone with a listed one, with the evidence."""
+    ws = _ws(spark, data_dir)
+    paid = ws.lines.groupBy("npi").agg(sum_money("total_paid").alias("total_paid"))
+    return reappearing.reappearing_providers(paid, ws.registry, ws.raw("exclusion_list"))
+
+
 # -- rankings ----------------------------------------------------------------------
 
 def top_providers(spark: SparkSession, data_dir: str, state: str | None = None, limit: int = 25, offset: int = 0,
@@ -262,6 +270,14 @@ def map_points_for_procedure(spark: SparkSession, data_dir: str, code: str | Non
     return rankings.map_points_for_procedure(ws.provider_procedure, ws.directory, code, state, limit)
 
 
+def providers_in_view(spark: SparkSession, data_dir: str, south: float = views.VIEW[0], west: float = views.VIEW[1],
+                      north: float = views.VIEW[2], east: float = views.VIEW[3], out: str | None = None) -> DataFrame:
+    """All located providers in a map rectangle, read from a table laid out by place.
+
+    ``out`` is the table's folder: it is written on first use and serves all later views."""
+    return mart_plans.providers_in_view(spark, data_dir, out or scratch_path(spark, "by-place"), south, west, north, east)
+
+
 # -- benchmarks ----------------------------------------------------------------------
 
 def procedure_benchmarks(spark: SparkSession, data_dir: str, codes: str | None = None, state: str | None = None,
@@ -415,6 +431,19 @@ def provider_cohorts(spark: SparkSession, data_dir: str, marts: str | None = Non
     return ts_ops.provider_cohorts(ws.provider_summary, ws.provider_monthly)
 
 
+def unique_providers_in_period(spark: SparkSession, data_dir: str, month_from: str | None = periods.MONTH_FROM,
+                               month_to: str | None = periods.MONTH_TO, out: str | None = None) -> DataFrame:
+    """Per code and state: the different providers with a line in a range of months.
+
+    ``out`` is the folder of a small table that answers every range; it is written on first use."""
+    return mart_plans.unique_providers_in_period(spark, data_dir, out or scratch_path(spark, "returns"), month_from, month_to)
+
+
+def billing_level_shifts(spark: SparkSession, data_dir: str, marts: str | None = None) -> DataFrame:
+    """Per provider: the levels of its monthly paid and the months in which it moved."""
+    return levels.billing_level_shifts(_ws(spark, data_dir, marts).provider_monthly)
+
+
 # -- search --------------------------------------------------------------------------------
 
 # Example search terms used when a job is run without one: a common word of
@@ -518,6 +547,17 @@ def provider_network_components(spark: SparkSession, data_dir: str) -> DataFrame
     return network.provider_network_components(_ws(spark, data_dir).lines)
 
 
+def dense_billing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per provider: its billing partners and how deep in a tightly knit group it is."""
+    return dense_groups.dense_billing_groups(_ws(spark, data_dir).lines)
+
+
+def unusual_code_sets(spark: SparkSession, data_dir: str, min_share: float = code_sets.MIN_SHARE,
+                      min_lift: float = code_sets.MIN_LIFT, out: str | None = None) -> DataFrame:
+    """Codes that providers bill together far more often than chance; ``out`` gets the sets and who bills them."""
+    return mart_plans.unusual_code_sets(spark, data_dir, out or scratch_path(spark, "code-sets"), min_share, min_lift)
+
+
 def state_scorecard(spark: SparkSession, data_dir: str, marts: str | None = None) -> DataFrame:
     """Per practice state: providers, paid, rate, located, listed and flagged providers."""
     ws = _ws(spark, data_dir, marts).condensed()
@@ -650,6 +690,12 @@ def stream_exclusion_screen(spark: SparkSession, data_dir: str, out: str | None
     return screening.stream_exclusion_screen(spark, source, _ws(spark, data_dir).exclusions, root, ckpt)
 
 
+def growth_alerts_stream(spark: SparkSession, data_dir: str, min_growth: float = alerts.MIN_GROWTH, out: str | None = None) -> DataFrame:
+    """Raise and withdraw alerts on yearly growth from streamed lines; returns those that stand."""
+    source, root, ckpt = _stream_paths(spark, data_dir, out, "stream-alerts")
+    return alerts.growth_alerts_stream(spark, source, root, ckpt, min_growth)
+
+
 # -- model checks ----------------------------------------------------------------------------
 
 def forecast_backtest(spark: SparkSession, data_dir: str, cutoff_month: str | None = None, horizon: int = 12,

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from claimlens.functions.columns import measure_sums, month_of_order, month_order, sum_money
 from claimlens.operators import directory as dir_ops
 from claimlens.operators import exclusions as excl_ops
-from claimlens.operators import maps, quality
+from claimlens.operators import code_sets, maps, periods, quality, views
 from claimlens.operators import rollups
 from claimlens.session import stored
 from claimlens.sources import arrow_ipc, sinks
@@ -56,6 +56,9 @@ LAYOUT = {
     "exclusions": ("npi",),
     "exclusion_matches": ("npi",),
     "map_tiles": ("level", "x", "y"),
+    "billing_returns": ("hcpcs_code", "state", "month"),
+    "code_sets": ("codes",),
+    "code_set_providers": ("codes", "npi"),
 }
 
 ROLLUPS = ("national_monthly", "provider_summary", "provider_monthly", "provider_procedure", "state_monthly",
@@ -393,6 +396,45 @@ def build_map_tiles(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     return tiles
 
 
+def unique_providers_in_period(spark: SparkSession, data_dir: str, out: str, month_from: str | None, month_to: str | None) -> DataFrame:
+    """Distinct providers per code and state in a range of months, from the stored ``billing_returns``."""
+    ws = Workspace(spark, data_dir, with_exclusions=False)
+    if "billing_returns" not in sinks.current_versions(spark, out):
+        build = Build(spark, out)
+        build.write("billing_returns", lambda: periods.billing_returns(ws.lines, ws.registry))
+        build.commit()
+    return periods.unique_providers(sinks.read_table(spark, out, "billing_returns"), month_from, month_to)
+
+
+def write_providers_by_place(build: Build, directory: DataFrame) -> None:
+    """Store the located providers as ``providers_by_place``, split into folders by place."""
+    path = sinks.table_folder(build.out, "providers_by_place", build.version)
+    views.by_place(map_export_rows(directory)).write.partitionBy("folder").parquet(path)
+    build.record("providers_by_place", build.spark.read.schema(views.SCHEMA).parquet(path).count())
+
+
+def providers_in_view(spark: SparkSession, data_dir: str, out: str, south: float, west: float, north: float, east: float) -> DataFrame:
+    """Located providers in a map rectangle, from the stored ``providers_by_place``."""
+    if "providers_by_place" not in sinks.current_versions(spark, out):
+        build = Build(spark, out)
+        write_providers_by_place(build, Workspace(spark, data_dir, with_exclusions=False).directory)
+        build.commit()
+    version = sinks.current_versions(spark, out)["providers_by_place"]
+    placed = spark.read.schema(views.SCHEMA).parquet(sinks.table_folder(out, "providers_by_place", version))
+    return views.in_view(placed, south, west, north, east)
+
+
+def unusual_code_sets(spark: SparkSession, data_dir: str, out: str, min_share: float, min_lift: float) -> DataFrame:
+    """Write the unusual sets of codes and the providers billing each as two tables; returns the sets."""
+    billed = Workspace(spark, data_dir, with_exclusions=False).lines.select("npi", "hcpcs_code").distinct()
+    baskets, shares, total = code_sets.stored_baskets(billed, min_share)
+    build = Build(spark, out)
+    sets = build.write("code_sets", lambda: code_sets.unusual_code_sets(baskets, shares, total, min_share, min_lift))
+    build.write("code_set_providers", lambda: code_sets.providers_of_sets(sets, baskets, shares))
+    build.commit()
+    return sets.drop("items")
+
+
 def validate_spending_file(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     """Check every payment line in one pass; store good and bad lines; return the bad ones.
 

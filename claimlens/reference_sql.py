@@ -15,21 +15,25 @@ from claimlens.operators import (
     exclusions,
     maps,
     name_matches,
+    periods,
     quality,
     rankings,
+    reappearing,
     risk,
     rollups,
     search,
     timeseries,
+    views,
 )
 from claimlens.plans import marts
+from claimlens.streaming import alerts
 from claimlens.streaming import rollups as streaming
 from claimlens.streaming import screening
 
 
 def statements() -> dict[str, str]:
     modules = (rollups, directory, exclusions, rankings, benchmarks, risk, timeseries, search, quality, analytics,
-               maps, name_matches, marts, streaming, screening)
+               maps, name_matches, periods, reappearing, views, marts, streaming, screening, alerts)
     out: dict[str, str] = {}
     for module in modules:
         for attr, value in vars(module).items():
