@@ -36,27 +36,38 @@ def _stated(directory: DataFrame) -> DataFrame:
     return directory.filter(F.col("state").isNotNull()).select("npi", "state")
 
 
+def _eligible(provider_procedure: DataFrame, directory: DataFrame, min_claims: int) -> DataFrame:
+    return (provider_procedure.filter(F.col("total_claims") >= min_claims)
+            .select("npi", "hcpcs_code", "total_claims", "total_paid")
+            .join(_stated(directory), "npi"))
+
+
+def peer_rates(provider_procedure: DataFrame, directory: DataFrame, min_claims: int = 10, min_peers: int = 5) -> DataFrame:
+    """(state, hcpcs_code, _rate): paid per claim of every peer group that is large enough."""
+    return (_eligible(provider_procedure, directory, min_claims).groupBy("state", "hcpcs_code")
+            .agg(F.count("npi").alias("_peers"), sum_money("total_paid").alias("_gp"),
+                 sum_long("total_claims").alias("_gc"))
+            .withColumn("_rate", ratio("_gp", "_gc"))
+            .filter((F.col("_peers") >= min_peers) & (F.col("_rate") > 0))
+            .select("state", "hcpcs_code", "_rate"))
+
+
 def outlier_ratios(provider_procedure: DataFrame, directory: DataFrame, min_claims: int = 10,
-                   min_peers: int = 5) -> DataFrame:
-    """Eligible (npi, code) rows in a peer group, with their ratio to the group rate."""
-    eligible = (provider_procedure.filter(F.col("total_claims") >= min_claims)
-                .select("npi", "hcpcs_code", "total_claims", "total_paid")
-                .join(_stated(directory), "npi"))
-    groups = (eligible.groupBy("state", "hcpcs_code")
-              .agg(F.count("npi").alias("_peers"), sum_money("total_paid").alias("_gp"),
-                   sum_long("total_claims").alias("_gc"))
-              .withColumn("_rate", ratio("_gp", "_gc"))
-              .filter((F.col("_peers") >= min_peers) & (F.col("_rate") > 0))
-              .select("state", "hcpcs_code", "_rate"))
-    return (eligible.join(groups, ["state", "hcpcs_code"])
+                   min_peers: int = 5, rates: DataFrame | None = None) -> DataFrame:
+    """Eligible (npi, code) rows in a peer group, with their ratio to the group rate.
+
+    ``rates`` are the groups' rates where they are known already.
+    """
+    groups = rates if rates is not None else peer_rates(provider_procedure, directory, min_claims, min_peers)
+    return (_eligible(provider_procedure, directory, min_claims).join(groups, ["state", "hcpcs_code"])
             .withColumn("ratio", ratio("total_paid", "total_claims") / F.col("_rate"))
             .select("npi", "state", "hcpcs_code", "total_paid", "ratio"))
 
 
 def billing_outliers(provider_procedure: DataFrame, directory: DataFrame, min_claims: int = 10,
-                     min_peers: int = 5, ratio_threshold: float = 10.0) -> DataFrame:
+                     min_peers: int = 5, ratio_threshold: float = 10.0, rates: DataFrame | None = None) -> DataFrame:
     """Per provider: outlying codes, the largest ratio, and paid on outlying codes."""
-    rows = outlier_ratios(provider_procedure, directory, min_claims, min_peers)
+    rows = outlier_ratios(provider_procedure, directory, min_claims, min_peers, rates)
     hit = F.col("ratio") >= ratio_threshold
     return rows.groupBy("npi").agg(
         F.count_if(hit).alias("procs_10x"),
@@ -83,19 +94,31 @@ def yoy_growth(yearly: DataFrame, min_prior: float = 10000, min_current: float =
     )
 
 
-def rare_procedure_mix(provider_procedure: DataFrame, directory: DataFrame, min_claims: int = 5,
-                       rare_share: float = 0.02, min_codes: int = 3) -> DataFrame:
-    """Per provider with at least ``min_codes`` billed codes: codes billed and rare ones."""
+def _billed(provider_procedure: DataFrame, providers: DataFrame, min_claims: int) -> DataFrame:
+    return (provider_procedure.filter(F.col("total_claims") >= min_claims)
+            .select("npi", "hcpcs_code").join(providers, "npi"))
+
+
+def code_rarity(provider_procedure: DataFrame, directory: DataFrame, min_claims: int = 5,
+                rare_share: float = 0.02) -> DataFrame:
+    """(state, hcpcs_code, _rare): whether few of the state's directory providers bill the code."""
     providers = _stated(directory)
     # One row per state: two-letter codes bound this side to a few hundred rows.
     sizes = providers.groupBy("state").agg(F.count("npi").alias("_size"))
-    billed = (provider_procedure.filter(F.col("total_claims") >= min_claims)
-              .select("npi", "hcpcs_code").join(providers, "npi"))
-    counts = (billed.groupBy("state", "hcpcs_code").agg(F.count("npi").alias("_n"))
-              .join(sizes, "state")
-              .withColumn("_rare", ratio("_n", "_size") < rare_share)
-              .select("state", "hcpcs_code", "_rare"))
-    return (billed.join(counts, ["state", "hcpcs_code"])
+    return (_billed(provider_procedure, providers, min_claims).groupBy("state", "hcpcs_code").agg(F.count("npi").alias("_n"))
+            .join(sizes, "state")
+            .withColumn("_rare", ratio("_n", "_size") < rare_share)
+            .select("state", "hcpcs_code", "_rare"))
+
+
+def rare_procedure_mix(provider_procedure: DataFrame, directory: DataFrame, min_claims: int = 5,
+                       rare_share: float = 0.02, min_codes: int = 3, rarity: DataFrame | None = None) -> DataFrame:
+    """Per provider with at least ``min_codes`` billed codes: codes billed and rare ones.
+
+    ``rarity`` says which codes are rare where that is known already.
+    """
+    counts = rarity if rarity is not None else code_rarity(provider_procedure, directory, min_claims, rare_share)
+    return (_billed(provider_procedure, _stated(directory), min_claims).join(counts, ["state", "hcpcs_code"])
             .groupBy("npi")
             .agg(F.count(F.lit(1)).alias("total_procs"), F.count_if(F.col("_rare")).alias("rare_procs"))
             .filter(F.col("total_procs") >= min_codes))

@@ -57,6 +57,13 @@ LAYOUT = {
     "exclusion_matches": ("npi",),
     "map_tiles": ("level", "x", "y"),
     "billing_returns": ("hcpcs_code", "state", "month"),
+    "risk_months": ("npi", "hcpcs_code", "month"),
+    "risk_codes": ("npi", "hcpcs_code"),
+    "risk_years": ("npi", "year"),
+    "risk_providers": ("npi",),
+    "risk_peer_rates": ("state", "hcpcs_code"),
+    "risk_rare_codes": ("state", "hcpcs_code"),
+    "risk_scores": ("npi",),
     "code_sets": ("codes",),
     "code_set_providers": ("codes", "npi"),
 }
