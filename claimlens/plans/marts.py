@@ -447,26 +447,18 @@ def validate_spending_file(spark: SparkSession, data_dir: str, out: str) -> Data
 
     The reference statement of the returned rows is ``quality.VALIDATE_SPENDING_FILE_SQL``.
 
-    The lines are written once, partitioned by status, so the clean table
-    (``status=clean``) and the quarantine (``status=quarantine``, with a
-    reason) come from a single scan and a single write. The good and bad
-    counts are in the commit log under ``spending_clean`` and
-    ``spending_quarantine``.
+    Two tables appear under ``out``: ``spending_clean`` with the good lines as
+    they were given, and ``spending_quarantine`` with the bad ones and a reason.
+    ``sinks.read_table`` opens either by name.
     """
     ws = Workspace(spark, data_dir, with_exclusions=False)
-    validated = quality.with_validation(quality.spending_as_given(ws.raw("provider_spending")))
-    status = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    checked = stored(quality.with_validation(quality.spending_as_given(ws.raw("provider_spending"))), "validated-lines")
     build = Build(spark, out)
-    path = f"{out.rstrip('/')}/validated_lines/v={build.version}"
-    validated.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(path)
-    checked = spark.read.parquet(path)
-    counts = checked.groupBy("status").agg(F.count(F.lit(1)).alias("row_count")).collect()
-    by_status = {r["status"]: r["row_count"] for r in counts}
-    sinks.commit(spark, out, [("spending_clean", build.version, int(by_status.get("clean", 0))),
-                              ("spending_quarantine", build.version, int(by_status.get("quarantine", 0)))])
-    return (checked.filter(F.col("status") == "quarantine")
-            .select("npi", "servicing_npi", "hcpcs_code", "month", "total_beneficiaries", "total_claims",
-                    "total_paid", "reason"))
+    tables = build.write_all({"spending_clean": lambda: checked.filter("reason is null").drop("reason"),
+                              "spending_quarantine": lambda: checked.filter("reason is not null")})
+    build.commit()
+    return tables["spending_quarantine"].select("npi", "servicing_npi", "hcpcs_code", "month", "total_beneficiaries", "total_claims",
+                                                "total_paid", "reason")
 
 
 # Reference SQL (DuckDB) for what each build returns, used by the tests.

@@ -83,9 +83,10 @@ def test_validation_splits_every_line_once(spark, sf001, scratch):
     out = os.path.join(scratch, "validated")
     bad = jobs.validate_spending_file(spark, sf001, out)
     raw = readers.read_raw(spark, sf001, "provider_spending")
-    stored = spark.read.parquet(glob.glob(os.path.join(out, "validated_lines", "v=*"))[0])
-    assert stored.count() == raw.count()
-    assert bad.count() == stored.filter(F.col("status") == "quarantine").count()
+    clean, quarantine = (sinks.read_table(spark, out, name) for name in ("spending_clean", "spending_quarantine"))
+    assert clean.count() + quarantine.count() == raw.count()
+    assert len(clean.columns) == len(raw.columns)
+    assert bad.count() == quarantine.count()
     assert set(r["reason"] for r in bad.collect()) <= set(quality.VALIDATION_RULES)
 
 
