@@ -23,6 +23,7 @@ from claimlens.operators import rankings, reappearing, views
 from claimlens.operators import risk as risk_ops
 from claimlens.operators import rollups
 from claimlens.operators import search as search_ops
+from claimlens.operators import similar
 from claimlens.operators import timeseries as ts_ops
 from claimlens.plans import marts as mart_plans
 from claimlens.session import scratch_path, stored
@@ -577,6 +578,12 @@ def exclusion_name_matches(spark: SparkSession, data_dir: str, max_distance: int
     return name_matches.exclusion_name_matches(ws.raw("exclusion_list"), ws.directory, max_distance)
 
 
+def similar_providers(spark: SparkSession, data_dir: str, k: int = similar.PEERS, min_similarity: float = similar.MIN_SIMILARITY,
+                      marts: str | None = None) -> DataFrame:
+    """Per provider: the others with the most similar mix of procedure codes."""
+    return similar.similar_providers(_ws(spark, data_dir, marts).provider_procedure, k, min_similarity)
+
+
 def provider_mix_clusters(spark: SparkSession, data_dir: str, k: int = 8, marts: str | None = None) -> DataFrame:
     """Billing providers clustered by their share of paid across procedure codes."""
     shares = stored(models.code_shares(_ws(spark, data_dir, marts).provider_procedure), "code-shares")

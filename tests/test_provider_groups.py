@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from claimlens import jobs
 from claimlens.functions.columns import sum_money
-from claimlens.operators import code_sets, dense_groups, levels, periods, reappearing, views
+from claimlens.operators import code_sets, dense_groups, levels, periods, reappearing, similar, views
 from claimlens.plans import marts, risk_refresh
 from claimlens.sources import readers, sinks
 from claimlens.streaming import alerts
@@ -199,6 +199,34 @@ def test_alerts_are_raised_and_withdrawn_once_across_restarts(spark, scratch):
     assert len(alerts.alert_log(spark, out).collect()) == 3
 
 
+# -- similar providers -------------------------------------------------------------------------------
+
+def test_peers_reach_nine_tenths_of_the_exact_lists(spark, sf001):
+    billed = jobs.provider_procedure(spark, sf001)
+    same = [(f"same{i}", code, 1, i * claims, builders.money(1)) for i in range(1, 41) for code, claims in (("X1", 1), ("X2", 3))]
+    billed = billed.unionByName(spark.createDataFrame(same + [("none", "X1", 1, 0, builders.money(1))], billed.schema))
+    mixes = {}
+    for r in billed.filter("total_claims > 0").collect():
+        mixes.setdefault(r["npi"], {})[r["hcpcs_code"]] = r["total_claims"]
+    names, codes = sorted(mixes), sorted({code for mix in mixes.values() for code in mix})
+    shares = np.array([[mixes[n].get(c, 0) for c in codes] for n in names], float)
+    shares /= shares.sum(axis=1, keepdims=True)
+    exact = np.array([np.minimum(shares, own).sum(axis=1) / np.maximum(shares, own).sum(axis=1) for own in shares])
+    np.fill_diagonal(exact, -1)
+    found = {}
+    for r in similar.similar_providers(billed).collect():
+        assert r["similarity"] == pytest.approx(exact[names.index(r["npi"]), names.index(r["peer_npi"])]) and r["similarity"] >= 0.5
+        found.setdefault(r["npi"], []).append((r["rank"], r["similarity"], r["peer_npi"]))
+    reached = entries = 0
+    for name, row in zip(names, exact):
+        best = [s for s in sorted(row, reverse=True)[:10] if s >= 0.5]
+        peers = sorted(found.get(name, []))
+        assert [rank for rank, _, _ in peers] == list(range(1, len({p for _, _, p in peers}) + 1)) and len(peers) <= 10
+        entries += len(best)
+        reached += sum(s >= best[-1] - 1e-9 for _, s, _ in peers) if best else 0
+    assert reached >= 0.9 * entries > 0 and len(found["same7"]) == 10 and "none" not in found
+
+
 # -- refreshed scores --------------------------------------------------------------------------------
 
 def test_refreshed_scores_equal_a_clean_run(spark, sf0001, scratch):
