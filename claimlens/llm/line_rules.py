@@ -7,8 +7,10 @@ of their text with them are rejected.
 
 Copies of one document must not turn its lines into boilerplate. Lines in many
 rows of a host are therefore only candidates, and documents are told apart by
-their other text, their own. Documents with next to no own text are copies, or
-near copies, of one another and count as one.
+their other text, their own. Documents with little own text are either copies
+or thin pages, a frame around a line or two. An edited line of a copy shares
+three-word windows with the host's common lines, a page's own line does not.
+Copies count as one document, thin pages each as one.
 """
 
 from __future__ import annotations
@@ -32,6 +34,9 @@ MAX_LINE_PERCENT = 1
 MIN_LINE_DOCUMENTS = 20
 # A document is depleted when boilerplate makes up more than this share of its line text.
 MAX_REMOVED_PERCENT = 75
+# A line is known by its WINDOWS_PER_LINE smallest window hashes. With MIN_SHARED_PERCENT of them in common lines, it is an edited one.
+WINDOWS_PER_LINE = 8
+MIN_SHARED_PERCENT = 25
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -71,6 +76,16 @@ def _line_hash(line: Column) -> Column:
     return F.xxhash64(F.lower(F.btrim(line)))
 
 
+def _line_windows(line: Column) -> Column:
+    """The smallest hashes of a line's three-word windows; a line of fewer words is one window."""
+    def smallest(words: Column) -> Column:
+        windows = F.transform(F.slice(words, F.lit(1), F.greatest(F.size(words) - 2, F.lit(1))),
+                              lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)))
+        return F.slice(F.sort_array(F.array_distinct(windows)), 1, WINDOWS_PER_LINE)
+
+    return _let(F.split(F.lower(F.btrim(line)), SPACES), smallest)
+
+
 def _chars(lines: str) -> Column:
     return F.aggregate(lines, F.lit(0).cast("long"), lambda n, line: n + line["chars"])
 
@@ -81,6 +96,23 @@ def _mark(line: Column) -> Column:
     return -F.log(even) / line["chars"]
 
 
+def _thin_pages(marked: DataFrame, rows: DataFrame) -> DataFrame:
+    """(row, ``page``) of the rows in ``marked`` that have a line unlike the common lines of their host.
+
+    ``page`` is the smallest hash of such a line. Copies of a text, edited or not, have none.
+    """
+    lines = stored(marked.join(rows.select("row", "line_windows"), "row")
+                   .select("row", "host", F.transform("common", lambda line: line["hash"]).alias("common"), F.inline("line_windows"))
+                   .select("row", "host", "hash", "windows", F.array_contains("common", F.col("hash")).alias("is_common")), "lines-of-thin-texts")
+    known = lines.filter("is_common").select("host", F.explode("windows").alias("window")).distinct()
+    own = lines.filter("not is_common").groupBy("host", "hash").agg(F.any_value("windows").alias("windows"))
+    edited = (own.select("host", "hash", F.size("windows").alias("size"), F.explode("windows").alias("window"))
+              .join(known, ["host", "window"]).groupBy("host", "hash", "size").agg(F.count(F.lit(1)).alias("shared"))
+              .filter(100 * F.col("shared") >= MIN_SHARED_PERCENT * F.col("size")))
+    return (lines.filter("not is_common").join(edited, ["host", "hash"], "left_anti")
+            .groupBy("row").agg(F.min("hash").alias("page")))
+
+
 def _boilerplate(rows: DataFrame) -> DataFrame:
     """Per row with boilerplate lines: their hashes and how many characters of the text they make up."""
     limits = rows.groupBy("host").agg((F.count(F.lit(1)) * MAX_LINE_PERCENT / 100).alias("limit"))
@@ -94,9 +126,12 @@ def _boilerplate(rows: DataFrame) -> DataFrame:
     common = (rows.select("row", "host", F.inline("lines")).join(candidates, ["host", "hash"])
               .groupBy("row", "host").agg(F.collect_list(F.struct("hash", "chars")).alias("common")))
     own = F.array_min(F.array_except(F.transform("lines", _mark), F.transform("common", _mark)))
-    is_copy = 100 * _chars("common") > MAX_REMOVED_PERCENT * _chars("lines")
-    holding = stored(common.join(rows.select("row", "lines"), "row")
-                     .select("row", "host", "common", F.when(is_copy, -1.0).otherwise(own).alias("document")), "common-lines-of-texts")
+    mostly_common = 100 * _chars("common") > MAX_REMOVED_PERCENT * _chars("lines")
+    marked = stored(common.join(rows.select("row", "lines"), "row")
+                    .select("row", "host", "common", own.alias("own"), mostly_common.alias("mostly_common")), "common-lines-of-texts")
+    pages = _thin_pages(marked.filter("mostly_common"), rows)
+    named = F.when(F.col("mostly_common"), F.coalesce("page", F.lit(0))).otherwise(F.xxhash64("own"))
+    holding = stored(marked.join(pages, "row", "left").select("row", "host", "common", named.alias("document")), "told-apart-texts")
     boilerplate = above_limit(holding.select("host", "document", F.explode("common.hash").alias("hash")).distinct(), "boilerplate-lines")
     return (holding.select("row", "host", F.inline("common")).join(boilerplate, ["host", "hash"])
             .groupBy("row").agg(F.sum("chars").alias("removed"), F.collect_set("hash").alias("boilerplate")))
@@ -105,7 +140,8 @@ def _boilerplate(rows: DataFrame) -> DataFrame:
 def with_text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with counts of words, symbols, repeated lines and repeated words, and ``base_failed``.
 
-    Also adds ``lines``: hash and length of each line that has a word. Null
+    Also adds ``lines``, hash and length of each line that has a word, and
+    ``line_windows``, hash and smallest window hashes of each such line. Null
     texts count as empty, have no words and fail.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
@@ -118,7 +154,8 @@ def with_text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
         "n_symbols": (F.char_length(whole) - F.char_length(F.regexp_replace(whole, SYMBOLS, ""))).cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct(F.transform("_lines", lambda line: F.xxhash64(line))))).cast("long"),
         "n_repeat_words": _repeated_words(F.col("_words")),
-        "lines": F.transform("_lines", lambda line: F.struct(_line_hash(line).alias("hash"), F.char_length(line).alias("chars")))})
+        "lines": F.transform("_lines", lambda line: F.struct(_line_hash(line).alias("hash"), F.char_length(line).alias("chars"))),
+        "line_windows": F.transform("_lines", lambda line: F.struct(_line_hash(line).alias("hash"), _line_windows(line).alias("windows")))})
     return measured.drop("_words", "_lines").withColumn(
         "base_failed", (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
 
@@ -136,7 +173,7 @@ def judge(docs: DataFrame, text: str = "text", host: str = "source", keep_text:
                   .withColumn("row", F.monotonically_increasing_id()), "measured-texts")
     depleted = 100 * F.coalesce("removed", F.lit(0)) > MAX_REMOVED_PERCENT * _chars("lines")
     return (rows.join(_boilerplate(rows), "row", "left").withColumn("kept", ~F.col("base_failed") & ~depleted)
-            .drop("row", "host", "removed", "lines"))
+            .drop("row", "host", "removed", "lines", "line_windows"))
 
 
 def clean(docs: DataFrame, text: str = "text", host: str = "source", size: str = "n_chars") -> DataFrame:
