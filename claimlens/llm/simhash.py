@@ -8,7 +8,7 @@ found among fingerprints that agree on some pair of blocks.
 Those candidates are compared bit-sliced: the fingerprints of a block of rows
 are turned into bit planes, one plane per bit position with one bit per row, and
 carry-save counters add up the differences of 64 rows per machine word. A query
-stops as soon as every row of the block is beyond the distance.
+abandons the block as soon as every other row is beyond the distance.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ UPPER, LOWER = bytes(range(65, 91)), bytes(range(97, 123))
 # Rows compared at once; larger groups are split into pairs of parts of half this size.
 BLOCK_ROWS = 4096
 SMALL_BLOCK_ROWS = 512
+# Bit planes read between two looks at which queries still have a row within the distance.
+PLANES_PER_TEST = 8
 
 
 def fingerprints_of(texts: list[bytes], shingle_words: int) -> np.ndarray:
@@ -81,27 +83,43 @@ def block_masks(max_distance: int) -> list[int]:
     return [m - (1 << 64) if m >> 63 else m for m in masks]
 
 
+def bit_planes(values: np.ndarray) -> np.ndarray:
+    """Row b holds bit b of all values, 64 of them to a word; missing values count as 0."""
+    padded = np.zeros(-(-len(values) // 64) * 64, np.uint64)
+    padded[: len(values)] = values
+    bits = np.unpackbits(padded.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+    return np.packbits(bits.T.copy(), axis=1, bitorder="little").view(np.uint64)
+
+
 def near_rows(values: np.ndarray, max_distance: int) -> np.ndarray:
     """Bit matrix (rows, words): bit j of row i says whether values i and j differ in at most ``max_distance`` bits."""
     n = len(values)
     words = -(-n // 64)
-    padded = np.zeros(64 * words, np.uint64)
-    padded[:n] = values
-    bits = np.unpackbits(padded.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    planes = np.packbits(bits.T.copy(), axis=1, bitorder="little").view(np.uint64)
+    planes = bit_planes(values)
     levels = max_distance.bit_length()
     near = np.zeros((n, words), np.uint64)
+    spare = np.zeros(words, np.uint64)
+    spare[-1] = ~(~np.uint64(0) >> np.uint64(64 * words - n))
     for start in range(0, n, 256):
-        queries = values[start : start + 256]
-        counters = [np.zeros((len(queries), words), np.uint64) for _ in range(levels)]
-        beyond = np.zeros((len(queries), words), np.uint64)
+        rows = np.arange(start, min(start + 256, n))
+        # A query is always near itself: its own bit and those after the last row don't keep it going.
+        own = np.zeros((len(rows), words), np.uint64)
+        own[np.arange(len(rows)), rows // 64] = np.uint64(1) << (rows % 64).astype(np.uint64)
+        near[rows] = own
+        own |= spare
+        counters = np.zeros((levels, len(rows), words), np.uint64)
+        beyond = np.zeros_like(own)
         for bit in range(64):
-            carry = planes[bit] ^ (np.uint64(0) - (queries >> np.uint64(bit) & np.uint64(1)))[:, None]
+            carry = planes[bit] ^ (np.uint64(0) - (values[rows] >> np.uint64(bit) & np.uint64(1)))[:, None]
             for level in range(levels):
                 counters[level], carry = counters[level] ^ carry, counters[level] & carry
             beyond |= carry
-            if bit % 8 == 7 and (beyond == ~np.uint64(0)).all():
-                break
+            if bit % PLANES_PER_TEST == PLANES_PER_TEST - 1:
+                going = (beyond | own != ~np.uint64(0)).any(axis=1)
+                if not going.all():
+                    rows, own, beyond, counters = rows[going], own[going], beyond[going], counters[:, going]
+                if not len(rows):
+                    break
         # The counters hold distances up to 2 ** levels - 1: compare them with the limit, highest bit first.
         equal, more = ~beyond, beyond
         for level in reversed(range(levels)):
@@ -110,7 +128,7 @@ def near_rows(values: np.ndarray, max_distance: int) -> np.ndarray:
             else:
                 more = more | equal & counters[level]
                 equal = equal & ~counters[level]
-        near[start : start + 256] = ~more
+        near[rows] = ~more
     near[:, -1] &= ~np.uint64(0) >> np.uint64(64 * words - n)
     return near
 
