@@ -6,7 +6,8 @@ each is a tail shorter than the sequence. A task packs its tails in groups:
 1. It enumerates pairs and triples of tail lengths that fill a sequence exactly.
 2. It solves, by non-negative least squares, how often to repeat each
    combination so that together they use up the histogram of tail lengths.
-3. It rounds the counts and takes tails accordingly, uncut.
+3. It rounds the counts and takes tails accordingly, uncut, then solves again
+   for what is left, until no combination fits.
 4. It lays the remaining tails end to end, longest first, and cuts them at the
    sequence ends.
 
@@ -66,46 +67,59 @@ def combinations(window: int) -> np.ndarray:
     return np.stack([first[kept], third[kept], second[kept]], 1)
 
 
-def repeat_counts(histogram: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """(combinations, how often to use each) so that no length is used more often than it occurs.
+def least_squares(combos: np.ndarray, histogram: np.ndarray) -> np.ndarray:
+    """How often to use each combination, not below 0, so that the lengths used come closest to the histogram.
 
-    ``histogram[n]`` counts the tails of length n. The counts minimise the
-    squared difference between used and present lengths (accelerated projected
-    gradient steps over the most promising combinations), then are rounded and
-    cut to what is there.
+    Accelerated projected gradient steps; the length 0 of pairs does not count.
     """
-    available = histogram.astype(np.float64)
-    available[0] = np.inf
-    combos = combinations(window)
-    scarcest = available[combos].min(axis=1)
-    present = np.flatnonzero(scarcest > 0)
-    chosen = present[np.argsort(-scarcest[present], kind="stable")[:COMBINATIONS]]
-    combos = combos[chosen]
-    if not len(combos):
-        return combos, np.zeros(0, np.int64)
-    used_by = np.bincount(combos.ravel(), minlength=window)
-    used_by[0] = 0
-    step = 1 / (3.0 * used_by.max())
     target = histogram.astype(np.float64)
     target[0] = 0
+    used_by = np.bincount(combos.ravel(), minlength=len(target))
+    used_by[0] = 0
+    step = 1 / (3.0 * used_by.max())
     x = y = np.zeros(len(combos))
     momentum = 1.0
     for _ in range(STEPS):
-        excess = np.bincount(combos.ravel(), np.repeat(y, 3), window) - target
+        excess = np.bincount(combos.ravel(), np.repeat(y, 3), len(target)) - target
         excess[0] = 0
         new = np.maximum(y - step * excess[combos].sum(axis=1), 0)
         following = (1 + np.sqrt(1 + 4 * momentum**2)) / 2
         y, x, momentum = new + (momentum - 1) / following * (new - x), new, following
-    counts = np.zeros(len(combos), np.int64)
+    return x
+
+
+def repeat_counts(histogram: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """(combinations, how often to use each) so that no length is used more often than it occurs.
+
+    ``histogram[n]`` counts the tails of length n. The most promising
+    combinations are solved for, their counts rounded and cut to what is there,
+    and the rest of the histogram is solved again until no combination fits it.
+    Of counts that all round to 0, the larger half is taken once.
+    """
     left = histogram.astype(np.int64)
-    for i in np.argsort(-x, kind="stable"):
-        times = int(round(x[i]))
-        lengths, need = np.unique(combos[i][combos[i] > 0], return_counts=True)
-        times = min(times, int((left[lengths] // need).min()))
-        if times > 0:
-            left[lengths] -= times * need
-            counts[i] = times
-    return combos, counts
+    found, repeats = [np.zeros((0, 3), np.int64)], [np.zeros(0, np.int64)]
+    every = combinations(window)
+    needed = (every[:, :, None] == every[:, None, :]).sum(axis=2)
+    while True:
+        available = left.copy()
+        available[0] = histogram.sum()
+        scarcest = (available[every] // needed).min(axis=1)
+        every, needed, scarcest = every[scarcest > 0], needed[scarcest > 0], scarcest[scarcest > 0]
+        combos = every[np.argsort(-scarcest, kind="stable")[:COMBINATIONS]]
+        if not len(combos):
+            return np.concatenate(found), np.concatenate(repeats)
+        x = least_squares(combos, left)
+        wanted = np.rint(x).astype(np.int64)
+        if not wanted.any():
+            wanted = (x >= np.median(x)).astype(np.int64)
+        counts = np.zeros(len(combos), np.int64)
+        for i in np.argsort(-x, kind="stable"):
+            if wanted[i]:
+                lengths, need = np.unique(combos[i][combos[i] > 0], return_counts=True)
+                counts[i] = min(wanted[i], (left[lengths] // need).min())
+                left[lengths] -= counts[i] * need
+        found.append(combos[counts > 0])
+        repeats.append(counts[counts > 0])
 
 
 def place_tails(lengths: np.ndarray, window: int) -> Iterator[tuple[int, int, int, int, int]]:

@@ -87,6 +87,15 @@ def test_repeat_counts_never_exceed_the_histogram():
     assert used.sum() > 0.8 * histogram.sum()
 
 
+@pytest.mark.parametrize("tails", [1, 2, 300, 3000])
+def test_least_squares_places_most_tails(tails):
+    histogram = np.bincount(np.random.default_rng(tails).integers(1, 1024, tails), minlength=1024)
+    combos, counts = packing.repeat_counts(histogram, 1024)
+    used = np.bincount(combos.ravel(), np.repeat(counts, 3), 1024)[1:]
+    assert (combos.sum(axis=1) == 1024).all() and (used <= histogram[1:]).all()
+    assert tails < 300 or used.sum() > tails / 2
+
+
 def test_simhash_groups_equal_brute_force(spark):
     base = " ".join(f"w{i}" for i in range(400))
     texts = [base, base, base.replace("w17 ", "new "), base.upper(), "other text entirely", "", None, "one", " ".join(f"v{i}" for i in range(300))]
@@ -115,6 +124,22 @@ def test_bit_sliced_distances_equal_popcounts():
         assert (near == (np.bitwise_count(values[:, None] ^ values) <= distance)).all()
 
 
+def test_blocks_without_near_rows_are_abandoned(monkeypatch):
+    read = set()
+
+    class Planes(list):
+        def __getitem__(self, bit):
+            read.add(bit)
+            return super().__getitem__(bit)
+
+    planes = simhash.bit_planes
+    monkeypatch.setattr(simhash, "bit_planes", lambda values: Planes(planes(values)))
+    values = np.random.default_rng(5).integers(0, 1 << 63, 300).astype(np.uint64)
+    assert np.bitwise_count(simhash.near_rows(values, 3)).sum() == 300 and max(read) < 48
+    values[299] = values[0] ^ np.uint64(1)
+    assert np.bitwise_count(simhash.near_rows(values, 3)).sum() == 302 and max(read) == 63
+
+
 def test_line_rules_measures_and_boilerplate(spark):
     words = [" ".join(f"{chr(97 + i % 26)}{i}x{j}" for j in range(60)) for i in range(100)]
     texts = [f"{w}\nAll rights reserved." for w in words] + ["a b c a b c " * 20, "short", None, f"{words[0]}\n{words[0]}"]
@@ -141,6 +166,18 @@ def test_near_copies_leave_lines_and_frames_of_pages_go(spark):
     assert sorted(r["text"] for r in cleaned if r["source"] == "pages") == sorted(pages + others)
 
 
+def test_hosts_of_thin_pages_are_depleted_but_copies_stay(spark):
+    # Made-up hosts of 400 rows: a menu with one line of its own per page, and copies of a text with a word edited in each.
+    menu = "\n".join(f"Menu entry number {i} of this site" for i in range(30))
+    pages = [f"{menu}\n" + " ".join(f"p{i}x{j}" for j in range(12)) for i in range(400)]
+    lines = [[f"w{i}x{j}" for j in range(12)] for i in range(10)]
+    copies = ["\n".join(" ".join(f"edit{n}" if (i, j) == (n % 10, n % 12) else w for j, w in enumerate(line))
+                        for i, line in enumerate(lines)) for n in range(400)]
+    rows = [(t, "pages") for t in pages] + [(t, "copies") for t in copies] + [(copies[0], "copies")] * 50
+    cleaned = line_rules.clean(spark.createDataFrame(rows, "text string, source string")).collect()
+    assert sorted(r["text"] for r in cleaned) == sorted(copies + [copies[0]] * 50)
+
+
 def test_passages_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     vocabulary = [f"t{i}" for i in range(500)]
