@@ -81,9 +81,9 @@ def _line_windows(line: Column) -> Column:
     def smallest(words: Column) -> Column:
         windows = F.transform(F.slice(words, F.lit(1), F.greatest(F.size(words) - 2, F.lit(1))),
                               lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)))
-        return F.slice(F.sort_array(F.array_distinct(windows)), 1, WINDOWS_PER_LINE)
+        return F.slice(F.sort_array(windows), 1, WINDOWS_PER_LINE)
 
-    return _let(F.split(F.lower(F.btrim(line)), SPACES), smallest)
+    return _let(F.split(F.lower(F.btrim(line)), " "), smallest)
 
 
 def _chars(lines: str) -> Column:
