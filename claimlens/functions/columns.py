@@ -120,22 +120,6 @@ def month_text(key: str | Column) -> Column:
                     F.lpad((k % 100).cast("string"), 2, "0"))
 
 
-def month_order(c: str | Column = "month") -> Column:
-    """A month text of up to eight bytes as a long that orders like the text.
-
-    Unlike ``month_key`` it takes any form (``202001`` as well as ``2020-01``),
-    so no line is left out of a first or last month, and minima and maxima still
-    aggregate by hashing. Of longer texts the first eight bytes count.
-    """
-    digits = F.substring(F.rpad(F.hex(col(c)), 16, "0"), 1, 16)
-    return F.conv(digits, 16, -10).cast("bigint")
-
-
-def month_of_order(order: str | Column) -> Column:
-    """Inverse of ``month_order``."""
-    return F.rtrim(F.decode(F.unhex(F.lpad(F.hex(col(order)), 16, "0")), "UTF-8"), F.lit("\0"))
-
-
 def year_of_month(c: str | Column = "month") -> Column:
     """Calendar year of a 'YYYY-MM' text as int (null when not a number)."""
     return F.substring(col(c), 1, 4).try_cast("int")

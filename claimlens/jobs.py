@@ -353,7 +353,7 @@ def _risk_signals(ws: Workspace) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 def risk_scores(spark: SparkSession, data_dir: str, marts: str | None = None) -> DataFrame:
     """Providers flagged by at least two risk signals, with their scores."""
-    return risk_ops.risk_scores(*_risk_signals(_ws(spark, data_dir, marts).condensed()))
+    return risk_ops.risk_scores(*_risk_signals(_ws(spark, data_dir, marts).condensed(yearly=True)))
 
 
 def risk_ranking(spark: SparkSession, data_dir: str, limit: int = 10, marts: str | None = None) -> DataFrame:
@@ -361,14 +361,14 @@ def risk_ranking(spark: SparkSession, data_dir: str, limit: int = 10, marts: str
 
     The scores are written once, then counted and ranked.
     """
-    ws = _ws(spark, data_dir, marts).condensed()
+    ws = _ws(spark, data_dir, marts).condensed(yearly=True)
     scores = stored(risk_ops.risk_scores(*_risk_signals(ws)), "risk-scores")
     return risk_ops.risk_ranking(scores, ws.directory, limit)
 
 
 def risk_signal_sensitivity(spark: SparkSession, data_dir: str, marts: str | None = None) -> DataFrame:
     """Flagged-provider counts over a grid of thresholds and weights."""
-    ws = _ws(spark, data_dir, marts).condensed()
+    ws = _ws(spark, data_dir, marts).condensed(yearly=True)
     return risk_ops.risk_signal_sensitivity(ws.provider_procedure, ws.provider_states, ws.yearly_paid)
 
 
@@ -413,7 +413,7 @@ def provider_procedure_series_wide(spark: SparkSession, data_dir: str, npi: str
 
 def spending_growth_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per code and year: change in paid by providers entering and leaving, claim volume and price."""
-    return ts_ops.spending_growth_drivers(_ws(spark, data_dir).condensed().provider_procedure_yearly)
+    return ts_ops.spending_growth_drivers(_ws(spark, data_dir).condensed(yearly=True).provider_procedure_yearly)
 
 
 def yearly_provider_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -428,8 +428,7 @@ def code_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def provider_cohorts(spark: SparkSession, data_dir: str, marts: str | None = None) -> DataFrame:
     """Per first billing month: cohort size and members still billing in later years."""
-    ws = _ws(spark, data_dir, marts)
-    return ts_ops.provider_cohorts(ws.provider_summary, ws.provider_monthly)
+    return ts_ops.provider_cohorts(_ws(spark, data_dir, marts).provider_monthly)
 
 
 def unique_providers_in_period(spark: SparkSession, data_dir: str, month_from: str | None = periods.MONTH_FROM,
@@ -494,8 +493,12 @@ def exclusion_list_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rollup_reconciliation(spark: SparkSession, data_dir: str, marts: str | None = None) -> DataFrame:
-    """Measure totals of the lines and of every rollup, and whether they agree."""
-    ws = _ws(spark, data_dir, marts)
+    """Measure totals of the lines and of every rollup, and whether they agree.
+
+    The lines are read twice: once for the rollups, and their measures once more,
+    so that what the rollups are held against does not come from one of them.
+    """
+    ws = _ws(spark, data_dir, marts).condensed_monthly()
     return quality.rollup_reconciliation({
         "lines": ws.lines, "national_monthly": ws.national_monthly, "provider_summary": ws.provider_summary,
         "provider_monthly": ws.provider_monthly, "provider_procedure": ws.provider_procedure,
@@ -561,13 +564,13 @@ def unusual_code_sets(spark: SparkSession, data_dir: str, min_share: float = cod
 
 def state_scorecard(spark: SparkSession, data_dir: str, marts: str | None = None) -> DataFrame:
     """Per practice state: providers, paid, rate, located, listed and flagged providers."""
-    ws = _ws(spark, data_dir, marts).condensed()
+    ws = _ws(spark, data_dir, marts).condensed(yearly=True)
     return analytics.state_scorecard(ws.directory, ws.exclusions, risk_ops.risk_scores(*_risk_signals(ws)))
 
 
 def procedure_access(spark: SparkSession, data_dir: str, radius_km: float = 50.0) -> DataFrame:
     """Per code and year: how much of the country lies near a provider billing it."""
-    ws = _ws(spark, data_dir).condensed()
+    ws = _ws(spark, data_dir).condensed(yearly=True)
     return maps.procedure_access(ws.provider_procedure_yearly, ws.directory, ws.centroids, radius_km)
 
 
@@ -601,7 +604,7 @@ def _exclusion_features(spark: SparkSession, data_dir: str, marts: str | None) -
     """Labelled billing features, written once: fitting and scoring read them many times."""
     ws = _ws(spark, data_dir, marts)
     months = ws.provider_monthly
-    ws = ws.condensed()
+    ws = ws.condensed(yearly=True)
     features = models.exclusion_features(ws.directory, months, *_risk_signals(ws))
     return stored(models.labelled_features(features, ws.exclusions), "exclusion-features")
 

@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 from claimlens.functions.columns import person_or_org_name, zip5
 from claimlens.sources.sql_inputs import with_inputs
 
-DIRECTORY_COLUMNS = ("npi", "name", "state", "city", "zip", "lat", "lng", "total_paid", "total_claims",
-                     "total_beneficiaries", "unique_procedures", "first_month", "last_month")
-
 
 def _centroid(centroids: DataFrame, prefix: str) -> DataFrame:
     return centroids.select(
@@ -30,7 +27,8 @@ def provider_directory(summary: DataFrame, registry: DataFrame, centroids: DataF
 
     zip is the practice ZIP's first five characters, or the mailing ZIP's when
     the practice ZIP is null; coordinates come from the practice ZIP's centroid,
-    else the mailing ZIP's, so the two may come from different ZIPs.
+    else the mailing ZIP's, so the two may come from different ZIPs. The months
+    are there if ``summary`` has them.
     """
     reg = registry.select(
         "npi",
@@ -49,7 +47,8 @@ def provider_directory(summary: DataFrame, registry: DataFrame, centroids: DataF
         F.coalesce(F.col("p_zip5"), F.col("m_zip5")).alias("zip"),
         F.coalesce(F.col("p_lat"), F.col("m_lat")).alias("lat"),
         F.when(F.col("p_lat").isNotNull(), F.col("p_lng")).otherwise(F.col("m_lng")).alias("lng"),
-        "total_paid", "total_claims", "total_beneficiaries", "unique_procedures", "first_month", "last_month",
+        "total_paid", "total_claims", "total_beneficiaries", "unique_procedures",
+        *[c for c in ("first_month", "last_month") if c in summary.columns],
     )
 
 

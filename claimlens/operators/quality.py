@@ -140,10 +140,10 @@ def rollup_reconciliation(frames: dict[str, DataFrame]) -> DataFrame:
     must include ``lines``.
     """
     totals = reduce(lambda a, b: a.unionByName(b), [measure_totals(df, n) for n, df in frames.items()])
-    # The line totals are scalar subqueries, compared with each table's row.
-    lines = measure_totals(frames["lines"], "lines")
-    agree = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(lines.select(c).scalar()) for c in MEASURES])
-    return totals.select("table_name", *MEASURES, agree.alias("matches_lines"))
+    # One row per table, so a single group holds them all.
+    lines = F.max(F.when(F.col("table_name") == "lines", F.struct(*MEASURES))).over(Window.partitionBy(F.lit(0)))
+    agree = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col("_lines")[c]) for c in MEASURES])
+    return totals.withColumn("_lines", lines).select("table_name", *MEASURES, agree.alias("matches_lines"))
 
 
 # Reference SQL (DuckDB) stating what each report returns, used by the tests.

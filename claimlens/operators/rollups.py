@@ -11,11 +11,10 @@ Lines are all payment rows, repeats included; NPIs and codes are exact text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.functions.columns import MEASURES, measure_sums, month_of_order, month_order, sum_long, sum_money, year_of_month
-from claimlens.functions.frames import merge_single_rows
+from claimlens.functions.columns import MEASURES, measure_sums, sum_long, sum_money, year_of_month
 from claimlens.sources.sql_inputs import with_inputs
 
 M3 = list(MEASURES)
@@ -59,47 +58,39 @@ def national_monthly(lines: DataFrame) -> DataFrame:
     return national_from_provider_monthly(provider_monthly(lines))
 
 
-def summary_from_procedure_span(span: DataFrame) -> DataFrame:
-    """Provider summary from a (npi, code) frame that carries first/last month."""
-    return span.groupBy("npi").agg(
-        month_of_order(F.min(month_order("first_month"))).alias("first_month"),
-        month_of_order(F.max(month_order("last_month"))).alias("last_month"),
-        F.count("hcpcs_code").alias("unique_procedures"),
-        *measure_sums(),
-    )
+def month_span() -> list[Column]:
+    """First and last month as the full text given.
+
+    A minimum of texts makes Spark sort its rows, so take it of a monthly
+    rollup and not of the payment lines.
+    """
+    return [F.min("month").alias("first_month"), F.max("month").alias("last_month")]
 
 
-def provider_procedure_span(lines: DataFrame) -> DataFrame:
-    """(npi, code) totals with the first and last month billed."""
-    return lines.groupBy("npi", "hcpcs_code").agg(
-        month_of_order(F.min(month_order("month"))).alias("first_month"),
-        month_of_order(F.max(month_order("month"))).alias("last_month"),
+def summary_from_provider_procedure_monthly(ppm: DataFrame) -> DataFrame:
+    """Provider summary from the (npi, code, month) rollup, unique on its key."""
+    span = ppm.groupBy("npi", "hcpcs_code").agg(*month_span(), *measure_sums())
+    return span.groupBy("npi").agg(
+        F.min("first_month").alias("first_month"),
+        F.max("last_month").alias("last_month"),
+        F.count("hcpcs_code").alias("unique_procedures"),
         *measure_sums(),
-    )
+    ).select("npi", "first_month", "last_month", "unique_procedures", *M3)
 
 
-def provider_procedure_yearly(lines: DataFrame) -> DataFrame:
-    """(npi, code, calendar year) totals with the first and last month billed in the year."""
-    return lines.groupBy("npi", "hcpcs_code", year_of_month("month").alias("year")).agg(
-        month_of_order(F.min(month_order("month"))).alias("first_month"),
-        month_of_order(F.max(month_order("month"))).alias("last_month"),
-        *measure_sums(),
-    )
+def provider_summary(lines: DataFrame) -> DataFrame:
+    """Per billing NPI: first and last month, distinct codes and measure totals."""
+    return summary_from_provider_procedure_monthly(provider_procedure_monthly(lines))
 
 
-def span_from_yearly(yearly: DataFrame) -> DataFrame:
-    """(npi, code) totals with the first and last month billed, from the yearly rollup."""
-    return yearly.groupBy("npi", "hcpcs_code").agg(
-        month_of_order(F.min(month_order("first_month"))).alias("first_month"),
-        month_of_order(F.max(month_order("last_month"))).alias("last_month"),
-        *measure_sums(),
-    )
+def totals_from_provider_procedure(pp: DataFrame) -> DataFrame:
+    """Per billing NPI: distinct codes and measure totals, without months."""
+    return pp.groupBy("npi").agg(F.count("hcpcs_code").alias("unique_procedures"), *measure_sums())
 
 
-def provider_summary(lines: DataFrame) -> DataFrame:
-    """Per billing NPI: first and last month, distinct codes and measure totals."""
-    return summary_from_procedure_span(provider_procedure_span(lines)).select(
-        "npi", "first_month", "last_month", "unique_procedures", *M3)
+def provider_procedure_yearly(lines: DataFrame) -> DataFrame:
+    """Per billing NPI, code and calendar year: measure totals."""
+    return lines.groupBy("npi", "hcpcs_code", year_of_month("month").alias("year")).agg(*measure_sums())
 
 
 def procedure_summary_from_provider_procedure(pp: DataFrame) -> DataFrame:
@@ -139,31 +130,32 @@ def overview(summary: DataFrame) -> DataFrame:
         sum_long("total_claims").alias("total_claims"),
         sum_long("total_beneficiaries").alias("total_beneficiaries"),
         F.count("npi").alias("total_providers"),
-        month_of_order(F.min(month_order("first_month"))).alias("earliest_month"),
-        month_of_order(F.max(month_order("last_month"))).alias("latest_month"),
+        F.min("first_month").alias("earliest_month"),
+        F.max("last_month").alias("latest_month"),
     )
 
 
 def spending_profile(lines: DataFrame) -> DataFrame:
     """One data-quality profile row of the whole payment file.
 
-    The three distinct counts come from three small key frames (month, npi,
-    code) aggregated map-side, so no row is expanded per distinct column.
+    The lines are read once and folded to provider, code and month with their
+    row counts. The distinct counts are taken of that smaller table.
     """
     blank = F.col("servicing_npi").isNull()
-    base = lines.agg(
-        F.count(F.lit(1)).alias("row_count"),
-        month_of_order(F.min(month_order("month"))).alias("first_month"),
-        month_of_order(F.max(month_order("month"))).alias("last_month"),
+    folded = lines.groupBy("npi", "hcpcs_code", "month").agg(
         *measure_sums(),
+        F.count(F.lit(1)).alias("row_count"),
         F.count_if(blank).alias("blank_servicing_rows"),
         F.count_if(F.col("total_paid") < 0).alias("negative_paid_rows"),
         F.count_if(F.col("total_claims") == 0).alias("zero_claim_rows"),
     )
-    months = lines.select("month").distinct().agg(F.count("month").alias("month_count"))
-    npis = lines.select("npi").distinct().agg(F.count("npi").alias("distinct_providers"))
-    codes = lines.select("hcpcs_code").distinct().agg(F.count("hcpcs_code").alias("distinct_codes"))
-    row = merge_single_rows(base, months, npis, codes)
+    counts = ["row_count", "blank_servicing_rows", "negative_paid_rows", "zero_claim_rows"]
+    row = folded.agg(
+        *month_span(), *measure_sums(), *[F.coalesce(sum_long(c), F.lit(0)).alias(c) for c in counts],
+        F.count_distinct("month").alias("month_count"),
+        F.count_distinct("npi").alias("distinct_providers"),
+        F.count_distinct("hcpcs_code").alias("distinct_codes"),
+    )
     return row.select(
         "row_count", "first_month", "last_month", "month_count", "distinct_providers", "distinct_codes",
         *M3, "blank_servicing_rows",

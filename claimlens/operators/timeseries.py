@@ -127,17 +127,20 @@ def code_adoption(lines: DataFrame) -> DataFrame:
                       F.sum("new_providers").over(w).cast("bigint").alias("providers_to_date"))
 
 
-def provider_cohorts(provider_summary: DataFrame, provider_monthly: DataFrame) -> DataFrame:
-    """Per first billing month and later calendar year: cohort size, active members, their paid."""
-    cohort = provider_summary.select("npi", F.col("first_month").alias("cohort_month"))
-    sizes = cohort.groupBy("cohort_month").agg(F.count("npi").alias("cohort_size"))
-    active = (provider_monthly.groupBy("npi", year_of_month("month").alias("year"))
-              .agg(sum_money("total_paid").alias("paid")))
-    joined = (active.join(cohort, "npi")
-              .filter(F.col("year") >= year_of_month("cohort_month")))
-    per = joined.groupBy("cohort_month", "year").agg(F.count("npi").alias("active_providers"),
-                                                     sum_money("paid").alias("total_paid"))
-    return (per.join(sizes, "cohort_month")
+def provider_cohorts(provider_monthly: DataFrame) -> DataFrame:
+    """Per first billing month and later calendar year: cohort size, active members, their paid.
+
+    Each provider has one row per year. The one that holds its first month also
+    counts it as a member of the cohort, so neither step reads the months again.
+    """
+    active = (provider_monthly.filter(F.col("npi").isNotNull()).groupBy("npi", year_of_month("month").alias("year"))
+              .agg(sum_money("total_paid").alias("paid"), F.min("month").alias("_first"))
+              .withColumn("cohort_month", F.min("_first").over(Window.partitionBy("npi"))))
+    years = active.filter(F.col("cohort_month").isNotNull()).groupBy("cohort_month", "year").agg(
+        F.count_if(F.col("_first") == F.col("cohort_month")).alias("_joined"),
+        F.count("npi").alias("active_providers"), sum_money("paid").alias("total_paid"))
+    return (years.withColumn("cohort_size", F.sum("_joined").over(Window.partitionBy("cohort_month")))
+            .filter(F.col("year") >= year_of_month("cohort_month"))
             .select("cohort_month", F.col("year").cast("int").alias("year"), "cohort_size", "active_providers",
                     "total_paid"))
 

@@ -24,7 +24,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.functions.columns import measure_sums, month_of_order, month_order, sum_money
+from claimlens.functions.columns import measure_sums, sum_money
 from claimlens.operators import directory as dir_ops
 from claimlens.operators import exclusions as excl_ops
 from claimlens.operators import code_sets, maps, periods, quality, views
@@ -188,8 +188,7 @@ def write_derived_rollups(build: Build, ws: Workspace, ppm: DataFrame) -> dict[s
     pm, pp = t["provider_monthly"], t["provider_procedure"]
 
     def summary() -> DataFrame:
-        span = pm.groupBy("npi").agg(month_of_order(F.min(month_order("month"))).alias("first_month"),
-                                     month_of_order(F.max(month_order("month"))).alias("last_month"), *measure_sums())
+        span = pm.groupBy("npi").agg(*rollups.month_span(), *measure_sums())
         codes = pp.groupBy("npi").agg(F.count("hcpcs_code").alias("unique_procedures"))
         return span.join(codes, "npi").select("npi", "first_month", "last_month", "unique_procedures",
                                               "total_beneficiaries", "total_claims", "total_paid")

@@ -17,7 +17,9 @@ stream checkpoint makes each line count exactly once, across restarts:
 Each micro-batch's changed rows (full totals for the months or providers it
 touched) are upserted into a stored output table in ``foreachBatch``. The
 table is written as a new version made from the newest version of an
-*earlier* batch, so a batch re-run after a failure changes nothing twice.
+*earlier* batch, so a batch re-run after a failure changes nothing twice. The
+provider summary is stored in buckets of providers with a version each, and a
+batch rewrites only the buckets of the providers it touches.
 
 The quarantine stream validates each micro-batch and writes good and bad
 lines into a folder of its own, overwritten if the batch is re-run.
@@ -27,15 +29,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.functions.columns import MEASURES, measure_sums, month_of_order, month_order, sum_long
+from claimlens.functions.columns import MEASURES, measure_sums, sum_long
 from claimlens.operators import quality, rollups
+from claimlens.session import stored
 from claimlens.sources import readers, sinks
 from claimlens.sources.schemas import SPENDING_RAW
 
 M3 = list(MEASURES)
+BUCKETS = 64
 
 
 def batch_version(batch_id: int) -> str:
@@ -43,13 +47,17 @@ def batch_version(batch_id: int) -> str:
     return f"{sinks.new_version()}-b{batch_id:012d}"
 
 
+def batch_of_version() -> Column:
+    """The micro-batch that wrote a committed version, null for batch builds."""
+    return F.regexp_extract("version", r"-b([0-9]{12})\z", 1).try_cast("bigint")
+
+
 def state_before(spark: SparkSession, root: str, name: str, batch_id: int) -> DataFrame | None:
     """The newest committed version of ``name`` written by an earlier micro-batch."""
     commits = sinks.committed_versions(spark, root)
     if commits is None:
         return None
-    batch = F.regexp_extract("version", r"-b([0-9]{12})\z", 1).try_cast("bigint")
-    row = (commits.filter((F.col("table_name") == name) & (batch < batch_id))
+    row = (commits.filter((F.col("table_name") == name) & (batch_of_version() < batch_id))
            .agg(F.max("version").alias("v")).first())
     if row is None or row["v"] is None:
         return None
@@ -93,12 +101,11 @@ def national_monthly_updates(lines: DataFrame) -> DataFrame:
 
 def provider_summary_updates(lines: DataFrame) -> DataFrame:
     """Streaming aggregation per billing NPI: first/last month, distinct codes, measure totals."""
-    measures = lines.select("npi", month_order("month").alias("_month"), F.lit(0).alias("_first"), *M3)
+    measures = lines.select("npi", "month", F.lit(0).alias("_first"), *M3)
     firsts = lines.dropDuplicates(["npi", "hcpcs_code"]).select(
-        "npi", F.lit(None).cast("int").alias("_month"), F.lit(1).alias("_first"), *_zeros())
+        "npi", F.lit(None).cast("string").alias("month"), F.lit(1).alias("_first"), *_zeros())
     return (measures.unionByName(firsts).groupBy("npi")
-            .agg(month_of_order(F.min("_month")).alias("first_month"), month_of_order(F.max("_month")).alias("last_month"),
-                 sum_long("_first").alias("unique_procedures"), *measure_sums()))
+            .agg(*rollups.month_span(), sum_long("_first").alias("unique_procedures"), *measure_sums()))
 
 
 def upsert_handler(root: str, name: str, keys: list[str], columns: list[str]) -> Callable[[DataFrame, int], None]:
@@ -113,6 +120,51 @@ def upsert_handler(root: str, name: str, keys: list[str], columns: list[str]) ->
     return handle
 
 
+def _newest_buckets(commits: DataFrame | None, name: str) -> dict[int, str]:
+    """The newest version of every bucket of ``name`` in a commit log."""
+    if commits is None:
+        return {}
+    bucket = F.regexp_extract("table_name", rf"\A{name}/bucket=([0-9]+)\z", 1).try_cast("int")
+    newest = commits.select(bucket.alias("bucket"), "version").filter("bucket is not null").groupBy("bucket").agg(F.max("version").alias("v"))
+    return {r["bucket"]: r["v"] for r in newest.collect()}
+
+
+def _bucket_folders(root: str, name: str, versions: dict[int, str]) -> list[str]:
+    return [f"{sinks.table_folder(root, name, v)}/bucket={b}" for b, v in sorted(versions.items())]
+
+
+def bucket_upsert_handler(root: str, name: str, keys: list[str], columns: list[str]) -> Callable[[DataFrame, int], None]:
+    """Merge a batch's changed rows into ``name`` by ``keys``, rewriting only the buckets these rows fall in."""
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        spark = changed.sparkSession
+        bucket = F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("int").alias("bucket")
+        fresh = stored(changed.select(*columns, bucket), "changed-rows")
+        touched = {r["bucket"] for r in fresh.select("bucket").distinct().collect()}
+        if not touched:
+            return
+        commits = sinks.committed_versions(spark, root)
+        before = _newest_buckets(None if commits is None else commits.filter(batch_of_version() < batch_id), name)
+        merged = fresh
+        if folders := _bucket_folders(root, name, {b: v for b, v in before.items() if b in touched}):
+            old = spark.read.parquet(*folders).select(*columns, bucket)
+            same = [old[k].eqNullSafe(fresh[k]) for k in keys]
+            merged = old.join(fresh, same, "left_anti").unionByName(fresh)
+        version = batch_version(batch_id)
+        path = sinks.table_folder(root, name, version)
+        (merged.repartitionByRange("bucket", *keys).sortWithinPartitions("bucket", *keys)
+         .write.mode("overwrite").partitionBy("bucket").parquet(path))
+        counts = spark.read.parquet(path).groupBy("bucket").count().collect()
+        sinks.commit(spark, root, [(f"{name}/bucket={r['bucket']}", version, r["count"]) for r in counts])
+
+    return handle
+
+
+def read_buckets(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """The newest rows of a table stored in buckets, or None before its first batch."""
+    folders = _bucket_folders(root, name, _newest_buckets(sinks.committed_versions(spark, root), name))
+    return spark.read.parquet(*folders) if folders else None
+
+
 NATIONAL_COLUMNS = ["month", "unique_providers", *M3]
 SUMMARY_COLUMNS = ["npi", "first_month", "last_month", "unique_procedures", *M3]
 
@@ -142,10 +194,11 @@ def stream_provider_summary(spark: SparkSession, source: str, root: str, checkpo
                             files_per_batch: int = 1) -> DataFrame:
     """Consume every available line file and return the maintained provider summary."""
     lines = readers.clean_spending(read_lines_stream(spark, source, files_per_batch))
-    q = run_batches(provider_summary_updates(lines), upsert_handler(root, "provider_summary", ["npi"], SUMMARY_COLUMNS),
-                    checkpoint, mode="update")
+    updates = provider_summary_updates(lines).select(*SUMMARY_COLUMNS)
+    q = run_batches(updates, bucket_upsert_handler(root, "streamed_summary", ["npi"], SUMMARY_COLUMNS), checkpoint, mode="update")
     q.awaitTermination()
-    return sinks.read_table(spark, root, "provider_summary").select(*SUMMARY_COLUMNS)
+    summary = read_buckets(spark, root, "streamed_summary")
+    return summary if summary is not None else spark.createDataFrame([], updates.schema)
 
 
 def stream_spending_quarantine(spark: SparkSession, source: str, root: str, checkpoint: str,

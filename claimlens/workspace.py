@@ -165,24 +165,38 @@ class Workspace:
         return rollups.provider_procedure_yearly(self.lines)
 
     # -- one scan -------------------------------------------------------
-    def condensed(self) -> Workspace:
+    def condensed(self, yearly: bool = False) -> Workspace:
         """A workspace that reads the payment lines once, whatever is derived from them.
 
-        The lines are rolled up to provider, code and year and written to the
-        shared checkpoint folder; the provider and code rollups, the directory
-        and the yearly totals then come from that much smaller table. Stored
-        marts already serve that purpose, so a workspace on marts is returned as
-        it is.
+        The lines are rolled up to provider and code, with ``yearly`` also to
+        calendar years, and written to the shared checkpoint folder. The provider
+        and code totals, the directory (without first and last months) and the
+        yearly totals then come from that much smaller table. Stored marts already
+        serve that purpose, so a workspace on marts is returned as it is.
         """
         if self.marts is not None:
             return self
-        yearly = stored(self.provider_procedure_yearly, "provider-procedure-yearly")
         out = Workspace(self.spark, self.folder, self.fmt, self.with_exclusions)
-        out.provider_procedure_yearly = yearly
-        span = rollups.span_from_yearly(yearly)
-        out.provider_procedure = span.drop("first_month", "last_month")
-        out.provider_summary = rollups.summary_from_procedure_span(span)
-        out.yearly_paid = yearly.groupBy("npi", "year").agg(sum_money("total_paid").alias("paid"))
+        if yearly:
+            out.provider_procedure_yearly = stored(self.provider_procedure_yearly, "provider-procedure-yearly")
+            out.provider_procedure = rollups.provider_procedure(out.provider_procedure_yearly)
+            out.yearly_paid = out.provider_procedure_yearly.groupBy("npi", "year").agg(sum_money("total_paid").alias("paid"))
+        else:
+            out.provider_procedure = stored(self.provider_procedure, "provider-procedure")
+        out.provider_summary = rollups.totals_from_provider_procedure(out.provider_procedure)
+        return out
+
+    def condensed_monthly(self) -> Workspace:
+        """Like ``condensed``, but from a written rollup by provider, code and month, so that every rollup can follow from it."""
+        if self.marts is not None:
+            return self
+        monthly = stored(self.provider_procedure_monthly, "provider-procedure-monthly")
+        out = Workspace(self.spark, self.folder, self.fmt, self.with_exclusions)
+        out.provider_procedure_monthly = monthly
+        out.provider_procedure = rollups.provider_procedure(monthly)
+        out.provider_monthly = rollups.provider_monthly(monthly)
+        out.procedure_monthly = rollups.procedure_monthly(monthly)
+        out.provider_summary = rollups.summary_from_provider_procedure_monthly(monthly)
         return out
 
     # -- default keys -------------------------------------------------------

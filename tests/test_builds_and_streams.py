@@ -145,6 +145,19 @@ def test_rerunning_a_batch_does_not_double_count(spark, scratch):
     assert got == [("2020-01", 2, 3, 4, b.money(5)), ("2020-02", 3, 3, 3, b.money(7))]
 
 
+def test_a_batch_rewrites_only_the_buckets_it_touches(spark, scratch):
+    handle = streaming.bucket_upsert_handler(scratch, "t", ["npi"], ["npi", "n"])
+    first = [(str(i), i) for i in range(500)] + [(None, 1)]
+    handle(spark.createDataFrame(first, "npi string, n long"), 0)
+    update = spark.createDataFrame([("7", -7), (None, 2)], "npi string, n long")
+    handle(update, 1)
+    handle(update, 1)
+    assert _rows(streaming.read_buckets(spark, scratch, "t")) == _rows(
+        spark.createDataFrame([(k, {"7": -7, None: 2}.get(k, n)) for k, n in first], "npi string, n long"))
+    written = sinks.committed_versions(spark, scratch).groupBy("version").count().orderBy("version").collect()
+    assert [r["count"] for r in written] == [streaming.BUCKETS, 2, 2]
+
+
 def test_stream_restart_after_more_files_arrive(spark, sf0001, scratch, landing):
     root, ckpt = os.path.join(scratch, "stream"), os.path.join(scratch, "stream-ckpt")
     staged = os.path.join(scratch, "staged-summary")
@@ -173,8 +186,16 @@ def test_stream_quarantine_equals_batch_validation(spark, sf0001, scratch, landi
 @pytest.mark.parametrize("name", [
     "risk_ranking", "risk_scores", "state_scorecard", "risk_signal_sensitivity", "billing_outliers", "rare_procedure_mix",
     "yoy_growth", "provider_vs_benchmarks", "avg_reimbursement", "state_code_benchmarks", "spending_growth_drivers",
-    "provider_peer_percentile", "exclusion_name_matches", "procedure_access"])
+    "provider_peer_percentile", "exclusion_name_matches", "procedure_access", "spending_profile", "provider_cohorts"])
 def test_payment_lines_are_scanned_once(spark, sf0001, monkeypatch, name):
+    assert line_scans(spark, sf0001, monkeypatch, name) == 1
+
+
+def test_reconciliation_reads_the_lines_once_more_than_its_rollups(spark, sf0001, monkeypatch):
+    assert line_scans(spark, sf0001, monkeypatch, "rollup_reconciliation") == 2
+
+
+def line_scans(spark, sf0001, monkeypatch, name):
     written = []
 
     def recorded(df, label):
@@ -185,4 +206,4 @@ def test_payment_lines_are_scanned_once(spark, sf0001, monkeypatch, name):
     monkeypatch.setattr(jobs, "stored", recorded)
     result = getattr(jobs, name)(spark, sf0001)
     plans = [df._jdf.queryExecution().executedPlan().toString() for df in [*written, result]]
-    assert sum(len(re.findall(r"FileScan parquet.*provider_spending\.parquet", plan)) for plan in plans) == 1
+    return sum(len(re.findall(r"FileScan parquet.*provider_spending\.parquet", plan)) for plan in plans)

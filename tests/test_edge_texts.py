@@ -2,10 +2,10 @@
 
 from decimal import Decimal
 
-from pyspark.sql import functions as F
+import pytest
 
-from claimlens.functions.columns import month_of_order, month_order, strip_space
-from claimlens.operators import models
+from claimlens.functions.columns import strip_space
+from claimlens.operators import models, rollups
 from claimlens.operators.quality import validation_reason
 from claimlens.sources import arrow_ipc
 
@@ -21,11 +21,17 @@ def test_lines_with_a_trailing_break_are_bad(spark):
     assert [r[0] for r in lines.select(validation_reason()).collect()] == ["bad_npi", "bad_month", "bad_code", None]
 
 
-def test_any_month_text_keeps_its_order(spark):
-    months = ["2020-01", "202001", "2019-12", "x", ""]
-    frame = spark.createDataFrame([(m,) for m in months], "m string")
-    span = frame.agg(month_of_order(F.min(month_order("m"))), month_of_order(F.max(month_order("m")))).first()
-    assert tuple(span) == (min(months), max(months))
+@pytest.mark.parametrize("months", [["2020-01", "202001", "2019-12", "x", ""], ["2020-01-15", "2020-01-16T00:00", "2020-01-2"]])
+def test_first_and_last_months_are_the_texts_given(spark, months):
+    lines = spark.createDataFrame([("1", None, "A", m, 1, 1, Decimal(1)) for m in months],
+                                  "npi string, servicing_npi string, hcpcs_code string, month string, total_beneficiaries long, "
+                                  "total_claims long, total_paid decimal(18,2)")
+    span = (min(months), max(months))
+    summary = rollups.provider_summary(lines)
+    assert tuple(summary.select("first_month", "last_month").first()) == span
+    assert tuple(rollups.overview(summary).select("earliest_month", "latest_month").first()) == span
+    profile = rollups.spending_profile(lines).first()
+    assert (profile["first_month"], profile["last_month"], profile["month_count"]) == (*span, len(months))
 
 
 def test_every_provider_is_forecast_after_the_data_ends(spark):
