@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.functions.columns import MEASURES, measure_sums, sum_long, sum_money, year_of_month
+from claimlens.functions.frames import merge_single_rows
 from claimlens.sources.sql_inputs import with_inputs
 
 M3 = list(MEASURES)
@@ -138,24 +139,24 @@ def overview(summary: DataFrame) -> DataFrame:
 def spending_profile(lines: DataFrame) -> DataFrame:
     """One data-quality profile row of the whole payment file.
 
-    The lines are read once and folded to provider, code and month with their
-    row counts. The distinct counts are taken of that smaller table.
+    The measures are summed by month, so the months come with them. Providers
+    and codes are counted apart: each of these two scans reads one column and
+    costs less than grouping every line three times in a single scan.
     """
     blank = F.col("servicing_npi").isNull()
-    folded = lines.groupBy("npi", "hcpcs_code", "month").agg(
+    counts = ["row_count", "blank_servicing_rows", "negative_paid_rows", "zero_claim_rows"]
+    months = lines.groupBy("month").agg(
         *measure_sums(),
         F.count(F.lit(1)).alias("row_count"),
         F.count_if(blank).alias("blank_servicing_rows"),
         F.count_if(F.col("total_paid") < 0).alias("negative_paid_rows"),
         F.count_if(F.col("total_claims") == 0).alias("zero_claim_rows"),
     )
-    counts = ["row_count", "blank_servicing_rows", "negative_paid_rows", "zero_claim_rows"]
-    row = folded.agg(
-        *month_span(), *measure_sums(), *[F.coalesce(sum_long(c), F.lit(0)).alias(c) for c in counts],
-        F.count_distinct("month").alias("month_count"),
-        F.count_distinct("npi").alias("distinct_providers"),
-        F.count_distinct("hcpcs_code").alias("distinct_codes"),
-    )
+    base = months.agg(*month_span(), F.count("month").alias("month_count"), *measure_sums(),
+                      *[F.coalesce(sum_long(c), F.lit(0)).alias(c) for c in counts])
+    npis = lines.select("npi").distinct().agg(F.count("npi").alias("distinct_providers"))
+    codes = lines.select("hcpcs_code").distinct().agg(F.count("hcpcs_code").alias("distinct_codes"))
+    row = merge_single_rows(base, npis, codes)
     return row.select(
         "row_count", "first_month", "last_month", "month_count", "distinct_providers", "distinct_codes",
         *M3, "blank_servicing_rows",

@@ -186,7 +186,7 @@ def test_stream_quarantine_equals_batch_validation(spark, sf0001, scratch, landi
 @pytest.mark.parametrize("name", [
     "risk_ranking", "risk_scores", "state_scorecard", "risk_signal_sensitivity", "billing_outliers", "rare_procedure_mix",
     "yoy_growth", "provider_vs_benchmarks", "avg_reimbursement", "state_code_benchmarks", "spending_growth_drivers",
-    "provider_peer_percentile", "exclusion_name_matches", "procedure_access", "spending_profile", "provider_cohorts"])
+    "provider_peer_percentile", "exclusion_name_matches", "procedure_access", "provider_cohorts"])
 def test_payment_lines_are_scanned_once(spark, sf0001, monkeypatch, name):
     assert line_scans(spark, sf0001, monkeypatch, name) == 1
 
