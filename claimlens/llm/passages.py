@@ -12,16 +12,23 @@ text gives one row for about twenty windows. Three steps settle all windows:
 2. Stretches of windows that also occur as a whole in an earlier document are
    removed as a whole.
 3. What is left are first copies of stretches that agree with others only in
-   part, mostly where a passage meets other text. Only these are compared
-   window by window.
-
-All steps group by hashes and combine before they shuffle, so a passage found in
-a large share of all documents does not gather in one task.
+   part, mostly where a passage meets other text. They are dealt by anchor into
+   shards of about ``SHARD_WORDS`` words. Each shard builds a suffix automaton
+   of its stretches in key order. Every stretch first runs through the automaton
+   of the earlier keys, which tells at each word how long a sequence ending
+   there is known, and then adds what was new.
+
+An automaton takes some hundred bytes a word, so an anchor whose stretches have
+more than ``MAX_ANCHOR_WORDS`` words in all goes another way, with the same
+result: its windows are compared one by one by their hashes. These steps combine
+before they shuffle, so a passage found in a large share of all documents does
+not gather in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +40,100 @@ from claimlens.session import stored
 
 WINDOW = 50
 GRAM = 10
+SHARD_WORDS = 50_000
+MAX_ANCHOR_WORDS = 50_000
 
 STRETCH = "array<struct<start: int, windows: int, anchor: bigint, stretch: bigint>>"
-PLACE = "array<struct<start: int, hash: bigint>>"
+# Either the hash of one window, or a shard and the word hashes of a whole stretch.
+PIECE = "array<struct<start: int, hash: bigint, shard: int, words: binary>>"
+
+
+class SuffixAutomaton:
+    """All runs of words of the sequences added to it.
+
+    A state stands for runs that end at the same places. ``length`` is that of
+    its longest run, and ``link`` leads to the state of the longest ending that
+    occurs at more places.
+    """
+
+    def __init__(self):
+        self.follow: list[dict[int, int]] = [{}]
+        self.link = [-1]
+        self.length = [0]
+
+    def _new(self, follow: dict[int, int], link: int, length: int) -> int:
+        self.follow.append(follow)
+        self.link.append(link)
+        self.length.append(length)
+        return len(self.link) - 1
+
+    def _reach(self, state: int, word: int) -> int:
+        """The state of ``state``'s longest run and ``word``, split off from longer runs if need be."""
+        follow, link = self.follow, self.link
+        found = follow[state][word]
+        length = self.length[state] + 1
+        if self.length[found] == length:
+            return found
+        own = self._new(follow[found].copy(), link[found], length)
+        link[found] = own
+        while state >= 0 and follow[state].get(word) == found:
+            follow[state][word] = own
+            state = link[state]
+        return own
+
+    def add(self, words: list[int]) -> None:
+        follow, link = self.follow, self.link
+        last = 0
+        for word in words:
+            if word in follow[last]:
+                last = self._reach(last, word)
+                continue
+            state, last = last, self._new({}, 0, self.length[last] + 1)
+            while state >= 0 and word not in follow[state]:
+                follow[state][word] = last
+                state = link[state]
+            if state >= 0:
+                link[last] = self._reach(state, word)
+
+    def matches(self, words: list[int]) -> list[int]:
+        """For each word, the length of the longest known run that ends there."""
+        follow, link, length = self.follow, self.link, self.length
+        state = size = 0
+        sizes = []
+        for word in words:
+            while state and word not in follow[state]:
+                state = link[state]
+                size = length[state]
+            if word in follow[state]:
+                state = follow[state][word]
+                size += 1
+            sizes.append(size)
+        return sizes
+
+
+def runs(marks: np.ndarray) -> list[tuple[int, int]]:
+    """(start, end) of each run of true values."""
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], marks, [False]]).astype(np.int8)))
+    return list(zip(edges[::2].tolist(), edges[1::2].tolist()))
+
+
+def known_windows(stretches: list[tuple], window: int = WINDOW) -> list[tuple[int, int, int]]:
+    """(index, first window, windows) of all runs of windows that a stretch with a smaller key holds.
+
+    ``stretches`` are pairs of a key and word hashes, in key order.
+    """
+    automaton = SuffixAutomaton()
+    found = []
+    for _, same_key in groupby(enumerate(stretches), key=lambda entry: entry[1][0]):
+        fresh = []
+        for i, (_, hashes) in same_key:
+            words = hashes.tolist()
+            known = np.array(automaton.matches(words)[window - 1 :]) >= window
+            found += [(i, start, end - start) for start, end in runs(known)]
+            fresh += [words[start : end + window - 1] for start, end in runs(~known)]
+        for words in fresh:
+            automaton.add(words)
+    return found
 
 
 def sliding_minimum(values: np.ndarray, size: int) -> np.ndarray:
@@ -59,7 +157,7 @@ def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _lists(sizes: np.ndarray, columns: dict[str, np.ndarray]) -> pa.Array:
     offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays([pa.array(c) for c in columns.values()], list(columns)))
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns.values()], list(columns)))
 
 
 def stretches_of(texts: pa.Array, window: int = WINDOW) -> pa.Array:
@@ -84,23 +182,33 @@ def stretches_of(texts: pa.Array, window: int = WINDOW) -> pa.Array:
         "anchor": anchors[begin].view(np.int64), "stretch": range_hashes(words, start, start + count + window - 1).view(np.int64)})
 
 
-def _flat(places: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(row, start, windows) of all entries of a column of lists."""
-    sizes = np.diff(places.offsets.to_numpy())
-    flat = places.flatten()
-    return (np.repeat(np.arange(len(places)), sizes), flat.field(0).to_numpy().astype(np.int64), flat.field(1).to_numpy().astype(np.int64))
-
-
-def windows_of(texts: pa.Array, places: pa.Array, window: int = WINDOW) -> pa.Array:
-    """Place and hash of each window in the given stretches of each text."""
+def pieces_of(texts: pa.Array, places: pa.Array, window: int = WINDOW) -> pa.Array:
+    """For each text, its given stretches: whole where they have a shard, otherwise as single windows."""
     words, first = _hashed_words(texts)
-    row, start, count = _flat(places)
-    inside = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-    start = np.repeat(start, count) + inside
-    row = np.repeat(row, count)
-    begin = first[row] + start
-    return _lists(np.bincount(row, minlength=len(texts)), {
-        "start": start.astype(np.int32), "hash": range_hashes(words, begin, begin + window).view(np.int64)})
+    row = np.repeat(np.arange(len(places)), np.diff(places.offsets.to_numpy()))
+    flat = places.flatten()
+    start, count = (flat.field(i).to_numpy().astype(np.int64) for i in range(2))
+    whole = flat.field(2).is_valid().to_numpy(zero_copy_only=False)
+
+    def spread(begin: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        return np.repeat(begin - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+    sizes = count[whole] + window - 1
+    hashes = words[spread(first[row[whole]] + start[whole], sizes)]
+    offsets = (8 * np.concatenate([[0], np.cumsum(sizes)])).astype(np.int32)
+    stretches = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(hashes)])
+
+    single = spread(start[~whole], count[~whole])
+    single_row = np.repeat(row[~whole], count[~whole])
+    begin = first[single_row] + single
+    owner = np.concatenate([row[whole], single_row])
+    columns = {
+        "start": pa.array(np.concatenate([start[whole], single]).astype(np.int32)),
+        "hash": pa.concat_arrays([pa.nulls(len(sizes), pa.int64()), pa.array(range_hashes(words, begin, begin + window).view(np.int64))]),
+        "shard": pa.concat_arrays([flat.field(2).filter(pa.array(whole)), pa.nulls(len(single), pa.int32())]),
+        "words": pa.concat_arrays([stretches, pa.nulls(len(single), pa.binary())])}
+    order = pa.array(np.argsort(owner, kind="stable"))
+    return _lists(np.bincount(owner, minlength=len(texts)), {name: column.take(order) for name, column in columns.items()})
 
 
 def cut(text: str, places: list[dict], window: int = WINDOW) -> tuple[int, int, str]:
@@ -133,10 +241,17 @@ def repeated_stretches(rows: DataFrame, window: int = WINDOW) -> DataFrame:
         for batch in batches:
             yield pa.concat_arrays([stretches_of(part, window) for part in text_slices(batch)])
 
-    @F.arrow_udf(PLACE)
-    def windows(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    @F.arrow_udf(PIECE)
+    def pieces(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, places in batches:
-            yield pa.concat_arrays([windows_of(part, own, window) for part, own in _by_slices(texts, places)])
+            yield pa.concat_arrays([pieces_of(part, own, window) for part, own in _by_slices(texts, places)])
+
+    def known(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by("key")
+        found = known_windows([(k, np.frombuffer(w, np.uint64)) for k, w in zip(shard["key"].to_pylist(), shard["words"].to_pylist())], window)
+        at, skipped, count = np.array(found, np.int64).reshape(-1, 3).T
+        return pa.table({"row": shard["row"].take(pa.array(at)), "windows": pa.array(count.astype(np.int32)),
+                         "start": pa.array((shard["start"].to_numpy()[at] + skipped).astype(np.int32))}).select(["row", "start", "windows"])
 
     keyed = rows.filter("key is not null and text is not null")
     found = stored(keyed.select("row", "key", F.inline(stretches("text"))), "stretches")
@@ -146,12 +261,21 @@ def repeated_stretches(rows: DataFrame, window: int = WINDOW) -> DataFrame:
     candidates = stored(found.join(shared, "anchor"), "shared-stretches")
     firsts = stored(candidates.groupBy("anchor", "stretch").agg(F.min("key").alias("first")), "first-stretches")
     settled = stored(candidates.join(firsts, ["anchor", "stretch"]).filter("key > first or differs")
-                     .select("row", "key", "start", "windows", (F.col("key") > F.col("first")).alias("repeats")), "settled-stretches")
-    open_places = (settled.filter("not repeats").groupBy("row").agg(F.collect_list(F.struct("start", "windows")).alias("places")))
-    single = stored(keyed.join(open_places, "row").select("row", "key", F.inline(windows("text", "places"))), "single-windows")
+                     .select("row", "key", "start", "windows", "anchor", (F.col("key") > F.col("first")).alias("repeats")), "settled-stretches")
+    opened = settled.filter("not repeats").select("row", "start", "windows", "anchor")
+    sizes = stored(opened.groupBy("anchor").agg(F.sum(F.col("windows") + F.lit(window - 1)).alias("words")), "anchor-words")
+    large = F.col("words") > MAX_ANCHOR_WORDS
+    shards = 1 + (sizes.filter(~large).agg(F.sum("words")).first()[0] or 0) // SHARD_WORDS
+    shard = F.when(F.col("large").isNull(), F.pmod(F.xxhash64("anchor"), F.lit(shards)).cast("int"))
+    open_places = (opened.join(sizes.filter(large).select("anchor", F.lit(True).alias("large")), "anchor", "left")
+                   .groupBy("row").agg(F.collect_list(F.struct("start", "windows", shard.alias("shard"))).alias("places")))
+    parts = stored(keyed.join(open_places, "row").select("row", "key", F.inline(pieces("text", "places"))), "open-stretches")
+    matched = (parts.filter("shard is not null").select("row", "key", "start", "words", "shard")
+               .groupBy("shard").applyInArrow(known, "row long, start int, windows int"))
+    single = parts.filter("shard is null").select("row", "key", "start", "hash")
     earlier = stored(single.groupBy("hash").agg(F.min("key").alias("first"), F.max("key").alias("last"))
                      .filter("first < last").select("hash", "first"), "repeated-windows")
-    return (settled.filter("repeats").select("row", "start", "windows")
+    return (settled.filter("repeats").select("row", "start", "windows").unionByName(matched)
             .unionByName(single.join(earlier, "hash").filter("key > first").select("row", "start", F.lit(1).alias("windows"))))
 
 

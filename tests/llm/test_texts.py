@@ -178,7 +178,10 @@ def test_hosts_of_thin_pages_are_depleted_but_copies_stay(spark):
     assert sorted(r["text"] for r in cleaned) == sorted(copies + [copies[0]] * 50)
 
 
-def test_passages_equal_brute_force(spark):
+@pytest.mark.parametrize("limit", [0, 300, passages.MAX_ANCHOR_WORDS])
+def test_passages_equal_brute_force(spark, monkeypatch, limit):
+    monkeypatch.setattr(passages, "MAX_ANCHOR_WORDS", limit)
+    monkeypatch.setattr(passages, "SHARD_WORDS", 2_000)
     rng = np.random.default_rng(5)
     vocabulary = [f"t{i}" for i in range(500)]
     shared = [vocabulary[i] for i in rng.integers(0, 500, 90)]
@@ -207,6 +210,19 @@ def test_passages_equal_brute_force(spark):
             assert row["n_removed"] == 0
 
 
+def test_suffix_automaton_gives_longest_known_runs():
+    rng = np.random.default_rng(8)
+    for _ in range(200):
+        known = [rng.integers(0, 3, int(rng.integers(0, 12))).tolist() for _ in range(4)]
+        automaton = passages.SuffixAutomaton()
+        for words in known:
+            automaton.add(words)
+        held = {tuple(words[a:b]) for words in known for a in range(len(words)) for b in range(a, len(words) + 1)} | {()}
+        asked = rng.integers(0, 4, 20).tolist()
+        expected = [max(n for n in range(end + 1) if tuple(asked[end - n : end]) in held) for end in range(1, len(asked) + 1)]
+        assert automaton.matches(asked) == expected
+
+
 def test_sketches_estimate_containment(spark):
     text = " ".join(f"word{i * 7919 % 10007}" for i in range(3000))
     rows = [(0, text, text[: len(text) // 2]), (1, text, text), (2, "tiny", None), (3, None, "")]
