@@ -18,16 +18,16 @@ text gives one row for about twenty windows. Three steps settle all windows:
    of the earlier keys, which tells at each word how long a sequence ending
    there is known, and then adds what was new.
 
-An automaton takes some hundred bytes a word, so an anchor whose stretches have
-more than ``MAX_ANCHOR_WORDS`` words in all goes another way, with the same
-result: its windows are compared one by one by their hashes. These steps combine
-before they shuffle, so a passage found in a large share of all documents does
-not gather in one task.
+An automaton takes some hundred bytes a word, so an anchor with more words than
+that is dealt into several shards. Each settles what its own stretches repeat,
+and only the windows that are new to their shard are compared between shards, by
+their hashes. A passage found in a large share of all documents thus does not
+gather in one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import groupby
 
 import numpy as np
@@ -41,11 +41,11 @@ from claimlens.session import stored
 WINDOW = 50
 GRAM = 10
 SHARD_WORDS = 50_000
-MAX_ANCHOR_WORDS = 50_000
+# Longer stretches are cut, so that those of one text can be dealt out too.
+MAX_WINDOWS = 5_000
 
 STRETCH = "array<struct<start: int, windows: int, anchor: bigint, stretch: bigint>>"
-# Either the hash of one window, or a shard and the word hashes of a whole stretch.
-PIECE = "array<struct<start: int, hash: bigint, shard: int, words: binary>>"
+PIECE = "array<struct<start: int, shard: bigint, crowded: boolean, words: binary>>"
 
 
 class SuffixAutomaton:
@@ -117,23 +117,40 @@ def runs(marks: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(edges[::2].tolist(), edges[1::2].tolist()))
 
 
-def known_windows(stretches: list[tuple], window: int = WINDOW) -> list[tuple[int, int, int]]:
-    """(index, first window, windows) of all runs of windows that a stretch with a smaller key holds.
+def known_windows(stretches: Iterable[tuple[object, np.ndarray]], window: int = WINDOW) -> Iterator[np.ndarray]:
+    """For each stretch, which of its windows a stretch with a smaller key holds.
 
     ``stretches`` are pairs of a key and word hashes, in key order.
     """
     automaton = SuffixAutomaton()
-    found = []
-    for _, same_key in groupby(enumerate(stretches), key=lambda entry: entry[1][0]):
+    for _, same_key in groupby(stretches, key=lambda stretch: stretch[0]):
         fresh = []
-        for i, (_, hashes) in same_key:
+        for _, hashes in same_key:
             words = hashes.tolist()
             known = np.array(automaton.matches(words)[window - 1 :]) >= window
-            found += [(i, start, end - start) for start, end in runs(known)]
             fresh += [words[start : end + window - 1] for start, end in runs(~known)]
+            yield known
         for words in fresh:
             automaton.add(words)
-    return found
+
+
+def judged(shard: pa.Table, window: int = WINDOW) -> pa.Table:
+    """Runs of known windows of a shard's stretches; if it is crowded, also the hash of each other window."""
+    shard = shard.sort_by("key")
+    words = [np.frombuffer(w, np.uint64) for w in shard["words"].to_pylist()]
+    crowded = shard["crowded"][0].as_py()
+    found, new = [], []
+    for i, known in enumerate(known_windows(zip(shard["key"].to_pylist(), words), window)):
+        found += [(i, start, end - start) for start, end in runs(known)]
+        if crowded:
+            new += [(i, start, 1) for start in np.flatnonzero(~known).tolist()]
+    at, skipped, count = np.array(found + new, np.int64).reshape(-1, 3).T
+    begin = (np.cumsum([0] + [len(w) for w in words])[at] + skipped)[len(found):]
+    hashes = range_hashes(np.concatenate(words), begin, begin + window).view(np.int64)
+    places = shard.select(["row", "key"]).take(pa.array(at))
+    return (places.append_column("start", pa.array((shard["start"].to_numpy()[at] + skipped).astype(np.int32)))
+            .append_column("windows", pa.array(count.astype(np.int32)))
+            .append_column("hash", pa.concat_arrays([pa.nulls(len(found), pa.int64()), pa.array(hashes)])))
 
 
 def sliding_minimum(values: np.ndarray, size: int) -> np.ndarray:
@@ -157,7 +174,7 @@ def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _lists(sizes: np.ndarray, columns: dict[str, np.ndarray]) -> pa.Array:
     offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns.values()], list(columns)))
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays([pa.array(c) if isinstance(c, np.ndarray) else c for c in columns.values()], list(columns)))
 
 
 def stretches_of(texts: pa.Array, window: int = WINDOW) -> pa.Array:
@@ -183,32 +200,17 @@ def stretches_of(texts: pa.Array, window: int = WINDOW) -> pa.Array:
 
 
 def pieces_of(texts: pa.Array, places: pa.Array, window: int = WINDOW) -> pa.Array:
-    """For each text, its given stretches: whole where they have a shard, otherwise as single windows."""
+    """For each text, the word hashes of its given stretches."""
     words, first = _hashed_words(texts)
-    row = np.repeat(np.arange(len(places)), np.diff(places.offsets.to_numpy()))
-    flat = places.flatten()
-    start, count = (flat.field(i).to_numpy().astype(np.int64) for i in range(2))
-    whole = flat.field(2).is_valid().to_numpy(zero_copy_only=False)
-
-    def spread(begin: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        return np.repeat(begin - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-
-    sizes = count[whole] + window - 1
-    hashes = words[spread(first[row[whole]] + start[whole], sizes)]
-    offsets = (8 * np.concatenate([[0], np.cumsum(sizes)])).astype(np.int32)
-    stretches = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(hashes)])
-
-    single = spread(start[~whole], count[~whole])
-    single_row = np.repeat(row[~whole], count[~whole])
-    begin = first[single_row] + single
-    owner = np.concatenate([row[whole], single_row])
-    columns = {
-        "start": pa.array(np.concatenate([start[whole], single]).astype(np.int32)),
-        "hash": pa.concat_arrays([pa.nulls(len(sizes), pa.int64()), pa.array(range_hashes(words, begin, begin + window).view(np.int64))]),
-        "shard": pa.concat_arrays([flat.field(2).filter(pa.array(whole)), pa.nulls(len(single), pa.int32())]),
-        "words": pa.concat_arrays([stretches, pa.nulls(len(single), pa.binary())])}
-    order = pa.array(np.argsort(owner, kind="stable"))
-    return _lists(np.bincount(owner, minlength=len(texts)), {name: column.take(order) for name, column in columns.items()})
+    sizes = np.diff(places.offsets.to_numpy())
+    start, windows, shard, crowded = places.flatten().flatten()
+    count = windows.to_numpy().astype(np.int64) + window - 1
+    ends = np.cumsum(count)
+    begin = first[np.repeat(np.arange(len(places)), sizes)] + start.to_numpy()
+    hashes = words[np.repeat(begin - ends + count, count) + np.arange(count.sum())]
+    offsets = (8 * np.concatenate([[0], ends])).astype(np.int32)
+    stretches = pa.Array.from_buffers(pa.binary(), len(count), [None, pa.py_buffer(offsets), pa.py_buffer(hashes)])
+    return _lists(sizes, {"start": start, "shard": shard, "crowded": crowded, "words": stretches})
 
 
 def cut(text: str, places: list[dict], window: int = WINDOW) -> tuple[int, int, str]:
@@ -246,13 +248,6 @@ def repeated_stretches(rows: DataFrame, window: int = WINDOW) -> DataFrame:
         for texts, places in batches:
             yield pa.concat_arrays([pieces_of(part, own, window) for part, own in _by_slices(texts, places)])
 
-    def known(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("key")
-        found = known_windows([(k, np.frombuffer(w, np.uint64)) for k, w in zip(shard["key"].to_pylist(), shard["words"].to_pylist())], window)
-        at, skipped, count = np.array(found, np.int64).reshape(-1, 3).T
-        return pa.table({"row": shard["row"].take(pa.array(at)), "windows": pa.array(count.astype(np.int32)),
-                         "start": pa.array((shard["start"].to_numpy()[at] + skipped).astype(np.int32))}).select(["row", "start", "windows"])
-
     keyed = rows.filter("key is not null and text is not null")
     found = stored(keyed.select("row", "key", F.inline(stretches("text"))), "stretches")
     shared = stored(found.groupBy("anchor").agg(F.min("key").alias("low"), F.max("key").alias("high"),
@@ -262,21 +257,27 @@ def repeated_stretches(rows: DataFrame, window: int = WINDOW) -> DataFrame:
     firsts = stored(candidates.groupBy("anchor", "stretch").agg(F.min("key").alias("first")), "first-stretches")
     settled = stored(candidates.join(firsts, ["anchor", "stretch"]).filter("key > first or differs")
                      .select("row", "key", "start", "windows", "anchor", (F.col("key") > F.col("first")).alias("repeats")), "settled-stretches")
-    opened = settled.filter("not repeats").select("row", "start", "windows", "anchor")
+    offset = F.explode(F.sequence(F.lit(0), F.col("windows") - 1, F.lit(MAX_WINDOWS)))
+    opened = (settled.filter("not repeats").select("row", "anchor", "start", "windows", offset.alias("offset"))
+              .select("row", "anchor", (F.col("start") + F.col("offset")).alias("start"),
+                      F.least(F.lit(MAX_WINDOWS), F.col("windows") - F.col("offset")).alias("windows")))
     sizes = stored(opened.groupBy("anchor").agg(F.sum(F.col("windows") + F.lit(window - 1)).alias("words")), "anchor-words")
-    large = F.col("words") > MAX_ANCHOR_WORDS
+    large = F.col("words") > SHARD_WORDS
     shards = 1 + (sizes.filter(~large).agg(F.sum("words")).first()[0] or 0) // SHARD_WORDS
-    shard = F.when(F.col("large").isNull(), F.pmod(F.xxhash64("anchor"), F.lit(shards)).cast("int"))
-    open_places = (opened.join(sizes.filter(large).select("anchor", F.lit(True).alias("large")), "anchor", "left")
-                   .groupBy("row").agg(F.collect_list(F.struct("start", "windows", shard.alias("shard"))).alias("places")))
-    parts = stored(keyed.join(open_places, "row").select("row", "key", F.inline(pieces("text", "places"))), "open-stretches")
-    matched = (parts.filter("shard is not null").select("row", "key", "start", "words", "shard")
-               .groupBy("shard").applyInArrow(known, "row long, start int, windows int"))
-    single = parts.filter("shard is null").select("row", "key", "start", "hash")
-    earlier = stored(single.groupBy("hash").agg(F.min("key").alias("first"), F.max("key").alias("last"))
+    part = F.pmod(F.xxhash64("row", "start"), F.ceil(F.col("words") / SHARD_WORDS))
+    shard = F.when(F.col("words").isNull(), F.pmod(F.xxhash64("anchor"), F.lit(shards))).otherwise(F.xxhash64("anchor", part))
+    open_places = (opened.join(sizes.filter(large), "anchor", "left").groupBy("row").agg(F.collect_list(F.struct(
+        "start", "windows", shard.alias("shard"), F.col("words").isNotNull().alias("crowded"))).alias("places")))
+    key_type = keyed.schema["key"].dataType.simpleString()
+    matched = stored(keyed.join(open_places, "row").select("row", "key", F.inline(pieces("text", "places")))
+                     .groupBy("shard", "crowded").applyInArrow(lambda stretches: judged(stretches, window),
+                                                               f"row long, key {key_type}, start int, windows int, hash long"), "matched-windows")
+    new = matched.filter("hash is not null")
+    earlier = stored(new.groupBy("hash").agg(F.min("key").alias("first"), F.max("key").alias("last"))
                      .filter("first < last").select("hash", "first"), "repeated-windows")
-    return (settled.filter("repeats").select("row", "start", "windows").unionByName(matched)
-            .unionByName(single.join(earlier, "hash").filter("key > first").select("row", "start", F.lit(1).alias("windows"))))
+    places = ["row", "start", "windows"]
+    return (settled.filter("repeats").select(places).unionByName(matched.filter("hash is null").select(places))
+            .unionByName(new.join(earlier, "hash").filter("key > first").select(places)))
 
 
 def with_passages_removed(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:

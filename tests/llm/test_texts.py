@@ -178,10 +178,10 @@ def test_hosts_of_thin_pages_are_depleted_but_copies_stay(spark):
     assert sorted(r["text"] for r in cleaned) == sorted(copies + [copies[0]] * 50)
 
 
-@pytest.mark.parametrize("limit", [0, 300, passages.MAX_ANCHOR_WORDS])
-def test_passages_equal_brute_force(spark, monkeypatch, limit):
-    monkeypatch.setattr(passages, "MAX_ANCHOR_WORDS", limit)
-    monkeypatch.setattr(passages, "SHARD_WORDS", 2_000)
+@pytest.mark.parametrize("shard_words, max_windows", [(1, 3), (300, 100), (2_000, 5_000)])
+def test_passages_equal_brute_force(spark, monkeypatch, shard_words, max_windows):
+    monkeypatch.setattr(passages, "SHARD_WORDS", shard_words)
+    monkeypatch.setattr(passages, "MAX_WINDOWS", max_windows)
     rng = np.random.default_rng(5)
     vocabulary = [f"t{i}" for i in range(500)]
     shared = [vocabulary[i] for i in rng.integers(0, 500, 90)]
