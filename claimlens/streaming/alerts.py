@@ -80,7 +80,7 @@ def standing_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def growth_alerts_stream(spark: SparkSession, source: str, root: str, checkpoint: str, min_growth: float = MIN_GROWTH,
-                         files_per_batch: int = 1) -> DataFrame:
+                         files_per_batch: int | None = None) -> DataFrame:
     """Consume every available line file; returns the alerts that then stand.
 
     The result depends neither on the order of lines nor on batches or restarts.

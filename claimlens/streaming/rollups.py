@@ -40,6 +40,7 @@ from claimlens.sources.schemas import SPENDING_RAW
 
 M3 = list(MEASURES)
 BUCKETS = 64
+BATCH_BYTES = 256 << 20
 
 
 def batch_version(batch_id: int) -> str:
@@ -64,17 +65,18 @@ def state_before(spark: SparkSession, root: str, name: str, batch_id: int) -> Da
     return spark.read.parquet(sinks.table_folder(root, name, row["v"]))
 
 
-def read_lines_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+def read_lines_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Payment lines as an unbounded stream of Parquet files.
 
-    ``path`` is a landing folder (every new file is a batch of lines), or
-    ``<folder>/<name>.parquet`` to follow only files with that name there.
+    ``path`` is a folder in which every new file is a batch of lines, or a single
+    file. A batch takes ``files_per_batch`` files or, without it, files of about
+    ``BATCH_BYTES`` in all, since each batch has a fixed cost.
     """
-    reader = spark.readStream.schema(SPENDING_RAW).option("maxFilesPerTrigger", files_per_batch)
-    if path.rstrip("/").endswith(".parquet"):
-        folder, name = path.rstrip("/").rsplit("/", 1)
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
+    reader = spark.readStream.schema(SPENDING_RAW)
+    reader = reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader.option("maxBytesPerTrigger", BATCH_BYTES)
+    folder, slash, name = path.rstrip("/").rpartition("/")
+    # A stream takes a plain path for a folder. A pattern may match a single file as well.
+    return reader.parquet(f"{folder}{slash}{{{name}}}")
 
 
 def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
@@ -181,7 +183,7 @@ def quarantine_handler(root: str) -> Callable[[DataFrame, int], None]:
 
 
 def stream_national_monthly(spark: SparkSession, source: str, root: str, checkpoint: str,
-                            files_per_batch: int = 1) -> DataFrame:
+                            files_per_batch: int | None = None) -> DataFrame:
     """Consume every available line file and return the maintained national series."""
     lines = readers.clean_spending(read_lines_stream(spark, source, files_per_batch))
     q = run_batches(national_monthly_updates(lines), upsert_handler(root, "national_monthly", ["month"], NATIONAL_COLUMNS),
@@ -191,7 +193,7 @@ def stream_national_monthly(spark: SparkSession, source: str, root: str, checkpo
 
 
 def stream_provider_summary(spark: SparkSession, source: str, root: str, checkpoint: str,
-                            files_per_batch: int = 1) -> DataFrame:
+                            files_per_batch: int | None = None) -> DataFrame:
     """Consume every available line file and return the maintained provider summary."""
     lines = readers.clean_spending(read_lines_stream(spark, source, files_per_batch))
     updates = provider_summary_updates(lines).select(*SUMMARY_COLUMNS)
@@ -202,7 +204,7 @@ def stream_provider_summary(spark: SparkSession, source: str, root: str, checkpo
 
 
 def stream_spending_quarantine(spark: SparkSession, source: str, root: str, checkpoint: str,
-                               files_per_batch: int = 1) -> DataFrame:
+                               files_per_batch: int | None = None) -> DataFrame:
     q = run_batches(read_lines_stream(spark, source, files_per_batch), quarantine_handler(root), checkpoint)
     q.awaitTermination()
     return quarantined_lines(spark, root)

@@ -53,7 +53,7 @@ def passed_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_exclusion_screen(spark: SparkSession, source: str, exclusions: DataFrame, root: str, checkpoint: str,
-                            files_per_batch: int = 1) -> DataFrame:
+                            files_per_batch: int | None = None) -> DataFrame:
     """Screen every available line file; returns the held lines."""
     stream = read_lines_stream(spark, source, files_per_batch)
     run_batches(stream, screening_handler(root, exclusions), checkpoint).awaitTermination()

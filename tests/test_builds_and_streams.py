@@ -183,6 +183,14 @@ def test_stream_quarantine_equals_batch_validation(spark, sf0001, scratch, landi
     assert passed.count() + got.count() == readers.read_raw(spark, sf0001, "provider_spending").count()
 
 
+@pytest.mark.parametrize("name", ["stream_exclusion_screen"])
+def test_streams_read_a_table_of_several_files(spark, sf0001, scratch, name):
+    for table in ("provider_spending", "exclusion_list"):
+        readers.read_raw(spark, sf0001, table).repartition(3).write.parquet(readers.table_path(scratch, table))
+    got = _rows(getattr(jobs, name)(spark, scratch))
+    assert got and got == _rows(getattr(jobs, name)(spark, sf0001))
+
+
 @pytest.mark.parametrize("name", [
     "risk_ranking", "risk_scores", "state_scorecard", "risk_signal_sensitivity", "billing_outliers", "rare_procedure_mix",
     "yoy_growth", "provider_vs_benchmarks", "avg_reimbursement", "state_code_benchmarks", "spending_growth_drivers",
