@@ -183,7 +183,8 @@ def test_stream_quarantine_equals_batch_validation(spark, sf0001, scratch, landi
     assert passed.count() + got.count() == readers.read_raw(spark, sf0001, "provider_spending").count()
 
 
-@pytest.mark.parametrize("name", ["stream_exclusion_screen", "stream_national_monthly"])
+@pytest.mark.parametrize("name", ["stream_exclusion_screen", "stream_national_monthly", "stream_spending_quarantine", "stream_provider_summary",
+                                  "growth_alerts_stream"])
 def test_streams_read_a_table_of_several_files(spark, sf0001, scratch, name):
     for table in ("provider_spending", "exclusion_list"):
         readers.read_raw(spark, sf0001, table).repartition(3).write.parquet(readers.table_path(scratch, table))
