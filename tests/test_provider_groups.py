@@ -227,6 +227,11 @@ def test_peers_reach_nine_tenths_of_the_exact_lists(spark, sf001):
     assert reached >= 0.9 * entries > 0 and len(found["same7"]) == 10 and "none" not in found
 
 
+def test_mixes_are_not_joined_to_pairs_of_providers(spark, sf0001):
+    plan = similar.similar_providers(jobs.provider_procedure(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "Join" not in plan
+
+
 # -- refreshed scores --------------------------------------------------------------------------------
 
 def test_refreshed_scores_equal_a_clean_run(spark, sf0001, scratch):
