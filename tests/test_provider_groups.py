@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from claimlens import jobs
+from claimlens import jobs, session
 from claimlens.functions.columns import sum_money
 from claimlens.operators import code_sets, dense_groups, levels, periods, reappearing, similar, views
 from claimlens.plans import marts, risk_refresh
@@ -100,6 +100,19 @@ def test_depths_equal_plain_peeling(spark):
     assert all(r["partners"] == sum(int(r["npi"]) in p for p in pairs) for r in found)
 
 
+def test_only_claims_without_enough_partners_are_worked_out_again(spark, monkeypatch):
+    again = []
+
+    def recorded(df, name):
+        again.extend([df.count()] if name == "falling-claims" else [])
+        return session.stored(df, name)
+
+    monkeypatch.setattr(dense_groups, "stored", recorded)
+    star = spark.createDataFrame([pair for i in range(12) for pair in (("hub", f"leaf{i}"), (f"leaf{i}", "hub"))], "npi string, partner string")
+    assert {(r["partners"], r["depth"]) for r in dense_groups.group_depths(star).collect()} == {(12, 1), (1, 1)}
+    assert again == [1, 0]
+
+
 # -- code sets ------------------------------------------------------------------------------
 
 def test_sets_equal_counting_all_of_them(spark, scratch):
