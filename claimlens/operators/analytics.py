@@ -111,13 +111,11 @@ def top_codes_by_state(lines: DataFrame, registry: DataFrame, k: int = 20) -> Da
 def servicing_provider_links(lines: DataFrame) -> DataFrame:
     """Per (billing, servicing) pair: lines, distinct months and codes, claims and paid."""
     linked = lines.filter(F.col("servicing_npi").isNotNull() & (F.col("servicing_npi") != ""))
-    fine = (linked.groupBy("npi", "servicing_npi", "month", "hcpcs_code")
-            .agg(F.count(F.lit(1)).alias("_n"), sum_long("total_claims").alias("_c"),
-                 sum_money("total_paid").alias("_p")))
-    return (fine.groupBy("npi", "servicing_npi")
-            .agg(sum_long("_n").alias("lines"), F.count_distinct("month").alias("months"),
-                 F.count_distinct("hcpcs_code").alias("codes"), sum_long("_c").alias("total_claims"),
-                 sum_money("_p").alias("total_paid"))
+    # Sets of months and codes are small and keep this to one exchange; two distinct counts would repeat the lines for each.
+    return (linked.groupBy("npi", "servicing_npi")
+            .agg(F.count(F.lit(1)).alias("lines"), F.size(F.collect_set("month")).cast("bigint").alias("months"),
+                 F.size(F.collect_set("hcpcs_code")).cast("bigint").alias("codes"), sum_long("total_claims").alias("total_claims"),
+                 sum_money("total_paid").alias("total_paid"))
             .select(F.col("npi").alias("billing_npi"), "servicing_npi",
                     (F.col("npi") == F.col("servicing_npi")).alias("self_billed"), "lines", "months", "codes",
                     "total_claims", "total_paid"))

@@ -245,6 +245,10 @@ def test_mixes_are_not_joined_to_pairs_of_providers(spark, sf0001):
     assert "MapInArrow" in plan and "Join" not in plan
 
 
+def test_provider_links_count_months_and_codes_without_repeating_the_lines(spark, sf0001):
+    assert "Expand" not in jobs.servicing_provider_links(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+
+
 # -- refreshed scores --------------------------------------------------------------------------------
 
 def test_refreshed_scores_equal_a_clean_run(spark, sf0001, scratch):
