@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import tracemalloc
 import zlib
 from collections import defaultdict
 from pathlib import Path
@@ -50,6 +51,16 @@ def test_word_codec_equals_the_library(odd_docs):
         assert row["decoded"] == library.decode(ids, skip_special_tokens=False)
 
 
+def test_word_codec_holds_few_results_of_a_batch_as_objects():
+    strings = np.array(["word" * 4], object)
+    ids = pa.array([np.zeros(5_000, "<i4").tobytes()] * 400)
+    tracemalloc.start()
+    texts = word_codec.decoded(ids, strings)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(texts) == 400 and texts.nbytes > 30_000_000 > 4 * peak
+
+
 def test_packing_encodes_like_the_tokenizer_library():
     path = tokenizer_path("byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
