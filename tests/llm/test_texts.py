@@ -61,6 +61,18 @@ def test_word_codec_holds_few_results_of_a_batch_as_objects():
     assert len(texts) == 400 and texts.nbytes > 30_000_000 > 4 * peak
 
 
+def test_texts_meet_their_verdicts_without_their_lines(spark, odd_docs, capsys):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        line_rules.judge(odd_docs).explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    exchanged = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert any("n_symbols#" in columns for columns in exchanged)
+    assert not any(re.search(r"\bline(s|_windows)#", columns) for columns in exchanged)
+
+
 def test_packing_encodes_like_the_tokenizer_library():
     path = tokenizer_path("byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
