@@ -168,6 +168,7 @@ def read_buckets(spark: SparkSession, root: str, name: str) -> DataFrame | None:
 
 
 NATIONAL_COLUMNS = ["month", "unique_providers", *M3]
+NATIONAL_SCHEMA = "month string, unique_providers bigint, total_beneficiaries bigint, total_claims bigint, total_paid decimal(18,2)"
 SUMMARY_COLUMNS = ["npi", "first_month", "last_month", "unique_procedures", *M3]
 
 
@@ -189,7 +190,8 @@ def stream_national_monthly(spark: SparkSession, source: str, root: str, checkpo
     q = run_batches(national_monthly_updates(lines), upsert_handler(root, "national_monthly", ["month"], NATIONAL_COLUMNS),
                     checkpoint, mode="update")
     q.awaitTermination()
-    return sinks.read_table(spark, root, "national_monthly").select(*NATIONAL_COLUMNS)
+    months = sinks.read_table(spark, root, "national_monthly")
+    return months.select(*NATIONAL_COLUMNS) if months is not None else spark.createDataFrame([], NATIONAL_SCHEMA)
 
 
 def stream_provider_summary(spark: SparkSession, source: str, root: str, checkpoint: str,

@@ -183,6 +183,13 @@ def test_stream_quarantine_equals_batch_validation(spark, sf0001, scratch, landi
     assert passed.count() + got.count() == readers.read_raw(spark, sf0001, "provider_spending").count()
 
 
+@pytest.mark.parametrize("name", ["stream_national_monthly"])
+def test_streams_without_any_file_yet_return_no_rows(spark, sf0001, scratch, name):
+    os.makedirs(readers.table_path(scratch, "provider_spending"))
+    got = getattr(jobs, name)(spark, scratch)
+    assert got.collect() == [] and got.dtypes == getattr(jobs, name)(spark, sf0001).dtypes
+
+
 @pytest.mark.parametrize("name", ["stream_exclusion_screen", "stream_national_monthly", "stream_spending_quarantine", "stream_provider_summary",
                                   "growth_alerts_stream"])
 def test_streams_read_a_table_of_several_files(spark, sf0001, scratch, name):
