@@ -29,6 +29,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -169,6 +170,8 @@ def read_buckets(spark: SparkSession, root: str, name: str) -> DataFrame | None:
 
 NATIONAL_COLUMNS = ["month", "unique_providers", *M3]
 NATIONAL_SCHEMA = "month string, unique_providers bigint, total_beneficiaries bigint, total_claims bigint, total_paid decimal(18,2)"
+VALIDATED_SCHEMA = ("npi string, servicing_npi string, hcpcs_code string, month string, total_beneficiaries bigint, total_claims bigint, "
+                    "total_paid decimal(18,2), reason string, status string, batch bigint")
 SUMMARY_COLUMNS = ["npi", "first_month", "last_month", "unique_procedures", *M3]
 
 
@@ -212,16 +215,22 @@ def stream_spending_quarantine(spark: SparkSession, source: str, root: str, chec
     return quarantined_lines(spark, root)
 
 
+def _validated(spark: SparkSession, root: str) -> DataFrame:
+    """All validated lines; no rows before the first batch."""
+    try:
+        return spark.read.schema(VALIDATED_SCHEMA).parquet(f"{root.rstrip('/')}/validated_lines")
+    except AnalysisException:
+        return spark.createDataFrame([], VALIDATED_SCHEMA)
+
+
 def quarantined_lines(spark: SparkSession, root: str) -> DataFrame:
-    stored = spark.read.parquet(f"{root.rstrip('/')}/validated_lines")
-    return (stored.filter(F.col("status") == "quarantine")
+    return (_validated(spark, root).filter(F.col("status") == "quarantine")
             .select("npi", "servicing_npi", "hcpcs_code", "month", "total_beneficiaries", "total_claims",
                     "total_paid", "reason"))
 
 
 def passed_lines(spark: SparkSession, root: str) -> DataFrame:
-    stored = spark.read.parquet(f"{root.rstrip('/')}/validated_lines")
-    return stored.filter(F.col("status") == "clean").drop("reason", "status", "batch")
+    return _validated(spark, root).filter(F.col("status") == "clean").drop("reason", "status", "batch")
 
 
 # Once the whole table has been consumed, each stream's output equals the

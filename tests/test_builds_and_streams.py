@@ -183,7 +183,7 @@ def test_stream_quarantine_equals_batch_validation(spark, sf0001, scratch, landi
     assert passed.count() + got.count() == readers.read_raw(spark, sf0001, "provider_spending").count()
 
 
-@pytest.mark.parametrize("name", ["stream_national_monthly"])
+@pytest.mark.parametrize("name", ["stream_national_monthly", "stream_spending_quarantine"])
 def test_streams_without_any_file_yet_return_no_rows(spark, sf0001, scratch, name):
     os.makedirs(readers.table_path(scratch, "provider_spending"))
     got = getattr(jobs, name)(spark, scratch)
