@@ -37,10 +37,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove passages that an earlier document holds; other texts stay as they are."""
-    whole = docs.select(F.struct("*").alias("document"), "doc_id", "text")
     text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
-    cut = passages.with_passages_removed(whole).select("document.*", text.alias("_left"))
-    return cut.withColumns({"text": F.col("_left"), "n_chars": F.char_length("_left").cast("long")}).select(docs.columns)
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    cut = passages.with_passages_removed(docs.select(F.struct(*others).alias("_others"), "doc_id", "text"))
+    left = cut.select("_others.*", "doc_id", text.alias("text"))
+    return left.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
