@@ -36,10 +36,14 @@ def _stated(directory: DataFrame) -> DataFrame:
     return directory.filter(F.col("state").isNotNull()).select("npi", "state")
 
 
+def _with_state(rows: DataFrame, directory: DataFrame) -> DataFrame:
+    """Rows of directory providers with a state; rows that carry it already are not joined again."""
+    return rows.filter(F.col("state").isNotNull()) if "state" in rows.columns else rows.join(_stated(directory), "npi")
+
+
 def _eligible(provider_procedure: DataFrame, directory: DataFrame, min_claims: int) -> DataFrame:
-    return (provider_procedure.filter(F.col("total_claims") >= min_claims)
-            .select("npi", "hcpcs_code", "total_claims", "total_paid")
-            .join(_stated(directory), "npi"))
+    return (_with_state(provider_procedure.filter(F.col("total_claims") >= min_claims), directory)
+            .select("npi", "hcpcs_code", "total_claims", "total_paid", "state"))
 
 
 def peer_rates(provider_procedure: DataFrame, directory: DataFrame, min_claims: int = 10, min_peers: int = 5) -> DataFrame:
@@ -94,9 +98,8 @@ def yoy_growth(yearly: DataFrame, min_prior: float = 10000, min_current: float =
     )
 
 
-def _billed(provider_procedure: DataFrame, providers: DataFrame, min_claims: int) -> DataFrame:
-    return (provider_procedure.filter(F.col("total_claims") >= min_claims)
-            .select("npi", "hcpcs_code").join(providers, "npi"))
+def _billed(provider_procedure: DataFrame, directory: DataFrame, min_claims: int) -> DataFrame:
+    return _with_state(provider_procedure.filter(F.col("total_claims") >= min_claims), directory).select("npi", "hcpcs_code", "state")
 
 
 def code_rarity(provider_procedure: DataFrame, directory: DataFrame, min_claims: int = 5,
@@ -105,7 +108,7 @@ def code_rarity(provider_procedure: DataFrame, directory: DataFrame, min_claims:
     providers = _stated(directory)
     # One row per state: two-letter codes bound this side to a few hundred rows.
     sizes = providers.groupBy("state").agg(F.count("npi").alias("_size"))
-    return (_billed(provider_procedure, providers, min_claims).groupBy("state", "hcpcs_code").agg(F.count("npi").alias("_n"))
+    return (_billed(provider_procedure, directory, min_claims).groupBy("state", "hcpcs_code").agg(F.count("npi").alias("_n"))
             .join(sizes, "state")
             .withColumn("_rare", ratio("_n", "_size") < rare_share)
             .select("state", "hcpcs_code", "_rare"))
@@ -118,7 +121,7 @@ def rare_procedure_mix(provider_procedure: DataFrame, directory: DataFrame, min_
     ``rarity`` says which codes are rare where that is known already.
     """
     counts = rarity if rarity is not None else code_rarity(provider_procedure, directory, min_claims, rare_share)
-    return (_billed(provider_procedure, _stated(directory), min_claims).join(counts, ["state", "hcpcs_code"])
+    return (_billed(provider_procedure, directory, min_claims).join(counts, ["state", "hcpcs_code"])
             .groupBy("npi")
             .agg(F.count(F.lit(1)).alias("total_procs"), F.count_if(F.col("_rare")).alias("rare_procs"))
             .filter(F.col("total_procs") >= min_codes))

@@ -1,13 +1,16 @@
 """Billing-risk scores kept up to date with deliveries of payment lines.
 
-Beside the scores, the totals that they follow from are stored: per provider,
-code and month; per provider and code; per provider and year; the rate of every
-peer group; and which codes are rare in which state. A delivery passes through
-these in turn, and each step redoes only what the step before it changed:
+Beside the scores, what they follow from is stored: the lines of the first build and
+what each delivery changed in them; totals per provider and code and per provider
+and year; the rate of every peer group; and which codes are rare in which state. A
+delivery passes through these in turn, and each step redoes only what the step
+before it changed:
 
     months -> provider and code -> peer rates, rare codes -> providers of changed groups -> scores
 
-A first build is a delivery to empty tables. All tables of a delivery are
+Sums are brought up to date by adding what came and subtracting what went, so a
+delivery reads no earlier months but those it replaces. A first build has nothing
+to compare with and works everything out. All tables of a delivery are
 committed at once, so a stop on the way changes nothing, and applying a delivery
 again finds no difference and leaves the scores as they are.
 """
@@ -17,16 +20,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.functions.columns import sum_long, sum_money, year_of_month
+from claimlens.functions.columns import year_of_month
 from claimlens.operators import risk
 from claimlens.plans.marts import Build
 from claimlens.session import stored
 from claimlens.sources import sinks
 
 SCHEMAS = {
-    "risk_months": "npi string, hcpcs_code string, month string, total_claims bigint, total_paid decimal(18,2)",
-    "risk_codes": "npi string, hcpcs_code string, total_claims bigint, total_paid decimal(18,2)",
-    "risk_years": "npi string, year int, paid decimal(18,2)",
+    "risk_codes": "npi string, hcpcs_code string, lines bigint, total_claims bigint, total_paid decimal(18,2)",
+    "risk_years": "npi string, year int, lines bigint, total_paid decimal(18,2)",
     "risk_providers": "npi string, state string",
     "risk_peer_rates": "state string, hcpcs_code string, _rate double",
     "risk_rare_codes": "state string, hcpcs_code string, _rare boolean",
@@ -34,15 +36,15 @@ SCHEMAS = {
                    "max_ratio double, outlier_spend double, max_yoy double, years_3x bigint, total_procs bigint, rare_procs bigint",
 }
 
-def _totals() -> list:
-    return [sum_long("total_claims").alias("total_claims"), sum_money("total_paid").alias("total_paid")]
+MONTHS = "risk_months_"
+MONTHS_SCHEMA = "npi string, hcpcs_code string, month string, lines bigint, total_claims bigint, total_paid decimal(18,2)"
 
 
 def _current(spark: SparkSession, out: str) -> dict[str, DataFrame]:
     """The tables under ``out``, empty before the first build."""
     versions = sinks.current_versions(spark, out)
     return {name: spark.read.schema(schema).parquet(sinks.table_folder(out, name, versions[name])) if name in versions
-            else spark.createDataFrame([], schema) for name, schema in SCHEMAS.items()}
+            else spark.createDataFrame([], schema).limit(0) for name, schema in SCHEMAS.items()}
 
 
 def _differing(before: DataFrame, after: DataFrame, *keys: str) -> DataFrame:
@@ -51,6 +53,32 @@ def _differing(before: DataFrame, after: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n")).filter("_n = 1").select(*keys).distinct()
 
 
+def _only(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose values in the columns of ``keys`` occur there."""
+    return rows.join(keys, keys.columns, "left_semi")
+
+
+def _earlier(spark: SparkSession, out: str) -> DataFrame:
+    """What all deliveries so far changed; its sums per month are those of the current lines."""
+    folders = [sinks.table_folder(out, name, version) for name, version in sinks.current_versions(spark, out).items() if name.startswith(MONTHS)]
+    return spark.read.schema(MONTHS_SCHEMA).parquet(*folders)
+
+
+def _change(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What to add to sums over ``before`` for those over ``after``, per provider, code and month where they differ."""
+    amounts = ["lines", "total_claims", "total_paid"]
+    gone = before.withColumns({name: (-F.col(name)).cast(before.schema[name].dataType) for name in amounts})
+    sums = [F.sum(name).cast(before.schema[name].dataType).alias(name) for name in amounts]
+    return (after.unionByName(gone).groupBy("npi", "hcpcs_code", "month").agg(*sums)
+            .filter("lines <> 0 or total_claims <> 0 or total_paid <> 0"))
+
+
+def _added(totals: DataFrame, change: DataFrame, *keys: str) -> DataFrame:
+    """``totals`` per ``keys`` with the change added; keys without a line left are gone."""
+    return (totals.unionByName(change.select(totals.columns)).groupBy(*keys)
+            .agg(*[F.sum(f.name).cast(f.dataType).alias(f.name) for f in totals.schema if f.name not in keys]).filter("lines > 0"))
+
+
 def _replaced(before: DataFrame, changed: DataFrame, fresh: DataFrame) -> DataFrame:
     """``before`` with all rows of the ``changed`` keys replaced by ``fresh``."""
     return before.join(changed, changed.columns, "left_anti").select(before.columns).unionByName(fresh.select(before.columns))
@@ -64,49 +92,49 @@ def refresh_risk_scores(spark: SparkSession, registry: DataFrame, out: str, deli
     needs a new folder. Returns npi, old_score, new_score and change (``new``,
     ``dropped``, ``changed`` or ``same``) of every provider scored before or after.
     """
+    first = "risk_scores" not in sinks.current_versions(spark, out)
     old, build = _current(spark, out), Build(spark, out)
 
     def write(name: str, df: DataFrame) -> DataFrame:
-        return build.write(name, lambda: df.select(spark.createDataFrame([], SCHEMAS[name]).columns))
+        return build.write(name, lambda: df.select(old[name].columns))
 
     # Which totals of the delivered months are really different
-    months = delivery.select("month").distinct()
-    fresh = stored(delivery.groupBy("npi", "hcpcs_code", "month").agg(*_totals()), "delivered-months")
-    earlier = old["risk_months"].join(months, "month", "left_semi").select(fresh.columns)
-    pairs = stored(_differing(earlier, fresh, "npi", "hcpcs_code"), "changed-pairs")
-    npis = pairs.select("npi").distinct()
-    by_month = write("risk_months", _replaced(old["risk_months"], months, fresh))
+    change = delivery.select("npi", "hcpcs_code", "month", F.lit(1).cast("bigint").alias("lines"), "total_claims", "total_paid")
+    if not first:
+        months = stored(delivery.select("month").distinct(), "months")
+        change = _change(_only(_earlier(spark, out), months), change)
+    changed = build.write(MONTHS + build.version, lambda: change)
 
     # Totals of the providers and codes concerned, and their peer groups
-    codes = write("risk_codes", _replaced(old["risk_codes"], pairs, by_month.join(pairs, ["npi", "hcpcs_code"], "left_semi")
-                                          .groupBy("npi", "hcpcs_code").agg(*_totals())))
-    changed_months = by_month.join(npis, "npi", "left_semi")
-    years = write("risk_years", _replaced(old["risk_years"], npis, changed_months.groupBy("npi", year_of_month("month").alias("year"))
-                                          .agg(sum_money("total_paid").alias("paid"))))
+    codes = write("risk_codes", _added(old["risk_codes"], changed, "npi", "hcpcs_code"))
+    years = write("risk_years", _added(old["risk_years"], changed.withColumn("year", year_of_month("month")), "npi", "year"))
     states = registry.select("npi", F.col("practice_state").alias("state"))
-    providers = write("risk_providers", _replaced(old["risk_providers"], npis, changed_months.select("npi").distinct().join(states, "npi")))
-    groups = stored(pairs.join(states.filter("state is not null"), "npi").select("state", "hcpcs_code").distinct(), "changed-groups")
-
-    def members(of_groups: DataFrame) -> DataFrame:
-        return (codes.join(providers, "npi").join(of_groups, of_groups.columns, "left_semi").drop("state"))
-
-    rates = write("risk_peer_rates", _replaced(old["risk_peer_rates"], groups, risk.peer_rates(members(groups), providers)))
-    # A state with more or fewer providers weighs all of its codes anew.
-    sizes = [table.groupBy("state").agg(F.count("npi").alias("size")) for table in (old["risk_providers"], providers)]
-    resized = _differing(*sizes, "state").filter("state is not null")
-    weighed = stored(codes.join(providers, "npi").join(resized, "state", "left_semi").select("state", "hcpcs_code")
-                     .unionByName(old["risk_rare_codes"].join(resized, "state", "left_semi").select("state", "hcpcs_code"))
-                     .unionByName(groups).distinct(), "weighed-groups")
-    rarity = write("risk_rare_codes", _replaced(old["risk_rare_codes"], weighed, risk.code_rarity(members(weighed), providers)))
-
-    # Providers with other totals, or in a group whose rate or rarity is now another
-    moved = (_differing(old["risk_peer_rates"], rates, "state", "hcpcs_code")
-             .unionByName(_differing(old["risk_rare_codes"], rarity, "state", "hcpcs_code")).distinct())
-    concerned = stored(members(moved).select("npi").unionByName(npis).distinct(), "concerned-providers")
-    own = stored(codes.join(concerned, "npi", "left_semi"), "concerned-codes")
-    scores = risk.risk_scores(risk.billing_outliers(own, providers, rates=rates), risk.yoy_growth(years.join(concerned, "npi", "left_semi")),
+    providers = write("risk_providers", years.select("npi").distinct().join(states, "npi"))
+    placed = stored(codes.join(providers.filter("state is not null"), "npi"), "placed-codes")
+    if first:
+        rates = write("risk_peer_rates", risk.peer_rates(placed, providers))
+        rarity = write("risk_rare_codes", risk.code_rarity(placed, providers))
+        own, scored_years, concerned = placed, years, None
+    else:
+        pairs = changed.select("npi", "hcpcs_code").distinct()
+        groups = stored(pairs.join(states.filter("state is not null"), "npi").select("state", "hcpcs_code").distinct(), "changed-groups")
+        rates = write("risk_peer_rates", _replaced(old["risk_peer_rates"], groups, risk.peer_rates(_only(placed, groups), providers)))
+        # A state with more or fewer providers weighs all of its codes anew.
+        sizes = [table.groupBy("state").agg(F.count("npi").alias("size")) for table in (old["risk_providers"], providers)]
+        resized = _differing(*sizes, "state").filter("state is not null")
+        weighed = stored(_only(placed, resized).select("state", "hcpcs_code")
+                         .unionByName(_only(old["risk_rare_codes"], resized).select("state", "hcpcs_code"))
+                         .unionByName(groups).distinct(), "weighed-groups")
+        rarity = write("risk_rare_codes", _replaced(old["risk_rare_codes"], weighed, risk.code_rarity(_only(placed, weighed), providers)))
+
+        # Providers with other totals, or in a group whose rate or rarity is now another
+        moved = (_differing(old["risk_peer_rates"], rates, "state", "hcpcs_code")
+                 .unionByName(_differing(old["risk_rare_codes"], rarity, "state", "hcpcs_code")).distinct())
+        concerned = stored(_only(placed, moved).select("npi").unionByName(changed.select("npi")).distinct(), "concerned-providers")
+        own, scored_years = _only(placed, concerned), _only(years, concerned)
+    scores = risk.risk_scores(risk.billing_outliers(own, providers, rates=rates), risk.yoy_growth(scored_years.withColumnRenamed("total_paid", "paid")),
                               risk.rare_procedure_mix(own, providers, rarity=rarity))
-    after = write("risk_scores", _replaced(old["risk_scores"], concerned, scores))
+    after = write("risk_scores", scores if first else _replaced(old["risk_scores"], concerned, scores))
     build.commit()
     return score_changes(old["risk_scores"], after)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+from decimal import Decimal
 from itertools import combinations
 
 import numpy as np
@@ -264,6 +265,21 @@ def test_refreshed_scores_equal_a_clean_run(spark, sf0001, scratch):
     assert again.filter("change != 'same'").count() == 0
 
 
+def test_a_delivery_stores_only_the_totals_that_it_changes(spark, scratch):
+    schema = "npi string, hcpcs_code string, month string, total_claims bigint, total_paid decimal(18,2)"
+    lines = spark.createDataFrame([(str(npi), "A", month, 10, Decimal(npi)) for npi in range(5) for month in ("2020-01", "2020-02")], schema)
+    registry = spark.createDataFrame([(str(npi), "CA") for npi in range(5)], "npi string, practice_state string")
+    risk_refresh.refresh_risk_scores(spark, registry, scratch, lines)
+    before = sinks.current_versions(spark, scratch)
+    paid = F.when(F.col("npi") == "3", 7).otherwise(F.col("total_paid")).cast("decimal(18,2)")
+    risk_refresh.refresh_risk_scores(spark, registry, scratch, lines.filter("month = '2020-02'").withColumn("total_paid", paid))
+    added = set(sinks.current_versions(spark, scratch)) - set(before)
+    rows = [tuple(r) for name in added for r in sinks.read_table(spark, scratch, name).collect()]
+    assert rows == [("3", "A", "2020-02", 0, 0, Decimal(4))]
+    totals = {r["npi"]: (r["lines"], r["total_claims"], r["total_paid"]) for r in sinks.read_table(spark, scratch, "risk_codes").collect()}
+    assert totals == {str(npi): (2, 20, 10 if npi == 3 else 2 * npi) for npi in range(5)}
+
+
 def test_validated_lines_open_by_name(spark, sf0001, scratch):
     bad = jobs.validate_spending_file(spark, sf0001, out=scratch)
     clean, quarantine = (sinks.read_table(spark, scratch, name) for name in ("spending_clean", "spending_quarantine"))
