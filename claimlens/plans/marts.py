@@ -40,7 +40,7 @@ from claimlens.workspace import Workspace
 SINGLE_FILE = {"national_monthly", "state_monthly", "procedure_summary", "procedure_monthly", "zip_centroids",
                "code_catalog"}
 
-# Lookup keys each table is laid out by.
+# Lookup keys each table is laid out by. Tables that are only read as a whole have none.
 LAYOUT = {
     "provider_procedure_monthly": ("npi", "hcpcs_code", "month"),
     "provider_monthly": ("npi", "month"),
@@ -57,12 +57,6 @@ LAYOUT = {
     "exclusion_matches": ("npi",),
     "map_tiles": ("level", "x", "y"),
     "billing_returns": ("hcpcs_code", "state", "month"),
-    "risk_months": ("npi", "hcpcs_code", "month"),
-    "risk_codes": ("npi", "hcpcs_code"),
-    "risk_years": ("npi", "year"),
-    "risk_providers": ("npi",),
-    "risk_peer_rates": ("state", "hcpcs_code"),
-    "risk_rare_codes": ("state", "hcpcs_code"),
     "risk_scores": ("npi",),
     "code_sets": ("codes",),
     "code_set_providers": ("codes", "npi"),
@@ -302,6 +296,15 @@ def write_marts(build: Build, ws: Workspace) -> DataFrame:
     return build.counts()
 
 
+def without_months_of(totals: DataFrame, delivery: DataFrame) -> DataFrame:
+    """``totals`` of the months that ``delivery`` does not cover.
+
+    The few months are stored first, so that their size is known and the totals
+    are filtered where they are read instead of being moved for a join.
+    """
+    return totals.join(stored(delivery.select("month").distinct(), "months"), "month", "left_anti")
+
+
 def refresh_marts(spark: SparkSession, data_dir: str, out: str, delivery: DataFrame) -> DataFrame:
     """Bring the marts under ``out`` up to date with delivered payment lines.
 
@@ -323,8 +326,7 @@ def refresh_marts(spark: SparkSession, data_dir: str, out: str, delivery: DataFr
 
     def replaced() -> DataFrame:
         fresh = rollups.provider_procedure_monthly(delivery)
-        other_months = kept["provider_procedure_monthly"].join(delivery.select("month").distinct(), "month", "left_anti")
-        return other_months.select(fresh.columns).unionByName(fresh)
+        return without_months_of(kept["provider_procedure_monthly"], delivery).select(fresh.columns).unionByName(fresh)
 
     first = {"provider_procedure_monthly": replaced, "zip_centroids": lambda: kept["zip_centroids"]}
     if "exclusions" in kept:

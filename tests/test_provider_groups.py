@@ -280,6 +280,13 @@ def test_a_delivery_stores_only_the_totals_that_it_changes(spark, scratch):
     assert totals == {str(npi): (2, 20, 10 if npi == 3 else 2 * npi) for npi in range(5)}
 
 
+def test_totals_of_other_months_are_not_moved_by_a_delivery(spark, sf0001):
+    totals, lines = session.stored(jobs.provider_procedure_monthly(spark, sf0001), "totals"), jobs.read_spending(spark, sf0001)
+    others = marts.without_months_of(totals, lines.filter("month >= '2020-01'"))
+    assert "hashpartitioning" not in others._jdf.queryExecution().executedPlan().toString()
+    assert 0 < others.count() == totals.filter("month < '2020-01'").count()
+
+
 def test_validated_lines_open_by_name(spark, sf0001, scratch):
     bad = jobs.validate_spending_file(spark, sf0001, out=scratch)
     clean, quarantine = (sinks.read_table(spark, scratch, name) for name in ("spending_clean", "spending_quarantine"))
