@@ -34,7 +34,7 @@ def entries_without_npi(raw_exclusions: DataFrame) -> DataFrame:
                         "excldate").distinct()
 
 
-def _piece_start(length: Column, i: int, pieces: int) -> Column:
+def _piece_start(length: Column, i: int | Column, pieces: int) -> Column:
     return F.floor(length * i / pieces).cast("int")
 
 
@@ -52,21 +52,19 @@ def similar_names(left: DataFrame, right: DataFrame, max_distance: int) -> DataF
             _piece_start(F.col("_length"), i + 1, pieces) - _piece_start(F.col("_length"), i, pieces)).alias("text"))
         for i in range(pieces)])).alias("_key"))
 
-    shifts = F.sequence(F.lit(-max_distance), F.lit(max_distance))
-    looked_up = left.select("state", F.col("name").alias("left_name"))
-    looked_up = looked_up.withColumn("_length", F.explode(F.transform(
-        shifts, lambda d: F.char_length("left_name") + d))).filter(F.col("_length") >= 0)
-    looked_up = looked_up.withColumn("_shift", F.explode(shifts))
-    keys = []
-    for i in range(pieces):
-        start, end = _piece_start(F.col("_length"), i, pieces), _piece_start(F.col("_length"), i + 1, pieces)
-        at = start + F.col("_shift")
-        fits = (at >= 0) & (at + end - start <= F.char_length("left_name"))
-        # An empty piece is found in every name, at any place.
-        text = F.when(end == start, F.lit("")).when(fits, F.substring(F.col("left_name"), at + 1, end - start))
-        keys.append(F.struct(F.lit(i).alias("piece"), text.alias("text")))
-    looked_up = (looked_up.select("state", "left_name", "_length", F.explode(F.array(*keys)).alias("_key"))
-                 .filter(F.col("_key.text").isNotNull()).distinct())
+    # Each text once per length and piece, so that no task has to make a table of keys distinct.
+    name, length = F.col("left_name"), F.col("_length")
+    start, end = (_piece_start(length, i, pieces) for i in (F.col("piece"), F.col("piece") + 1))
+    places = F.filter(F.sequence(F.col("_start") - max_distance, F.col("_start") + max_distance),
+                      lambda at: (at >= 0) & (at + F.col("_size") <= F.char_length(name)))
+    # An empty piece is found in every name, at any place.
+    texts = F.when(F.col("_size") == 0, F.array(F.lit(""))).otherwise(
+        F.array_distinct(F.transform(places, lambda at: F.substring(name, at + 1, F.col("_size")))))
+    looked_up = (left.select("state", F.col("name").alias("left_name"))
+                 .withColumn("_length", F.explode(F.sequence(F.char_length(name) - max_distance, F.char_length(name) + max_distance)))
+                 .filter(length >= 0).withColumn("piece", F.explode(F.sequence(F.lit(0), F.lit(max_distance))))
+                 .withColumns({"_start": start, "_size": end - start}).withColumn("text", F.explode(texts))
+                 .select("state", "left_name", "_length", F.struct("piece", "text").alias("_key")))
 
     distance = F.levenshtein("left_name", "right_name", max_distance)
     return (looked_up.join(indexed, ["state", "_length", "_key"]).withColumn("distance", distance)

@@ -63,6 +63,14 @@ def test_similar_names_match_within_two_edits_and_the_same_state(spark):
                    ("X,", "CA", "4", 1), ("DOE, JANE", "", None, None)}
 
 
+def test_keys_of_names_are_not_made_distinct_as_a_table(spark):
+    frame = spark.createDataFrame([("CA", "AAAA"), ("CA", "AAAB")], "state string, name string")
+    similar = name_matches.similar_names(frame, frame, 2)
+    # One aggregation in two steps, which removes repeated pairs.
+    assert similar._jdf.queryExecution().executedPlan().toString().count("HashAggregate") == 2
+    assert sorted(tuple(r) for r in similar.collect()) == [("CA", "AAAA", "AAAA", 0), ("CA", "AAAA", "AAAB", 1), ("CA", "AAAB", "AAAA", 1), ("CA", "AAAB", "AAAB", 0)]
+
+
 def test_every_pair_within_the_distance_shares_a_piece(spark):
     names = ["", "A", "AB", "BA", "ABC", "XABC", "ABCXY", "BCDEFG", "ABCDEFG", "ABDCEFG", "CDEFGAB", "ABCDEFGHI", "AACDEFFG"]
     frame = spark.createDataFrame([("CA", n) for n in names], "state string, name string")
