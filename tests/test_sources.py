@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 
-from claimlens.sources import readers
+from claimlens.session import stored
+from claimlens.sources import readers, sinks
 
 
 def test_spending_csv_keeps_every_row(spark, scratch):
@@ -57,3 +58,9 @@ def test_exclusion_csv_with_quotes_and_blanks(spark, scratch):
     assert len(cleaned) == 1
     assert cleaned[0]["npi"] == "1234567890" and cleaned[0]["busname"] == 'ACME "BEST" CARE, INC'
     assert cleaned[0]["lastname"] == ""
+
+
+def test_stored_tables_are_compressed_densely(spark, scratch):
+    path, _ = sinks.write_version(spark.range(3).toDF("id"), scratch, "ids", "1")
+    files = spark.read.parquet(path).inputFiles() + stored(spark.range(3).toDF("id"), "ids").inputFiles()
+    assert files and all(name.endswith(".zstd.parquet") for name in files)
