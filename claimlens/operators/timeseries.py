@@ -39,32 +39,36 @@ def provider_procedure_timeseries(provider_procedure: DataFrame, provider_proced
 
     One row per (npi, month, code) that has a monthly row; a month without a
     top code has no cell for it. The top codes are picked per provider with a
-    bounded window and joined back on (npi, code).
+    bounded window, described, and joined back on (npi, code). Descriptions are
+    looked up before the months come in: that join deals rows by code alone, and
+    a common code would bring all its providers' months to one task.
     """
     pp = provider_procedure if npi is None else provider_procedure.filter(F.col("npi") == npi)
     top = (top_per_key(pp.select("npi", "hcpcs_code", "total_paid"), ["npi"], [desc("total_paid"), "hcpcs_code"],
                        limit, rank_col="code_rank")
-           .select("npi", "hcpcs_code", "code_rank"))
+           .join(code_labels, "hcpcs_code", "left")
+           .select("npi", "hcpcs_code", "code_rank", F.coalesce("description", "hcpcs_code").alias("description")))
     ppm = provider_procedure_monthly if npi is None else provider_procedure_monthly.filter(F.col("npi") == npi)
     rows = ppm.select("npi", "hcpcs_code", "month", "total_paid").join(top, ["npi", "hcpcs_code"])
-    out = rows.join(code_labels, "hcpcs_code", "left").withColumn(
-        "description", F.coalesce(F.col("description"), F.col("hcpcs_code")))
-    return out.select("npi", "month", "hcpcs_code", "code_rank", "description", "total_paid")
+    return rows.select("npi", "month", "hcpcs_code", "code_rank", "description", "total_paid")
 
 
 def provider_procedure_series_wide(long_rows: DataFrame, limit: int = 4) -> DataFrame:
     """Chart table of the long series: one row per provider and month, three columns per top code.
 
     ``code_n`` and ``description_n`` name the provider's code ranked n on all its
-    rows; ``paid_n`` is null in months without a line for it.
+    rows; ``paid_n`` is null in months without a line for it. A provider's rows are
+    brought together once, for its months and for the names they share.
     """
     def ranked(name: str, prefix: str) -> list[Column]:
         return [F.max(F.when(F.col("code_rank") == n, F.col(name))).alias(f"{prefix}_{n}") for n in range(1, limit + 1)]
 
-    names = long_rows.groupBy("npi").agg(*ranked("hcpcs_code", "code"), *ranked("description", "description"))
-    paid = long_rows.groupBy("npi", "month").agg(*ranked("total_paid", "paid"))
-    return paid.join(names, "npi").select(
-        "npi", "month", *[f"{prefix}_{n}" for n in range(1, limit + 1) for prefix in ("code", "description", "paid")])
+    months = long_rows.repartition("npi").groupBy("npi", "month").agg(
+        *ranked("hcpcs_code", "code"), *ranked("description", "description"), *ranked("total_paid", "paid"))
+    provider = Window.partitionBy("npi")
+    return months.select("npi", "month", *[column for n in range(1, limit + 1) for column in (
+        F.max(f"code_{n}").over(provider).alias(f"code_{n}"),
+        F.max(f"description_{n}").over(provider).alias(f"description_{n}"), f"paid_{n}")])
 
 
 def spending_growth_drivers(yearly: DataFrame) -> DataFrame:

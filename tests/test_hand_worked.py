@@ -8,6 +8,7 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimlens.operators import benchmarks, directory, exclusions, rankings, risk, rollups, search, timeseries
 from claimlens.sources import readers
@@ -269,6 +270,24 @@ def test_wide_series_names_every_top_code_on_all_rows(spark):
                     ("1", "2020-02", "A", "first code", Decimal("50.00"), "B", "B", None)]
 
 
+def test_months_of_a_common_code_are_spread_over_tasks(spark):
+    lines = b.lines(spark, [(str(i), "A", f"2020-0{m}", 1, 10) for i in range(40) for m in (1, 2, 3)])
+    pp, ppm = rollups.provider_procedure(lines), rollups.provider_procedure_monthly(lines)
+    labels = spark.createDataFrame([("A", "first code")], "hcpcs_code string, description string")
+    # Partitions stay as they are dealt, as on tables too large to broadcast or coalesce.
+    plain = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in plain}
+    try:
+        for key, value in plain.items():
+            spark.conf.set(key, value)
+        long_rows = timeseries.provider_procedure_timeseries(pp, ppm, labels)
+        sizes = [r["count"] for r in long_rows.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert sum(sizes) == 120 and max(sizes) < 60
+
+
 def test_growth_drivers_split_the_change_in_paid(spark):
     lines = b.lines(spark, [
         ("stays", "A", "2020-01", 10, 100), ("stays", "A", "2021-01", 15, 180),  # 5 more claims at 10, then 2 more on each of 15
