procedure_access: merge the ZIPs in reach in blocks of 64

Symptom: The query spilled to disk, and one task held 487 MB, because it listed every ZIP near every place for each code and year before removing repeats.
Evidence: On 9.0 million payment lines that step wrote 29.5 million rows of code, year and ZIP, spilled 116 MB (about 1,020 MB per input GB) and took 8.5 s in its longest task.
Fix: Neighbouring ZIPs form blocks of 64, each ZIP with one bit. What a code's places reach is combined with bit_or per block and counted with bit_count. Results are the same.
Effect: at 1 GB of input CPU 2430 -> 915 s, shuffle 6.69 -> 4.25 GB, spill 1.76 -> 0.00 GB, read 1.38 -> 1.38 GB, longest task 85 -> 15 s, peak JVM execution memory of a task 1175 -> 741 MB; at 6 GB of input CPU 9797 -> 5268 s, shuffle 34.62 -> 26.36 GB, spill 6.17 -> 0.00 GB, read 8.43 -> 8.43 GB, longest task 66 -> 20 s, peak JVM execution memory of a task 1477 -> 743 MB; with hot keys, at 1 GB of input CPU 2644 -> 1168 s, shuffle 5.95 -> 3.99 GB, spill 1.52 -> 0.00 GB, read 1.35 -> 1.35 GB, longest task 101 -> 20 s, peak JVM execution memory of a task 1242 -> 741 MB.

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlens.functions.columns import measure_sums, ratio, sum_long
 from claimlens.operators.exclusions import with_exclusion_flag
+from claimlens.operators.views import place_key
 from claimlens.sources.sql_inputs import with_inputs
 
 TOP_LEVEL, DEEPEST_LEVEL = 3, 11
@@ -74,20 +75,38 @@ def zips_near(places: DataFrame, centroids: DataFrame, radius_km: float) -> Data
             .filter(_distance_km("lat", "lng", "latitude", "longitude") <= radius_km).select("lat", "lng", "zip"))
 
 
+def zip_blocks(centroids: DataFrame) -> DataFrame:
+    """(zip, block, bit): every ZIP once, in blocks of 64 neighbours, with its own bit in the block.
+
+    One task numbers the ZIPs; a country has some ten thousand, whatever is billed.
+    """
+    zips = centroids.filter(F.col("zip").isNotNull()).groupBy("zip").agg(F.min(place_key("latitude", "longitude")).alias("place"))
+    number = F.row_number().over(Window.orderBy("place", "zip")) - 1
+    return zips.select("zip", F.floor(number / 64).cast("int").alias("block"),
+                       F.call_function("shiftleft", F.lit(1).cast("bigint"), number % 64).alias("bit"))
+
+
+def blocks_near(places: DataFrame, centroids: DataFrame, radius_km: float) -> DataFrame:
+    """(lat, lng, block, zips): the ZIPs within the radius of each distinct place, as the set bits of their blocks."""
+    return (zips_near(places, centroids, radius_km).join(zip_blocks(centroids), "zip")
+            .groupBy("lat", "lng", "block").agg(F.bit_or("bit").alias("zips")))
+
+
 def procedure_access(provider_procedure_yearly: DataFrame, directory: DataFrame, centroids: DataFrame,
                      radius_km: float = 50.0) -> DataFrame:
     """Per code and year: located providers billing it and the share of ZIPs near one of them.
 
     Providers are reduced to their distinct places first; there are at most as
-    many as ZIPs, however many providers bill a code.
+    many as ZIPs, however many providers bill a code. What the places of a code
+    reach is merged block by block, so no task holds a row per code, year and ZIP.
     """
     located = (directory.filter(F.col("lat").isNotNull() & F.col("lng").isNotNull()).select("npi", "lat", "lng"))
     billed = provider_procedure_yearly.select("npi", "hcpcs_code", "year").join(located, "npi", "left")
     by_place = billed.groupBy("hcpcs_code", "year", "lat", "lng").agg(F.count("lat").alias("_n"))
     providers = by_place.groupBy("hcpcs_code", "year").agg(sum_long("_n").alias("located_providers"))
-    near = zips_near(located.select("lat", "lng").distinct(), centroids, radius_km)
-    reached = (by_place.join(near, ["lat", "lng"]).select("hcpcs_code", "year", "zip").distinct()
-               .groupBy("hcpcs_code", "year").agg(F.count("zip").alias("_reached")))
+    near = blocks_near(located.select("lat", "lng").distinct(), centroids, radius_km)
+    reached = (by_place.join(near, ["lat", "lng"]).groupBy("hcpcs_code", "year", "block").agg(F.bit_or("zips").alias("_zips"))
+               .groupBy("hcpcs_code", "year").agg(F.sum(F.bit_count("_zips")).alias("_reached")))
     all_zips = centroids.select(F.count_distinct("zip").alias("n")).scalar()
     in_reach = F.coalesce(F.col("_reached"), F.lit(0)).cast("bigint")
     return (providers.join(reached, ["hcpcs_code", "year"], "left")

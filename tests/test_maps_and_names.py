@@ -48,6 +48,24 @@ def test_zips_in_reach_cross_the_date_line_and_count_once(spark):
     assert wider == {"X": 3, "Y": 0}
 
 
+def test_zips_of_a_place_are_merged_in_blocks(spark):
+    # 200 ZIPs within 20 km of the first place; ZIP 7 comes twice, and one row has no ZIP.
+    near = [(n, 40.0 + n / 2000, -90.0) for n in range(200)]
+    zips = b.centroids(spark, [*near, (7, 41.5, -90.0), (None, 40.0, -90.0), (900, 41.5, -90.0), (901, None, None)])
+    places = spark.createDataFrame([(40.0, -90.0), (41.5, -90.0)], "lat double, lng double")
+    rows = maps.blocks_near(places, zips, 50.0).groupBy("lat").agg(F.count("block").alias("rows"), F.sum(F.bit_count("zips")).alias("zips"))
+    found = {r["lat"]: (r["rows"], r["zips"]) for r in rows.collect()}
+    assert found[40.0][0] <= 5 and found[40.0][1] == 200
+    assert found[41.5][1] == 2
+
+    d = _directory(spark, [("1", "A", "CA", 40.0, -90.0, 5), ("2", "B", "CA", 41.5, -90.0, 5)])
+    yearly = spark.createDataFrame([("1", "X", 2020), ("2", "X", 2020), ("2", "X", 2021), ("1", None, None), ("9", "Y", 2020)],
+                                   "npi string, hcpcs_code string, year int")
+    got = {(r["hcpcs_code"], r["year"]): (r["located_providers"], r["zips_in_reach"], r["reach_share"])
+           for r in maps.procedure_access(yearly, d, zips).collect()}
+    assert got == {("X", 2020): (2, 201, 201 / 202), ("X", 2021): (1, 2, 2 / 202), (None, None): (1, 0, 0.0), ("Y", 2020): (0, 0, 0.0)}
+
+
 def test_similar_names_match_within_two_edits_and_the_same_state(spark):
     # Names are made up for the test.
     d = _directory(spark, [("1", "Bright Care  Clinic", "CA", None, None, 5), ("2", "BRIGHT CARE CLINIC", "NY", None, None, 5),
